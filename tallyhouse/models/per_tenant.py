@@ -1,0 +1,41 @@
+"""One model per tenant, where most tenants are small and a few are far too large for a task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.keys import ORG
+from tallyhouse.scratch import materialize
+from tallyhouse.skew import splittable_join, spread
+
+# The most rows of pre-aggregated statistics that one task is asked to hold: some tens of MB.
+MAX_TASK_ROWS = 1_000_000
+
+
+def fit_per_tenant(
+    statistics: DataFrame,
+    in_task: Callable[[pa.Table], pa.Table],
+    across_tasks: Callable[[DataFrame], DataFrame],
+    schema: str,
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """Fit each tenant by the cheaper of two equivalent methods, chosen by its measured size.
+
+    Tenants of up to ``max_task_rows`` are shuffled once and iterate in memory. Larger ones iterate
+    through joins and aggregates, which costs shuffles at every step but has no limit on size.
+    """
+
+    def fit_small(rows: DataFrame) -> DataFrame:
+        return spread(rows, ORG).groupBy(ORG).applyInArrow(in_task, schema)
+
+    statistics = materialize(statistics)
+    large = statistics.groupBy(ORG).count().where(F.col("count") > max_task_rows)
+    if large.isEmpty():
+        return fit_small(statistics)
+    of_small = splittable_join(statistics, large, [ORG], "left_anti")
+    of_large = materialize(splittable_join(statistics, large, [ORG], "left_semi"))
+    return fit_small(of_small).unionByName(across_tasks(of_large))

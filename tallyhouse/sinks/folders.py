@@ -1,0 +1,45 @@
+"""Small file operations through Spark's own file systems and credentials."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any Hadoop file system. Names are relative to it. Not for use inside tasks."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = self._path_class(str(path))
+        self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.uri: str = self._fs.makeQualified(root).toString()
+
+    def _path(self, name: str):
+        return self._path_class(f"{self.uri}/{name}")
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
+
+    def size(self, name: str) -> int:
+        """Bytes in a file, or in all files under a subfolder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. Fails if the name is taken."""
+        draft = self._path(f"{name}.{uuid.uuid4().hex}.tmp")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.exists(name) or not self._fs.rename(draft, self._path(name)):
+            raise FileExistsError(f"{self.uri}/{name} was written by another job")
