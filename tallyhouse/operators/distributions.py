@@ -6,7 +6,7 @@ that is not in the list has no column, so a survey's shares can add up to less t
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,22 +22,15 @@ from tallyhouse.sources.tables import SurveyTables
 ALL_ANSWERS = sorted({answer for allowed in ALLOWED_ANSWERS.values() for answer in allowed})
 
 
-def buckets(values: Iterable[int]) -> list[str]:
+def buckets(values: Sequence[int]) -> list[str]:
     return [*map(str, dict.fromkeys(values)), NO_ANSWER]
 
 
-def count_answers(responses: DataFrame, values: Iterable[int]) -> DataFrame:
+def count_answers(responses: DataFrame, values: Sequence[int]) -> DataFrame:
     """One row per ``survey_id`` with its participation and a count ``n_<bucket>`` per bucket."""
-    answer = F.col("answer")
-    return (
-        invitations(responses)
-        .groupBy(SURVEY)
-        .agg(
-            *count_participation(),
-            *[F.count_if(answer == value).alias(f"n_{value}") for value in dict.fromkeys(values)],
-            F.count_if(answer.isNull()).alias(f"n_{NO_ANSWER}"),
-        )
-    )
+    tests = [*(f"= {value:d}" for value in dict.fromkeys(values)), "IS NULL"]
+    counts = [F.expr(f"count_if(answer {test}) AS `n_{bucket}`") for test, bucket in zip(tests, buckets(values))]
+    return invitations(responses).groupBy(SURVEY).agg(*count_participation(), *counts)
 
 
 def describe_surveys(counts: DataFrame, tables: SurveyTables) -> DataFrame:
@@ -45,29 +38,33 @@ def describe_surveys(counts: DataFrame, tables: SurveyTables) -> DataFrame:
     return counts.join(survey_dimension(tables).select(*SURVEY, "question_type", "survey_day"), SURVEY)
 
 
-def survey_histograms(tables: SurveyTables, values: Iterable[int] = ALL_ANSWERS) -> DataFrame:
+def survey_histograms(tables: SurveyTables, values: Sequence[int] = ALL_ANSWERS) -> DataFrame:
     """Counting comes first, so the join sees one row per survey however many responses it has."""
     return describe_surveys(count_answers(tables["responses"], values), tables)
 
 
+def with_shares(histograms: DataFrame) -> DataFrame:
+    """Add ``share_<bucket>`` for each count of a histogram over ``ALL_ANSWERS``."""
+    shares = [f"n_{bucket} / n_responses AS share_{bucket}" for bucket in buckets(ALL_ANSWERS)]
+    return histograms.selectExpr("*", *shares)
+
+
 def answer_counts(histograms: DataFrame, question_type: str) -> DataFrame:
-    counts = [f"n_{bucket}" for bucket in buckets(ALLOWED_ANSWERS[question_type])]
-    surveys = histograms.where(F.col("question_type") == question_type)
-    return surveys.select(*SURVEY, "survey_day", *counts)
+    return _breakdown(histograms, question_type, "n")
 
 
 def answer_shares(histograms: DataFrame, question_type: str) -> DataFrame:
-    shares = [
-        (F.col(f"n_{bucket}") / F.col("n_responses")).alias(f"share_{bucket}")
-        for bucket in buckets(ALLOWED_ANSWERS[question_type])
-    ]
+    return _breakdown(with_shares(histograms), question_type, "share")
+
+
+def _breakdown(histograms: DataFrame, question_type: str, prefix: str) -> DataFrame:
+    figures = [f"{prefix}_{bucket}" for bucket in buckets(ALLOWED_ANSWERS[question_type])]
     surveys = histograms.where(F.col("question_type") == question_type)
-    return surveys.select(*SURVEY, "survey_day", *shares)
+    return surveys.select(*SURVEY, "survey_day", *figures)
 
 
-def answer_distribution(tables: SurveyTables, values: Iterable[int] = ALL_ANSWERS) -> DataFrame:
+def answer_distribution(tables: SurveyTables, values: Sequence[int] = ALL_ANSWERS) -> DataFrame:
     """Counts and shares of any list of answers, one row per survey and bucket."""
-    values = list(values)
     counts = [F.col(f"`n_{bucket}`").alias(bucket) for bucket in buckets(values)]
     return (
         survey_histograms(tables, values)

@@ -6,17 +6,15 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import total
+from tallyhouse.functions.measures import total, totals
 from tallyhouse.functions.questions import ALLOWED_ANSWERS, BOOLEAN, SCALE
 from tallyhouse.functions.text import csv_line
-from tallyhouse.keys import ORG
+from tallyhouse.keys import CELL, SURVEY
 from tallyhouse.operators import distributions, report
-from tallyhouse.scratch import materialize
-from tallyhouse.skew import splittable_join
-from tallyhouse.sources.schemas import ddl
+from tallyhouse.sources.csv_files import read_csv_files
 from tallyhouse.sources.tables import SurveyTables
 
 
@@ -26,137 +24,118 @@ class Field(NamedTuple):
     kind: str
 
 
-def _distribution(question_type: str, prefix: str, kind: str) -> list[Field]:
+class Layout(NamedTuple):
+    """A file's columns and, for a distribution, the type of question whose surveys it lists."""
+
+    fields: Sequence[Field]
+    question_type: str | None = None
+
+    @property
+    def header(self) -> str:
+        return ",".join(field.title for field in self.fields)
+
+    @property
+    def parsers(self) -> dict[Field, str]:
+        """The SQL that gives each field back from its text. Text that does not parse is an error."""
+        return {
+            field: f"field_{i}" if field.kind == "string" else f"{field.kind}(nullif(field_{i}, ''))"
+            for i, field in enumerate(self.fields)
+        }
+
+
+def _distribution(question_type: str, prefix: str, kind: str) -> Layout:
     buckets = distributions.buckets(ALLOWED_ANSWERS[question_type])
     numbers = [Field(bucket, f"{prefix}_{bucket}", kind) for bucket in buckets]
-    return [Field("date", "survey_day", "date"), *numbers]
+    return Layout([Field("date", "survey_day", "date"), *numbers], question_type)
 
 
 # The file names and column titles that recipients' spreadsheets rely on.
 SEGMENT_REPORT = "segment_report"
 FILES = {
-    SEGMENT_REPORT: [
-        Field("Question", "prompt", "string"),
-        Field("Date Asked", "survey_day", "date"),
-        Field("Filter", "filter_label", "string"),
-        Field("Segment", "segment_label", "string"),
-        Field("Avg Score by Segment&Filter", "avg_score", "double"),
-        Field("Participation rate", "participation_rate", "double"),
-        Field("Org Avg Participation Rate", "org_participation_rate", "double"),
-    ],
+    SEGMENT_REPORT: Layout(
+        [
+            Field("Question", "prompt", "string"),
+            Field("Date Asked", "survey_day", "date"),
+            Field("Filter", "filter_label", "string"),
+            Field("Segment", "segment_label", "string"),
+            Field("Avg Score by Segment&Filter", "avg_score", "double"),
+            Field("Participation rate", "participation_rate", "double"),
+            Field("Org Avg Participation Rate", "org_participation_rate", "double"),
+        ]
+    ),
     "boolean_score": _distribution(BOOLEAN, "n", "bigint"),
     "boolean_pct": _distribution(BOOLEAN, "share", "double"),
     "scale_score": _distribution(SCALE, "n", "bigint"),
     "scale_pct": _distribution(SCALE, "share", "double"),
 }
 
-LINE_ORDER = ["survey_id", "filter_id", "segment_id"]
 
-# A fixed line separator keeps the parser from rewriting line breaks inside quoted text.
-_READ_OPTIONS = {
-    "multiLine": "true",
-    "lineSep": "\n",
-    "escape": '"',
-    "positiveInf": "inf",
-    "negativeInf": "-inf",
-    "inputBufferSize": "65536",
-}
+def report_lines(tables: SurveyTables, counts: DataFrame, file_names: Sequence[str]) -> DataFrame:
+    """The records of the named files as ``line``, with ``file_name`` and the ids that order them.
 
+    ``counts`` comes from ``count_answers``. It feeds the four distributions and the segment
+    report's organization-wide rate, so responses are scanned for all of them once.
+    """
 
-def header(file_name: str) -> str:
-    return ",".join(field.title for field in FILES[file_name])
+    def line(name: str):
+        text = csv_line({field.column: field.kind for field in FILES[name].fields})
+        listed = FILES[name].question_type
+        return (F.when(F.col("question_type") == listed, text) if listed else text).alias(name)
 
+    parts = []
+    if SEGMENT_REPORT in file_names:
+        rows = report.assemble_report(report.described_cell_totals(tables), counts, tables)
+        parts.append(rows.unpivot(CELL, line(SEGMENT_REPORT), "file_name", "line"))
+    if others := [name for name in file_names if name != SEGMENT_REPORT]:
+        rows = distributions.with_shares(distributions.describe_surveys(counts, tables))
+        rows = rows.select(*SURVEY, F.lit(0).alias("filter_id"), F.lit(0).alias("segment_id"), *map(line, others))
+        parts.append(rows.unpivot(CELL, others, "file_name", "line").where("line IS NOT NULL"))
+    return reduce(DataFrame.union, parts)
 
-def report_lines(tables: SurveyTables, counts: DataFrame, file_names: Sequence[str]) -> DataFrame:
-    """The records of the named files as text, with their tenant, ``file_name`` and ``LINE_ORDER``.
 
-    ``counts`` comes from ``count_answers``. It feeds the four distributions and the segment
-    report's organization-wide rate, so responses are scanned for them once.
-    """
-    histograms = distributions.describe_surveys(counts, tables)
-    contents = {
-        SEGMENT_REPORT: lambda: report.assemble_report(
-            report.described_cell_totals(tables), counts, tables
-        ),
-        "boolean_score": lambda: distributions.answer_counts(histograms, BOOLEAN),
-        "boolean_pct": lambda: distributions.answer_shares(histograms, BOOLEAN),
-        "scale_score": lambda: distributions.answer_counts(histograms, SCALE),
-        "scale_pct": lambda: distributions.answer_shares(histograms, SCALE),
-    }
-
-    def lines(name: str) -> DataFrame:
-        rows = contents[name]()
-        order = [F.col(c) if c in rows.columns else F.lit(0).alias(c) for c in LINE_ORDER]
-        line = csv_line({field.column: field.kind for field in FILES[name]})
-        return rows.select(ORG, F.lit(name).alias("file_name"), *order, line.alias("line"))
-
-    return reduce(DataFrame.union, map(lines, file_names))
-
-
-def read_records(
-    spark: SparkSession, folder: str, file_name: str, by_tenant: bool = False
-) -> DataFrame:
-    """The typed and numbered records of one file, or ``by_tenant`` of that file in each subfolder."""
-    columns = {field.column: field.kind for field in FILES[file_name]}
-    records = materialize(
-        spark.read.schema(ddl({**columns, ORG: "bigint"} if by_tenant else columns))
-        .options(**_READ_OPTIONS, header=True, mode="FAILFAST", pathGlobFilter=f"{file_name}.csv")
-        .csv(folder)
-        .select("*", _file_path(), F.monotonically_increasing_id().alias("position"))
-    )
-    # A file is read in one piece, so its positions are consecutive and need no sort.
-    starts = records.groupBy("file_path").agg(F.min("position").alias("start"))
-    return (
-        splittable_join(records, starts, ["file_path"])
-        .withColumn("row_no", F.col("position") - F.col("start") + 1)
-        .drop("file_path", "position", "start")
-        .fillna("")
-    )
+def read_lines(folders: DataFrame, output_dir: str, file_names: Sequence[str] = tuple(FILES)) -> DataFrame:
+    """Headers and records of the named files in each ``folder``, for the functions below."""
+    return read_csv_files(folders, output_dir, {name: len(FILES[name].fields) for name in file_names})
 
 
-def read_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for every score, rate, count and share in the five files of one tenant."""
+def records(lines: DataFrame, file_name: str) -> DataFrame:
+    """One file's records under their declared names and types."""
+    columns = [f"{sql} AS {field.column}" for field, sql in FILES[file_name].parsers.items()]
+    wanted = (F.col("file_name") == file_name) & (F.col("row_no") > 0)
+    return lines.where(wanted).selectExpr("folder", "row_no", *columns)
 
-    def numbers(name: str) -> DataFrame:
-        values = [F.col(f.column).cast("double").alias(f.title) for f in FILES[name] if _is_number(f)]
-        records = read_records(spark, folder, name).withColumn("file_name", F.lit(name))
-        return records.unpivot(["file_name", "row_no", "survey_day"], values, "column_name", "value")
 
-    return reduce(DataFrame.union, map(numbers, FILES))
+def numbers(lines: DataFrame) -> DataFrame:
+    """A row with ``column_name``, ``survey_day`` and ``value`` per score, rate, count and share.
 
+    A header stays as one row in which those three are null.
+    """
 
-def summarize_files(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Header, record count and control totals of every tenant's files, read back in one scan."""
-    fields = [f"field_{i}" for i in range(max(map(len, FILES.values())))]
-    file_name = F.regexp_extract(_file_path(), r"([^/]+)\.csv$", 1)
+    def of(layout: Layout) -> str:
+        (day,) = (sql for field, sql in layout.parsers.items() if field.kind == "date")
+        return ", ".join(
+            f"struct('{field.title}' AS column_name, {day} AS survey_day, double({sql}) AS value)"
+            for field, sql in layout.parsers.items()
+            if field.kind in ("bigint", "double")
+        )
 
-    def by_layout(choose) -> Column:
-        return F.coalesce(*[F.when(F.col("file_name") == n, choose(zip(fields, FILES[n]))) for n in FILES])
+    by_file = " ".join(f"WHEN '{name}' THEN array({of(layout)})" for name, layout in FILES.items())
+    return lines.selectExpr("*", f"inline_outer(if(row_no > 0, CASE file_name {by_file} END, NULL))")
 
-    # A header is told by the title in its date column, where a record cannot have one.
-    is_header = by_layout(lambda layout: next(F.col(c).eqNullSafe(f.title) for c, f in layout if f.kind == "date"))
-    texts = by_layout(lambda layout: F.array([c for c, f in layout if _is_number(f)]))
-    values = F.when(~is_header, F.array_compact(texts).cast("array<double>"))
-    finite = F.filter("values", lambda value: F.abs(value) < float("inf"))
+
+def control_totals(lines: DataFrame) -> DataFrame:
+    """Each file's header, number of records, sum of finite numbers and count of infinite ones."""
+    fields = [name for name in lines.columns if name.startswith("field_")]
+    header = F.when(F.col("row_no") == 0, F.concat_ws(",", *fields))
+    infinite = F.abs("value") == float("inf")
     return (
-        spark.read.schema(ddl({**dict.fromkeys(fields, "string"), ORG: "bigint"}))
-        .options(**_READ_OPTIONS, pathGlobFilter=f"{{{','.join(FILES)}}}.csv")
-        .csv(output_dir)
-        .withColumn("file_name", file_name)
-        .withColumn("values", values)
-        .groupBy(ORG, "file_name")
+        numbers(lines.withColumn("header", header))
+        .groupBy("folder", "file_name", "header")
         .agg(
-            F.max(F.when(is_header, F.concat_ws(",", *fields))).alias("header"),
-            F.count("values").alias("n_rows"),
-            total(F.aggregate(finite, F.lit(0.0), lambda a, b: a + b)).alias("number_sum"),
-            total(F.array_size("values") - F.array_size(finite)).alias("n_infinite"),
+            F.max("row_no").alias("n_rows"),
+            total(F.when(~infinite, F.col("value"))).alias("number_sum"),
+            F.count_if(infinite).alias("n_infinite"),
         )
+        .groupBy("folder", "file_name")
+        .agg(F.max("header").alias("header"), *totals("n_rows", "number_sum", "n_infinite"))
     )
-
-
-def _is_number(field: Field) -> bool:
-    return field.kind in ("bigint", "double")
-
-
-def _file_path() -> Column:
-    return F.col("_metadata.file_path")

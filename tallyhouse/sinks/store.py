@@ -13,14 +13,14 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import work_folder
-from tallyhouse.sinks.folders import Folder
 from tallyhouse.sources.schemas import ddl
+from tallyhouse.storage import Folder
 
 # More parts than this on top of a table's first are folded into one, to keep reads cheap.
 MAX_LATER_PARTS = 8
@@ -59,12 +59,20 @@ class TableStore:
         """Publish the writes made inside the block together with ``progress``, or none of them."""
         try:
             yield
-            commit = {"parts": self._parts, "progress": {**self.progress, **progress}}
+            commit = {
+                "tables": [asdict(table) for table in self.tables.values()],
+                "parts": self._parts,
+                "progress": self.progress | progress,
+            }
             self.folder.create_text(_commit_file(self.version + 1), json.dumps(commit))
             self.version += 1
         finally:
             self._load(self.version)
 
+    def __getitem__(self, name: str) -> DataFrame:
+        """A written table by its name, for readers."""
+        return self.read(self.tables[name])
+
     def holds(self, table: Table) -> bool:
         return table.name in self._parts
 
@@ -133,6 +141,7 @@ class TableStore:
         part = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
         rows = rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
         rows.write.parquet(f"{self.folder.uri}/{part}")
+        self.tables[table.name] = table
         return part
 
     def _scan(self, parts: list[str], columns: dict[str, str]) -> DataFrame:
@@ -155,6 +164,7 @@ class TableStore:
     def _load(self, version: int) -> None:
         commit = json.loads(self.folder.read_text(_commit_file(version))) if version else {}
         self.version = version
+        self.tables = {table["name"]: Table(**table) for table in commit.get("tables", [])}
         self.progress: dict = commit.get("progress", {})
         self._parts: dict[str, list[str]] = commit.get("parts", {})
 

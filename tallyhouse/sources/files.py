@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sinks.store import Table, TableStore
+from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources.schemas import COLUMNS, conform, ddl
 from tallyhouse.sources.tables import SurveyTables
 
@@ -18,9 +18,8 @@ def read_tables(spark: SparkSession, source_dir: str, verify: bool = False) -> S
     snapshot = TableStore(spark, source_dir)
 
     def load(name: str) -> DataFrame:
-        table = Table(name, COLUMNS[name])
-        if snapshot.holds(table):
-            return snapshot.read(table)
+        if name in snapshot.tables:
+            return conform(snapshot[name], name)
         path = f"{source_dir}/{name}.parquet"
         if verify:
             return conform(spark.read.parquet(path), name)

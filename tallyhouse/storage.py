@@ -1,11 +1,25 @@
-"""Small file operations through Spark's own file systems and credentials."""
+"""File operations that Spark's readers and writers do not offer."""
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Tasks get this module's code with their closure, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path under which a Python task reaches a ``Folder.uri``."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+
 
 class Folder:
     """A folder on any Hadoop file system. Names are relative to it. Not for use inside tasks."""

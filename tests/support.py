@@ -76,9 +76,11 @@ def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_definition(result: DataFrame, name: str, source_dir: str) -> None:
-    """The same columns, types and rows as the query's SQL definition."""
+def assert_matches_definition(result: DataFrame, name: str, source_dir: str) -> int:
+    """The same columns, types and rows as the query's SQL definition. Returns the row count."""
     expected = connect(source_dir).sql(sql_definition(name))
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
