@@ -83,11 +83,12 @@ def _stable_source(spark: SparkSession, args: argparse.Namespace) -> SurveyTable
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Staff-survey reports on Spark.")
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Staff-survey reports.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, names: dict | None = None) -> argparse.ArgumentParser:
-        summaries = [f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in (names or {}).items()]
+        names = names or {}
+        summaries = [f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in names.items()]
         options = commands.add_parser(
             run.__name__,
             help=run.__doc__,
@@ -103,9 +104,9 @@ def build_parser() -> argparse.ArgumentParser:
         if run in (weekly, tenant, deliver, snapshot):
             database = options.add_argument_group("if the source is a jdbc: URL instead")
             database.add_argument("--connections", type=int, default=8, help="per table")
-            database.add_argument("--jdbc-options", type=Path, help="JSON file, e.g. with the login")
+            database.add_argument("--jdbc-options", type=Path, help="JSON file with the login")
         if run in (weekly, refresh):
-            options.add_argument("--run-id", default=bundles.new_run_id(), help="goes on the receipts")
+            options.add_argument("--run-id", default=bundles.new_run_id(), help="for the receipts")
         if run in (deliver, snapshot):
             options.add_argument("--organizations", type=int, nargs="+", metavar="ID")
         return options

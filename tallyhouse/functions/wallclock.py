@@ -6,7 +6,7 @@ shift values around daylight-saving changes. These expressions do not.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
+def wall_clock(moment: datetime | str | None) -> Column:
+    """A literal. ``F.lit`` would read a naive datetime in the machine's own zone."""
+    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
+
+
 def day_of(moment: Column | str) -> Column:
     return (F.col(moment) if isinstance(moment, str) else moment).cast("date")
 

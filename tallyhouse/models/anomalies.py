@@ -80,13 +80,14 @@ def unusual_survey_detection(
     ).withColumns({"surveys": F.lit(1), "n_squared": n * n, "explained": value_sum**2 / n})
     additive = ["surveys", "n", "n_squared", "value_sum", "square_sum", "explained"]
     tenants = measured.groupBy(ORG, "signal").agg(F.struct(totals(*additive)).alias("tenant"))
-    z_scores = {name: F.col(f"{name}_z") for name in signals}
-    reasons = F.array_compact(F.array([F.when(F.abs(z) > threshold, name) for name, z in z_scores.items()]))
+    z_scores = [F.expr(f"max(z) FILTER (WHERE signal = '{name}') AS {name}_z") for name in signals]
+    standing_out = [F.when(F.abs(f"{name}_z") > threshold, name) for name in signals]
+    reasons = F.array_compact(F.array(standing_out))
     return (
         splittable_join(measured, tenants, [ORG, "signal"])
         .withColumn("z", F.when(F.col("tenant.surveys") > max(min_others, 2), _z_score()))
         .groupBy(details)
-        .agg(*[F.max(F.when(F.col("signal") == name, F.col("z"))).alias(f"{name}_z") for name in signals])
+        .agg(*z_scores)
         .withColumns({"reasons": F.array_join(reasons, ","), "unusual": F.size(reasons) > 0})
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import clamp, total, totals
-from tallyhouse.functions.wallclock import SECONDS_PER_DAY, seconds_between
+from tallyhouse.functions.wallclock import SECONDS_PER_DAY, seconds_between, wall_clock
 from tallyhouse.keys import ORG, SURVEY
 from tallyhouse.models.logistic import fit_logistic, logit, shrunk_rate
 from tallyhouse.operators.extracts import dated_surveys, invitations
@@ -65,14 +65,15 @@ def _daily_activity(tables: SurveyTables) -> DataFrame:
     (newest,) = surveys.agg(F.max("created_at").cast("string")).first()
 
     def age(moment: str) -> Column:
-        seconds = seconds_between(moment, F.lit(newest).cast("timestamp_ntz"))
+        seconds = seconds_between(moment, wall_clock(newest))
         return F.floor(seconds / SECONDS_PER_DAY)
 
     sent = surveys.select(*SURVEY, age("created_at").alias("sent"))
-    invited = invitations(tables["responses"]).join(sent, SURVEY)
     return (
-        invited.select(ORG, "sent", age("submitted_at").alias("answered"), F.lit(1).alias("n_responses"))
-        .unionByName(sent.select(ORG, "sent", F.lit(1).alias("n_surveys")), allowMissingColumns=True)
+        invitations(tables["responses"])
+        .select(*SURVEY, age("submitted_at").alias("answered"), F.lit(1).alias("n_responses"))
+        .join(sent, SURVEY)
+        .unionByName(sent.withColumn("n_surveys", F.lit(1)), allowMissingColumns=True)
         .groupBy(ORG, "sent", "answered")
         .agg(*totals("n_surveys", "n_responses"))
     )
@@ -88,7 +89,7 @@ def _at_cutoffs(activity: DataFrame, cutoffs: list[int]) -> DataFrame:
         "last_month": age.between(SETTLING_DAYS, ACTIVE_DAYS // 2 - 1),
     }
 
-    def invitations_where(condition: Column) -> Column:
+    def count(condition: Column) -> Column:
         return total(F.when(condition, F.col("n_responses")))
 
     return (
@@ -98,8 +99,8 @@ def _at_cutoffs(activity: DataFrame, cutoffs: list[int]) -> DataFrame:
             F.min(F.when(age >= 0, age)).alias("silence"),
             F.max(age).alias("tenure"),
             total(F.when(age >= 0, F.col("n_surveys"))).alias("n_surveys"),
-            *[invitations_where(span).alias(f"invited_{name}") for name, span in spans.items()],
-            *[invitations_where(span & answered).alias(f"submitted_{name}") for name, span in spans.items()],
+            *[count(span).alias(f"invited_{name}") for name, span in spans.items()],
+            *[count(span & answered).alias(f"submitted_{name}") for name, span in spans.items()],
             (~F.bool_or(age.between(-HORIZON_DAYS, -GRACE_DAYS - 1))).cast("int").alias("lapsed"),
         )
         .where(F.col("silence") < ACTIVE_DAYS)

@@ -18,6 +18,7 @@ from tallyhouse.skew import splittable_join
 from tallyhouse.sources.tables import SurveyTables
 
 SEGMENTS_PER_PARTITION = 200_000
+MIN_PARTITIONS = 4
 
 
 def segment_profile_clusters(
@@ -30,13 +31,16 @@ def segment_profile_clusters(
     n_answers = F.col("n_answers")
     shares = F.transform("counts", lambda count: count / n_answers).alias("shares")
     profiles = materialize(
-        segment_histograms(tables).where(n_answers >= min_answers).select("segment_id", ORG, n_answers, shares)
+        segment_histograms(tables)
+        .where(n_answers >= min_answers)
+        .select("segment_id", ORG, n_answers, shares)
     )
     n_segments = profiles.count()
     if n_segments > 1:
         # K-means draws its seeds by position, so the layout must follow from the data alone.
+        partitions = max(math.ceil(n_segments / SEGMENTS_PER_PARTITION), MIN_PARTITIONS)
         points = (
-            profiles.repartition(math.ceil(n_segments / SEGMENTS_PER_PARTITION), "segment_id")
+            profiles.repartition(partitions, "segment_id")
             .sortWithinPartitions("segment_id")
             .withColumn("features", array_to_vector("shares"))
         )

@@ -44,12 +44,9 @@ def adjusted_segment_scores(
         .select(*SURVEY, "segment_id", *RATINGS)
     )
     means = cells.groupBy(ORG).agg(*totals(*RATINGS)).select(ORG, score().alias("mean"))
-    groups = splittable_join(cells, means, [ORG]).withColumns(
-        {
-            "terms": F.array(term("survey", F.col("survey_id")), term("segment", F.col("segment_id"))),
-            "value_sum": F.col("rating_sum") - F.col("n_answers") * F.col("mean"),
-        }
-    )
+    terms = F.array(term("survey", F.col("survey_id")), term("segment", F.col("segment_id")))
+    centred = F.col("rating_sum") - F.col("n_answers") * F.col("mean")
+    groups = splittable_join(cells, means, [ORG]).withColumns(dict(terms=terms, value_sum=centred))
     effects = (
         fit_effects(groups, {"survey": penalty, "segment": penalty}, max_task_rows)
         .where(F.col("kind") == "segment")
@@ -106,7 +103,9 @@ def predict_pair_scores(pairs: DataFrame, held_out: Column, passes: int = 2) ->
 
     def sums(rows: DataFrame, by: list[str], weighted: Column) -> DataFrame:
         return rows.groupBy(by).agg(
-            repeatable_sum(weighted).alias("weighted"), repeatable_sum(F.col("weight")).alias("weight")
+            repeatable_sum(weighted).alias("weighted"), repeatable_sum(
+                F.col("weight")
+            ).alias("weight")
         )
 
     weighted, weight = sums(pairs, [], F.col("weight") * F.col("score")).first()
@@ -124,8 +123,8 @@ def predict_pair_scores(pairs: DataFrame, held_out: Column, passes: int = 2) ->
     for _ in range(passes):
         segments = sums(by_question, SEGMENT, residual("question_effect"))
         tenants = sums(segments, [ORG], F.col("weighted")).select(ORG, shrunk(0.0).alias("tenant"))
-        segments = splittable_join(segments, tenants, [ORG])
-        segments = materialize(segments.select(*SEGMENT, shrunk(F.col("tenant")).alias("segment_effect")))
+        effect = shrunk(F.col("tenant")).alias("segment_effect")
+        segments = materialize(splittable_join(segments, tenants, [ORG]).select(*SEGMENT, effect))
         by_segment = splittable_join(pairs, segments, SEGMENT)
         questions = sums(by_segment, ["question_id"], residual("segment_effect"))
         questions = questions.select("question_id", shrunk(0.0).alias("question_effect"))

@@ -27,7 +27,9 @@ def sigmoid(value: Column) -> Column:
     return 1 / (1 + F.exp(-value))
 
 
-def shrunk_rate(successes: Column, trials: Column, prior: Column | float, strength: float) -> Column:
+def shrunk_rate(
+    successes: Column, trials: Column, prior: Column | float, strength: float
+) -> Column:
     """A rate pulled toward ``prior`` as if by ``strength`` further trials."""
     return (successes + strength * prior) / (trials + strength)
 
@@ -55,6 +57,8 @@ def fit_logistic(
         family="binomial", weightCol="trials", regParam=PENALTY_TRIALS / n_trials, tol=1e-4
     ).fit(training.withColumn("label", F.col("successes") / F.col("trials")))
     intercept, *slopes = (
-        round(float(value), COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients)
+        round(float(value), COEFFICIENT_DECIMALS) for value in (
+            model.intercept, *model.coefficients
+        )
     )
     return sigmoid(intercept + sum(slope * feature for slope, feature in zip(slopes, features)))

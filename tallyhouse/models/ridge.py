@@ -55,7 +55,9 @@ def fit_effects(
 
 
 def _solve_in_task(design: pa.Table) -> pa.Table:
-    kinds, ids, groups = (np.unique(design[c], return_inverse=True)[1] for c in ("kind", "id", "group"))
+    kinds, ids, groups = (
+        np.unique(design[c], return_inverse=True)[1] for c in ("kind", "id", "group")
+    )
     _, firsts, terms = np.unique(kinds * len(design) + ids, return_index=True, return_inverse=True)
     weights, penalty = design["n_answers"].to_numpy(), design["penalty"].to_numpy()[firsts]
     n_answers = np.bincount(terms, weights)
@@ -91,10 +93,9 @@ def _solve_across_tasks(design: DataFrame) -> DataFrame:
     # Expanding the next residual's energy lets one aggregate give both scalars of a step.
     energy = F.sum(residual * residual / diagonal)
     step = F.coalesce(F.try_divide(energy, F.sum(direction * image)), F.lit(0.0))
-    next_energy = (
-        energy - 2 * step * F.sum(residual * image / diagonal) + step**2 * F.sum(image**2 / diagonal)
-    )
-    scalars = [step.alias("step"), F.coalesce(F.try_divide(next_energy, energy), F.lit(0.0)).alias("keep")]
+    lost = 2 * step * F.sum(residual * image / diagonal) - step**2 * F.sum(image**2 / diagonal)
+    keep = F.coalesce(F.try_divide(energy - lost, energy), F.lit(0.0))
+    scalars = [step.alias("step"), keep.alias("keep")]
     next_residual = residual - F.col("step") * image
 
     for _ in range(MAX_STEPS):

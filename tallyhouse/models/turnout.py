@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import participation_rate, total, totals
 from tallyhouse.functions.questions import BOOLEAN, TEXT
-from tallyhouse.functions.wallclock import seconds_between
+from tallyhouse.functions.wallclock import seconds_between, wall_clock
 from tallyhouse.keys import ORG, SURVEY
 from tallyhouse.models.logistic import fit_logistic, logit, shrunk_rate, sigmoid
 from tallyhouse.operators.extracts import invitations, known, survey_dimension
@@ -38,12 +38,12 @@ _HISTORY = ["n_seen", "n_seen_submitted"]
 def participation_forecast(tables: SurveyTables) -> DataFrame:
     """The expected participation in each tenant's latest survey, beside the actual one."""
     surveys = _survey_history(tables)
-    final_rate = fit_logistic(surveys, _survey_features(), F.col("n_seen_submitted"), F.col("n_seen"))
+    final = fit_logistic(surveys, _survey_features(), F.col("n_seen_submitted"), F.col("n_seen"))
     return surveys.where("is_latest").select(
         *SURVEY,
         "n_earlier",
         participation_rate().alias("actual_rate"),
-        (final_rate * _share_arrived(surveys)).alias("forecast_rate"),
+        (final * _share_arrived(surveys)).alias("forecast_rate"),
     )
 
 
@@ -108,8 +108,8 @@ def _survey_history(tables: SurveyTables) -> DataFrame:
         F.max(F.struct("created_at", "survey_id")).survey_id.alias("latest_id"),
         (F.count("*") - 1).alias("n_earlier"),
     )
-    surveys = splittable_join(surveys, tenants, [ORG])
-    surveys = _blank_latest(surveys.withColumn("is_latest", F.col("survey_id") == F.col("latest_id")))
+    is_latest = (F.col("survey_id") == F.col("latest_id")).alias("is_latest")
+    surveys = _blank_latest(splittable_join(surveys, tenants, [ORG]).select("*", is_latest))
     earlier = _earlier_totals(surveys, ORG, {"ever": None, "recent": 6, "last": 2})
     return materialize(splittable_join(surveys, earlier, [ORG, "survey_day"]))
 
@@ -131,7 +131,8 @@ def _earlier_totals(rows: DataFrame, key: str, spans: dict[str, int | None]) ->
         return F.struct([F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(c) for c in _HISTORY])
 
     daily = rows.groupBy(key, "survey_day").agg(*totals(*_HISTORY))
-    return daily.select(key, "survey_day", *[earlier(span).alias(name) for name, span in spans.items()])
+    histories = [earlier(span).alias(name) for name, span in spans.items()]
+    return daily.select(key, "survey_day", *histories)
 
 
 def _rate(history: str, prior: Column | float) -> Column:
@@ -158,12 +159,14 @@ def _survey_features() -> list[Column]:
 def _share_arrived(surveys: DataFrame) -> Column:
     """The share of a survey's submissions expected by the data's end, by a log-logistic fit."""
     earlier = ~F.col("is_latest")
-    moments = [total(F.when(earlier, F.col(c))) for c in ("n_delays", "log_delay_sum", "log_delay_squares")]
+    moments = [
+        total(F.when(earlier, F.col(c))) for c in ("n_delays", "log_delay_sum", "log_delay_squares")
+    ]
     last_event = F.max(F.greatest("created_at", F.when(earlier, F.col("last_submitted_at"))))
     end, n, log_sum, log_squares = surveys.agg(last_event.cast("string"), *moments).first()
     if not n:
         return F.lit(1.0)
     variance = max(log_squares / n - (log_sum / n) ** 2, 1.0)
     centre, scale = round(log_sum / n, 6), round(math.sqrt(3 * variance) / math.pi, 6)
-    seconds_open = seconds_between("created_at", F.lit(end).cast("timestamp_ntz"))
+    seconds_open = seconds_between("created_at", wall_clock(end))
     return sigmoid((F.log(F.greatest(seconds_open, F.lit(MIN_SECONDS_OPEN))) - centre) / scale)

@@ -46,7 +46,9 @@ def nonresponse_weights(
 
     def rake_in_task(cells: pa.Table) -> pa.Table:
         answers = cells["n_answers"].to_numpy()
-        margins = [np.unique(cells[by], return_inverse=True)[1] for by in ("survey_id", "segment_id")]
+        margins = [
+            np.unique(cells[by], return_inverse=True)[1] for by in ("survey_id", "segment_id")
+        ]
         invited = cells["n_responses"].to_numpy()
         for margin in margins:
             invited = invited * (np.bincount(margin, answers) > 0)[margin]
@@ -58,7 +60,9 @@ def nonresponse_weights(
         return cells.filter(answered).append_column("weight", [weights]).select(list(_WEIGHTS))
 
     return fit_per_tenant(
-        cells, rake_in_task, lambda rows: _rake_across_tasks(rows, passes), ddl(_WEIGHTS), max_task_rows
+        cells, rake_in_task, lambda rows: _rake_across_tasks(
+            rows, passes
+        ), ddl(_WEIGHTS), max_task_rows
     )
 
 

@@ -29,13 +29,17 @@ def buckets(values: Sequence[int]) -> list[str]:
 def count_answers(responses: DataFrame, values: Sequence[int]) -> DataFrame:
     """One row per ``survey_id`` with its participation and a count ``n_<bucket>`` per bucket."""
     tests = [*(f"= {value:d}" for value in dict.fromkeys(values)), "IS NULL"]
-    counts = [F.expr(f"count_if(answer {test}) AS `n_{bucket}`") for test, bucket in zip(tests, buckets(values))]
+    counts = [
+        F.expr(f"count_if(answer {test}) AS `n_{bucket}`")
+        for test, bucket in zip(tests, buckets(values))
+    ]
     return invitations(responses).groupBy(SURVEY).agg(*count_participation(), *counts)
 
 
 def describe_surveys(counts: DataFrame, tables: SurveyTables) -> DataFrame:
     """Add type and day, keeping the surveys that exist in their responses' tenant."""
-    return counts.join(survey_dimension(tables).select(*SURVEY, "question_type", "survey_day"), SURVEY)
+    surveys = survey_dimension(tables).select(*SURVEY, "question_type", "survey_day")
+    return counts.join(surveys, SURVEY)
 
 
 def survey_histograms(tables: SurveyTables, values: Sequence[int] = ALL_ANSWERS) -> DataFrame:
@@ -69,7 +73,9 @@ def answer_distribution(tables: SurveyTables, values: Sequence[int] = ALL_ANSWER
     return (
         survey_histograms(tables, values)
         .unpivot([*SURVEY, "survey_day", "n_responses"], counts, "bucket", "n_answers")
-        .selectExpr(*SURVEY, "bucket", "survey_day", "n_answers", "n_answers / n_responses AS share")
+        .selectExpr(
+            *SURVEY, "bucket", "survey_day", "n_answers", "n_answers / n_responses AS share"
+        )
     )
 
 

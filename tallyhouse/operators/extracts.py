@@ -95,7 +95,8 @@ def links(filterships: DataFrame) -> DataFrame:
 
 def counted_links(filterships: DataFrame) -> DataFrame:
     """Each link once, with ``n_copies``. Repeats collapse before they are shuffled."""
-    return links(filterships).groupBy("response_id", "filter_id").agg(F.count("*").alias("n_copies"))
+    copies = links(filterships).groupBy("response_id", "filter_id")
+    return copies.agg(F.count("*").alias("n_copies"))
 
 
 def response_tags(tables: SurveyTables) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import participation_rate, score, total, totals
@@ -24,6 +24,10 @@ _MEASURES = [*PARTICIPATION, "n_people", "answer_sum"]
 
 # A pool is a segment whose total is published, or else all the other people of its survey.
 _POOL = [*SURVEY, "is_own_pool", "pool_id"]
+_TAG = [*_POOL, "filter_id"]
+
+# A crowd is the people of a pool who carry the same accepted tags.
+_CROWD = [*_POOL, "crowd"]
 
 
 def small_cell_suppression(tables: SurveyTables, min_group: int = MIN_GROUP) -> DataFrame:
@@ -57,13 +61,15 @@ def complementary_suppression(tables: SurveyTables, min_group: int = MIN_GROUP)
     profiles = materialize(
         splittable_join(profiles, pools, [*SURVEY, "segment_id"], "left")
         .fillna({"is_own_pool": False, "pool_id": 0})
+        .withColumn("profile_id", F.monotonically_increasing_id())
     )
     safe_tags = _choose_tags(profiles, min_group).withColumn("is_safe", F.lit(True))
 
     # A null filter stands for everyone, tagged or not.
     everyone = F.col("filter_id").isNull()
+    tags_and_everyone = F.array_append("tags", F.lit(None).cast("bigint"))
     parts = (
-        profiles.withColumn("filter_id", F.explode(F.array_append("tags", F.lit(None).cast("bigint"))))
+        profiles.withColumn("filter_id", F.explode(tags_and_everyone))
         .groupBy(*_POOL, "segment_id", "filter_id")
         .agg(*totals(*PARTICIPATION, "n_people"), F.sum("answer_sum").alias("answer_sum"))
         .join(safe_tags, [*_POOL, "filter_id"], "left")
@@ -145,49 +151,69 @@ def _choose_pools(profiles: DataFrame, min_group: int) -> DataFrame:
 
 
 def _choose_tags(profiles: DataFrame, min_group: int) -> DataFrame:
-    """The tags of each pool whose figures are safe together.
+    """The tags of each pool whose figures are safe together, larger tags being preferred.
 
-    A *crowd* is the people of a pool who carry the same accepted tags. Each pass rejects the tags
-    that would split a small group off some crowd, accepts those that split no crowd at all, and
-    accepts the largest of the others. Crowds only shrink, so a rejection is final, and a pool
-    leaves the loop once all its tags are decided.
+    Each pass rejects the tags that would split a small group off some crowd, and accepts as many
+    of the others as cannot get in each other's way. Crowds only shrink, so a rejection is final.
+    Passes grow with the longest chain of tags that share people, not with the number of tags.
     """
-    crowd = [*_POOL, "crowd"]
-    people = profiles.where(F.col("n_people") > 0).select(
-        *_POOL, F.array().cast("array<bigint>").alias("crowd"), "tags", "n_people"
-    )
-    n_with, n_without = F.col("n_people"), F.col("n_crowd") - F.col("n_people")
+    people = profiles.where("n_people > 0").withColumn("crowd", F.array().cast("array<bigint>"))
     accepted = []
     while True:
-        crowds = people.groupBy(crowd).agg(F.sum("n_people").alias("n_crowd"))
-        carriers = people.withColumn("filter_id", F.explode("tags")).groupBy(*crowd, "filter_id")
-        decisions = materialize(
-            splittable_join(carriers.agg(*totals("n_people")), crowds, crowd)
-            .groupBy(*_POOL, "filter_id")
-            .agg(
-                F.bool_or(_is_small(n_with, min_group) | _is_small(n_without, min_group)).alias("exposes"),
-                F.bool_or(n_without > 0).alias("splits"),
-                F.sum(n_with).alias("size"),
-            )
-            .where(~F.col("exposes"))
-            .groupBy(_POOL)
-            .agg(
-                F.expr("max(struct(size, filter_id)) FILTER (WHERE splits)").filter_id.alias("pick"),
-                F.expr("collect_list(filter_id) FILTER (WHERE splits) AS still_open"),
-                F.expr("collect_list(filter_id) FILTER (WHERE NOT splits) AS harmless"),
-            )
-        )
-        chosen = F.array_compact(F.array_append("harmless", F.col("pick")))
-        accepted.append(decisions.select(*_POOL, F.explode(chosen).alias("filter_id")))
-        undecided = decisions.where(F.size("still_open") > 1)
+        verdicts = materialize(_judge_tags(people, min_group, in_rank_order=bool(accepted)))
+        accepted.append(verdicts.where("accepted").select(_TAG))
+        undecided = verdicts.where(~F.col("accepted"))
         if undecided.isEmpty():
             return reduce(DataFrame.union, accepted)
-        picked = F.array("pick")
+        carried = splittable_join(people, undecided.select(_POOL).distinct(), _POOL, "left_semi")
+        carried = carried.withColumn("filter_id", F.explode_outer("tags"))
+        newly_accepted = F.sort_array(F.collect_list(F.when(F.col("accepted"), F.col("filter_id"))))
+        still_open = F.sort_array(F.collect_list(F.when(~F.col("accepted"), F.col("rank"))), False)
         people = materialize(
-            splittable_join(people, undecided, _POOL).select(
-                *_POOL,
-                F.concat("crowd", F.array_intersect("tags", picked)).alias("crowd"),
-                F.array_except(F.array_intersect("tags", "still_open"), picked).alias("tags"),
-                "n_people",
-            )
+            splittable_join(carried, verdicts, _TAG, "left")
+            .groupBy(*_CROWD, "profile_id", "n_people")
+            .agg(newly_accepted.alias("more"), still_open.filter_id.alias("tags"))
+            .withColumn("crowd", F.concat("crowd", "more"))
+            .drop("more")
+        )
+
+
+def _judge_tags(people: DataFrame, min_group: int, in_rank_order: bool) -> DataFrame:
+    """The open tags that expose nobody yet, with their ``rank`` and whether they are ``accepted``.
+
+    Accepted are the tags that split no crowd, the pool's largest other tag, and every tag that is
+    the largest of all who carry it. The last two kinds share no people, so together they can only
+    harm those of a crowd who carry none of them. Where they would, the smallest one waits.
+    """
+    crowds = people.groupBy(_CROWD).agg(F.sum("n_people").alias("n_crowd"))
+    carriers = (
+        people.select(*_CROWD, "n_people", F.posexplode("tags").alias("place", "filter_id"))
+        .groupBy(*_CROWD, "filter_id")
+        .agg(F.sum("n_people").alias("n_with"), F.max("place").alias("place"))
+    )
+    parts = materialize(splittable_join(carriers, crowds, _CROWD))
+    n_with, n_without = F.col("n_with"), F.col("n_crowd") - F.col("n_with")
+    exposes = _is_small(n_with, min_group) | _is_small(n_without, min_group)
+    # The window holds one row per tag of the pool that enough people carry.
+    largest = F.max(F.when(F.col("splits"), F.col("rank"))).over(Window.partitionBy(_POOL))
+    tags = (
+        parts.groupBy(_TAG)
+        .agg(
+            F.bool_or(exposes).alias("exposes"),
+            F.bool_or(n_without > 0).alias("splits"),
+            ((F.max("place") == 0) & in_rank_order).alias("leads"),
+            F.struct(F.sum(n_with).alias("size"), "filter_id").alias("rank"),
         )
+        .where(~F.col("exposes"))
+        .withColumn("chosen", F.col("splits") & (F.col("leads") | (F.col("rank") == largest)))
+    )
+    waiting = (
+        splittable_join(parts, tags.where("chosen"), _TAG)
+        .groupBy(*_CROWD, "n_crowd")
+        .agg(*totals("n_with"), F.min("rank").filter_id.alias("filter_id"))
+        .where(_is_small(n_without, min_group))
+        .select(*_TAG, F.lit(True).alias("waits"))
+        .distinct()
+    )
+    is_accepted = ~F.col("splits") | (F.col("chosen") & F.isnull("waits"))
+    return tags.join(waiting, _TAG, "left").select(*_TAG, "rank", is_accepted.alias("accepted"))

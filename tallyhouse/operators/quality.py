@@ -20,7 +20,7 @@ from tallyhouse.operators.extracts import (
     segment_dimension,
     survey_dimension,
 )
-from tallyhouse.operators.report import describe_cells, linked_responses, reportable_surveys
+from tallyhouse.operators.report import linked_responses, reportable_cells, reportable_surveys
 from tallyhouse.skew import splittable_join
 from tallyhouse.sources.tables import SurveyTables
 
@@ -116,7 +116,9 @@ def reference_integrity_audit(tables: SurveyTables) -> DataFrame:
         .agg(*totals("n_copies"))
     )
     both_ends = _follow(by_filter, "filter_id", tables["filters"], F.col("source") == "ok").agg(
-        F.array(_tally("filterships.source_id", "source"), _tally("filterships.filter_id", "verdict"))
+        F.array(
+            _tally("filterships.source_id", "source"), _tally("filterships.filter_id", "verdict")
+        )
     )
     audits = [
         audit("survey_templates", "question_id", "questions"),
@@ -151,7 +153,7 @@ def response_problems(tables: SurveyTables) -> DataFrame:
 
 
 def report_coverage(tables: SurveyTables) -> DataFrame:
-    """Per tenant, the responses that reach the segment report and the first obstacle of the rest."""
+    """Per tenant, the responses that reach the segment report and what first stops the rest."""
     found = F.lit(True)
     tagged = known(response_tags(tables), "filter_label").select(ORG, "response_id").distinct()
     surveys = reportable_surveys(tables).select(*SURVEY, found.alias("has_survey"))
@@ -193,7 +195,7 @@ def duplicate_tag_impact(tables: SurveyTables) -> DataFrame:
         )
         .where(F.col("n_links") > F.col("n_responses"))
     )
-    return describe_cells(cells, tables).select(cells.columns)
+    return reportable_cells(cells, tables)
 
 
 def compact_filterships(tables: SurveyTables) -> DataFrame:

@@ -94,6 +94,11 @@ def describe_cells(cells: DataFrame, tables: SurveyTables) -> DataFrame:
     )
 
 
+def reportable_cells(cells: DataFrame, tables: SurveyTables) -> DataFrame:
+    """The cells that ``describe_cells`` keeps, without its columns."""
+    return describe_cells(cells, tables).select(cells.columns)
+
+
 def cell_score() -> Column:
     own_score = float_divide(F.col("answer_sum"), F.col("n_submitted"))
     return F.when(is_scale(), own_score).alias("cell_score")
@@ -149,7 +154,26 @@ def described_cell_totals(tables: SurveyTables) -> DataFrame:
 
 
 def segment_report(tables: SurveyTables) -> DataFrame:
-    return assemble_report(described_cell_totals(tables), survey_totals(tables["responses"]), tables)
+    surveys = survey_totals(tables["responses"])
+    return assemble_report(described_cell_totals(tables), surveys, tables)
+
+
+def segment_report_as_of(tables: SurveyTables, moment: Column) -> DataFrame:
+    """The report as a run at a past ``moment`` would have shown it, for example a missed week's.
+
+    Later surveys are left out, and later submissions count as open invitations without an answer.
+    Edits and drafts leave no time in the tables, so they appear as they are now.
+    """
+    late = F.col("submitted_at") > moment
+    undone = {
+        name: F.when(late, None).otherwise(F.col(name))
+        for name in ("question_response_integer", "submitted_at")
+    }
+    then = tables.replacing(
+        surveys=tables["surveys"].where(F.col("created_at") <= moment),
+        responses=tables["responses"].withColumns(undone),
+    )
+    return segment_report(then)
 
 
 def org_participation(tables: SurveyTables) -> DataFrame:

@@ -48,9 +48,10 @@ def stratified_response_sample(
         .select(*piece, (quota - through_slice + F.col("count")).alias("n_wanted"))
         .where(F.col("n_wanted") > 0)
     )
+    by_lot = Window.partitionBy(piece).orderBy(lot, "response_id")
     return (
         sliced.join(giving, piece)
-        .withColumn("rank", F.row_number().over(Window.partitionBy(piece).orderBy(lot, "response_id")))
+        .withColumn("rank", F.row_number().over(by_lot))
         .where(F.col("rank") <= F.col("n_wanted"))
         .select(
             "response_id",

@@ -66,17 +66,16 @@ def segment_ranking(tables: SurveyTables, places: int = 3, min_answers: int = 5)
     """Each tenant's best and worst segments per quarter; ties go to the smaller id."""
     quarter = period_start("created_at", "quarter").alias("quarter_start")
     best_first = F.when(F.col("side") == "top", -F.col("score")).otherwise(F.col("score"))
+    side = [ORG, "quarter_start", "side"]
     # Spark applies the limit on the rank before the shuffle too, so no side gathers in one task.
-    ranking = Window.partitionBy(ORG, "quarter_start", "side").orderBy(best_first, "segment_id")
+    ranking = Window.partitionBy(side).orderBy(best_first, "segment_id")
     return (
         known(segment_ratings(tables, quarter), "quarter_start")
         .where(F.col("n_answers") >= min_answers)
         .select("*", score(), F.explode(F.lit(["top", "bottom"])).alias("side"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select(
-            ORG, "quarter_start", "side", "place", "segment_id", "segment_label", "n_answers", "score"
-        )
+        .select(*side, "place", "segment_id", "segment_label", "n_answers", "score")
     )
 
 

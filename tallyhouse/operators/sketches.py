@@ -54,7 +54,9 @@ def daily_activity(tables: SurveyTables) -> DataFrame:
 def activity_by_period(daily: DataFrame) -> DataFrame:
     """Active tenants and segments per day, per month and overall, from ``daily_activity`` alone."""
     periods = {"day": F.col("day"), "month": F.trunc("day", "month"), "all": F.lit(None)}
-    by_grain = F.create_map([part for grain, start in periods.items() for part in (F.lit(grain), start)])
+    by_grain = F.create_map(
+        [part for grain, start in periods.items() for part in (F.lit(grain), start)]
+    )
     return (
         daily.select("*", F.explode(by_grain).alias("grain", "period"))
         .groupBy("grain", "period")

@@ -7,8 +7,8 @@ falls AS (
     FROM rates WINDOW w AS (PARTITION BY organization_id ORDER BY created_at, survey_id)
 ),
 runs AS (
-    SELECT *, sum((NOT fell)::INT) OVER (PARTITION BY organization_id ORDER BY created_at, survey_id)
-        AS run
+    SELECT *, sum((NOT fell)::INT)
+        OVER (PARTITION BY organization_id ORDER BY created_at, survey_id) AS run
     FROM falls
 )
 SELECT organization_id, arg_max(survey_id, rate) AS start_survey_id,

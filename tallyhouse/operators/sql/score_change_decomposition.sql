@@ -22,5 +22,6 @@ effects AS (
     FROM paired GROUP BY ALL HAVING sum(w0) > 0 AND sum(w1) > 0
 )
 SELECT organization_id, quarter_start, score, previous_score,
-       if(abs(inside) <= 1e-9, 0, inside) AS within_effect, if(abs(mix) <= 1e-9, 0, mix) AS mix_effect
+       if(abs(inside) <= 1e-9, 0, inside) AS within_effect,
+       if(abs(mix) <= 1e-9, 0, mix) AS mix_effect
 FROM effects

@@ -1,6 +1,7 @@
 WITH once AS (
     SELECT DISTINCT *,
-           if(type_label = 'Scale' AND submitted = 1 AND answer BETWEEN 1 AND 10, answer, NULL) AS rating
+           if(type_label = 'Scale' AND submitted = 1 AND answer BETWEEN 1 AND 10, answer, NULL)
+               AS rating
     FROM cell_links WHERE stage = 'old'
 )
 SELECT organization_id, survey_id, filter_id, segment_id, count(*) AS n_responses,

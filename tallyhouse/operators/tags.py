@@ -11,7 +11,6 @@ from tallyhouse.functions.measures import participation_rate, sample_variance, s
 from tallyhouse.keys import FILTER, ORG, SURVEY
 from tallyhouse.operators.cooccurrence import occurring_together
 from tallyhouse.operators.extracts import counted_links, filter_dimension
-from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.ratings import (
     PARTICIPATION,
     RATINGS,
@@ -64,34 +63,9 @@ def tag_pair_scores(tables: SurveyTables) -> DataFrame:
         occurring_together(tag_set_ratings(tables).drop("rating_squares"), "tags")
         .groupBy(F.col("first").alias("filter_a"), F.col("second").alias("filter_b"), ORG)
         .agg(*totals(*PARTICIPATION, "n_answers", "rating_sum"))
-        .select("filter_a", "filter_b", ORG, "n_responses", participation_rate(), "n_answers", score())
-    )
-
-
-def overlapping_tag_groups(tables: SurveyTables, min_jaccard: float = 0.5) -> DataFrame:
-    """Groups of tags that are chained by sharing at least ``min_jaccard`` of their responses."""
-    sets = materialize(tag_set_participation(tables).drop("n_submitted"))
-    sizes = materialize(
-        sets.select(F.explode("tags").alias("filter_id"), ORG, "n_responses")
-        .groupBy("filter_id", ORG)
-        .agg(*totals("n_responses"))
-    )
-    n_either = F.col("n_first") + F.col("n_second") - F.col("n_both")
-    overlaps = (
-        occurring_together(sets.drop(ORG), "tags")
-        .groupBy("first", "second")
-        .agg(F.sum("n_responses").alias("n_both"))
-        .join(sizes.selectExpr("filter_id AS first", "n_responses AS n_first"), "first")
-        .join(sizes.selectExpr("filter_id AS second", "n_responses AS n_second"), "second")
-        .where(F.col("n_both") >= min_jaccard * n_either)
-    )
-    roots = connected_components(overlaps.select("first", "second"))
-    members = sizes.join(roots.withColumnRenamed("node", "filter_id"), "filter_id", "left").select(
-        *sizes.columns, F.coalesce("root", "filter_id").alias("group_id")
-    )
-    groups = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("n_others"))
-    return splittable_join(members, groups, ["group_id"], "left").select(
-        *members.columns, (F.coalesce("n_others", F.lit(0)) + 1).alias("group_size")
+        .select(
+            "filter_a", "filter_b", ORG, "n_responses", participation_rate(), "n_answers", score()
+        )
     )
 
 
@@ -103,7 +77,9 @@ def frequent_tag_sets(
     Rare tags are removed first. That bounds the longest remaining set by the tenant's mean number
     of tags over ``min_support``. From then on only combinations that proved common are extended.
     """
-    sets = materialize(tag_set_participation(tables).withColumn("set_id", F.monotonically_increasing_id()))
+    sets = materialize(
+        tag_set_participation(tables).withColumn("set_id", F.monotonically_increasing_id())
+    )
     tenants = sets.groupBy(ORG).agg(F.sum("n_responses").alias("n_tagged"))
     key = [ORG, "filter_ids"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import participation_rate, total, totals
-from tallyhouse.functions.wallclock import SECONDS_PER_DAY, next_weekly_run, seconds_between
+from tallyhouse.functions.wallclock import SECONDS_PER_DAY, day_of, next_weekly_run, seconds_between
 from tallyhouse.keys import ORG, SURVEY
 from tallyhouse.operators.extracts import dated_surveys, invitations, known
 from tallyhouse.operators.ratings import PARTICIPATION, survey_participation
@@ -69,21 +69,44 @@ def submission_curve(tables: SurveyTables, days: int = 14) -> DataFrame:
 
 
 def send_time_participation(tables: SurveyTables) -> DataFrame:
-    """Participation by weekday and hour of sending, beside the rate that those tenants usually get."""
-    slot = ["send_weekday", "send_hour"]
-    # A tenant has at most one row per hour of the week here.
+    """Participation by weekday and hour of sending, beside what those tenants usually get."""
+    slot = {"send_weekday": F.weekday("created_at") + 1, "send_hour": F.hour("created_at")}
+    surveys = survey_participation(tables).withColumns(slot | {"n_surveys": F.lit(1)})
+    return _against_usual_rates(surveys, list(slot))
+
+
+def survey_fatigue(tables: SurveyTables) -> DataFrame:
+    """Participation by whole weeks since the tenant's previous survey day, to choose a rhythm.
+
+    ``expected_rate`` is what the same tenants get over all their surveys that follow another one.
+    """
+    # A tenant has at most one row per day here.
     tenant = Window.partitionBy(ORG)
-    tenant_rate = F.sum("n_submitted").over(tenant) / F.sum("n_responses").over(tenant)
-    return (
+    pause = F.datediff("day", F.lag("day").over(tenant.orderBy("day")))
+    days = (
         survey_participation(tables)
-        .withColumns({"send_weekday": F.weekday("created_at") + 1, "send_hour": F.hour("created_at")})
-        .groupBy(ORG, *slot)
+        .groupBy(ORG, day_of("created_at").alias("day"))
         .agg(F.count("*").alias("n_surveys"), *totals(*PARTICIPATION))
-        .withColumn("n_expected", F.col("n_responses") * tenant_rate)
-        .groupBy(slot)
-        .agg(F.count("*").alias("n_organizations"), *totals("n_surveys", *PARTICIPATION, "n_expected"))
+        .withColumn("weeks_since", F.floor(pause / 7).cast("int"))
+    )
+    return _against_usual_rates(known(days, "weeks_since"), ["weeks_since"])
+
+
+def _against_usual_rates(surveys: DataFrame, by: list[str]) -> DataFrame:
+    """Totals across tenants for each of the few values of ``by``, with the ``expected_rate``."""
+    tenant = Window.partitionBy(ORG)
+    usual_rate = F.sum("n_submitted").over(tenant) / F.sum("n_responses").over(tenant)
+    return (
+        surveys.groupBy(ORG, *by)
+        .agg(*totals("n_surveys", *PARTICIPATION))
+        .withColumn("n_expected", F.col("n_responses") * usual_rate)
+        .groupBy(by)
+        .agg(
+            F.count("*").alias("n_organizations"),
+            *totals("n_surveys", *PARTICIPATION, "n_expected"),
+        )
         .select(
-            *slot,
+            *by,
             "n_organizations",
             "n_surveys",
             "n_responses",
@@ -98,6 +121,7 @@ def weekly_participation_backfill(
 ) -> DataFrame:
     """A survey's participation at its first weekly run and at each run that saw new submissions."""
     first_run = next_weekly_run("created_at", weekday, hour)
+    next_run = next_weekly_run("submitted_at", weekday, hour).alias("next_run")
     # Invitations all enter at the first run, submissions at the run that first shows them.
     entry = "struct<run_day: date, n_invited: bigint, n_new: bigint>"
     entries = F.array(
@@ -107,7 +131,7 @@ def weekly_participation_backfill(
     # A survey has at most one row per week here.
     so_far = Window.partitionBy(SURVEY).orderBy("run_day")
     return (
-        survey_participation(tables, next_weekly_run("submitted_at", weekday, hour).alias("next_run"))
+        survey_participation(tables, next_run)
         .select(*SURVEY, F.inline(entries))
         .groupBy(*SURVEY, "run_day")
         .agg(*totals("n_invited", "n_new"))

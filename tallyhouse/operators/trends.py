@@ -102,9 +102,10 @@ def question_score_change(tables: SurveyTables) -> DataFrame:
 
 def participation_decline_streaks(tables: SurveyTables, min_falls: int = 3) -> DataFrame:
     """Runs of at least ``min_falls`` surveys, each with lower participation than the one before."""
+    rate = participation_rate().alias("rate")
     survey = F.struct(*SENDING_ORDER, "rate")
     surveys = with_running(
-        survey_participation(tables).select(ORG, *SENDING_ORDER, participation_rate().alias("rate")),
+        survey_participation(tables).select(ORG, *SENDING_ORDER, rate),
         [ORG],
         SENDING_ORDER,
         position=sum_before(F.lit(1)),
@@ -113,11 +114,10 @@ def participation_decline_streaks(tables: SurveyTables, min_falls: int = 3) -> D
     )
     fell = F.coalesce(F.col("rate") < F.col("previous.rate"), F.lit(False))
     falls_next = F.coalesce(F.col("following.rate") < F.col("rate"), F.lit(False))
+    marks = [fell.alias("is_end"), F.isnull("following").alias("ongoing")]
     # Starts and ends of runs alternate, so the row before an end is its start.
     borders = with_running(
-        surveys.where(fell != falls_next).select(
-            *SURVEY, "position", "rate", fell.alias("is_end"), F.isnull("following").alias("ongoing")
-        ),
+        surveys.where(fell != falls_next).select(*SURVEY, "position", "rate", *marks),
         [ORG],
         ["position"],
         start=max_before(F.struct("position", "survey_id", "rate")),

@@ -11,6 +11,7 @@ from tallyhouse.operators import (
     benchmarks,
     changes,
     distributions,
+    overlaps,
     participation,
     privacy,
     quality,
@@ -111,7 +112,7 @@ def tag_pair_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overlapping_tag_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of tags that cover largely the same responses."""
-    return tags.overlapping_tag_groups(read_tables(spark, source_dir))
+    return overlaps.overlapping_tag_groups(read_tables(spark, source_dir))
 
 
 def frequent_tag_sets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,6 +180,11 @@ def send_time_participation(spark: SparkSession, source_dir: str) -> DataFrame:
     return timing.send_time_participation(read_tables(spark, source_dir))
 
 
+def survey_fatigue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Participation by the pause since the previous survey, allowing for who pauses how long."""
+    return timing.survey_fatigue(read_tables(spark, source_dir))
+
+
 def weekly_participation_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The participation that each past weekly run would have shown."""
     return timing.weekly_participation_backfill(read_tables(spark, source_dir))

@@ -35,31 +35,33 @@ def load_responses(store: TableStore, responses: DataFrame) -> None:
 def merge_changes(store: TableStore, batch: DataFrame) -> DataFrame:
     """Merge the changes that are newer than what is stored. Returns their ``changes.moves``."""
     deciding = materialize(changes.deciding_changes(batch))
-    stored = materialize(store.lookup(RESPONSES, deciding))
-    newer = (
-        deciding.join(stored.selectExpr("id", "last_change_id AS applied"), "id", "left")
-        .where("applied IS NULL OR last_change_id > applied")
-    )
+    stored = store.lookup(RESPONSES, deciding).select("id", F.struct("*").alias("stored"))
+    is_newer = "stored.last_change_id IS NULL OR last_change_id > stored.last_change_id"
+    newer = materialize(deciding.join(stored, "id", "left").where(is_newer))
     store.merge(RESPONSES, newer)
-    return changes.moves(stored.where(~F.col("deleted")), newer)
+    return changes.moves(newer.where("NOT stored.deleted").select("stored.*"), newer)
 
 
 def merge_totals(store: TableStore, table: Table, deltas: DataFrame) -> DataFrame:
-    """Add ``deltas`` to the stored totals and drop emptied keys. Returns the touched keys' totals."""
+    """Add ``deltas`` to the stored totals and drop emptied keys. Returns the touched totals."""
     deltas = materialize(deltas)
     updated = changes.add_totals(store.lookup(table, deltas), deltas, table.key)
     store.merge(table, updated, remove=changes.is_emptied())
     return updated
 
 
-def update_cell_totals(store: TableStore, tables: SurveyTables, batch: DataFrame, **progress) -> None:
-    """Apply one batch of changes. Each response records its last change, so a replay does nothing."""
+def update_cell_totals(
+    store: TableStore, tables: SurveyTables, batch: DataFrame, **progress
+) -> None:
+    """Apply one batch. Each response records its last change, so a replay alters nothing."""
     with store.transaction(**progress):
-        moved = materialize(merge_changes(store, batch))
+        moved = merge_changes(store, batch)
         merge_totals(store, CELL_TOTALS, changes.cell_deltas(moved, tables))
 
 
-def responses_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def responses_upsert(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the change log into the stored responses, which the first run loads."""
     tables = read_tables(spark, source_dir, verify=True)
     store = open_store(spark, output_dir)

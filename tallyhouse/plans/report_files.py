@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total, totals
@@ -23,6 +23,10 @@ class Field(NamedTuple):
     column: str
     kind: str
 
+    def parse(self, text: str) -> str:
+        """SQL for the value in the column ``text``. Only an empty string field is not null."""
+        return text if self.kind == "string" else f"{self.kind}(nullif({text}, ''))"
+
 
 class Layout(NamedTuple):
     """A file's columns and, for a distribution, the type of question whose surveys it lists."""
@@ -36,11 +40,7 @@ class Layout(NamedTuple):
 
     @property
     def parsers(self) -> dict[Field, str]:
-        """The SQL that gives each field back from its text. Text that does not parse is an error."""
-        return {
-            field: f"field_{i}" if field.kind == "string" else f"{field.kind}(nullif(field_{i}, ''))"
-            for i, field in enumerate(self.fields)
-        }
+        return {field: field.parse(f"field_{i}") for i, field in enumerate(self.fields)}
 
 
 def _distribution(question_type: str, prefix: str, kind: str) -> Layout:
@@ -77,7 +77,7 @@ def report_lines(tables: SurveyTables, counts: DataFrame, file_names: Sequence[s
     report's organization-wide rate, so responses are scanned for all of them once.
     """
 
-    def line(name: str):
+    def line(name: str) -> Column:
         text = csv_line({field.column: field.kind for field in FILES[name].fields})
         listed = FILES[name].question_type
         return (F.when(F.col("question_type") == listed, text) if listed else text).alias(name)
@@ -88,14 +88,17 @@ def report_lines(tables: SurveyTables, counts: DataFrame, file_names: Sequence[s
         parts.append(rows.unpivot(CELL, line(SEGMENT_REPORT), "file_name", "line"))
     if others := [name for name in file_names if name != SEGMENT_REPORT]:
         rows = distributions.with_shares(distributions.describe_surveys(counts, tables))
-        rows = rows.select(*SURVEY, F.lit(0).alias("filter_id"), F.lit(0).alias("segment_id"), *map(line, others))
-        parts.append(rows.unpivot(CELL, others, "file_name", "line").where("line IS NOT NULL"))
-    return reduce(DataFrame.union, parts)
+        lines = rows.unpivot(SURVEY, [line(name) for name in others], "file_name", "line")
+        parts.append(lines.where("line IS NOT NULL"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def read_lines(folders: DataFrame, output_dir: str, file_names: Sequence[str] = tuple(FILES)) -> DataFrame:
+def read_lines(
+    folders: DataFrame, output_dir: str, file_names: Sequence[str] = tuple(FILES)
+) -> DataFrame:
     """Headers and records of the named files in each ``folder``, for the functions below."""
-    return read_csv_files(folders, output_dir, {name: len(FILES[name].fields) for name in file_names})
+    widths = {name: len(FILES[name].fields) for name in file_names}
+    return read_csv_files(folders, output_dir, widths)
 
 
 def records(lines: DataFrame, file_name: str) -> DataFrame:
@@ -120,7 +123,8 @@ def numbers(lines: DataFrame) -> DataFrame:
         )
 
     by_file = " ".join(f"WHEN '{name}' THEN array({of(layout)})" for name, layout in FILES.items())
-    return lines.selectExpr("*", f"inline_outer(if(row_no > 0, CASE file_name {by_file} END, NULL))")
+    of_record = F.when(F.col("row_no") > 0, F.expr(f"CASE file_name {by_file} END"))
+    return lines.select("*", F.inline_outer(of_record))
 
 
 def control_totals(lines: DataFrame) -> DataFrame:

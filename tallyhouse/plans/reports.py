@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.questions import BOOLEAN, SCALE
+from tallyhouse.functions.wallclock import wall_clock
 from tallyhouse.operators import distributions, extracts, report
 from tallyhouse.sources.files import read_tables
 
@@ -62,10 +65,21 @@ def segment_filter_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Participation and pooled score per survey, tag and segment, beside the organization's rate."""
+    """Participation and pooled score per survey, tag and segment, beside the tenant's rate."""
     return report.segment_report(read_tables(spark, source_dir))
 
 
+def segment_report_as_of(
+    spark: SparkSession, source_dir: str, moment: datetime | None = None
+) -> DataFrame:
+    """The segment report of a past moment, by default one week before the latest submission."""
+    tables = read_tables(spark, source_dir)
+    if moment is None:
+        week_before = F.max("submitted_at") - F.lit(timedelta(weeks=1))
+        (moment,) = tables["responses"].agg(week_before.cast("string")).first()
+    return report.segment_report_as_of(tables, wall_clock(moment))
+
+
 def boolean_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each yes/no survey, how many invitations answered no, yes or nothing."""
     return distributions.answer_counts(_histograms(spark, source_dir), BOOLEAN)

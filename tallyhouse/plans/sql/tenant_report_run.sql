@@ -10,7 +10,8 @@ histograms AS (
            dense_rank() OVER (PARTITION BY type_label ORDER BY survey_id) AS row_no,
            count(*) FILTER (bucket = title) AS n, count(*) AS n_all
     FROM (
-        SELECT *, unnest(if(type_label = 'Scale', range(1, 11), range(2))::VARCHAR[] || ['nan']) AS title
+        SELECT *, unnest(if(type_label = 'Scale', range(1, 11), range(2))::VARCHAR[] || ['nan'])
+            AS title
         FROM bucketed JOIN largest USING (organization_id)
     )
     GROUP BY organization_id, survey_id, survey_day, type_label, title

@@ -3,21 +3,22 @@
 Spark's overwrite mode deletes a table before writing it, so a stopped job would leave nothing to
 read, and it cannot update single rows. Here every write goes to a new Parquet folder (a *part*),
 and a numbered commit file then lists the parts that make up each table, along with the job's
-progress. Readers see whole commits only. Nothing is ever deleted: parts that the newest commit
-does not list are left to the storage's retention rules.
+progress. Readers see whole commits only. Nothing is ever deleted here, because a reader may
+still be using an earlier commit; ``unused_parts`` tells an operator what can go.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.lookups import key_filter, match_keys
 from tallyhouse.scratch import work_folder
 from tallyhouse.sources.schemas import ddl
 from tallyhouse.storage import Folder
@@ -78,26 +79,15 @@ class TableStore:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has not been written yet."""
-        parts = self._parts.get(table.name, [])
-        if len(parts) < 2 or not table.key:
-            return self._scan(parts, table.columns)
-        merged = self._scan(parts[1:], {**table.columns, **_MERGE_COLUMNS})
-        untouched = _match(self._scan(parts[:1], table.columns), merged, table.key, "left_anti")
-        current = _newest(merged, table.key) if len(parts) > 2 else merged
-        return untouched.unionByName(current.where(~F.col("_removed")).select(*table.columns))
+        return self._current_rows(table, lambda rows: rows)
 
     def lookup(self, table: Table, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that agree with some row of ``wanted`` in ``on``, by default the key.
-
-        The wanted range of ``sorted_by`` is pushed into the scan, so a batch of recent rows skips
-        old data by its Parquet statistics.
-        """
-        stored = self.read(table)
-        if self.holds(table) and (column := table.sorted_by):
-            bounds = wanted.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-            low, high = (F.lit(bound).cast(table.columns[column]) for bound in bounds)
-            stored = stored.where(F.col(column).between(low, high))
-        return _match(stored, wanted, on or table.key, "left_semi")
+        """The rows that agree with some row of ``wanted`` in the key, or in its part ``on``."""
+        if not self.holds(table):
+            return self.read(table)
+        on = on or table.key
+        growing = table.sorted_by if table.sorted_by in on else None
+        return self._current_rows(table, key_filter(wanted, on, growing))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._parts[table.name] = [self._write(table, rows.select(_typed(table)))]
@@ -122,6 +112,26 @@ class TableStore:
         changes = rows.select(*_typed(table), version, remove.alias("_removed"))
         self._add_part(table, self._write(table, changes))
 
+    def unused_parts(self) -> list[str]:
+        """Paths of the superseded and abandoned parts. Those still being written are left out."""
+        used = {part for parts in self._parts.values() for part in parts}
+        return [
+            f"{self.folder.uri}/{table}/{name}"
+            for table in self.tables
+            for name in sorted(self.folder.names_in(table))
+            if f"{table}/{name}" not in used and int(name.partition("-")[0]) <= self.version
+        ]
+
+    def _current_rows(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        parts = self._parts.get(table.name, [])
+        if len(parts) < 2 or not table.key:
+            return narrow(self._scan(parts, table.columns))
+        first = narrow(self._scan(parts[:1], table.columns))
+        later = narrow(self._scan(parts[1:], table.columns | _MERGE_COLUMNS))
+        newest = _newest(later, table.key) if len(parts) > 2 else later
+        written = newest.where(~F.col("_removed")).select(*table.columns)
+        return match_keys(first, later, table.key, "left_anti").union(written)
+
     def _add_part(self, table: Table, part: str) -> None:
         self._parts.setdefault(table.name, []).append(part)
         first, *later = self._parts[table.name]
@@ -132,7 +142,7 @@ class TableStore:
             self.replace(table, self.read(table))
             return
         if table.key:
-            folded = _newest(self._scan(later, {**table.columns, **_MERGE_COLUMNS}), table.key)
+            folded = _newest(self._scan(later, table.columns | _MERGE_COLUMNS), table.key)
         else:
             folded = self._scan(later, table.columns)
         self._parts[table.name] = [first, self._write(table, folded)]
@@ -192,12 +202,6 @@ def _typed(table: Table) -> list[Column]:
     return [F.col(name).cast(kind).alias(name) for name, kind in table.columns.items()]
 
 
-def _match(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Semi- or anti-join in which null keys are equal."""
-    keys = other.select([F.col(name).alias(f"_{name}") for name in on])
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in on], how)
-
-
 def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     values = F.struct([name for name in versions.columns if name not in key])
     newest = versions.groupBy(*key).agg(F.max_by(values, "_version").alias("_row"))

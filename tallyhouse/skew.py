@@ -85,7 +85,10 @@ def with_running(
         *[running.aggregate(running.value).alias(f"_{name}") for name, running in columns.items()]
     )
     carried = summaries.withColumns(
-        {f"_{name}": over(run, F.col(f"_{name}"), group, ["_block"]) for name, run in columns.items()}
+        {
+            f"_{name}": over(run, F.col(f"_{name}"), group, ["_block"])
+            for name, run in columns.items()
+        }
     )
     inside = {name: over(run, run.value, block, order) for name, run in columns.items()}
     whole = {name: run.combine(F.col(name), F.col(f"_{name}")) for name, run in columns.items()}

@@ -37,7 +37,16 @@ updated_responses AS (
            submitted_at, change_id
     FROM last_changes WHERE op <> 'delete'
 ),
--- The responses as stored ('old') and after the change log ('new').
+past_responses AS (
+    SELECT r.id, r.organization_id, survey_id, segment_id,
+           if(submitted_at > moment, NULL, question_response_integer) AS question_response_integer,
+           if(submitted_at > moment, NULL, submitted_at) AS submitted_at
+    FROM responses r
+    JOIN surveys s ON s.id = survey_id
+    JOIN (SELECT max(submitted_at) - INTERVAL 7 DAY AS moment FROM responses)
+        ON created_at <= moment
+),
+-- The responses as stored ('old'), after the change log ('new') and a week earlier ('past').
 staged AS NOT MATERIALIZED (
     SELECT stage, id AS response_id, organization_id, survey_id, segment_id, submitted_at,
            question_response_integer AS answer, (submitted_at IS NOT NULL)::INT AS submitted
@@ -45,6 +54,8 @@ staged AS NOT MATERIALIZED (
         SELECT 'old' AS stage, * FROM responses
         UNION ALL BY NAME
         SELECT 'new' AS stage, * FROM updated_responses
+        UNION ALL BY NAME
+        SELECT 'past' AS stage, * FROM past_responses
     )
     WHERE organization_id IS NOT NULL
 ),
@@ -99,20 +110,21 @@ cells AS NOT MATERIALIZED (
     END AS cell_score
     FROM cell_sums
 ),
-report_rows AS MATERIALIZED (
+report_rows AS (
     SELECT stage, organization_id, survey_id, filter_id, segment_id, prompt, survey_day,
            filter_label, segment_label,
            CASE WHEN type_label = 'Scale' THEN nullif(
-               avg(cell_score) OVER (PARTITION BY stage, organization_id, segment_label, filter_label),
-               'nan'::DOUBLE
+               avg(cell_score) OVER same_labels, 'nan'::DOUBLE
            ) END AS avg_score,
            c.participation_rate, s.participation_rate AS org_participation_rate
     FROM cells c JOIN survey_sums s USING (stage, organization_id, survey_id)
+    WINDOW same_labels AS (PARTITION BY stage, organization_id, segment_label, filter_label)
 ),
 -- One row per record of the report files, with the sum of its finite numbers.
 file_records AS NOT MATERIALIZED (
     SELECT stage, organization_id, 'segment_report' AS file_name,
-           if(isfinite(avg_score), avg_score, 0) + participation_rate + org_participation_rate AS numbers,
+           if(isfinite(avg_score), avg_score, 0)
+               + participation_rate + org_participation_rate AS numbers,
            isinf(avg_score) AS is_infinite
     FROM report_rows
     UNION ALL

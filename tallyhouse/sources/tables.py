@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cache
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.keys import ORG
-from tallyhouse.skew import splittable_join
+from tallyhouse.lookups import key_filter
 
 TENANT_OWNED = ("surveys", "segments", "filters", "responses")
 
@@ -35,18 +36,15 @@ class SurveyTables:
         """
         if organizations is None:
             return self
-
-        def matching(name: str, other: DataFrame, key: str) -> DataFrame:
-            return splittable_join(self[name], other, [key], "left_semi").select(self[name].columns)
-
-        def owned(name: str) -> DataFrame:
-            if isinstance(organizations, DataFrame):
-                return matching(name, organizations, ORG)
-            return self[name].where(F.col(ORG).isin(list(organizations)))
+        if isinstance(organizations, DataFrame):
+            owned = key_filter(organizations, [ORG], growing=ORG)
+        else:
+            owned = methodcaller("where", F.col(ORG).isin(list(organizations)))
 
         def load(name: str) -> DataFrame:
             if name == "filterships":
-                return matching(name, owned("filters").selectExpr("id AS filter_id"), "filter_id")
-            return owned(name) if name in TENANT_OWNED else self[name]
+                filter_ids = owned(self["filters"]).selectExpr("id AS filter_id")
+                return key_filter(filter_ids, ["filter_id"], growing="filter_id")(self[name])
+            return owned(self[name]) if name in TENANT_OWNED else self[name]
 
         return SurveyTables(load)

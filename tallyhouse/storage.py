@@ -36,6 +36,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def names_in(self, name: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(name))]
+
     def size(self, name: str) -> int:
         """Bytes in a file, or in all files under a subfolder."""
         return self._fs.getContentSummary(self._path(name)).getLength()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import participation_rate
-from tallyhouse.functions.wallclock import day_of
+from tallyhouse.functions.wallclock import day_of, wall_clock
 from tallyhouse.keys import CELL, LABEL_PAIR, ORG, SURVEY
 from tallyhouse.operators import changes, report
 from tallyhouse.plans.incremental import (
@@ -68,7 +68,8 @@ def stream_change_archive(
 
     def apply(batch: DataFrame) -> None:
         arrived = materialize(batch.distinct())
-        unseen = arrived.join(store.lookup(ARCHIVE, arrived, ["change_id"]), "change_id", "left_anti")
+        archived = store.lookup(ARCHIVE, arrived, ["change_id"])
+        unseen = arrived.join(archived, "change_id", "left_anti")
         store.append(ARCHIVE, unseen.withColumn("change_day", day_of("changed_at")))
 
     follow_rows(_changes(spark, source_dir, pace), store, apply, pace)
@@ -112,19 +113,21 @@ def stream_segment_report(
             load_responses(store, tables["responses"])
             store.replace(SURVEY_TOTALS, report.survey_totals(tables["responses"]))
             store.replace(CELL_TOTALS, report.cell_totals(tables))
-            store.replace(REPORT, report_rows(report.describe_cells(store.read(CELL_TOTALS), tables)))
+            described = report.describe_cells(store.read(CELL_TOTALS), tables)
+            store.replace(REPORT, report_rows(described))
 
     def apply(batch: DataFrame) -> None:
-        moved = materialize(merge_changes(store, batch))
+        moved = merge_changes(store, batch)
+        surveys = moved.select(SURVEY).distinct()
         merge_totals(store, SURVEY_TOTALS, changes.survey_deltas(moved))
         touched = merge_totals(store, CELL_TOTALS, changes.cell_deltas(moved, tables))
         emptied = materialize(touched.where(changes.is_emptied()).select(CELL))
 
-        in_touched_surveys = store.lookup(CELL_TOTALS, moved, SURVEY).select(CELL).union(emptied)
+        in_touched_surveys = store.lookup(CELL_TOTALS, surveys, SURVEY).select(CELL).union(emptied)
         pairs = report.describe_cells(in_touched_surveys, tables).select(LABEL_PAIR).distinct()
-        tenants = changes.touched_organizations(moved)
-        cells = splittable_join(store.read(CELL_TOTALS), tenants, [ORG], "left_semi")
-        stale = splittable_join(report.describe_cells(cells, tables), pairs, LABEL_PAIR, "left_semi")
+        cells = store.lookup(CELL_TOTALS, surveys.select(ORG).distinct(), [ORG])
+        described = report.describe_cells(cells, tables)
+        stale = splittable_join(described, pairs, LABEL_PAIR, "left_semi")
         rows = report_rows(stale).unionByName(emptied, allowMissingColumns=True)
         store.merge(REPORT, rows, remove=F.isnull("participation_rate"))
 
@@ -146,11 +149,11 @@ def stream_unanswered_invitations(
     due_at = F.col("due_at")
 
     def apply(batch: DataFrame) -> None:
-        earlier = F.lit(store.progress.get("clock")).cast("timestamp_ntz")
+        earlier = wall_clock(store.progress.get("clock"))
         (store.progress["clock"],) = batch.agg(
             F.greatest(F.max("changed_at"), earlier).cast("string")
         ).first()
-        now = F.lit(store.progress["clock"]).cast("timestamp_ntz")
+        now = wall_clock(store.progress["clock"])
 
         relevant = batch.where(settles | (F.col("op") == "insert")).withColumn("settles", settles)
         arrived = store.append(INVITATION_EVENTS, relevant.distinct())

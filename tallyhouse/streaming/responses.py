@@ -61,7 +61,9 @@ SURVEY_HOURS = Table(
     key=[*_HOUR, "survey_id"],
     sorted_by="hour_start",
 )
-HOURS = Table("hourly_submissions", {**_HOUR, **bigints("n_submitted", "n_blank", "n_surveys")}, [*_HOUR])
+HOURS = Table(
+    "hourly_submissions", {**_HOUR, **bigints("n_submitted", "n_blank", "n_surveys")}, [*_HOUR]
+)
 BURSTS = Table(
     "submission_bursts",
     {
@@ -75,7 +77,10 @@ BURSTS = Table(
 )
 EARLIEST = Table(
     "earliest_submissions",
-    {**bigints(*_UNIT), "earliest": "array<struct<submitted_at: timestamp_ntz, response_id: bigint>>"},
+    {
+        **bigints(*_UNIT),
+        "earliest": "array<struct<submitted_at: timestamp_ntz, response_id: bigint>>",
+    },
     key=_UNIT,
     sorted_by="survey_id",
 )
@@ -231,10 +236,11 @@ def stream_quorum_alerts(
     """
     store = open_store(spark, state_dir)
     order = ["submitted_at", "response_id"]
+    place = F.row_number().over(Window.partitionBy(_UNIT).orderBy(*order))
 
     def apply(batch: DataFrame) -> None:
         fresh = materialize(
-            batch.withColumn("place", F.row_number().over(Window.partitionBy(_UNIT).orderBy(*order)))
+            batch.withColumn("place", place)
             .where(F.col("place") <= QUORUM)
             .groupBy(_UNIT)
             .agg(F.collect_list(F.struct(order)).alias("earliest"))
@@ -277,7 +283,8 @@ def stream_cell_totals(
         new_responses = store.append(SEEN_RESPONSES, batch.where(~is_link))
         waiting_links = store.lookup(SEEN_LINKS, new_responses, ["response_id"])
 
-        counted = materialize(batch.where(is_link).groupBy(link).agg(F.count("*").alias("n_copies")))
+        copies = batch.where(is_link).groupBy(link)
+        counted = materialize(copies.agg(F.count("*").alias("n_copies")))
         repeated = store.lookup(SEEN_LINKS, counted, link).where(F.col("is_first") == 1)
         flagged = counted.join(repeated.selectExpr(*link, "0 AS is_first"), link, "left")
         new_links = store.append(SEEN_LINKS, flagged.fillna({"is_first": 1}))
@@ -287,7 +294,7 @@ def stream_cell_totals(
             waiting_links.join(new_responses, "response_id")
         )
         deltas = report.sum_into_cells(matched, responses=F.col("is_first"))
-        merge_totals(store, CELL_TOTALS, report.describe_cells(deltas, tables).select(deltas.columns))
+        merge_totals(store, CELL_TOTALS, report.reportable_cells(deltas, tables))
 
     responses = _invitations(spark, source_dir, pace, *_UNIT).select(*SEEN_RESPONSES.columns)
     tags = known(links(stream_table(spark, source_dir, "filterships", pace.files_per_batch)), *link)

@@ -64,7 +64,7 @@ def _follow(stream: DataFrame, mode: str, store: TableStore, apply: Callable, pa
 
 
 def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """Move a batch out of the stream's own session, which may have adaptive execution turned off."""
+    """Move a batch out of the stream's own session, where adaptive execution may be off."""
     view = f"batch_{uuid.uuid4().hex}"
     batch.createGlobalTempView(view)
     try:

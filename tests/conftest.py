@@ -10,6 +10,9 @@ from tallyhouse import create_session
 from tests import samples
 from tests.support import write_source
 
+# No query here runs long enough to repay the JVM's optimizing compiler.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,9 +23,8 @@ def spark(tmp_path_factory):
             # A zone with daylight saving exposes any wall-clock arithmetic that goes through it.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JIT,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -51,7 +53,7 @@ def messy_dir(tmp_path_factory) -> str:
 def side_by_side(request):
     """Start a check for every selected case of a parametrized test, a few at a time.
 
-    Queries on small tables leave most cores idle. The result maps a case's parameters to its future.
+    Queries on small tables leave most cores idle. Futures are found by their case's parameters.
     """
     pool = ThreadPoolExecutor(4)
 

@@ -102,10 +102,14 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
     kinds = [SCALE] * 4 + [BOOLEAN] * 2 + [TEXT, SCALE.lower(), BOOLEAN + " ", None, SCALE]
     prompts = ["How is it, \"really\"?", "", " padded\r\n", "long " * 600] + ["Why?"] * 6 + [None]
     starts = ["2024-01-02 17:00", "1969-11-04 17:00", "2024-03-10 02:30", "2024-02-06 01:45"]
-    waits = [timedelta(minutes=minutes) for minutes in (0, 15, 30, 60, 91, 1440, 2880, 10080, 20160)]
+    waits = [
+        timedelta(minutes=minutes) for minutes in (0, 15, 30, 60, 91, 1440, 2880, 10080, 20160)
+    ]
     nudges = [timedelta(microseconds=micros) for micros in (0, 0, 0, 1, -1, 999_999, 1_000_000)]
     tables = {
-        "questions": [(i - 2, prompt, kind) for i, (prompt, kind) in enumerate(zip(prompts, kinds))],
+        "questions": [
+            (i - 2, prompt, kind) for i, (prompt, kind) in enumerate(zip(prompts, kinds))
+        ],
         "survey_templates": [(i, i - 2) for i in range(len(kinds) + 1)] + [(20, None)],
         **{name: [] for name in ("surveys", "segments", "filters", "responses", "filterships")},
     }
@@ -119,7 +123,10 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         segments = add_labels("segments", tenant, 7 if tenant == 5 else 3)
         filters = add_labels("filters", tenant, 0 if tenant == 8 else 7)
         people = [
-            (dice.choice(segments), [tag for i, tag in enumerate(filters) if dice.random() < 0.9 - i / 8])
+            (
+                dice.choice(segments),
+                [tag for i, tag in enumerate(filters) if dice.random() < 0.9 - i / 8],
+            )
             for _ in range(60 if tenant == 5 else 16)
         ]
         for week in range(n_surveys):
@@ -137,12 +144,18 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
                         mostly(tenant, 5, 77),
                         mostly(survey, 999, -10),
                         mostly(segment, 999, 0),
-                        mostly(answer, 0, 11, -1, -2, 99) if submits or dice.random() < 0.05 else None,
+                        mostly(
+                            answer, 0, 11, -1, -2, 99
+                        ) if submits or dice.random() < 0.05 else None,
                         sent + dice.choice(waits) + dice.choice(nudges) if submits else None,
                     )
                 )
                 for tag in tags:
-                    link = (mostly(response, 1), mostly("Response", "User", "response"), mostly(tag, 999, 0))
+                    link = (
+                        mostly(response, 1),
+                        mostly("Response", "User", "response"),
+                        mostly(tag, 999, 0),
+                    )
                     tables["filterships"] += [link] * dice.choice([1] * 12 + [2, 4])
 
     tables["segments"] += [(100 + i, 9, text) for i, text in enumerate(AWKWARD_TEXTS)]
@@ -174,15 +187,21 @@ def _change_log(dice: random.Random, tables: dict[str, list[tuple]]) -> list[tup
     responses = tables["responses"]
     new_ids = list(range(1, 60))
     targets = [row[0] for row in dice.sample(responses, 60)] + new_ids
-    tables["filterships"] += [(response, "Response", dice.randint(-4, 2)) for response in new_ids * 2]
+    tables["filterships"] += [
+        (response, "Response", dice.randint(-4, 2)) for response in new_ids * 2
+    ]
     log = []
     for change_id in range(-50, 400):
         response = 1 if change_id % 3 == 0 else dice.choice(targets)
-        moment = at("2024-03-05 02:30") + timedelta(hours=12 * (change_id // 15 - dice.randint(0, 1)))
+        moment = at("2024-03-05 02:30") + timedelta(
+            hours=12 * (change_id // 15 - dice.randint(0, 1))
+        )
         op = dice.choice(["insert", "insert", "update", "update", "delete", "DELETE"])
         tenant, *rest = dice.choice(responses)[1:]
         fields = [None] * 5 if op == "delete" else [5 if tenant in (77, 6) else tenant, *rest]
         log += [(change_id, op, moment, response, *fields)] * dice.choice([1] * 9 + [2])
     closing = [(row[0], "delete", [None] * 5) for row in responses if row[1] == 77]
     closing.append((70, "insert", [88, 1, 1, 4, DONE]))
-    return log + [(1000 + i, op, DONE, response, *row) for i, (response, op, row) in enumerate(closing)]
+    return log + [
+        (1000 + i, op, DONE, response, *row) for i, (response, op, row) in enumerate(closing)
+    ]

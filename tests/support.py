@@ -29,12 +29,14 @@ SPARK_TYPES = {
 
 
 def add_file(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Add one more Parquet file to a table's folder."""
+    """Add one more Parquet file to a table's folder. A running stream sees it whole."""
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in COLUMNS[table].items()})
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(data, target / f"{len(list(target.iterdir())):04d}.parquet")
+    final = target / f"{len(list(target.iterdir())):04d}.parquet"
+    pq.write_table(data, target / "_draft")
+    (target / "_draft").rename(final)
 
 
 def write_source(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
@@ -60,7 +62,8 @@ def select(source_dir: str, query: str) -> list[tuple]:
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
-    return exact, [repr(round(value, 6) + 0.0) for value in row if isinstance(value, float)], repr(row)
+    rounded = [repr(round(value, 6) + 0.0) for value in row if isinstance(value, float)]
+    return exact, rounded, repr(row)
 
 
 def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
@@ -70,9 +73,10 @@ def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e
     for got, wanted in zip(actual, expected):
         for a, b in zip(got, wanted, strict=True):
             if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance), f"{got} != {wanted}"
+                same = math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
             else:
-                assert a == b, f"{got} != {wanted}"
+                same = a == b
+            assert same, f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 

@@ -114,7 +114,9 @@ def test_delivery_writes_the_listed_tenants_only(spark, worked_dir, tmp_path):
     }
 
 
-def test_run_that_fails_inside_a_bundle_is_finished_by_the_next_attempt(spark, worked_dir, tmp_path):
+def test_run_that_fails_inside_a_bundle_is_finished_by_the_next_attempt(
+    spark, worked_dir, tmp_path
+):
     tables = read_tables(spark, worked_dir)
     first, second = tmp_path / "organization_id=1", tmp_path / "organization_id=2"
     bundles.attempt_run(tables, str(tmp_path), "week 28", stop_after=1)

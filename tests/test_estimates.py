@@ -34,7 +34,7 @@ def test_tag_reach(spark, source):
 def test_active_tenants_and_segments(spark, source):
     exact = select(
         source,
-        """SELECT grain, if(grain = 'month', date_trunc('month', min(submitted_at)), min(submitted_at))::DATE,
+        """SELECT grain, date_trunc(if(grain = 'all', 'day', grain), min(submitted_at))::DATE,
                   count(*), count(DISTINCT organization_id), count(DISTINCT segment_id)
            FROM invited, (VALUES ('day', 10), ('month', 7), ('all', 0)) AS grains(grain, digits)
            WHERE submitted = 1 GROUP BY grain, left(submitted_at::VARCHAR, digits)""",
@@ -63,12 +63,16 @@ def test_latency_quantiles(spark, source):
 def test_sample_takes_a_tenth_of_every_stratum_however_it_is_sliced(spark, source):
     tables = read_tables(spark, source)
     sample = sampling.stratified_response_sample(tables).collect()
-    population = select(source, "SELECT response_id, organization_id, segment_id, submitted FROM invited")
+    population = select(
+        source, "SELECT response_id, organization_id, segment_id, submitted FROM invited"
+    )
     sizes = Counter(row[1:3] for row in population)
 
     assert {row[:4] for row in sample} <= set(population)
     assert len({row.response_id for row in sample}) == len(sample)
-    assert Counter(row[1:3] for row in sample) == {key: math.ceil(n / 10) for key, n in sizes.items()}
+    assert Counter(row[1:3] for row in sample) == {
+        key: math.ceil(n / 10) for key, n in sizes.items()
+    }
     assert all(row.weight == sizes[row[1:3]] / math.ceil(sizes[row[1:3]] / 10) for row in sample)
     error = sum(row.weight * row.submitted for row in sample) - sum(row[3] for row in population)
     assert abs(error) / len(population) <= 3 / math.sqrt(len(sample))

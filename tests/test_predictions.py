@@ -16,9 +16,11 @@ from tests.samples import DONE
 from tests.support import assert_same_rows, select, write_source
 
 LATEST_SURVEYS = """
-    SELECT organization_id, survey_id, count(*) OVER (PARTITION BY organization_id) - 1, avg(submitted)
+    SELECT organization_id, survey_id, count(*) OVER (PARTITION BY organization_id) - 1,
+           avg(submitted)
     FROM dated GROUP BY organization_id, survey_id, created_at
-    QUALIFY row_number() OVER (PARTITION BY organization_id ORDER BY created_at DESC, survey_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY organization_id ORDER BY created_at DESC, survey_id DESC) = 1
 """
 
 
@@ -67,7 +69,9 @@ def test_submission_propensity(tables, source):
     held_out = f"""SELECT response_id, organization_id, survey_id, submitted
                    FROM dated SEMI JOIN ({LATEST_SURVEYS}) USING (survey_id)"""
     assert_same_rows([row[:4] for row in rows], select(source, held_out))
-    assert area_under_curve([row.submitted for row in rows], [row.probability for row in rows]) > 0.7
+    assert area_under_curve(
+        [row.submitted for row in rows], [row.probability for row in rows]
+    ) > 0.7
 
     blind = turnout.submission_propensity(without_latest_outcomes(tables, source))
     assert_same_rows(blind.select("response_id", "probability"), [row[::4] for row in rows])
@@ -95,14 +99,18 @@ def test_segment_score_prediction(tables, source):
         """SELECT segment_id, question_id, organization_id, avg(answer)
            FROM valid JOIN units USING (organization_id, segment_id) GROUP BY ALL""",
     )
-    assert_same_rows([row[:4] for row in rows], [pair for pair in pairs if pair[0] % 5 == pair[1] % 5])
+    assert_same_rows(
+        [row[:4] for row in rows], [pair for pair in pairs if pair[0] % 5 == pair[1] % 5]
+    )
     usual = np.mean([pair[3] for pair in pairs if pair[0] % 5 != pair[1] % 5])
     actual, predicted = np.array([row[3:] for row in rows]).T
     assert np.linalg.norm(actual - predicted) < 0.75 * np.linalg.norm(actual - usual)
 
     hidden = select(source, "SELECT response_id FROM valid WHERE segment_id % 5 = question_id % 5")
     is_hidden = F.expr(f"id IN ({', '.join(str(response) for response, in hidden)})")
-    blind = effects.segment_score_prediction(altered(tables, is_hidden, question_response_integer=1))
+    blind = effects.segment_score_prediction(
+        altered(tables, is_hidden, question_response_integer=1)
+    )
     assert_same_rows(blind.drop("actual_score"), [(*row[:3], row.predicted_score) for row in rows])
 
 
@@ -145,7 +153,9 @@ def test_planted_anomalies_are_the_only_ones_flagged(spark, tmp_path):
         surveys.append((survey, 1, 1, sent))
         for _ in range(plan["size"]):
             back = sent + timedelta(minutes=dice.expovariate(1 / plan["minutes"]))
-            outcome = (dice.choice(plan["answers"]), back) if dice.random() < plan["rate"] else (None, None)
+            outcome = (
+                dice.choice(plan["answers"]), back
+            ) if dice.random() < plan["rate"] else (None, None)
             responses.append((len(responses), 1, survey, None, *outcome))
     tables = {
         "questions": [(1, "How is it?", SCALE)],

@@ -1,10 +1,12 @@
 """Nothing about a small group can be worked out from the published figures."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse.functions.questions import SCALE
+from tallyhouse.operators import privacy
 from tallyhouse.plans import analyses
 from tests.samples import DONE
 from tests.support import select, write_source
@@ -24,7 +26,9 @@ PEOPLE = """
 
 
 @pytest.mark.parametrize("scale", ["messy", "sf0.01"])
-def test_everyone_shares_all_their_published_figures_with_four_others(spark, messy_dir, data_dir, scale):
+def test_everyone_shares_all_their_published_figures_with_four_others(
+    spark, messy_dir, data_dir, scale
+):
     source = messy_dir if scale == "messy" else str(data_dir / scale)
     rows = analyses.complementary_suppression(spark, source).collect()
     figures = {(row.survey_id, row.filter_id, row.segment_id): row for row in rows}
@@ -38,7 +42,9 @@ def test_everyone_shares_all_their_published_figures_with_four_others(spark, mes
     assert all(n == 0 or n >= 5 for published, n in crowds.items() if published)
 
     assert len(rows) == len(members)
-    assert {row.level for row in rows if row.status == "published"} == {"survey", "segment", "tag", "cell"}
+    assert {row.level for row in rows if row.status == "published"} == {
+        "survey", "segment", "tag", "cell"
+    }
     for key, people in members.items():
         row, answers = figures[key], [answer for _, counts, answer in people if counts]
         assert row.n_responses == len(people)
@@ -50,6 +56,30 @@ def test_everyone_shares_all_their_published_figures_with_four_others(spark, mes
         assert (row.participation_rate, row.mean_answer) == (rate, mean)
 
 
+def one_survey(folder, groups: list[tuple]) -> str:
+    """A source in which each group, given as segment, tags and size, answered in full."""
+    people = [(segment, tags) for segment, tags, size in groups for _ in range(size)]
+    tables = {
+        "questions": [(1, "How is it?", SCALE)],
+        "survey_templates": [(1, 1)],
+        "surveys": [(1, 1, 1, DONE)],
+        "segments": {(segment, 1, "Unit") for segment, _ in people},
+        "filters": {(tag, 1, "Tag") for _, tags in people for tag in tags},
+        "responses": [(i, 1, 1, segment, 7, DONE) for i, (segment, _) in enumerate(people)],
+        "filterships": [(i, "Response", tag) for i, (_, tags) in enumerate(people) for tag in tags],
+    }
+    return write_source(folder, tables)
+
+
+def test_hundreds_of_exclusive_tags_take_a_few_passes(spark, tmp_path):
+    # All 300 sites together would give away the two people who have none.
+    groups = [(10, [site], 5 if site == 123 else 6) for site in range(300)] + [(10, [], 2)]
+    with patch.object(privacy, "_judge_tags", wraps=privacy._judge_tags) as judge:
+        rows = analyses.complementary_suppression(spark, one_survey(tmp_path, groups)).collect()
+    assert {row.filter_id for row in rows if row.status != "published"} == {123}
+    assert judge.call_count <= 3
+
+
 def test_only_what_would_expose_a_small_group_is_withheld(spark, tmp_path):
     staff, remote, on_site, nights = 1, 2, 3, 4
     groups = [
@@ -62,18 +92,10 @@ def test_only_what_would_expose_a_small_group_is_withheld(spark, tmp_path):
         (30, [staff, nights], 6),
         (40, [staff, nights], 1),
     ]
-    people = [(segment, tags) for segment, tags, size in groups for _ in range(size)]
-    tables = {
-        "questions": [(1, "How is it?", SCALE)],
-        "survey_templates": [(1, 1)],
-        "surveys": [(1, 1, 1, DONE)],
-        "segments": [(segment, 1, "Unit") for segment in (10, 20, 30, 40)],
-        "filters": [(tag, 1, "Tag") for tag in (staff, remote, on_site, nights)],
-        "responses": [(i, 1, 1, segment, 7, DONE) for i, (segment, _) in enumerate(people)],
-        "filterships": [(i, "Response", tag) for i, (_, tags) in enumerate(people) for tag in tags],
+    result = analyses.complementary_suppression(spark, one_survey(tmp_path, groups))
+    published = {
+        (row.segment_id, row.filter_id) for row in result.collect() if row.status == "published"
     }
-    result = analyses.complementary_suppression(spark, write_source(tmp_path, tables))
-    published = {(row.segment_id, row.filter_id) for row in result.collect() if row.status == "published"}
     assert published == {
         *[(None, tag) for tag in (None, staff, nights)],
         *[(10, tag) for tag in (None, staff, remote, on_site)],

@@ -14,7 +14,12 @@ from tests.support import assert_same_rows
 
 
 def test_running_aggregates_carry_across_blocks(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"})
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "9",
+        }
+    )
     rows = spark.range(600).selectExpr(
         "if(id % 3 = 0, id % 20, 7) AS key", "id", "if(id % 300 < 150, NULL, hash(id)) AS value"
     )
@@ -32,7 +37,9 @@ def test_running_aggregates_carry_across_blocks(spark, configure):
     before = whole.rowsBetween(Window.unboundedPreceding, -1)
     after = whole.rowsBetween(1, Window.unboundedFollowing)
     sums = [F.coalesce(F.sum(value).over(side), F.lit(0)) for side in (before, after)]
-    assert_same_rows(split, rows.select("*", *sums, F.max(value).over(before), F.min(value).over(after)))
+    assert_same_rows(
+        split, rows.select("*", *sums, F.max(value).over(before), F.min(value).over(after))
+    )
 
 
 def test_hot_key_is_split_when_a_total_is_joined_back(spark, configure):
@@ -72,5 +79,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
         *zip(ring, ring[1:] + ring[:1]),
         *zip(ring[1:], ring),
     ]
-    expected = [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)]
-    assert_same_rows(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")), expected)
+    expected = [
+        (node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)
+    ]
+    assert_same_rows(
+        connected_components(spark.createDataFrame(edges, "a bigint, b bigint")), expected
+    )

@@ -14,7 +14,8 @@ LOG = Table("log", {"id": "bigint", "value": "bigint"}, sorted_by="id")
 
 def frame(spark, pairs):
     values = ", ".join(str(pair).replace("None", "NULL") for pair in pairs)
-    return spark.sql(f"SELECT bigint(id), bigint(value) FROM VALUES {values} AS t(id, value)").coalesce(1)
+    rows = spark.sql(f"SELECT bigint(id), bigint(value) FROM VALUES {values} AS t(id, value)")
+    return rows.coalesce(1)
 
 
 def contents(rows):
@@ -28,13 +29,17 @@ def test_merges_agree_with_a_dictionary(spark, monkeypatch, tmp_path, initial_ro
     store = TableStore(spark, tmp_path)
     expected = {i: i for i in range(initial_rows)}
     with store.transaction():
-        store.merge(KEYED, spark.range(initial_rows, numPartitions=1).selectExpr("id", "id AS value"))
+        store.merge(
+            KEYED, spark.range(initial_rows, numPartitions=1).selectExpr("id", "id AS value")
+        )
     for step in range(6):
         batch = {key: dice.choice([step, None]) for key in dice.sample([None, -1, 0, 1, 2], 3)}
         with store.transaction():
             store.merge(KEYED, frame(spark, batch.items()), remove=F.isnull("value"))
         expected = {key: value for key, value in (expected | batch).items() if value is not None}
-        assert contents(TableStore(spark, tmp_path).read(KEYED)) == sorted(expected.items(), key=repr)
+        assert contents(TableStore(spark, tmp_path).read(KEYED)) == sorted(
+            expected.items(), key=repr
+        )
 
 
 def test_appends_are_kept_and_can_be_looked_up(spark, monkeypatch, tmp_path):
@@ -69,3 +74,12 @@ def test_second_writer_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError), second.transaction(writer="second"):
         pass
     assert TableStore(spark, tmp_path).progress == {"writer": "first"}
+
+
+def test_unused_parts_are_those_that_no_current_or_coming_commit_needs(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    for value in range(3):
+        with store.transaction():
+            store.replace(KEYED, frame(spark, [(1, value)]))
+            unused = TableStore(spark, tmp_path).unused_parts()
+    assert contents(spark.read.parquet(*unused)) == [(1, 0)]

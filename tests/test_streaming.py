@@ -1,13 +1,15 @@
 """Streams give the batch result whatever the order, the batch borders and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tallyhouse import catalog
 from tallyhouse.streaming.runner import Pace
-from tests.samples import messy_tables
+from tests.samples import WORKED_EXAMPLE, messy_tables
 from tests.support import add_file, assert_matches_definition, write_source
 
 FOLLOW_THE_CHANGE_LOG = {
@@ -42,7 +44,9 @@ def runs(side_by_side, spark, tmp_path_factory):
             for row in tables[table]:
                 dice.choice(parts).append(row)
         state = root / name / "state"
-        source = write_source(root / name, tables | {table: parts[0] for table, parts in thirds.items()})
+        source = write_source(
+            root / name, tables | {table: parts[0] for table, parts in thirds.items()}
+        )
 
         def resume_and_compare() -> None:
             result = catalog.STREAMS[name](spark, source, str(state), Pace(files_per_batch=1))
@@ -71,3 +75,20 @@ def runs(side_by_side, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", catalog.STREAMS)
 def test_stream_resumes_and_matches_its_definition(runs, name):
     runs[(name,)].result()
+
+
+def test_continuous_job_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    name, responses = "stream_survey_participation", WORKED_EXAMPLE["responses"]
+    source = write_source(tmp_path, {"responses": responses[:5]})
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(catalog.STREAMS[name], spark, source, pace=Pace(every="200 milliseconds"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(source, "responses", responses[5:])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_definition(job.result(), name, source)

@@ -20,7 +20,9 @@ def test_every_response_is_either_clean_or_quarantined(spark, messy_dir, tmp_pat
 
 def test_compaction_accounts_for_every_row(spark, messy_dir, tmp_path):
     store = maintain(spark, "filterships_compaction", messy_dir, tmp_path)
-    expanded = [row[:3] for row in store["compact_filterships"].collect() for _ in range(row.n_copies)]
+    expanded = [
+        row[:3] for row in store["compact_filterships"].collect() for _ in range(row.n_copies)
+    ]
     set_aside = store["unusable_filterships"].collect()
     assert set_aside
     assert_same_rows(expanded + set_aside, read_tables(spark, messy_dir)["filterships"])
@@ -40,9 +42,15 @@ def test_older_and_replayed_changes_do_not_undo_newer_ones(spark, tmp_path):
 
 
 def test_query_and_stream_commands_write_their_results(spark, worked_dir, tmp_path):
-    cli.main(["query", "org_participation", "--source", worked_dir, "--output", f"{tmp_path}/query"])
-    assert_matches_definition(spark.read.parquet(f"{tmp_path}/query"), "org_participation", worked_dir)
+    cli.main(
+        ["query", "org_participation", "--source", worked_dir, "--output", f"{tmp_path}/query"]
+    )
+    assert_matches_definition(
+        spark.read.parquet(f"{tmp_path}/query"), "org_participation", worked_dir
+    )
 
     name = "stream_survey_participation"
     cli.main(["stream", name, "--source", worked_dir, "--output", f"{tmp_path}/stream"])
-    assert_matches_definition(TableStore(spark, tmp_path / "stream")["survey_participation"], name, worked_dir)
+    assert_matches_definition(
+        TableStore(spark, tmp_path / "stream")["survey_participation"], name, worked_dir
+    )
