@@ -13,7 +13,7 @@ from tallyhouse.keys import CELL, SEGMENT, SURVEY
 from tallyhouse.operators.extracts import invitations, known, segment_dimension
 from tallyhouse.operators.ratings import PARTICIPATION, count_participation, sum_ratings, with_tags
 from tallyhouse.operators.report import describe_cells, linked_responses, reportable_surveys
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, write_and_reload
 from tallyhouse.skew import splittable_join
 from tallyhouse.sources.tables import SurveyTables
 
@@ -169,7 +169,7 @@ def _choose_tags(profiles: DataFrame, min_group: int) -> DataFrame:
         carried = carried.withColumn("filter_id", F.explode_outer("tags"))
         newly_accepted = F.sort_array(F.collect_list(F.when(F.col("accepted"), F.col("filter_id"))))
         still_open = F.sort_array(F.collect_list(F.when(~F.col("accepted"), F.col("rank"))), False)
-        people = materialize(
+        people = write_and_reload(
             splittable_join(carried, verdicts, _TAG, "left")
             .groupBy(*_CROWD, "profile_id", "n_people")
             .agg(newly_accepted.alias("more"), still_open.filter_id.alias("tags"))

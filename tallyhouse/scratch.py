@@ -37,3 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_and_reload(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a table in shared storage, whose true size is known.
+
+    A checkpoint inherits its plan's size estimate. A loop that joins its state with itself would
+    square that number at every pass, until planning takes longer than the work.
+    """
+    path = work_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

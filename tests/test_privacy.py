@@ -80,6 +80,15 @@ def test_hundreds_of_exclusive_tags_take_a_few_passes(spark, tmp_path):
     assert judge.call_count <= 3
 
 
+def test_size_estimates_stay_sane_over_many_passes(spark, tmp_path, capsys):
+    nested = [(10, list(range(depth)), 5) for depth in range(6)]
+    with patch.object(privacy, "_judge_tags", wraps=privacy._judge_tags) as judge:
+        rows = analyses.complementary_suppression(spark, one_survey(tmp_path, nested)).collect()
+    assert {row.status for row in rows} == {"published"}
+    judge.call_args.args[0].explain("cost")
+    assert "E+" not in capsys.readouterr().out
+
+
 def test_only_what_would_expose_a_small_group_is_withheld(spark, tmp_path):
     staff, remote, on_site, nights = 1, 2, 3, 4
     groups = [
