@@ -44,7 +44,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the source tables into a folder that the other commands can take as their source."""
-    take_snapshot(_source(spark, args), args.output)
+    take_snapshot(_source(spark, args), args.output, args.buckets)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,8 +111,11 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--organizations", type=int, nargs="+", metavar="ID")
         return options
 
-    for run in (weekly, deliver, refresh, snapshot):
+    for run in (weekly, deliver, refresh):
         command(run)
+    command(snapshot).add_argument(
+        "--buckets", type=int, help="lay responses and tags out for joins without a shuffle"
+    )
     command(tenant).add_argument(
         "--organization", dest="organizations", type=int, nargs=1, metavar="ID", required=True
     )

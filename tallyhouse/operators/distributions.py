@@ -42,9 +42,9 @@ def describe_surveys(counts: DataFrame, tables: SurveyTables) -> DataFrame:
     return counts.join(surveys, SURVEY)
 
 
-def survey_histograms(tables: SurveyTables, values: Sequence[int] = ALL_ANSWERS) -> DataFrame:
+def survey_histograms(tables: SurveyTables) -> DataFrame:
     """Counting comes first, so the join sees one row per survey however many responses it has."""
-    return describe_surveys(count_answers(tables["responses"], values), tables)
+    return describe_surveys(count_answers(tables["responses"], ALL_ANSWERS), tables)
 
 
 def with_shares(histograms: DataFrame) -> DataFrame:
@@ -70,8 +70,10 @@ def _breakdown(histograms: DataFrame, question_type: str, prefix: str) -> DataFr
 def answer_distribution(tables: SurveyTables, values: Sequence[int] = ALL_ANSWERS) -> DataFrame:
     """Counts and shares of any list of answers, one row per survey and bucket."""
     counts = [F.col(f"`n_{bucket}`").alias(bucket) for bucket in buckets(values)]
+    days = tables["surveys"].selectExpr(ORG, "id AS survey_id", "date(created_at) AS survey_day")
     return (
-        survey_histograms(tables, values)
+        count_answers(tables["responses"], values)
+        .join(days, SURVEY)
         .unpivot([*SURVEY, "survey_day", "n_responses"], counts, "bucket", "n_answers")
         .selectExpr(
             *SURVEY, "bucket", "survey_day", "n_answers", "n_answers / n_responses AS share"

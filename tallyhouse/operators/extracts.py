@@ -19,8 +19,13 @@ from tallyhouse.sources.tables import SurveyTables
 RESPONSE_SOURCE = "Response"
 
 
+def known(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows in which none of the named columns is null, as a predicate that reaches scans."""
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
 def owned(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(ORG).isNotNull())
+    return known(rows, ORG)
 
 
 def organizations(tables: SurveyTables) -> DataFrame:
@@ -57,6 +62,7 @@ def survey_dimension(tables: SurveyTables) -> DataFrame:
 
 
 def survey_catalog(tables: SurveyTables) -> DataFrame:
+    """Every survey with its prompt, raw and labelled type, and day."""
     return survey_dimension(tables).select(
         "survey_id", ORG, "prompt", "question_type", type_label(), "survey_day"
     )
@@ -93,9 +99,11 @@ def links(filterships: DataFrame) -> DataFrame:
     return on_responses.selectExpr("source_id AS response_id", "filter_id")
 
 
-def counted_links(filterships: DataFrame) -> DataFrame:
+def counted_links(tables: SurveyTables) -> DataFrame:
     """Each link once, with ``n_copies``. Repeats collapse before they are shuffled."""
-    copies = links(filterships).groupBy("response_id", "filter_id")
+    if tables.counted_links is not None:
+        return tables.counted_links
+    copies = links(tables["filterships"]).groupBy("response_id", "filter_id")
     return copies.agg(F.count("*").alias("n_copies"))
 
 
@@ -128,8 +136,3 @@ def tagged_responses(tables: SurveyTables) -> DataFrame:
             "survey_day",
         )
     )
-
-
-def known(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows in which none of the named columns is null, as a predicate that reaches scans."""
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names))

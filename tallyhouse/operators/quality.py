@@ -111,7 +111,7 @@ def reference_integrity_audit(tables: SurveyTables) -> DataFrame:
 
     # One pass judges both ends of a link, since the filter is compared with the response's tenant.
     by_filter = (
-        _follow(counted_links(tables["filterships"]), "response_id", tables["responses"], False)
+        _follow(counted_links(tables), "response_id", tables["responses"], False)
         .groupBy("filter_id", F.col("target_org").alias(ORG), F.col("verdict").alias("source"))
         .agg(*totals("n_copies"))
     )

@@ -57,7 +57,7 @@ def survey_totals(responses: DataFrame, weight: Column | int = 1) -> DataFrame:
 
 def linked_responses(tables: SurveyTables) -> DataFrame:
     """One row per response and distinct link, with ``n_copies``: the one large-to-large join."""
-    links = counted_links(tables["filterships"])
+    links = counted_links(tables)
     return invitations(tables["responses"]).join(links, "response_id")
 
 
@@ -81,6 +81,7 @@ def sum_into_cells(
 
 
 def reportable_surveys(tables: SurveyTables) -> DataFrame:
+    """The surveys that have everything a report row shows or depends on."""
     surveys = survey_dimension(tables).drop("created_at")
     return known(surveys, "survey_day", "prompt", "question_type")
 
@@ -100,6 +101,7 @@ def reportable_cells(cells: DataFrame, tables: SurveyTables) -> DataFrame:
 
 
 def cell_score() -> Column:
+    """Answers over submissions on scale cells, null on all others."""
     own_score = float_divide(F.col("answer_sum"), F.col("n_submitted"))
     return F.when(is_scale(), own_score).alias("cell_score")
 
@@ -154,6 +156,7 @@ def described_cell_totals(tables: SurveyTables) -> DataFrame:
 
 
 def segment_report(tables: SurveyTables) -> DataFrame:
+    """One row per cell: its participation, the whole survey's, and its labels' pooled score."""
     surveys = survey_totals(tables["responses"])
     return assemble_report(described_cell_totals(tables), surveys, tables)
 

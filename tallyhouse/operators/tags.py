@@ -33,7 +33,7 @@ def tag_score_gap(tables: SurveyTables) -> DataFrame:
     """
     tagged = (
         rated_responses(tables)
-        .join(counted_links(tables["filterships"]), "response_id")
+        .join(counted_links(tables), "response_id")
         .groupBy(*SURVEY, "filter_id")
         .agg(*sum_ratings())
         .join(scale_surveys(tables), SURVEY)

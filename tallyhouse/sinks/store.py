@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.lookups import key_filter, match_keys
 from tallyhouse.scratch import work_folder
+from tallyhouse.sinks.buckets import read_bucketed, write_bucketed
 from tallyhouse.sources.schemas import ddl
 from tallyhouse.storage import Folder
 
@@ -34,13 +35,15 @@ _MERGE_COLUMNS = {"_version": "bigint", "_removed": "boolean"}
 class Table:
     """A stored table. One with a ``key`` can be merged into, one without can be appended to.
 
-    ``sorted_by`` names a non-null column that grows over time, such as an id, and orders each file.
+    ``sorted_by`` orders each file, so that lookups of a range of non-null values skip the rest.
+    ``buckets`` is a column and a count, for a table that is only ever replaced whole.
     """
 
     name: str
     columns: dict[str, str]
     key: Sequence[str] = ()
     sorted_by: str | None = None
+    buckets: tuple[str, int] | None = None
 
 
 class TableStore:
@@ -92,6 +95,11 @@ class TableStore:
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._parts[table.name] = [self._write(table, rows.select(_typed(table)))]
 
+    def forget(self, name: str) -> None:
+        """Leave a table out of the coming commit. Its files stay."""
+        self.tables.pop(name, None)
+        self._parts.pop(name, None)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as written, so that they need not be computed again."""
         part = self._write(table, rows.select(_typed(table)))
@@ -124,6 +132,9 @@ class TableStore:
 
     def _current_rows(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         parts = self._parts.get(table.name, [])
+        if table.buckets and len(parts) == 1:
+            path = f"{self.folder.uri}/{parts[0]}"
+            return narrow(read_bucketed(self.spark, path, *table.buckets, ddl(table.columns)))
         if len(parts) < 2 or not table.key:
             return narrow(self._scan(parts, table.columns))
         first = narrow(self._scan(parts[:1], table.columns))
@@ -149,8 +160,13 @@ class TableStore:
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         part = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        rows = rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
-        rows.write.parquet(f"{self.folder.uri}/{part}")
+        path = f"{self.folder.uri}/{part}"
+        if table.buckets:
+            write_bucketed(rows, path, *table.buckets, table.sorted_by or table.buckets[0])
+        elif table.sorted_by:
+            rows.sortWithinPartitions(table.sorted_by).write.parquet(path)
+        else:
+            rows.write.parquet(path)
         self.tables[table.name] = table
         return part
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sinks.store import TableStore
-from tallyhouse.sources.schemas import COLUMNS, conform, ddl
+from tallyhouse.sources.schemas import COLUMNS, COUNTED_LINKS, conform, ddl
 from tallyhouse.sources.tables import SurveyTables
 
 
@@ -25,7 +25,7 @@ def read_tables(spark: SparkSession, source_dir: str, verify: bool = False) -> S
             return conform(spark.read.parquet(path), name)
         return spark.read.schema(ddl(COLUMNS[name])).parquet(path)
 
-    return SurveyTables(load)
+    return SurveyTables(load, snapshot[COUNTED_LINKS] if COUNTED_LINKS in snapshot.tables else None)
 
 
 def stream_table(

@@ -40,6 +40,9 @@ COLUMNS = {
     },
 }
 
+# The further table of a bucketed snapshot: each tag on a response once, with its number of copies.
+COUNTED_LINKS = "counted_links"
+
 
 class SchemaError(ValueError):
     """A source lacks a column that the reports need."""

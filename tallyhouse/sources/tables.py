@@ -16,17 +16,29 @@ TENANT_OWNED = ("surveys", "segments", "filters", "responses")
 
 
 class SurveyTables:
-    """Source tables by name, such as ``tables["responses"]``, each opened on first use."""
+    """Source tables by name, such as ``tables["responses"]``, each opened on first use.
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    A bucketed snapshot also supplies ``counted_links``, laid out like its responses.
+    """
+
+    def __init__(self, load: Callable[[str], DataFrame], counted_links: DataFrame | None = None):
         self._load = cache(load)
+        self.counted_links = counted_links
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._load(name)
 
     def replacing(self, **frames: DataFrame) -> SurveyTables:
         """The same tables with the named ones swapped for ``frames``."""
-        return SurveyTables(lambda name: frames[name] if name in frames else self[name])
+        return SurveyTables(
+            lambda name: frames[name] if name in frames else self[name],
+            None if "filterships" in frames else self.counted_links,
+        )
+
+    def for_surveys_of(self, batch: DataFrame) -> SurveyTables:
+        """The same tables with only the surveys that a small ``batch`` names in ``survey_id``."""
+        named = key_filter(batch.selectExpr("survey_id AS id"), ["id"], growing="id")
+        return self.replacing(surveys=named(self["surveys"]))
 
     def for_organizations(self, organizations: Sequence[int] | DataFrame | None) -> SurveyTables:
         """Only what belongs to the given tenants; ``None`` means all of them.

@@ -142,7 +142,7 @@ def stream_answer_distribution(
 
     def apply(changed: DataFrame) -> None:
         rows = (
-            describe_surveys(changed, tables)
+            describe_surveys(changed, tables.for_surveys_of(changed))
             .where(is_numeric())
             .select("*", F.inline(F.arrays_zip(answers.alias("answer"), counts.alias("n_answers"))))
             .where(F.col("n_answers") > 0)
@@ -293,8 +293,9 @@ def stream_cell_totals(
         matched = new_links.join(their_responses, "response_id").unionByName(
             waiting_links.join(new_responses, "response_id")
         )
-        deltas = report.sum_into_cells(matched, responses=F.col("is_first"))
-        merge_totals(store, CELL_TOTALS, report.reportable_cells(deltas, tables))
+        deltas = materialize(report.sum_into_cells(matched, responses=F.col("is_first")))
+        reportable = report.reportable_cells(deltas, tables.for_surveys_of(deltas))
+        merge_totals(store, CELL_TOTALS, reportable)
 
     responses = _invitations(spark, source_dir, pace, *_UNIT).select(*SEEN_RESPONSES.columns)
     tags = known(links(stream_table(spark, source_dir, "filterships", pace.files_per_batch)), *link)

@@ -11,49 +11,7 @@ from tallyhouse.plans import bundles
 from tallyhouse.plans.report_files import FILES
 from tests.samples import DONE, WORKED_EXAMPLE
 from tests.support import write_source
-
-FIRST_TENANT = {
-    "segment_report": """\
-Question,Date Asked,Filter,Segment,Avg Score by Segment&Filter,Participation rate,\
-Org Avg Participation Rate
-How happy are you?,2019-07-02,Remote,Eng,5.5,0.6666666666666666,0.75
-How happy are you?,2019-07-02,Remote,Sales,0.0,1.0,0.75
-How happy are you?,2019-07-02,Manager,Eng,8.0,1.0,0.75
-How happy are you?,2019-07-02,Manager,Sales,inf,0.0,0.75
-How happy are you?,2019-07-09,Remote,Eng,5.5,2.0,0.5
-How happy are you?,2019-07-09,Manager,Eng,8.0,0.0,0.5
-"Would you say ""yes"", again?",2019-07-16,Remote,Eng,,0.6666666666666666,0.75
-Ideas for the café?,2019-07-23,Manager,Sales,,1.0,1.0
-Pick one,2019-07-30,Manager,Sales,,1.0,1.0
-""",
-    "boolean_score": "date,0,1,nan\n2019-07-16,1,2,1\n",
-    "boolean_pct": "date,0,1,nan\n2019-07-16,0.25,0.5,0.25\n",
-    "scale_score": """\
-date,1,2,3,4,5,6,7,8,9,10,nan
-2019-07-02,0,0,0,0,1,1,0,1,1,1,2
-2019-07-09,0,0,0,1,0,0,0,0,0,0,1
-2019-07-09,1,0,0,0,0,0,0,0,0,0,0
-""",
-    "scale_pct": """\
-date,1,2,3,4,5,6,7,8,9,10,nan
-2019-07-02,0.0,0.0,0.0,0.0,0.125,0.125,0.0,0.125,0.125,0.125,0.25
-2019-07-09,0.0,0.0,0.0,0.5,0.0,0.0,0.0,0.0,0.0,0.0,0.5
-2019-07-09,1.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0
-""",
-}
-HEADERS_ONLY = {name: text.splitlines(keepends=True)[0] for name, text in FIRST_TENANT.items()}
-SECOND_TENANT = HEADERS_ONLY | {
-    name: HEADERS_ONLY[name] + line
-    for name, line in {
-        "segment_report": "How happy are you?,2019-07-02,Remote,Eng,2.0,1.0,1.0\n",
-        "scale_score": "2019-07-02,0,1,0,0,0,0,0,0,0,0,0\n",
-        "scale_pct": "2019-07-02,0.0,1.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0\n",
-    }.items()
-}
-
-
-def files_in(folder: Path) -> dict[str, str]:
-    return {path.stem: path.read_bytes().decode() for path in folder.glob("*.csv")}
+from tests.worked_files import FIRST_TENANT, HEADERS_ONLY, SECOND_TENANT, files_in
 
 
 def identities(folder: Path) -> dict[str, tuple]:

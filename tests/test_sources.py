@@ -9,7 +9,7 @@ from tallyhouse.plans import maintenance
 from tallyhouse.sources.schemas import REPORT_SOURCES, SchemaError
 from tests.samples import WORKED_EXAMPLE, at
 from tests.support import assert_same_rows, write_source
-from tests.test_bundles import FIRST_TENANT, files_in
+from tests.worked_files import FIRST_TENANT, files_in
 
 # The database pads text when it compares, and must not shift a time that New York skipped.
 DATABASE_ROWS = WORKED_EXAMPLE | {
@@ -58,8 +58,8 @@ def test_reports_run_straight_from_the_database(spark, database, tmp_path):
 
 def test_snapshot_is_replaced_whole_or_not_at_all(spark, worked_dir, messy_dir, tmp_path):
     snapshot = str(tmp_path / "snapshot")
-    for source in (messy_dir, worked_dir):
-        cli.main(["snapshot", "--source", source, "--output", snapshot])
+    cli.main(["snapshot", "--source", messy_dir, "--output", snapshot, "--buckets", "2"])
+    cli.main(["snapshot", "--source", worked_dir, "--output", snapshot])
 
     broken = write_source(tmp_path / "broken", {})
     pq.write_table(pa.table({"source_id": [1]}), f"{broken}/filterships.parquet/0000.parquet")
@@ -67,5 +67,6 @@ def test_snapshot_is_replaced_whole_or_not_at_all(spark, worked_dir, messy_dir,
         maintenance.source_snapshot(spark, broken, snapshot)
 
     tables = read_tables(spark, snapshot)
+    assert tables.counted_links is None
     for name in REPORT_SOURCES:
         assert_same_rows(tables[name], WORKED_EXAMPLE[name])
