@@ -132,6 +132,7 @@ def control_totals(lines: DataFrame) -> DataFrame:
     fields = [name for name in lines.columns if name.startswith("field_")]
     header = F.when(F.col("row_no") == 0, F.concat_ws(",", *fields))
     infinite = F.abs("value") == float("inf")
+    # Aggregating text needs a sort, so the header stays a key until two rows per file are left.
     return (
         numbers(lines.withColumn("header", header))
         .groupBy("folder", "file_name", "header")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.store import TableStore
 
+_OFFSETS = "_stream"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -44,16 +47,20 @@ def _follow(stream: DataFrame, mode: str, store: TableStore, apply: Callable, pa
         if mode == "update":
             # Spark's own state advances only if the batch runs, also when it is a replay.
             batch = materialize(batch)
+        # Batch ids only mean something together with the offsets folder that gave them out.
+        stream_id = json.loads(store.folder.read_text(f"{_OFFSETS}/metadata"))["id"]
+        if store.progress.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"{store.folder.uri} has lost its offsets; rebuild in a new folder.")
         # The id is committed with the writes, so a batch that is replayed after a stop is skipped.
         if batch_id > store.progress.get("batch_id", -1):
-            with store.transaction(batch_id=batch_id):
+            with store.transaction(stream_id=stream_id, batch_id=batch_id):
                 apply(batch)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(handle)
-        .option("checkpointLocation", f"{store.folder.uri}/_stream")
+        .option("checkpointLocation", f"{store.folder.uri}/{_OFFSETS}")
         .trigger(**trigger)
         .start()
     )

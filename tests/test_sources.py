@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import cli, read_database, read_tables
 from tallyhouse.plans import maintenance
@@ -13,7 +14,12 @@ from tests.worked_files import FIRST_TENANT, files_in
 
 # The database pads text when it compares, and must not shift a time that New York skipped.
 DATABASE_ROWS = WORKED_EXAMPLE | {
-    "filterships": [*WORKED_EXAMPLE["filterships"], (19, "Response ", 1), (None, None, None)],
+    "filterships": [
+        *WORKED_EXAMPLE["filterships"],
+        (19, "Response ", 1),
+        (None, None, None),
+        *[(stray, "User", 1) for stray in (-(2**63), 2**63 - 2, 2**63 - 1)],
+    ],
     "surveys": [*WORKED_EXAMPLE["surveys"], (2**62, None, None, at("2024-03-10 02:30:00.000001"))],
     "segments": [*WORKED_EXAMPLE["segments"], (-1, 3, None), (-2, 3, "")],
 }
@@ -39,6 +45,12 @@ def test_database_rows_arrive_unchanged_over_parallel_connections(spark, databas
         assert_same_rows(tables[name], DATABASE_ROWS[name])
 
 
+def test_stray_ids_do_not_put_all_rows_on_one_connection(spark, database):
+    links = read_database(spark, database, connections=3)["filterships"]
+    sizes = [row["count"] for row in links.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) - min(sizes) <= 3
+
+
 def test_database_gives_only_the_chosen_tenants(spark, database):
     tables = read_database(spark, database, organizations=[2])
     assert [row.id for row in tables["responses"].collect()] == [18]

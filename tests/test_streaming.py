@@ -6,8 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse import catalog
+from tallyhouse.sinks.store import TableStore
 from tallyhouse.streaming.runner import Pace
 from tests.samples import WORKED_EXAMPLE, messy_tables
 from tests.support import add_file, assert_matches_definition, write_source
@@ -92,3 +94,10 @@ def test_continuous_job_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
         finally:
             query.stop()
     assert_matches_definition(job.result(), name, source)
+
+
+def test_tables_without_their_offsets_are_refused(spark, worked_dir, tmp_path):
+    with TableStore(spark, tmp_path).transaction(stream_id="an earlier stream", batch_id=3):
+        pass
+    with pytest.raises(StreamingQueryException, match="has lost its offsets"):
+        catalog.STREAMS["stream_quorum_alerts"](spark, worked_dir, str(tmp_path))
