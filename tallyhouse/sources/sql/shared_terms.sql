@@ -88,12 +88,16 @@ survey_sums AS NOT MATERIALIZED (
     FROM staged WHERE survey_id IS NOT NULL GROUP BY ALL
 ),
 cell_links AS NOT MATERIALIZED (
-    SELECT * FROM staged
-    JOIN links USING (organization_id, response_id)
-    JOIN units USING (organization_id, segment_id)
-    JOIN asked USING (organization_id, survey_id)
+    SELECT r.*, filter_id, filter_label, segment_label, prompt, survey_day, type_label
+    FROM staged r
+    JOIN links l USING (response_id)
+    JOIN units u USING (segment_id)
+    JOIN asked a USING (survey_id)
     WHERE filter_label IS NOT NULL AND segment_label IS NOT NULL AND created_at IS NOT NULL
       AND prompt IS NOT NULL AND question_type IS NOT NULL
+      -- One tenant throughout. As equalities, these would invite joins on the tenant alone.
+      AND least(r.organization_id, l.organization_id, u.organization_id, a.organization_id)
+        = greatest(r.organization_id, l.organization_id, u.organization_id, a.organization_id)
 ),
 cell_sums AS NOT MATERIALIZED (
     SELECT stage, organization_id, survey_id, filter_id, segment_id, prompt, survey_day,

@@ -47,7 +47,7 @@ def write_source(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
 
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "6GB", "max_temp_directory_size": "1GB"})
     for table in COLUMNS:
         path = Path(source_dir) / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
