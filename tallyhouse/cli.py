@@ -83,47 +83,49 @@ def _stable_source(spark: SparkSession, args: argparse.Namespace) -> SurveyTable
 
 
 def build_parser() -> argparse.ArgumentParser:
+    folders, database, tenants, run = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    folders.add_argument("--source", required=True, help="folder of tables, or a snapshot")
+    folders.add_argument("--output", required=True, help="folder to write to")
+    jdbc = database.add_argument_group("if the source is a jdbc: URL instead")
+    jdbc.add_argument("--connections", type=int, default=8, help="per table")
+    jdbc.add_argument("--jdbc-options", type=Path, help="JSON file with the login")
+    tenants.add_argument("--organizations", type=int, nargs="+", metavar="ID", help="default: all")
+    run.add_argument("--run-id", default=bundles.new_run_id(), help="goes on the receipts")
+
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Staff-survey reports.")
+    parser.set_defaults(organizations=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, names: dict | None = None) -> argparse.ArgumentParser:
-        names = names or {}
-        summaries = [f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in names.items()]
+    def command(action: Callable, *shared: argparse.ArgumentParser, jobs: dict | None = None):
         options = commands.add_parser(
-            run.__name__,
-            help=run.__doc__,
-            description=run.__doc__,
-            epilog="\n".join(summaries),
+            action.__name__,
+            parents=[folders, *shared],
+            help=action.__doc__,
+            description=action.__doc__,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        options.set_defaults(run=run, organizations=None)
-        if names:
-            options.add_argument("name", choices=names, metavar="NAME", help="one of those below")
-        options.add_argument("--source", required=True, help="folder of tables, or a snapshot")
-        options.add_argument("--output", required=True, help="folder to write to")
-        if run in (weekly, tenant, deliver, snapshot):
-            database = options.add_argument_group("if the source is a jdbc: URL instead")
-            database.add_argument("--connections", type=int, default=8, help="per table")
-            database.add_argument("--jdbc-options", type=Path, help="JSON file with the login")
-        if run in (weekly, refresh):
-            options.add_argument("--run-id", default=bundles.new_run_id(), help="for the receipts")
-        if run in (deliver, snapshot):
-            options.add_argument("--organizations", type=int, nargs="+", metavar="ID")
+        options.set_defaults(run=action)
+        if jobs:
+            options.add_argument("name", choices=jobs, metavar="NAME", help="one of those below")
+            options.epilog = "\n".join(
+                f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items()
+            )
         return options
 
-    for run in (weekly, deliver, refresh):
-        command(run)
-    command(snapshot).add_argument(
-        "--buckets", type=int, help="lay responses and tags out for joins without a shuffle"
-    )
-    command(tenant).add_argument(
+    command(weekly, database, run)
+    command(tenant, database).add_argument(
         "--organization", dest="organizations", type=int, nargs=1, metavar="ID", required=True
     )
-    command(query, catalog.QUERIES).add_argument(
+    command(deliver, database, tenants)
+    command(refresh, run)
+    command(snapshot, database, tenants).add_argument(
+        "--buckets", type=int, help="lay responses and tags out for joins without a shuffle"
+    )
+    command(query, jobs=catalog.QUERIES).add_argument(
         "--format", choices=["parquet", "orc", "json"], default="parquet"
     )
-    command(maintain, catalog.TABLE_JOBS)
-    streaming = command(stream, catalog.STREAMS)
+    command(maintain, jobs=catalog.TABLE_JOBS)
+    streaming = command(stream, jobs=catalog.STREAMS)
     streaming.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
     streaming.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
     return parser

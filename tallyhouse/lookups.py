@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys are a few ids or times wide, so this many take some tens of MB on each executor.
-MAX_BROADCAST_KEYS = 1_000_000
+# Keys are at most four ids or times wide, so this many take under 100 MB on each executor.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def key_filter(

@@ -26,6 +26,10 @@ CUTOFF_SPACING_DAYS = 28
 # A survey younger than this is still collecting answers and says little about participation.
 SETTLING_DAYS = 3
 
+# A short history is steadied by this many invitations at the wider rate, and by one typical pause.
+PRIOR_INVITATIONS = 20.0
+TYPICAL_GAP_DAYS = 14
+
 
 def tenant_churn_risk(tables: SurveyTables) -> DataFrame:
     """The risk of lapsing for each tenant that was active one horizon before the newest survey.
@@ -37,10 +41,12 @@ def tenant_churn_risk(tables: SurveyTables) -> DataFrame:
     tenants = materialize(_at_cutoffs(_daily_activity(tables), [HORIZON_DAYS, *training_cutoffs]))
 
     def rate(span: str, prior: Column | float) -> Column:
-        return shrunk_rate(F.col(f"submitted_{span}"), F.col(f"invited_{span}"), prior, 20.0)
+        return shrunk_rate(
+            F.col(f"submitted_{span}"), F.col(f"invited_{span}"), prior, PRIOR_INVITATIONS
+        )
 
     usual = rate("ever", 0.5)
-    usual_gap = (F.col("tenure") - F.col("silence") + 14) / F.col("n_surveys")
+    usual_gap = (F.col("tenure") - F.col("silence") + TYPICAL_GAP_DAYS) / F.col("n_surveys")
     features = [
         logit(usual),
         logit(rate("lately", usual)) - logit(usual),

@@ -56,9 +56,6 @@ def fit_logistic(
     model = GeneralizedLinearRegression(
         family="binomial", weightCol="trials", regParam=PENALTY_TRIALS / n_trials, tol=1e-4
     ).fit(training.withColumn("label", F.col("successes") / F.col("trials")))
-    intercept, *slopes = (
-        round(float(value), COEFFICIENT_DECIMALS) for value in (
-            model.intercept, *model.coefficients
-        )
-    )
+    fitted = [model.intercept, *model.coefficients]
+    intercept, *slopes = (round(float(value), COEFFICIENT_DECIMALS) for value in fitted)
     return sigmoid(intercept + sum(slope * feature for slope, feature in zip(slopes, features)))

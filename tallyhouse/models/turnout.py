@@ -32,7 +32,15 @@ PRIOR_INVITATIONS = 10.0
 # The data's end is only known from its last event, so every survey is given at least this long.
 MIN_SECONDS_OPEN = 3 * 3600
 
+# Rates stay this far from 0 and 1, where they would have no logit.
+RATE_MARGIN = 0.001
+
+# The first and the last hour of the working day.
+OFFICE_HOURS = (6, 18)
+
+# Invitations and submissions as far as the models may know them: none of the latest survey's.
 _HISTORY = ["n_seen", "n_seen_submitted"]
+_PROFILE = [*SURVEY, "unit", "profile"]
 
 
 def participation_forecast(tables: SurveyTables) -> DataFrame:
@@ -63,26 +71,14 @@ def submission_propensity(tables: SurveyTables) -> DataFrame:
             F.xxhash64(ORG, F.isnull("segment_id"), "segment_id", "tags").alias("profile"),
         )
     )
-    groups = responses.groupBy(*SURVEY, "unit", "profile").agg(*count_participation())
-    groups = materialize(
-        _blank_latest(groups.join(surveys.drop(*PARTICIPATION), SURVEY)).select(
-            *SURVEY, "unit", "profile", "survey_day", *_HISTORY
-        )
-    )
-    examples = groups
-    for level in ("unit", "profile"):
-        earlier = _earlier_totals(groups, level, {f"{level}_history": None})
-        examples = splittable_join(examples, earlier, [level, "survey_day"])
-    examples = materialize(examples).join(surveys.drop("survey_day", *_HISTORY), SURVEY)
-
+    examples = _profile_history(responses, surveys)
     unit_rate = _rate("unit_history", _rate("ever", 0.5))
     features = [*_survey_features(), logit(unit_rate), logit(_rate("profile_history", unit_rate))]
     final = fit_logistic(examples, features, F.col("n_seen_submitted"), F.col("n_seen"))
-    key = [*SURVEY, "unit", "profile"]
     predictions = examples.where("is_latest").select(
-        *key, (final * _share_arrived(surveys)).alias("probability")
+        *_PROFILE, (final * _share_arrived(surveys)).alias("probability")
     )
-    return splittable_join(responses, predictions, key).select(
+    return splittable_join(responses, predictions, _PROFILE).select(
         "response_id", *SURVEY, "submitted", "probability"
     )
 
@@ -114,6 +110,17 @@ def _survey_history(tables: SurveyTables) -> DataFrame:
     return materialize(splittable_join(surveys, earlier, [ORG, "survey_day"]))
 
 
+def _profile_history(responses: DataFrame, surveys: DataFrame) -> DataFrame:
+    """One row per survey and profile, with the earlier totals of profile, segment and tenant."""
+    counts = responses.groupBy(_PROFILE).agg(*count_participation())
+    seen = _blank_latest(counts.join(surveys.drop(*PARTICIPATION), SURVEY))
+    history = profiles = materialize(seen.select(*_PROFILE, "survey_day", *_HISTORY))
+    for level in ("unit", "profile"):
+        earlier = _earlier_totals(profiles, level, {f"{level}_history": None})
+        history = splittable_join(history, earlier, [level, "survey_day"])
+    return materialize(history).join(surveys.drop("survey_day", *_HISTORY), SURVEY)
+
+
 def _blank_latest(rows: DataFrame) -> DataFrame:
     seen = [F.when(F.col("is_latest"), 0).otherwise(F.col(name)) for name in PARTICIPATION]
     return rows.withColumns(dict(zip(_HISTORY, seen)))
@@ -136,10 +143,10 @@ def _earlier_totals(rows: DataFrame, key: str, spans: dict[str, int | None]) ->
 
 
 def _rate(history: str, prior: Column | float) -> Column:
-    """The rate of one of the ``_earlier_totals``, kept away from 0 and 1 so that it has a logit."""
+    """The rate of one of the ``_earlier_totals``, pulled toward that of a wider group."""
     seen = F.col(history)
     rate = shrunk_rate(seen.n_seen_submitted, seen.n_seen, prior, PRIOR_INVITATIONS)
-    return 0.001 + 0.998 * rate
+    return RATE_MARGIN + (1 - 2 * RATE_MARGIN) * rate
 
 
 def _survey_features() -> list[Column]:
@@ -152,7 +159,7 @@ def _survey_features() -> list[Column]:
         F.col("question_type").eqNullSafe(TEXT),
         F.col("question_type").eqNullSafe(BOOLEAN),
         F.weekday("survey_day") >= 5,
-        ~F.hour("created_at").between(6, 18),
+        ~F.hour("created_at").between(*OFFICE_HOURS),
     ]
 
 

@@ -110,10 +110,12 @@ def tag_set_participation(tables: SurveyTables) -> DataFrame:
 
 
 def tag_set_ratings(tables: SurveyTables) -> DataFrame:
-    """``PARTICIPATION`` and ``RATINGS`` per tenant and set of ``tags``, the empty one included."""
+    """``PARTICIPATION`` and ``RATINGS`` per tenant and distinct non-empty set of ``tags``."""
     scales = scale_surveys(tables).select(*SURVEY, F.lit(True).alias("is_scale"))
     return (
-        with_tags(invitations(tables["responses"]).join(scales, SURVEY, "left"), tables)
+        invitations(tables["responses"])
+        .join(scales, SURVEY, "left")
+        .join(carried_tags(tables), [ORG, "response_id"])
         .groupBy(ORG, "tags")
         .agg(*count_participation(), *sum_ratings(F.when(F.col("is_scale"), rating())))
     )

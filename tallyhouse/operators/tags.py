@@ -43,17 +43,18 @@ def tag_score_gap(tables: SurveyTables) -> DataFrame:
     )
     tenants = valid_answers(tables).groupBy(ORG).agg(*[F.sum(c).alias(f"all_{c}") for c in RATINGS])
     own = [F.col(name) for name in RATINGS]
-    other = [F.col(f"all_{name}") - F.col(name) for name in RATINGS]
-    other_score = F.try_divide(other[1], other[0])
-    error = F.sqrt(sum(F.try_divide(sample_variance(*side), side[0]) for side in (own, other)))
+    others = [F.col(f"all_{name}") - F.col(name) for name in RATINGS]
+    n_tagged, n_other, other_sum = own[0], others[0], others[1]
+    other_score = F.try_divide(other_sum, n_other)
+    variance = sample_variance(*own) / n_tagged + F.try_divide(sample_variance(*others), n_other)
     return splittable_join(tagged, tenants, [ORG]).select(
         "filter_id",
         ORG,
-        own[0].alias("n_tagged"),
+        n_tagged.alias("n_tagged"),
         score().alias("tagged_score"),
-        other[0].alias("n_other"),
+        n_other.alias("n_other"),
         other_score.alias("other_score"),
-        F.try_divide(score() - other_score, error).alias("t_value"),
+        F.try_divide(score() - other_score, F.sqrt(variance)).alias("t_value"),
     )
 
 

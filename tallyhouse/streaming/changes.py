@@ -24,6 +24,7 @@ from tallyhouse.sinks.store import Table, open_store
 from tallyhouse.skew import min_after, splittable_join, with_running
 from tallyhouse.sources.files import read_tables, stream_table
 from tallyhouse.sources.schemas import COLUMNS, bigints
+from tallyhouse.sources.tables import SurveyTables
 from tallyhouse.streaming.runner import Pace, follow_rows
 
 REMIND_AFTER = timedelta(hours=72)
@@ -104,37 +105,41 @@ def stream_segment_report(
     """
     store = open_store(spark, state_dir)
     tables = read_tables(spark, source_dir, verify=True)
-
-    def report_rows(described: DataFrame) -> DataFrame:
-        return report.assemble_report(described, store.read(SURVEY_TOTALS), tables)
-
     if not store.holds(RESPONSES):
         with store.transaction():
             load_responses(store, tables["responses"])
             store.replace(SURVEY_TOTALS, report.survey_totals(tables["responses"]))
             store.replace(CELL_TOTALS, report.cell_totals(tables))
-            described = report.describe_cells(store.read(CELL_TOTALS), tables)
-            store.replace(REPORT, report_rows(described))
+            cells = report.describe_cells(store.read(CELL_TOTALS), tables)
+            store.replace(REPORT, report.assemble_report(cells, store.read(SURVEY_TOTALS), tables))
 
     def apply(batch: DataFrame) -> None:
         moved = merge_changes(store, batch)
-        surveys = moved.select(SURVEY).distinct()
         merge_totals(store, SURVEY_TOTALS, changes.survey_deltas(moved))
         touched = merge_totals(store, CELL_TOTALS, changes.cell_deltas(moved, tables))
         emptied = materialize(touched.where(changes.is_emptied()).select(CELL))
-
-        in_touched_surveys = store.lookup(CELL_TOTALS, surveys, SURVEY).select(CELL).union(emptied)
-        pairs = report.describe_cells(in_touched_surveys, tables).select(LABEL_PAIR).distinct()
-        cells = store.lookup(CELL_TOTALS, surveys.select(ORG).distinct(), [ORG])
-        described = report.describe_cells(cells, tables)
-        stale = splittable_join(described, pairs, LABEL_PAIR, "left_semi")
-        rows = report_rows(stale).unionByName(emptied, allowMissingColumns=True)
+        surveys = materialize(moved.select(SURVEY).distinct())
+        rows = _rebuild_report_rows(store, tables, surveys, emptied)
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
         store.merge(REPORT, rows, remove=F.isnull("participation_rate"))
 
     follow_rows(_changes(spark, source_dir, pace), store, apply, pace)
     return store.read(REPORT)
 
 
+def _rebuild_report_rows(
+    store: TableStore, tables: SurveyTables, surveys: DataFrame, emptied: DataFrame
+) -> DataFrame:
+    """The current report rows of every label pair that has, or just had, a cell in ``surveys``."""
+    tenants = surveys.select(ORG).distinct()
+    tables = tables.for_organizations(tenants)
+    in_surveys = store.lookup(CELL_TOTALS, surveys, SURVEY).select(CELL).union(emptied)
+    pairs = report.describe_cells(in_surveys, tables).select(LABEL_PAIR).distinct()
+    cells = report.describe_cells(store.lookup(CELL_TOTALS, tenants, [ORG]), tables)
+    stale = splittable_join(cells, pairs, LABEL_PAIR, "left_semi")
+    return report.assemble_report(stale, store.lookup(SURVEY_TOTALS, tenants, [ORG]), tables)
+
+
 def stream_unanswered_invitations(
     spark: SparkSession, source_dir: str, state_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

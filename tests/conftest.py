@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
     session = create_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any wall-clock arithmetic that goes through it.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
