@@ -12,6 +12,7 @@ from tests.support import write_source
 
 # No query here runs long enough to repay the JVM's optimizing compiler.
 QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_HEAP = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_JIT,
+            "spark.driver.extraJavaOptions": f"{QUICK_JIT} {QUICK_HEAP} -Xms4g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
