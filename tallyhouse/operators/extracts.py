@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.questions import type_label
 from tallyhouse.functions.wallclock import day_of
 from tallyhouse.keys import FILTER, ORG, SEGMENT, SURVEY
+from tallyhouse.skew import spread
 from tallyhouse.sources.tables import SurveyTables
 
 # The ``source_type`` under which the survey application tags a response.
@@ -113,11 +114,27 @@ def response_tags(tables: SurveyTables) -> DataFrame:
     return tags.select(ORG, "response_id", "filter_id", "filter_label")
 
 
-def tagged_responses(tables: SurveyTables) -> DataFrame:
-    """One wide row per link between a response and a filter of the same tenant."""
+def tagged_responses(tables: SurveyTables, piece_rows: int = 10_000) -> DataFrame:
+    """One wide row per link between a response and a filter of the same tenant.
+
+    Copies of a link compress too well to be noticed as skew. Each link is therefore joined once and
+    repeated afterwards, by many tasks if it has more than ``piece_rows`` copies.
+    """
+    counted, copies, size = counted_links(tables), F.col("n_copies"), F.lit(piece_rows)
+    ordinary = _describe_links(counted.where(copies <= size), tables)
+    pieces = (
+        _describe_links(counted.where(copies > size), tables)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), copies - 1, size)))
+        .withColumn("n_copies", F.least(size, copies - F.col("offset")))
+    )
+    rows = ordinary.union(spread(pieces, "response_id", "filter_id", "offset").drop("offset"))
+    return rows.withColumn("n_copies", F.explode(F.sequence(F.lit(1), copies))).drop("n_copies")
+
+
+def _describe_links(counted: DataFrame, tables: SurveyTables) -> DataFrame:
     return (
         invitations(tables["responses"])
-        .join(links(tables["filterships"]), "response_id")
+        .join(counted, "response_id")
         .join(filter_dimension(tables), FILTER)
         .join(segment_dimension(tables), SEGMENT, "left")
         .join(survey_dimension(tables), SURVEY, "left")
@@ -134,5 +151,6 @@ def tagged_responses(tables: SurveyTables) -> DataFrame:
             "prompt",
             "question_type",
             "survey_day",
+            "n_copies",
         )
     )

@@ -7,10 +7,11 @@ from itertools import combinations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse import skew
+from tallyhouse import read_tables, skew
 from tallyhouse.operators.cooccurrence import occurring_together
+from tallyhouse.operators.extracts import tagged_responses
 from tallyhouse.operators.graphs import connected_components
-from tests.support import assert_same_rows
+from tests.support import assert_matches_definition, assert_same_rows
 
 
 def test_running_aggregates_carry_across_blocks(spark, configure):
@@ -63,6 +64,11 @@ def test_hot_key_is_split_when_a_total_is_joined_back(spark, configure):
     assert max(hot_rows_per_task.values()) < 15_000
 
 
+def test_copies_of_a_link_are_all_kept_when_repeated_in_pieces(spark, messy_dir):
+    result = tagged_responses(read_tables(spark, messy_dir), piece_rows=2)
+    assert_matches_definition(result, "tagged_responses", messy_dir)
+
+
 def test_tiles_cover_every_combination_once(spark):
     lengths = [0, 1, 2, 3, 4, 10]
     rows = spark.createDataFrame([(list(range(n)),) for n in lengths], "members array<int>")
