@@ -44,4 +44,4 @@ def _broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
 def match_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A semi- or anti-join in which null keys are equal."""
     keys = other.select([F.col(name).alias(f"_{name}") for name in on])
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in on], how)
+    return rows.join(keys, [F.col(name).eqNullSafe(keys[f"_{name}"]) for name in on], how)

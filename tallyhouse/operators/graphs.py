@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import LoopState
 from tallyhouse.skew import splittable_join
 
 
@@ -17,8 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    state = LoopState(edges.sparkSession)
     while True:
-        edges = materialize(edges.where("node != root").distinct())
+        edges = state.advance(edges.where("node != root").distinct())
         if _is_forest_of_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

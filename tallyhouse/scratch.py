@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.storage import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -17,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if not context.master.startswith("local"):
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="tallyhouse-")
         context.setCheckpointDir(folder)
@@ -40,11 +43,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_and_reload(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but through a table in shared storage, whose true size is known.
+    """Like ``materialize``, but through a table, whose size is known and whose columns prune."""
+    return _through_table(rows, work_folder(rows.sparkSession, "table"))
+
+
+class LoopState:
+    """The state of an iterative job. Only its latest version takes up storage.
 
     A checkpoint inherits its plan's size estimate. A loop that joins its state with itself would
-    square that number at every pass, until planning takes longer than the work.
+    square that number at every pass, until planning takes longer than the work. A table does not.
     """
-    path = work_folder(rows.sparkSession, "pass")
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, work_folder(spark, "loop"))
+        self._passes = 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next version. Frames that read the previous one can no longer be used."""
+        stored = _through_table(rows, f"{self._folder.uri}/{self._passes}")
+        if self._passes:
+            self._folder.remove(str(self._passes - 1))
+        self._passes += 1
+        return stored
+
+
+def _through_table(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -43,6 +43,10 @@ class Folder:
         """Bytes in a file, or in all files under a subfolder."""
         return self._fs.getContentSummary(self._path(name)).getLength()
 
+    def remove(self, name: str) -> None:
+        """Only for a subfolder that the caller made itself in this run."""
+        self._fs.delete(self._path(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
