@@ -17,6 +17,7 @@ SETTINGS = {"max_length": 64, "n_buckets": 4, "token_budget": 300}
 TEXTS = [
     *ODD_TEXTS,
     "two  spaces,\n\n a break and it's <|endoftext|>   ",
+    " led by a space \xa0\xa0 no-break \u2003 em \u3000\u3000x \x85 “quoted” ©",
     prose(0, 15_000),
     *(prose(seed, seed) for seed in range(1, 60)),
 ]
