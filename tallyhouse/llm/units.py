@@ -7,8 +7,8 @@ are joined with the table. So sums are exact, no text is shuffled, and no freque
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,8 @@ from tallyhouse.llm import texts as T
 
 # No word holds a line break, so one can stand for the end of a text and for what precedes it.
 END = b"\n"
-BYTES_PER_CHUNK, WORDS_PER_CHUNK = 1 << 22, 1 << 19
+# Counting gains from large chunks, in which units repeat. Looking up does not.
+GRAMS_PER_TALLY, WORDS_PER_TALLY, UNITS_PER_LOOKUP = 1 << 22, 1 << 19, 1 << 16
 # Longer words are always joined, which bounds the bytes of a broadcast as well as its rows.
 LONGEST_BROADCAST_UNIT = 32
 
@@ -34,23 +35,27 @@ class Units(NamedTuple):
     """A way to cut texts. Every text has at least one unit, its end."""
 
     spark_type: str
-    cut: Callable[[pa.Array], Iterator[Chunk]]
-    tally: Callable[[np.ndarray], Sequence]
+    cut: Callable[[Iterable[bytes], int], Iterator[Chunk]]
+    tally: Callable[[Iterable[bytes]], Iterator[Sequence]]  # distinct units and their counts, in parts
 
 
 def words() -> Units:
     """Words between ASCII white space, with A to Z in lower case, and then the end."""
 
-    def cut(texts: pa.Array) -> Iterator[Chunk]:
-        runs = (
-            (row, run)
-            for row, text in enumerate(T.utf8(texts))
-            for run in chain(T.word_runs(text), [[END]])
-        )
-        for rows, held in T.chunked(runs, WORDS_PER_CHUNK):
+    def runs(texts: Iterable[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+        for row, text in enumerate(texts):
+            yield from ((row, run) for run in chain(T.word_runs(text), [[END]]))
+
+    def cut(texts: Iterable[bytes], size: int) -> Iterator[Chunk]:
+        for rows, held in T.chunked(runs(texts), size):
             yield rows, T.lengths_of(held), np.fromiter(chain.from_iterable(held), object)
 
-    return Units("binary", cut, lambda held: pc.value_counts(pa.array(held, pa.binary())).flatten())
+    def tally(texts: Iterable[bytes]) -> Iterator[Sequence]:
+        arrays = ((row, pa.array(run, pa.binary())) for row, run in runs(texts))
+        for _, held in T.chunked(arrays, WORDS_PER_TALLY):
+            yield pc.value_counts(pa.concat_arrays(held)).flatten()
+
+    return Units("binary", cut, tally)
 
 
 def byte_grams(depth: int) -> Units:
@@ -62,14 +67,20 @@ def byte_grams(depth: int) -> Units:
         for start in range(0, len(body), T.PASSAGE_LENGTH):
             yield windows[start : start + T.PASSAGE_LENGTH]
 
-    def cut(texts: pa.Array) -> Iterator[Chunk]:
-        parts = ((row, part) for row, text in enumerate(T.utf8(texts)) for part in pieces(text))
-        for rows, held in T.chunked(parts, BYTES_PER_CHUNK):
+    def cut(texts: Iterable[bytes], size: int) -> Iterator[Chunk]:
+        parts = ((row, part) for row, text in enumerate(texts) for part in pieces(text))
+        for rows, held in T.chunked(parts, size):
             grams = np.concatenate(held)
             grams &= 256 ** (depth + 1) - 1
             yield rows, T.lengths_of(held), grams
 
-    return Units("long", cut, lambda held: np.unique(held, return_counts=True))
+    def tally(texts: Iterable[bytes]) -> Iterator[Sequence]:
+        for *_, grams in cut(texts, GRAMS_PER_TALLY):
+            grams.sort()
+            firsts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+            yield grams[firsts], np.diff(firsts, append=len(grams))
+
+    return Units("long", cut, tally)
 
 
 def count_units(docs: DataFrame, units: Units) -> DataFrame:
@@ -78,8 +89,8 @@ def count_units(docs: DataFrame, units: Units) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for held_out in (False, True):
-                for *_, held in units.cut(batch["text"].filter(pc.equal(batch[1], held_out))):
-                    unit, count = units.tally(held)
+                chosen = batch["held_out"].to_numpy(zero_copy_only=False) == held_out
+                for unit, count in units.tally(compress(T.utf8(batch["text"]), chosen)):
                     n_train = pc.multiply(count, int(not held_out))
                     yield pa.record_batch({"unit": unit, "n_train": n_train, "n_all": count})
 
@@ -115,7 +126,7 @@ class UnitSums:
             keys, numbers = head.value
             n_units, n_rare = np.zeros((2, len(texts)), np.int64)
             totals, rare = np.zeros((len(values), len(texts))), []
-            for rows, lengths, held in units.cut(texts):
+            for rows, lengths, held in units.cut(T.utf8(texts), UNITS_PER_LOOKUP):
                 found, starts = keys.get_indexer(held), T.starts_of(lengths)
                 for total, column in zip(totals, numbers):
                     np.add.at(total, rows, np.add.reduceat(column[found], starts))

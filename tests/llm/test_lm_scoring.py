@@ -69,7 +69,8 @@ def test_scores_equal_the_sequential_algorithm(spark, monkeypatch, depth, broadc
 def test_a_long_text_gives_every_gram_once():
     text = prose(0, 40_000) + "x" * 200_000
     body = b"\n" * 3 + text.lower().encode() + b"\n"
-    grams = [gram for *_, held in byte_grams(3).cut(pa.array([text])) for gram in held.tolist()]
+    chunks = byte_grams(3).cut([text.encode()], 100_000)
+    grams = [gram for *_, held in chunks for gram in held.tolist()]
     assert grams == [int.from_bytes(body[at : at + 4], "little") for at in range(len(body) - 3)]
 
 
