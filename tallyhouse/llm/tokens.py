@@ -20,7 +20,7 @@ from tallyhouse.llm.texts import PASSAGE_LENGTH, chunked, decoded, lengths_of
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_LENGTH = 1 << 24
+CHUNK_LENGTH = 1 << 22
 
 # That pattern always starts anew at a space before a visible character, so the words between such
 # spaces can be encoded in any order. These first bytes rule out white space, in any script.
