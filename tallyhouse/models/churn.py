@@ -19,8 +19,7 @@ ACTIVE_DAYS = 56
 GRACE_DAYS = 84
 HORIZON_DAYS = 140
 
-# The model learns from this many earlier cutoffs, this far apart.
-TRAINING_CUTOFFS = 13
+# The model learns from earlier cutoffs this far apart, back to the start of the history.
 CUTOFF_SPACING_DAYS = 28
 
 # A survey younger than this is still collecting answers and says little about participation.
@@ -37,8 +36,7 @@ def tenant_churn_risk(tables: SurveyTables) -> DataFrame:
     ``lapsed`` tells what then happened. The model is trained on earlier cutoffs whose whole horizon
     had passed by then, and at each cutoff a later submission counts as not yet made.
     """
-    training_cutoffs = [2 * HORIZON_DAYS + i * CUTOFF_SPACING_DAYS for i in range(TRAINING_CUTOFFS)]
-    tenants = materialize(_at_cutoffs(_daily_activity(tables), [HORIZON_DAYS, *training_cutoffs]))
+    tenants = materialize(_at_cutoffs(_daily_activity(tables)))
 
     def rate(span: str, prior: Column | float) -> Column:
         return shrunk_rate(
@@ -85,8 +83,12 @@ def _daily_activity(tables: SurveyTables) -> DataFrame:
     )
 
 
-def _at_cutoffs(activity: DataFrame, cutoffs: list[int]) -> DataFrame:
+def _at_cutoffs(activity: DataFrame) -> DataFrame:
     """One row per cutoff and tenant active at it: what was known then, and whether it lapsed."""
+    # A survey bears on all later cutoffs, and on those up to a horizon before it.
+    latest = F.lit(2 * HORIZON_DAYS)
+    earliest = F.greatest(F.col("sent") + HORIZON_DAYS, latest)
+    training = F.sequence(latest, earliest, F.lit(CUTOFF_SPACING_DAYS))
     age = F.col("sent") - F.col("cutoff")
     answered = F.col("answered") >= F.col("cutoff")
     spans = {
@@ -99,7 +101,7 @@ def _at_cutoffs(activity: DataFrame, cutoffs: list[int]) -> DataFrame:
         return total(F.when(condition, F.col("n_responses")))
 
     return (
-        activity.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        activity.withColumn("cutoff", F.explode(F.array_append(training, HORIZON_DAYS)))
         .groupBy(ORG, "cutoff")
         .agg(
             F.min(F.when(age >= 0, age)).alias("silence"),

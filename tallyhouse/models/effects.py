@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import clamp, repeatable_sum, score, totals
 from tallyhouse.functions.questions import SCALE_ANSWERS
 from tallyhouse.keys import ORG, SEGMENT, SURVEY
-from tallyhouse.models.per_tenant import MAX_TASK_ROWS
 from tallyhouse.models.ridge import fit_effects, term
 from tallyhouse.operators.extracts import segment_dimension
 from tallyhouse.operators.ratings import (
@@ -31,9 +30,7 @@ HALF_WEIGHT_ANSWERS = 5
 EFFECT_PRIOR_WEIGHT = 0.5
 
 
-def adjusted_segment_scores(
-    tables: SurveyTables, penalty: float = 5.0, max_task_rows: int = MAX_TASK_ROWS
-) -> DataFrame:
+def adjusted_segment_scores(tables: SurveyTables, penalty: float = 5.0) -> DataFrame:
     """Each segment's score once the surveys that it happened to answer are accounted for.
 
     An answer is modelled as the tenant's mean plus an effect of its survey and one of its segment.
@@ -48,7 +45,7 @@ def adjusted_segment_scores(
     centred = F.col("rating_sum") - F.col("n_answers") * F.col("mean")
     groups = splittable_join(cells, means, [ORG]).withColumns(dict(terms=terms, value_sum=centred))
     effects = (
-        fit_effects(groups, {"survey": penalty, "segment": penalty}, max_task_rows)
+        fit_effects(groups, {"survey": penalty, "segment": penalty})
         .where(F.col("kind") == "segment")
         .selectExpr(ORG, "id AS segment_id", "effect")
     )
@@ -62,9 +59,7 @@ def adjusted_segment_scores(
     )
 
 
-def tag_score_drivers(
-    tables: SurveyTables, penalty: float = 10.0, max_task_rows: int = MAX_TASK_ROWS
-) -> DataFrame:
+def tag_score_drivers(tables: SurveyTables, penalty: float = 10.0) -> DataFrame:
     """What each tag adds to its tenant's base score when the other tags are held equal."""
     tag_terms = F.transform("tags", lambda tag: term("tag", tag))
     groups = (
@@ -74,7 +69,7 @@ def tag_score_drivers(
         .withColumn("terms", F.array_append(tag_terms, term("base", F.lit(0))))
         .withColumnRenamed("rating_sum", "value_sum")
     )
-    effects = materialize(fit_effects(groups, {"base": 0.0, "tag": penalty}, max_task_rows))
+    effects = materialize(fit_effects(groups, {"base": 0.0, "tag": penalty}))
     bases = effects.where(F.col("kind") == "base").selectExpr(ORG, "effect AS base_score")
     return splittable_join(effects.where(F.col("kind") == "tag"), bases, [ORG]).selectExpr(
         "id AS filter_id", ORG, "n_answers", "base_score", "base_score + effect AS score_with_tag"
@@ -103,9 +98,8 @@ def predict_pair_scores(pairs: DataFrame, held_out: Column, passes: int = 2) ->
 
     def sums(rows: DataFrame, by: list[str], weighted: Column) -> DataFrame:
         return rows.groupBy(by).agg(
-            repeatable_sum(weighted).alias("weighted"), repeatable_sum(
-                F.col("weight")
-            ).alias("weight")
+            repeatable_sum(weighted).alias("weighted"),
+            repeatable_sum(F.col("weight")).alias("weight"),
         )
 
     weighted, weight = sums(pairs, [], F.col("weight") * F.col("score")).first()

@@ -2,28 +2,21 @@
 
 MLlib fits one model at a time and cannot leave a tenant's intercept unpenalized inside a joint
 one. The normal equations are solved here by conjugate gradients with a diagonal preconditioner,
-straight from the sparse design, so the matrix of term pairs is never formed.
+straight from the sparse design, so the matrix of term pairs is never formed. All tenants take
+their steps together, as joins and aggregates, and each drops out when it has converged.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.keys import ORG
-from tallyhouse.models.per_tenant import MAX_TASK_ROWS, fit_per_tenant
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import LoopState
 from tallyhouse.skew import splittable_join
 
-# Tasks get this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A fit ends when the gradient's norm is below this, which leaves each effect about as accurate.
 TOLERANCE = 1e-5
 MAX_STEPS = 5_000
@@ -35,94 +28,79 @@ def term(kind: str, term_id: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), term_id.cast("bigint").alias("id"))
 
 
-def fit_effects(
-    groups: DataFrame, penalties: Mapping[str, float], max_task_rows: int = MAX_TASK_ROWS
-) -> DataFrame:
+def fit_effects(groups: DataFrame, penalties: Mapping[str, float]) -> DataFrame:
     """Each term's ``effect``, by tenant, ``kind`` and ``id``, and the ``n_answers`` behind it.
 
     A row of ``groups`` stands for ``n_answers`` values that add up to ``value_sum`` and are each
     modelled as the sum of the effects of its ``terms``. The fit minimizes the squared errors plus
     every squared effect times the penalty of its kind.
     """
+    designs, states = LoopState(groups.sparkSession), LoopState(groups.sparkSession)
+    design = designs.advance(
+        groups.withColumn("group", F.monotonically_increasing_id()).select(
+            ORG, "group", "n_answers", F.col("value_sum").cast("double"), F.inline("terms")
+        )
+    )
     penalty = F.create_map([F.lit(part) for pair in penalties.items() for part in pair])
-    design = (
-        groups.withColumn("group", F.monotonically_increasing_id())
-        .select(ORG, "group", "n_answers", F.col("value_sum").cast("double"), F.inline("terms"))
+    state = (
+        design.groupBy(_TERM)
+        .agg(F.sum("n_answers").alias("n_answers"), F.sum("value_sum").alias("residual"))
         .withColumn("penalty", penalty[F.col("kind")].cast("double"))
+        .selectExpr(
+            "*", "0D AS effect", "residual / (n_answers + penalty) AS direction", "true AS active"
+        )
     )
-    schema = f"{ORG} bigint, kind string, id bigint, n_answers bigint, effect double"
-    return fit_per_tenant(design, _solve_in_task, _solve_across_tasks, schema, max_task_rows)
-
-
-def _solve_in_task(design: pa.Table) -> pa.Table:
-    kinds, ids, groups = (
-        np.unique(design[c], return_inverse=True)[1] for c in ("kind", "id", "group")
-    )
-    _, firsts, terms = np.unique(kinds * len(design) + ids, return_index=True, return_inverse=True)
-    weights, penalty = design["n_answers"].to_numpy(), design["penalty"].to_numpy()[firsts]
-    n_answers = np.bincount(terms, weights)
-    diagonal = n_answers + penalty
-
-    effect = np.zeros(len(firsts))
-    residual = np.bincount(terms, design["value_sum"].to_numpy())
-    direction = residual / diagonal
+    n_in_design = 0
     for _ in range(MAX_STEPS):
-        if residual @ residual <= TOLERANCE**2:
-            fitted = design.select(_TERM).take(firsts)
-            fitted = fitted.append_column("n_answers", [n_answers.astype(np.int64)])
-            return fitted.append_column("effect", [effect])
-        image = np.bincount(terms, weights * np.bincount(groups, direction[terms])[groups])
-        image += penalty * direction
-        energy = residual @ (residual / diagonal)
-        step = energy / (direction @ image)
-        effect += step * direction
-        residual -= step * image
-        direction = residual / diagonal + residual @ (residual / diagonal) / energy * direction
-    raise ArithmeticError(f"The fit for organization {design[ORG][0]} did not converge")
-
-
-def _solve_across_tasks(design: DataFrame) -> DataFrame:
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    diagonal = F.col("n_answers") + F.col("penalty")
-    state = (
-        design.groupBy(*_TERM, "penalty")
-        .agg(F.sum("n_answers").alias("n_answers"), F.sum("value_sum").alias("residual"))
-        .withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+        state = states.advance(_with_image(state, design))
+        n_active = state.where("active").count()
+        if not n_active:
+            return state.select(*_TERM, "n_answers", "effect")
+        n_in_design = n_in_design or n_active
+        if 2 * n_active <= n_in_design:
+            remaining = splittable_join(design, state.where("active"), _TERM, "left_semi")
+            design, n_in_design = designs.advance(remaining), n_active
+        state = _step(state)
+    raise ArithmeticError("The fit did not converge")
+
+
+def _with_image(state: DataFrame, design: DataFrame) -> DataFrame:
+    """Add ``image``: the matrix of the normal equations times each active ``direction``."""
+    products = (
+        splittable_join(design, state.where("active").select(*_TERM, "direction"), _TERM)
+        .groupBy(ORG, "group")
+        .agg(
+            F.expr("sum(n_answers * direction) AS product"),
+            F.collect_list(F.struct("kind", "id")).alias("terms"),
+        )
+        .select(ORG, "product", F.inline("terms"))
+    )
+    kept = [F.max(name).alias(name) for name in state.columns if name not in _TERM]
+    return (
+        state.unionByName(products, allowMissingColumns=True)
+        .groupBy(_TERM)
+        .agg(*kept, F.expr("sum(product) + max(penalty * direction) AS image"))
     )
 
+
+def _step(state: DataFrame) -> DataFrame:
+    """Move along each tenant's direction and choose the next, unless its gradient has vanished."""
+    residual, direction, image = F.col("residual"), F.col("direction"), F.zeroifnull("image")
+    diagonal = F.col("n_answers") + F.col("penalty")
     # Expanding the next residual's energy lets one aggregate give both scalars of a step.
+    active = F.sum(residual * residual) > TOLERANCE**2
     energy = F.sum(residual * residual / diagonal)
-    step = F.coalesce(F.try_divide(energy, F.sum(direction * image)), F.lit(0.0))
+    step = F.when(active, F.try_divide(energy, F.sum(direction * image))).otherwise(0.0)
     lost = 2 * step * F.sum(residual * image / diagonal) - step**2 * F.sum(image**2 / diagonal)
-    keep = F.coalesce(F.try_divide(energy - lost, energy), F.lit(0.0))
-    scalars = [step.alias("step"), keep.alias("keep")]
+    keep = F.try_divide(energy - lost, energy)
+    scalars = state.groupBy(ORG).agg(active.alias("active"), step.alias("step"), keep.alias("keep"))
     next_residual = residual - F.col("step") * image
-
-    for _ in range(MAX_STEPS):
-        state = materialize(state)
-        gradients = state.groupBy(ORG).agg(F.sum(residual**2).alias("squared"))
-        if gradients.where(F.col("squared") > TOLERANCE**2).isEmpty():
-            return state.select(*_TERM, "n_answers", "effect")
-        products = (
-            splittable_join(design, state.select(*_TERM, direction), _TERM)
-            .groupBy(ORG, "group")
-            .agg(
-                F.sum(F.col("n_answers") * direction).alias("product"),
-                F.collect_list(F.struct("kind", "id")).alias("terms"),
-            )
-            .select(ORG, "product", F.inline("terms"))
-            .groupBy(_TERM)
-            .agg(F.sum("product").alias("image"))
-        )
-        mapped = materialize(
-            state.join(products, _TERM).withColumn("image", image + F.col("penalty") * direction)
-        )
-        state = splittable_join(mapped, mapped.groupBy(ORG).agg(*scalars), [ORG]).select(
-            *_TERM,
-            "penalty",
-            "n_answers",
-            (F.col("effect") + F.col("step") * direction).alias("effect"),
-            next_residual.alias("residual"),
-            (next_residual / diagonal + F.col("keep") * direction).alias("direction"),
-        )
-    raise ArithmeticError("The fit for the large organizations did not converge")
+    return splittable_join(state.drop("active"), scalars, [ORG]).select(
+        *_TERM,
+        "penalty",
+        "n_answers",
+        "active",
+        (F.col("effect") + F.col("step") * direction).alias("effect"),
+        next_residual.alias("residual"),
+        (next_residual / diagonal + F.col("keep") * direction).alias("direction"),
+    )

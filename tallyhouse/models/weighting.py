@@ -2,34 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import score
 from tallyhouse.keys import SEGMENT, SURVEY
-from tallyhouse.models.per_tenant import MAX_TASK_ROWS, fit_per_tenant
 from tallyhouse.operators.extracts import invitations, known
 from tallyhouse.operators.ratings import count_participation, scale_surveys, sum_ratings
 from tallyhouse.scratch import materialize
 from tallyhouse.skew import splittable_join
-from tallyhouse.sources.schemas import ddl
 from tallyhouse.sources.tables import SurveyTables
 
-_WEIGHTS = {
-    "organization_id": "bigint",
-    "survey_id": "bigint",
-    "segment_id": "bigint",
-    "n_answers": "bigint",
-    "score": "double",
-    "weight": "double",
-}
 
-
-def nonresponse_weights(
-    tables: SurveyTables, passes: int = 10, max_task_rows: int = MAX_TASK_ROWS
-) -> DataFrame:
+def nonresponse_weights(tables: SurveyTables, passes: int = 10) -> DataFrame:
     """A weight for the valid answers of each survey and segment that offsets uneven participation.
 
     Each pass scales the weights so that every survey's answers add up to its invitations, and then
@@ -43,30 +28,10 @@ def nonresponse_weights(
         .join(scale_surveys(tables), SURVEY)
         .select(*SURVEY, "segment_id", "n_responses", "n_answers", score())
     )
-
-    def rake_in_task(cells: pa.Table) -> pa.Table:
-        answers = cells["n_answers"].to_numpy()
-        margins = [
-            np.unique(cells[by], return_inverse=True)[1] for by in ("survey_id", "segment_id")
-        ]
-        invited = cells["n_responses"].to_numpy()
-        for margin in margins:
-            invited = invited * (np.bincount(margin, answers) > 0)[margin]
-        answered = answers > 0
-        targets = [(m[answered], np.bincount(m, invited)[m[answered]]) for m in margins]
-        weights = np.ones(answered.sum())
-        for margin, target in targets * passes:
-            weights *= target / np.bincount(margin, weights * answers[answered])[margin]
-        return cells.filter(answered).append_column("weight", [weights]).select(list(_WEIGHTS))
-
-    return fit_per_tenant(
-        cells, rake_in_task, lambda rows: _rake_across_tasks(
-            rows, passes
-        ), ddl(_WEIGHTS), max_task_rows
-    )
+    return _rake(materialize(cells), passes)
 
 
-def _rake_across_tasks(cells: DataFrame, passes: int) -> DataFrame:
+def _rake(cells: DataFrame, passes: int) -> DataFrame:
     """A weight is its survey's factor times its segment's, so only the factors are iterated."""
     answered = cells.where(F.col("n_answers") > 0)
     for margin in (SURVEY, SEGMENT):
@@ -88,5 +53,5 @@ def _rake_across_tasks(cells: DataFrame, passes: int) -> DataFrame:
     return (
         weighted.where(F.col("n_answers") > 0)
         .withColumn("weight", F.col("survey_factor") * F.col("segment_factor"))
-        .select(*_WEIGHTS)
+        .select(*SURVEY, "segment_id", "n_answers", "score", "weight")
     )

@@ -1,13 +1,12 @@
-"""Models with a unique solution, against dense linear algebra, by both methods of fitting."""
+"""Models with a unique solution, against dense linear algebra."""
 
 from itertools import groupby
 
 import numpy as np
-import pytest
 
 from tallyhouse import read_tables
-from tallyhouse.models import effects, weighting
-from tests.support import assert_matches_definition, assert_same_rows, select
+from tallyhouse.models import effects
+from tests.support import assert_same_rows, select
 
 
 def ridge(term_sets: list[set], values: list[float], penalty: float) -> dict:
@@ -53,20 +52,3 @@ def test_adjusted_segment_scores(spark, messy_dir):
 def test_tag_effects(spark, messy_dir):
     result = effects.tag_score_drivers(read_tables(spark, messy_dir))
     assert_same_rows(result, exact_tag_effects(messy_dir), tolerance=1e-5)
-
-
-@pytest.mark.parametrize(
-    ("model", "exact"),
-    [
-        (effects.adjusted_segment_scores, exact_adjusted_scores),
-        (effects.tag_score_drivers, exact_tag_effects),
-    ],
-)
-def test_tenant_too_large_for_a_task_gets_the_same_fit(spark, worked_dir, model, exact):
-    result = model(read_tables(spark, worked_dir), max_task_rows=2)
-    assert_same_rows(result, exact(worked_dir), tolerance=1e-5)
-
-
-def test_tenant_too_large_for_a_task_gets_the_same_weights(spark, messy_dir):
-    result = weighting.nonresponse_weights(read_tables(spark, messy_dir), max_task_rows=20)
-    assert_matches_definition(result, "nonresponse_weights", messy_dir)
