@@ -2,53 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import total, totals
 from tallyhouse.keys import ORG
 from tallyhouse.operators.cooccurrence import occurring_together
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.ratings import tag_set_participation
-from tallyhouse.scratch import materialize
-from tallyhouse.skew import splittable_join
+from tallyhouse.scratch import write_and_reload
+from tallyhouse.skew import splittable_join, sum_before, with_running
 from tallyhouse.sources.tables import SurveyTables
 
-# A set of more tags than this is *wide*: its combinations are not simply counted out.
-MAX_NARROW_WIDTH = 32
 
-
-def overlapping_tag_groups(
-    tables: SurveyTables, min_jaccard: float = 0.5, max_narrow_width: int = MAX_NARROW_WIDTH
-) -> DataFrame:
+def overlapping_tag_groups(tables: SurveyTables, min_jaccard: float = 0.5) -> DataFrame:
     """Groups of tags that are chained by sharing at least ``min_jaccard`` of their responses.
 
-    Shared responses are counted once per distinct set of tags. ``max_narrow_width`` only decides
-    how that is done; the result is exact at any value.
+    Responses with the same set of tags are handled together. Tags that cover exactly the same
+    responses are tied to the first of them, which stands for all. A hash and a prefix filter only
+    propose pairs: every edge rests on a count of the shared responses.
     """
-    sets = materialize(
-        tag_set_participation(tables).select(
-            ORG,
-            "tags",
-            "n_responses",
-            F.monotonically_increasing_id().alias("set_id"),
-            (F.size("tags") > max_narrow_width).alias("is_wide"),
-        )
+    carried = write_and_reload(
+        tag_set_participation(tables)
+        .withColumns({"set_id": F.monotonically_increasing_id(), "width": F.size("tags")})
+        .selectExpr(ORG, "set_id", "width", "n_responses AS weight", "explode(tags) AS filter_id")
     )
-    tags = materialize(
-        _members(sets)
-        .groupBy("filter_id", ORG)
-        .agg(
-            *totals("n_responses"),
-            total(F.when(F.col("is_wide"), F.col("n_responses"))).alias("n_wide"),
-            F.array([F.bit_xor(F.xxhash64(F.lit(i), "set_id")) for i in (0, 1)]).alias("coverage"),
+    tags = write_and_reload(
+        carried.groupBy("filter_id", ORG).agg(
+            F.sum("weight").alias("n_responses"), F.bit_xor(F.xxhash64("set_id")).alias("coverage")
         )
     )
-    shared = _count_shared(sets.where(~F.col("is_wide")))
-    if tags.where(F.col("n_wide") > 0).isEmpty():
-        edges = _overlaps(shared, tags, min_jaccard)
-    else:
-        edges = _overlaps_with_wide_sets(materialize(shared), sets, tags, min_jaccard)
+    alike = [ORG, "n_responses", "coverage"]
+    firsts = tags.groupBy(alike).agg(F.min("filter_id").alias("first"))
+    proposed = splittable_join(tags, firsts, alike).selectExpr("first", "filter_id AS second")
+    twins = write_and_reload(_verified(proposed.where("first != second"), carried, tags, 1.0))
+    standing = tags.join(twins.selectExpr("second AS filter_id"), "filter_id", "left_anti")
+    candidates = _candidates(carried, standing, min_jaccard)
+    edges = twins.union(_verified(candidates, carried, tags, min_jaccard))
 
     roots = connected_components(edges).toDF("filter_id", "group_id")
     members = tags.join(roots, "filter_id", "left").select(
@@ -59,60 +48,34 @@ def overlapping_tag_groups(
     )
 
 
-def _overlaps_with_wide_sets(
-    in_narrow: DataFrame, sets: DataFrame, tags: DataFrame, min_jaccard: float
-) -> DataFrame:
-    """Edges that give the same groups, while most tags of a wide set are never combined.
+def _candidates(carried: DataFrame, tags: DataFrame, min_jaccard: float) -> DataFrame:
+    """Pairs that meet early enough, going through each tag's sets from narrow to wide.
 
-    Tags with the same ``coverage`` are tied to the first of them, which stands for all. Beyond
-    that, a tag that is not mostly in wide sets can only overlap one that it also meets in a narrow
-    set, so only those known partners are looked up in the wide ones.
+    All that two tags share lies in or after their first common set. So from that set on, each must
+    still have ``min_jaccard`` of its responses, and most tags drop out before the wide sets.
     """
-    same = [ORG, "coverage"]
-    firsts = tags.groupBy(same).agg(F.min("filter_id").alias("first"))
-    tags = materialize(splittable_join(tags, firsts, same)).withColumn(
-        "mostly_wide", F.col("n_wide") >= min_jaccard * F.col("n_responses")
-    )
-    standing = tags.where("filter_id = first").select("filter_id", "mostly_wide")
-    wide = _members(sets.where("is_wide")).join(standing, "filter_id")
-
-    among_mostly_wide = _count_shared(
-        wide.where("mostly_wide")
-        .groupBy("set_id", "n_responses")
+    sized = splittable_join(carried, tags.select("filter_id", "n_responses"), ["filter_id"])
+    passed = sum_before(F.col("weight"))
+    early = (
+        with_running(sized, ["filter_id"], ["width", "set_id"], passed=passed)
+        .where(F.col("n_responses") - F.col("passed") >= min_jaccard * F.col("n_responses"))
+        .groupBy("set_id")
         .agg(F.sort_array(F.collect_list("filter_id")).alias("tags"))
     )
-    at_most = F.col("n_both") + F.least("a.n_wide", "b.n_wide")
-    of_known_partners = (
-        _with_sizes(in_narrow, tags)
-        .where(_is_enough(at_most, min_jaccard) & F.expr("NOT (a.mostly_wide AND b.mostly_wide)"))
-        .join(wide.selectExpr("filter_id AS first", "set_id", "n_responses"), "first")
-        .join(wide.selectExpr("filter_id AS second", "set_id"), ["second", "set_id"])
-        .select("first", "second", "n_responses")
+    return occurring_together(early.select("tags").distinct(), "tags").distinct()
+
+
+def _verified(pairs: DataFrame, carried: DataFrame, tags: DataFrame, jaccard: float) -> DataFrame:
+    """Those of the pairs whose shared responses, when counted, reach ``jaccard``."""
+    for end in ("first", "second"):
+        pairs = pairs.join(tags.selectExpr(f"filter_id AS {end}", f"n_responses AS n_{end}"), end)
+    n_either = F.col("n_first") + F.col("n_second") - F.col("n_both")
+    return (
+        pairs.where(F.least("n_first", "n_second") >= jaccard * F.greatest("n_first", "n_second"))
+        .join(carried.selectExpr("filter_id AS second", "set_id", "weight"), "second")
+        .join(carried.selectExpr("filter_id AS first", "set_id"), ["first", "set_id"])
+        .groupBy("first", "second", "n_first", "n_second")
+        .agg(F.sum("weight").alias("n_both"))
+        .where(F.col("n_both") >= jaccard * n_either)
+        .select("first", "second")
     )
-    counts = in_narrow.union(among_mostly_wide).union(of_known_partners)
-    shared = counts.groupBy("first", "second").agg(*totals("n_both"))
-    return _overlaps(shared, tags, min_jaccard).union(tags.select("first", "filter_id"))
-
-
-def _members(sets: DataFrame) -> DataFrame:
-    return sets.withColumn("filter_id", F.explode("tags")).drop("tags")
-
-
-def _count_shared(sets: DataFrame) -> DataFrame:
-    together = occurring_together(sets.select("tags", "n_responses"), "tags")
-    return together.groupBy("first", "second").agg(F.sum("n_responses").alias("n_both"))
-
-
-def _with_sizes(shared: DataFrame, tags: DataFrame) -> DataFrame:
-    for end, name in (("first", "a"), ("second", "b")):
-        shared = shared.join(tags.selectExpr(f"filter_id AS {end}", f"struct(*) AS {name}"), end)
-    return shared
-
-
-def _is_enough(n_both: Column, min_jaccard: float) -> Column:
-    return n_both >= min_jaccard * (F.col("a.n_responses") + F.col("b.n_responses") - n_both)
-
-
-def _overlaps(shared: DataFrame, tags: DataFrame, min_jaccard: float) -> DataFrame:
-    enough = _is_enough(F.col("n_both"), min_jaccard)
-    return _with_sizes(shared, tags).where(enough).select("first", "second")

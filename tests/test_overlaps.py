@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import read_tables
 from tallyhouse.operators.overlaps import overlapping_tag_groups
@@ -18,8 +19,10 @@ def tagged_source(folder, tag_sets: list) -> str:
     return write_source(folder, tables)
 
 
-@pytest.mark.parametrize("max_narrow_width", [3, 5])
-def test_overlaps_that_span_narrow_and_wide_sets(spark, tmp_path, max_narrow_width):
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_overlaps_that_span_narrow_and_wide_sets(spark, tmp_path, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
     dice = random.Random(4)
     tag_sets = [set() for _ in range(300)]
     for tag in range(300):
@@ -27,7 +30,7 @@ def test_overlaps_that_span_narrow_and_wide_sets(spark, tmp_path, max_narrow_wid
         for response in dice.sample(family, dice.randint(1, 4)) + dice.sample(range(3), tag % 2):
             tag_sets[response].add(tag)
     source = tagged_source(tmp_path, tag_sets)
-    result = overlapping_tag_groups(read_tables(spark, source), max_narrow_width=max_narrow_width)
+    result = overlapping_tag_groups(read_tables(spark, source))
     assert_matches_definition(result, "overlapping_tag_groups", source)
 
 
