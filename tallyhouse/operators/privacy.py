@@ -13,7 +13,7 @@ from tallyhouse.keys import CELL, SEGMENT, SURVEY
 from tallyhouse.operators.extracts import invitations, known, segment_dimension
 from tallyhouse.operators.ratings import PARTICIPATION, count_participation, sum_ratings, with_tags
 from tallyhouse.operators.report import describe_cells, linked_responses, reportable_surveys
-from tallyhouse.scratch import materialize, write_and_reload
+from tallyhouse.scratch import LoopState, materialize
 from tallyhouse.skew import splittable_join
 from tallyhouse.sources.tables import SurveyTables
 
@@ -22,6 +22,10 @@ MIN_GROUP = 5
 
 _MEASURES = [*PARTICIPATION, "n_people", "answer_sum"]
 
+# A group is counted twice: its people make up a mean, and all its invitees make up a rate.
+_HEADS = ["people", "responses"]
+_WITHOUT_TAG = "crowd_{0} - with_{0}"
+
 # A pool is a segment whose total is published, or else all the other people of its survey.
 _POOL = [*SURVEY, "is_own_pool", "pool_id"]
 _TAG = [*_POOL, "filter_id"]
@@ -55,6 +59,7 @@ def complementary_suppression(tables: SurveyTables, min_group: int = MIN_GROUP)
     There is one row per survey, segment, tag and cell (the ``level``). Its ``status`` is
     ``published``, ``small``, or ``complementary`` if it is withheld to protect others. People are
     those who submitted an allowed answer, or who submitted at all if the question takes no number.
+    The guarantee holds among people for the mean, and among all invitees for the rate.
     """
     profiles = materialize(_profiles(tables))
     pools = _choose_pools(profiles, min_group)
@@ -73,7 +78,7 @@ def complementary_suppression(tables: SurveyTables, min_group: int = MIN_GROUP)
         .groupBy(*_POOL, "segment_id", "filter_id")
         .agg(*totals(*PARTICIPATION, "n_people"), F.sum("answer_sum").alias("answer_sum"))
         .join(safe_tags, [*_POOL, "filter_id"], "left")
-        .withColumn("is_safe", everyone | (F.col("n_people") == 0) | F.col("is_safe").isNotNull())
+        .withColumn("is_safe", everyone | F.col("is_safe").isNotNull())
     )
     by_segment = F.grouping("segment_id") == 0
     figures = (
@@ -106,8 +111,15 @@ def complementary_suppression(tables: SurveyTables, min_group: int = MIN_GROUP)
     )
 
 
-def _is_small(n_people: Column, min_group: int) -> Column:
-    return n_people.between(1, min_group - 1)
+def _heads(name: str, of: str = "n") -> list[Column]:
+    """Sum both head counts of the group ``of`` into those of the group ``name``."""
+    return [total(f"{of}_{head}").alias(f"{name}_{head}") for head in _HEADS]
+
+
+def _is_small(size: str, min_group: int) -> Column:
+    """``size`` is an expression in which ``{0}`` stands for either head count."""
+    people, invitees = (F.expr(size.format(head)).between(1, min_group - 1) for head in _HEADS)
+    return people | invitees
 
 
 def _profiles(tables: SurveyTables) -> DataFrame:
@@ -135,15 +147,15 @@ def _choose_pools(profiles: DataFrame, min_group: int) -> DataFrame:
     The survey's total minus these gives the rest, so where the rest is a small group the smallest
     of them is withheld too and joins it.
     """
-    segments = profiles.groupBy(*SURVEY, "segment_id").agg(*totals("n_people"))
+    segments = profiles.groupBy(*SURVEY, "segment_id").agg(*_heads("n"))
     large = F.col("segment_id").isNotNull() & (F.col("n_people") >= min_group)
     sacrificed = (
         segments.groupBy(SURVEY)
         .agg(
-            total(F.when(~large, F.col("n_people"))).alias("n_rest"),
+            *[total(F.when(~large, F.col(f"n_{head}"))).alias(f"rest_{head}") for head in _HEADS],
             F.min(F.when(large, F.struct("n_people", "segment_id"))).alias("smallest"),
         )
-        .where(_is_small(F.col("n_rest"), min_group))
+        .where(_is_small("rest_{0}", min_group))
         .select(*SURVEY, "smallest.segment_id")
     )
     kept = segments.where(large).join(sacrificed, [*SURVEY, "segment_id"], "left_anti")
@@ -157,8 +169,8 @@ def _choose_tags(profiles: DataFrame, min_group: int) -> DataFrame:
     of the others as cannot get in each other's way. Crowds only shrink, so a rejection is final.
     Passes grow with the longest chain of tags that share people, not with the number of tags.
     """
-    people = profiles.where("n_people > 0").withColumn("crowd", F.array().cast("array<bigint>"))
-    accepted = []
+    people = profiles.withColumn("crowd", F.array().cast("array<bigint>"))
+    accepted, state = [], LoopState(profiles.sparkSession)
     while True:
         verdicts = materialize(_judge_tags(people, min_group, in_rank_order=bool(accepted)))
         accepted.append(verdicts.where("accepted").select(_TAG))
@@ -169,9 +181,9 @@ def _choose_tags(profiles: DataFrame, min_group: int) -> DataFrame:
         carried = carried.withColumn("filter_id", F.explode_outer("tags"))
         newly_accepted = F.sort_array(F.collect_list(F.when(F.col("accepted"), F.col("filter_id"))))
         still_open = F.sort_array(F.collect_list(F.when(~F.col("accepted"), F.col("rank"))), False)
-        people = write_and_reload(
+        people = state.advance(
             splittable_join(carried, verdicts, _TAG, "left")
-            .groupBy(*_CROWD, "profile_id", "n_people")
+            .groupBy(*_CROWD, "profile_id", "n_people", "n_responses")
             .agg(newly_accepted.alias("more"), still_open.filter_id.alias("tags"))
             .withColumn("crowd", F.concat("crowd", "more"))
             .drop("more")
@@ -185,33 +197,32 @@ def _judge_tags(people: DataFrame, min_group: int, in_rank_order: bool) -> DataF
     the largest of all who carry it. The last two kinds share no people, so together they can only
     harm those of a crowd who carry none of them. Where they would, the smallest one waits.
     """
-    crowds = people.groupBy(_CROWD).agg(F.sum("n_people").alias("n_crowd"))
+    crowds = people.groupBy(_CROWD).agg(*_heads("crowd"))
     carriers = (
-        people.select(*_CROWD, "n_people", F.posexplode("tags").alias("place", "filter_id"))
+        people.select("*", F.posexplode("tags").alias("place", "filter_id"))
         .groupBy(*_CROWD, "filter_id")
-        .agg(F.sum("n_people").alias("n_with"), F.max("place").alias("place"))
+        .agg(*_heads("with"), F.max("place").alias("place"))
     )
     parts = materialize(splittable_join(carriers, crowds, _CROWD))
-    n_with, n_without = F.col("n_with"), F.col("n_crowd") - F.col("n_with")
-    exposes = _is_small(n_with, min_group) | _is_small(n_without, min_group)
+    exposes = _is_small("with_{0}", min_group) | _is_small(_WITHOUT_TAG, min_group)
     # The window holds one row per tag of the pool that enough people carry.
     largest = F.max(F.when(F.col("splits"), F.col("rank"))).over(Window.partitionBy(_POOL))
     tags = (
         parts.groupBy(_TAG)
         .agg(
             F.bool_or(exposes).alias("exposes"),
-            F.bool_or(n_without > 0).alias("splits"),
+            F.bool_or(F.col("with_responses") < F.col("crowd_responses")).alias("splits"),
             ((F.max("place") == 0) & in_rank_order).alias("leads"),
-            F.struct(F.sum(n_with).alias("size"), "filter_id").alias("rank"),
+            F.struct(F.sum("with_people").alias("size"), "filter_id").alias("rank"),
         )
         .where(~F.col("exposes"))
         .withColumn("chosen", F.col("splits") & (F.col("leads") | (F.col("rank") == largest)))
     )
     waiting = (
         splittable_join(parts, tags.where("chosen"), _TAG)
-        .groupBy(*_CROWD, "n_crowd")
-        .agg(*totals("n_with"), F.min("rank").filter_id.alias("filter_id"))
-        .where(_is_small(n_without, min_group))
+        .groupBy(crowds.columns)
+        .agg(*_heads("with", of="with"), F.min("rank").filter_id.alias("filter_id"))
+        .where(_is_small(_WITHOUT_TAG, min_group))
         .select(*_TAG, F.lit(True).alias("waits"))
         .distinct()
     )

@@ -33,13 +33,16 @@ def test_everyone_shares_all_their_published_figures_with_four_others(
     rows = analyses.complementary_suppression(spark, source).collect()
     figures = {(row.survey_id, row.filter_id, row.segment_id): row for row in rows}
 
-    members, crowds = {}, Counter()
+    members, answerers, invitees = {}, Counter(), Counter()
     for survey, segment, tags, submitted, counts, answer in select(source, PEOPLE):
         keys = {(survey, tag, unit) for tag in (*tags, None) for unit in (segment, None)}
         for key in keys:
             members.setdefault(key, []).append((submitted, counts, answer))
-        crowds[frozenset(key for key in keys if figures[key].status == "published")] += counts
-    assert all(n == 0 or n >= 5 for published, n in crowds.items() if published)
+        crowd = frozenset(key for key in keys if figures[key].status == "published")
+        answerers[crowd] += counts
+        invitees[crowd] += 1
+    for crowds in (answerers, invitees):
+        assert all(n == 0 or n >= 5 for published, n in crowds.items() if published)
 
     assert len(rows) == len(members)
     assert {row.level for row in rows if row.status == "published"} == {
@@ -56,21 +59,31 @@ def test_everyone_shares_all_their_published_figures_with_four_others(
         assert (row.participation_rate, row.mean_answer) == (rate, mean)
 
 
-def one_survey(folder, groups: list[tuple]) -> str:
-    """A source in which each group, given as segment, tags and size, answered in full."""
+def one_survey(folder, groups: list[tuple], replies: list[tuple] = ()) -> str:
+    """Groups given as segment, tags and size. All answer 7, but the first give ``replies``."""
     people = [(segment, tags) for segment, tags, size in groups for _ in range(size)]
+    replies = [*replies, *[(7, DONE)] * len(people)]
     tables = {
         "questions": [(1, "How is it?", SCALE)],
         "survey_templates": [(1, 1)],
         "surveys": [(1, 1, 1, DONE)],
         "segments": {(segment, 1, "Unit") for segment, _ in people},
         "filters": {(tag, 1, "Tag") for _, tags in people for tag in tags},
-        "responses": [(i, 1, 1, segment, 7, DONE) for i, (segment, _) in enumerate(people)],
+        "responses": [(i, 1, 1, segment, *replies[i]) for i, (segment, _) in enumerate(people)],
         "filterships": [(i, "Response", tag) for i, (_, tags) in enumerate(people) for tag in tags],
     }
     return write_source(folder, tables)
 
 
+def test_rates_do_not_give_away_whether_one_person_submitted(spark, tmp_path):
+    # Beside the survey's 7 of 8, segment 10's 6 of 7 or the first tag's 6 of 6 would tell.
+    groups = [(10, [2], 1), (20, [], 1), (10, [1], 6)]
+    source = one_survey(tmp_path, groups, replies=[(None, None), (None, DONE)])
+    rows = analyses.complementary_suppression(spark, source).collect()
+    shown = [(row.level, row.participation_rate) for row in rows if row.status == "published"]
+    assert shown == [("survey", 7 / 8)]
+
+
 def test_hundreds_of_exclusive_tags_take_a_few_passes(spark, tmp_path):
     # All 300 sites together would give away the two people who have none.
     groups = [(10, [site], 5 if site == 123 else 6) for site in range(300)] + [(10, [], 2)]
