@@ -22,7 +22,8 @@ from tallyhouse.streaming.runner import Pace
 
 def weekly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every tenant's five report files. Repeat a --run-id to finish a run that stopped."""
-    bundles.attempt_run(_stable_source(spark, args), args.output, args.run_id)
+    tables = _stable_source(spark, args)
+    bundles.attempt_run(tables, args.output, args.run_id, wave_responses=args.wave_responses)
 
 
 def tenant(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -38,12 +39,12 @@ def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the report files of the tenants that the change log touches."""
-    bundles.refresh_bundles(read_tables(spark, args.source, verify=True), args.output, args.run_id)
+    """Rewrite the report files of the tenants that new files of the change log touch."""
+    bundles.refresh_bundles(spark, args.source, args.output, args.run_id)
 
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the source tables into a folder that the other commands can take as their source."""
+    """Copy the source tables into a folder that reports and queries can take as their source."""
     take_snapshot(_source(spark, args), args.output, args.buckets)
 
 
@@ -72,14 +73,14 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> SurveyTables:
     if _is_database(args):
         options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else None
         return read_database(spark, args.source, args.organizations, args.connections, options)
-    return read_tables(spark, args.source, verify=True).for_organizations(args.organizations)
+    return read_tables(spark, args.source).for_organizations(args.organizations)
 
 
 def _stable_source(spark: SparkSession, args: argparse.Namespace) -> SurveyTables:
     """A live database is read once, into a snapshot, so that the five files agree."""
     if _is_database(args):
         return take_snapshot(_source(spark, args))
-    return read_tables(spark, args.source, verify=True)
+    return read_tables(spark, args.source)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -112,7 +113,12 @@ def build_parser() -> argparse.ArgumentParser:
             )
         return options
 
-    command(weekly, database, run)
+    command(weekly, database, run).add_argument(
+        "--wave-responses",
+        type=int,
+        default=bundles.WAVE_RESPONSES,
+        help="publish after each group of tenants with about this many responses",
+    )
     command(tenant, database).add_argument(
         "--organization", dest="organizations", type=int, nargs=1, metavar="ID", required=True
     )

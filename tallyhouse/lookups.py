@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.wallclock import seconds_between, wall_clock
+
 # Keys are at most four ids or times wide, so this many take under 100 MB on each executor.
 MAX_BROADCAST_KEYS = 500_000
+# The keys reach the scan as at most this many ranges, which together cover them all.
+MAX_RANGES = 32
 
 
 def key_filter(
@@ -17,28 +21,54 @@ def key_filter(
     """A function that keeps the rows of a table that agree with some row of ``wanted`` in ``on``.
 
     The keys are counted first. Up to ``MAX_BROADCAST_KEYS`` they are broadcast, and the table is
-    only scanned; adaptive execution would find that out after shuffling it. More keys are joined
-    by a shuffle. The wanted range of ``growing``, a non-null id or time, is pushed into the scan,
-    so recent keys skip old data by its Parquet statistics.
+    only scanned; adaptive execution would find that out after shuffling it. More keys are made
+    distinct and joined by a shuffle. The wanted ranges of ``growing``, a non-null id or time, are
+    pushed into the scan, so the data between them is skipped by its Parquet statistics.
     """
-    bounds = [bound(growing).cast("string") for bound in (F.min, F.max)] if growing else []
-    n_keys, *bounds = wanted.agg(F.count("*"), *bounds).first()
+    n_keys, in_ranges = _measure(wanted, growing)
     keys = _broadcast_if_few(wanted.select(*on), n_keys)
-    in_range = F.lit(True)
-    if growing:
-        low, high = (F.lit(bound).cast(wanted.schema[growing].dataType) for bound in bounds)
-        in_range = F.col(growing).between(low, high)
-    return lambda rows: match_keys(rows.where(in_range), keys, on, "left_semi")
+    return lambda rows: match_keys(rows.where(in_ranges), keys, on, "left_semi")
+
 
+def without_keys(
+    rows: DataFrame, unwanted: DataFrame, on: Sequence[str], growing: str | None = None
+) -> DataFrame:
+    """The rows that agree with no row of ``unwanted``, without a shuffle if those are few.
+
+    Otherwise only the rows in the unwanted ranges of ``growing`` are shuffled.
+    """
+    n_keys = unwanted.count()
+    keys = _broadcast_if_few(unwanted.select(*on), n_keys)
+    if n_keys <= MAX_BROADCAST_KEYS or not growing:
+        return match_keys(rows, keys, on, "left_anti")
+    _, in_ranges = _measure(unwanted, growing)
+    return rows.where(~in_ranges).union(match_keys(rows.where(in_ranges), keys, on, "left_anti"))
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that agree with no row of ``unwanted``, without a shuffle if those are few."""
-    keys = _broadcast_if_few(unwanted.select(*on), unwanted.count())
-    return match_keys(rows, keys, on, "left_anti")
+
+def _measure(keys: DataFrame, growing: str | None) -> tuple[int, Column]:
+    """The number of keys, and a condition on ``growing`` that all of them meet.
+
+    Their span is cut into equal slots, and each slot gives the range of the keys in it.
+    """
+    if not growing:
+        return keys.count(), F.lit(True)
+    kind = dict(keys.dtypes)[growing]
+    is_time = kind == "timestamp_ntz"
+    place = (seconds_between(wall_clock("1970"), growing) if is_time else F.col(growing)) * 1.0
+    n_keys, first, last = keys.agg(F.count("*"), F.min(place), F.max(place)).first()
+    if first is None:
+        return n_keys, F.lit(False)
+    slot = F.floor((place - first) * (MAX_RANGES - 1) / max(last - first, 1)).alias("slot")
+    ranges = keys.groupBy(slot).agg(*(end(growing).cast("string") for end in (F.min, F.max)))
+    terms = [
+        f"{growing} >= CAST('{low}' AS {kind}) AND {growing} <= CAST('{high}' AS {kind})"
+        for _, low, high in sorted(ranges.dropna().collect())
+    ]
+    return n_keys, F.expr(" OR ".join(terms))
 
 
 def _broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
-    return F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys.distinct()
 
 
 def match_keys(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:

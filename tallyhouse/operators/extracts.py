@@ -118,16 +118,15 @@ def tagged_responses(tables: SurveyTables, piece_rows: int = 10_000) -> DataFram
     """One wide row per link between a response and a filter of the same tenant.
 
     Copies of a link compress too well to be noticed as skew. Each link is therefore joined once and
-    repeated afterwards, by many tasks if it has more than ``piece_rows`` copies.
+    repeated afterwards, in pieces of ``piece_rows`` copies that are dealt out to all tasks.
     """
-    counted, copies, size = counted_links(tables), F.col("n_copies"), F.lit(piece_rows)
-    ordinary = _describe_links(counted.where(copies <= size), tables)
+    copies, size = F.col("n_copies"), F.lit(piece_rows)
     pieces = (
-        _describe_links(counted.where(copies > size), tables)
+        _describe_links(counted_links(tables), tables)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), copies - 1, size)))
         .withColumn("n_copies", F.least(size, copies - F.col("offset")))
     )
-    rows = ordinary.union(spread(pieces, "response_id", "filter_id", "offset").drop("offset"))
+    rows = spread(pieces, "response_id", "filter_id", "offset").drop("offset")
     return rows.withColumn("n_copies", F.explode(F.sequence(F.lit(1), copies))).drop("n_copies")
 
 

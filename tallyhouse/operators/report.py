@@ -124,30 +124,31 @@ def pool_scores(described: DataFrame) -> DataFrame:
 
 
 def assemble_report(described: DataFrame, surveys: DataFrame, tables: SurveyTables) -> DataFrame:
-    """Report rows from described cell totals and survey totals.
+    """``report_rows`` with their prompts, which can be long and are therefore looked up last."""
+    prompts = tables["questions"].selectExpr("id AS question_id", "prompt")
+    rows = report_rows(described, surveys).join(prompts, "question_id")
+    return rows.select(*CELL, "prompt", "survey_day", "filter_label", "segment_label", *FIGURES)
+
+
+def report_rows(described: DataFrame, surveys: DataFrame) -> DataFrame:
+    """The report, with ``question_id`` for the prompt, from described cell and survey totals.
 
     ``described`` must hold every cell of each label pair that it touches. Scores are pooled by an
-    aggregate and a join, because a window would put a pair's whole history into one task. Prompts
-    can be long, so they stay out of the checkpoint and the shuffles and are looked up last.
+    aggregate and a join, because a window would put a pair's whole history into one task.
     """
     cells = materialize(described.drop("prompt"))
     pooled = pool_scores(cells).select(*LABEL_PAIR, "avg_score")
     org_rates = surveys.select(*SURVEY, participation_rate().alias("org_participation_rate"))
-    prompts = tables["questions"].selectExpr("id AS question_id", "prompt")
     scored = splittable_join(cells, pooled, LABEL_PAIR, "left")
-    return (
-        splittable_join(scored, org_rates, SURVEY)
-        .join(prompts, "question_id")
-        .select(
-            *CELL,
-            "prompt",
-            "survey_day",
-            "filter_label",
-            "segment_label",
-            F.when(is_scale(), F.col("avg_score")).alias("avg_score"),
-            participation_rate(),
-            "org_participation_rate",
-        )
+    return splittable_join(scored, org_rates, SURVEY).select(
+        *CELL,
+        "question_id",
+        "survey_day",
+        "filter_label",
+        "segment_label",
+        F.when(is_scale(), F.col("avg_score")).alias("avg_score"),
+        participation_rate(),
+        "org_participation_rate",
     )
 
 

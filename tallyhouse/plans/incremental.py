@@ -12,7 +12,7 @@ from tallyhouse.keys import CELL, SURVEY
 from tallyhouse.operators import changes, report
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.store import Table, TableStore, open_store
-from tallyhouse.sources.files import read_tables
+from tallyhouse.sources.files import ChangeLog, read_change_log, read_tables
 from tallyhouse.sources.schemas import COLUMNS, bigints
 from tallyhouse.sources.tables import SurveyTables
 
@@ -59,17 +59,23 @@ def update_cell_totals(
         merge_totals(store, CELL_TOTALS, changes.cell_deltas(moved, tables))
 
 
+def _unread_log(store: TableStore, source_dir: str) -> ChangeLog:
+    return read_change_log(store.spark, source_dir, store.progress.get("log_files", {}))
+
+
 def responses_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the change log into the stored responses, which the first run loads."""
-    tables = read_tables(spark, source_dir, verify=True)
+    """Merge the change log's new files into the stored responses, which the first run loads."""
+    tables = read_tables(spark, source_dir)
     store = open_store(spark, output_dir)
     if not store.holds(RESPONSES):
         with store.transaction():
             load_responses(store, tables["responses"])
-    with store.transaction():
-        merge_changes(store, tables["response_changes"])
+    log = _unread_log(store, source_dir)
+    if not log.new.isEmpty():
+        with store.transaction(log_files=log.files):
+            merge_changes(store, log.new)
     return store.read(RESPONSES).where(~F.col("deleted")).drop("deleted")
 
 
@@ -78,21 +84,23 @@ def cell_totals_incremental(
 ) -> DataFrame:
     """Bring the stored cell totals up to date with the change log, in ranges of ``change_id``.
 
-    The first run computes them from the responses. Later runs expect the tags, segments and surveys
-    of stored responses to be unchanged; start a new ``output_dir`` when they are not.
+    The first run computes them from the responses. Later runs read only the log's new files. They
+    expect the tags, segments and surveys of stored responses to be unchanged; start a new
+    ``output_dir`` when they are not.
     """
-    tables = read_tables(spark, source_dir, verify=True)
+    tables = read_tables(spark, source_dir)
     store = open_store(spark, output_dir)
     if not store.holds(CELL_TOTALS):
         with store.transaction():
             load_responses(store, tables["responses"])
             store.replace(CELL_TOTALS, report.cell_totals(tables))
-    log = tables["response_changes"]
-    first, last = log.agg(F.min("change_id"), F.max("change_id")).first()
+    log = _unread_log(store, source_dir)
+    first, last = log.new.agg(F.min("change_id"), F.max("change_id")).first()
     if first is not None:
         width = (last - first) // batches + 1
         for low in range(first, last + 1, width):
             high = min(low + width - 1, last)
-            batch = log.where(F.col("change_id").between(low, high))
-            update_cell_totals(store, tables, batch, through_change_id=high)
+            batch = log.new.where(F.col("change_id").between(low, high))
+            progress = {"log_files": log.files} if high == last else {}
+            update_cell_totals(store, tables, batch, **progress)
     return store.read(CELL_TOTALS)

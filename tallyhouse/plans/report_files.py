@@ -74,18 +74,20 @@ def report_lines(tables: SurveyTables, counts: DataFrame, file_names: Sequence[s
     """The records of the named files as ``line``, with ``file_name`` and the ids that order them.
 
     ``counts`` comes from ``count_answers``. It feeds the four distributions and the segment
-    report's organization-wide rate, so responses are scanned for all of them once.
+    report's organization-wide rate, so responses are scanned for all of them once. The segment
+    report's lines lack their first field, which ``prompt_fields`` has by ``question_id``.
     """
 
     def line(name: str) -> Column:
-        text = csv_line({field.column: field.kind for field in FILES[name].fields})
+        text = csv_line({f.column: f.kind for f in FILES[name].fields if f.column != "prompt"})
         listed = FILES[name].question_type
         return (F.when(F.col("question_type") == listed, text) if listed else text).alias(name)
 
     parts = []
     if SEGMENT_REPORT in file_names:
-        rows = report.assemble_report(report.described_cell_totals(tables), counts, tables)
-        parts.append(rows.unpivot(CELL, line(SEGMENT_REPORT), "file_name", "line"))
+        rows = report.report_rows(report.described_cell_totals(tables), counts)
+        ids = [*CELL, "question_id"]
+        parts.append(rows.unpivot(ids, line(SEGMENT_REPORT), "file_name", "line"))
     if others := [name for name in file_names if name != SEGMENT_REPORT]:
         rows = distributions.with_shares(distributions.describe_surveys(counts, tables))
         lines = rows.unpivot(SURVEY, [line(name) for name in others], "file_name", "line")
@@ -93,6 +95,12 @@ def report_lines(tables: SurveyTables, counts: DataFrame, file_names: Sequence[s
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
+def prompt_fields(tables: SurveyTables) -> DataFrame:
+    """Each question's prompt as the ``lead`` of a line, quoted once instead of once per row."""
+    lead = csv_line({"prompt": "string"}, end=",")
+    return tables["questions"].select(F.col("id").alias("question_id"), lead.alias("lead"))
+
+
 def read_lines(
     folders: DataFrame, output_dir: str, file_names: Sequence[str] = tuple(FILES)
 ) -> DataFrame:

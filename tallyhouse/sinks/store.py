@@ -14,11 +14,12 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.lookups import key_filter, match_keys
+from tallyhouse.lookups import key_filter, match_keys, without_keys
 from tallyhouse.scratch import work_folder
 from tallyhouse.sinks.buckets import read_bucketed, write_bucketed
 from tallyhouse.sources.schemas import ddl
@@ -36,6 +37,7 @@ class Table:
     """A stored table. One with a ``key`` can be merged into, one without can be appended to.
 
     ``sorted_by`` orders each file, so that lookups of a range of non-null values skip the rest.
+    With a key, the files of the table's first part also hold separate ranges of that column.
     ``buckets`` is a column and a count, for a table that is only ever replaced whole.
     """
 
@@ -73,6 +75,11 @@ class TableStore:
         finally:
             self._load(self.version)
 
+    def record(self, **progress) -> None:
+        """Commit progress alone."""
+        with self.transaction(**progress):
+            pass
+
     def __getitem__(self, name: str) -> DataFrame:
         """A written table by its name, for readers."""
         return self.read(self.tables[name])
@@ -82,7 +89,8 @@ class TableStore:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has not been written yet."""
-        return self._current_rows(table, lambda rows: rows)
+        growing = table.sorted_by if table.sorted_by in table.key else None
+        return self._current_rows(table, lambda rows: rows, partial(without_keys, growing=growing))
 
     def lookup(self, table: Table, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The rows that agree with some row of ``wanted`` in the key, or in its part ``on``."""
@@ -90,10 +98,14 @@ class TableStore:
             return self.read(table)
         on = on or table.key
         growing = table.sorted_by if table.sorted_by in on else None
-        return self._current_rows(table, key_filter(wanted, on, growing))
+        narrow = key_filter(wanted, on, growing)
+        return self._current_rows(table, narrow, partial(match_keys, how="left_anti"))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._parts[table.name] = [self._write(table, rows.select(_typed(table)))]
+        rows = rows.select(_typed(table))
+        if table.key and table.sorted_by:
+            rows = rows.repartitionByRange(table.sorted_by, *table.key)
+        self._parts[table.name] = [self._write(table, rows)]
 
     def forget(self, name: str) -> None:
         """Leave a table out of the coming commit. Its files stay."""
@@ -130,7 +142,7 @@ class TableStore:
             if f"{table}/{name}" not in used and int(name.partition("-")[0]) <= self.version
         ]
 
-    def _current_rows(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _current_rows(self, table: Table, narrow: Callable, subtract: Callable) -> DataFrame:
         parts = self._parts.get(table.name, [])
         if table.buckets and len(parts) == 1:
             path = f"{self.folder.uri}/{parts[0]}"
@@ -141,7 +153,7 @@ class TableStore:
         later = narrow(self._scan(parts[1:], table.columns | _MERGE_COLUMNS))
         newest = _newest(later, table.key) if len(parts) > 2 else later
         written = newest.where(~F.col("_removed")).select(*table.columns)
-        return match_keys(first, later, table.key, "left_anti").union(written)
+        return subtract(first, later, table.key).union(written)
 
     def _add_part(self, table: Table, part: str) -> None:
         self._parts.setdefault(table.name, []).append(part)

@@ -2,39 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sinks.store import TableStore
-from tallyhouse.sources.schemas import COLUMNS, COUNTED_LINKS, conform, ddl
+from tallyhouse.sources.schemas import COLUMNS, COUNTED_LINKS, SchemaError, conform, ddl
 from tallyhouse.sources.tables import SurveyTables
+from tallyhouse.storage import Folder
 
 
-def read_tables(spark: SparkSession, source_dir: str, verify: bool = False) -> SurveyTables:
+def read_tables(spark: SparkSession, source_dir: str) -> SurveyTables:
     """Open a folder of Parquet tables, or the current version of a snapshot folder.
 
-    Parquet reads an absent column as nulls. Jobs that publish results pass ``verify``, which reads
-    a footer per table and raises ``SchemaError`` instead.
+    Parquet would read an absent column as nulls, so each table's footer is checked on first use,
+    and ``SchemaError`` is raised for a missing table or column.
     """
     snapshot = TableStore(spark, source_dir)
 
     def load(name: str) -> DataFrame:
         if name in snapshot.tables:
             return conform(snapshot[name], name)
-        path = f"{source_dir}/{name}.parquet"
-        if verify:
-            return conform(spark.read.parquet(path), name)
-        return spark.read.schema(ddl(COLUMNS[name])).parquet(path)
+        return _read_files(spark, source_dir, name)
 
-    return SurveyTables(load, snapshot[COUNTED_LINKS] if COUNTED_LINKS in snapshot.tables else None)
+    is_bucketed = COUNTED_LINKS in snapshot.tables
+    return SurveyTables(load, lambda: snapshot[COUNTED_LINKS] if is_bucketed else None)
 
 
 def stream_table(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int
 ) -> DataFrame:
-    """Follow a table's Parquet files as they appear, under its declared schema."""
-    # Written as a glob, the path may be a single file as well as a folder.
+    """Follow a table's Parquet files as they appear, under its declared schema.
+
+    The table must already have a file with all its columns. A snapshot is refused: it is replaced
+    whole instead of growing, so following it would count rows again.
+    """
+    _read_files(spark, source_dir, name)
+    path = f"{name}.parquet"
+    # A stream takes a single file only as a glob.
+    path = path if Folder(spark, source_dir).is_folder(path) else f"{{{path}}}"
     return (
         spark.readStream.schema(ddl(COLUMNS[name]))
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{source_dir}/{{{name}.parquet}}")
+        .parquet(f"{source_dir}/{path}")
     )
+
+
+class ChangeLog(NamedTuple):
+    """The change log, split by what a job has taken in. ``files`` is its progress afterwards."""
+
+    earlier: DataFrame
+    new: DataFrame
+    files: dict[str, str]
+
+
+def read_change_log(spark: SparkSession, source_dir: str, consumed: Mapping[str, str]) -> ChangeLog:
+    """Progress goes by files, because changes with older ids can arrive late."""
+    name = "response_changes"
+    nothing = _read_files(spark, source_dir, name).limit(0)
+    source = Folder(spark, source_dir)
+    files = source.file_versions(f"{name}.parquet")
+
+    def read(is_new: bool) -> DataFrame:
+        paths = [path for path in files if (consumed.get(path) != files[path]) == is_new]
+        reader = spark.read
+        if source.is_folder(f"{name}.parquet"):
+            reader = reader.option("basePath", f"{source.uri}/{name}.parquet")
+        return conform(reader.parquet(*paths), name) if paths else nothing
+
+    return ChangeLog(read(is_new=False), read(is_new=True), files)
+
+
+def _read_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    if not Folder(spark, source_dir).exists(f"{name}.parquet"):
+        raise SchemaError(
+            f"{source_dir} has no {name}.parquet. If it is a snapshot: that holds no change log "
+            "and cannot be followed as a stream."
+        )
+    return conform(spark.read.parquet(f"{source_dir}/{name}.parquet"), name)

@@ -45,7 +45,7 @@ COUNTED_LINKS = "counted_links"
 
 
 class SchemaError(ValueError):
-    """A source lacks a column that the reports need."""
+    """A source lacks a table or column that the reports need."""
 
 
 def ddl(columns: dict[str, str]) -> str:

@@ -21,9 +21,17 @@ class SurveyTables:
     A bucketed snapshot also supplies ``counted_links``, laid out like its responses.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], counted_links: DataFrame | None = None):
+    def __init__(
+        self,
+        load: Callable[[str], DataFrame],
+        load_counted_links: Callable[[], DataFrame | None] = lambda: None,
+    ):
         self._load = cache(load)
-        self.counted_links = counted_links
+        self._load_counted_links = cache(load_counted_links)
+
+    @property
+    def counted_links(self) -> DataFrame | None:
+        return self._load_counted_links()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._load(name)
@@ -32,7 +40,7 @@ class SurveyTables:
         """The same tables with the named ones swapped for ``frames``."""
         return SurveyTables(
             lambda name: frames[name] if name in frames else self[name],
-            None if "filterships" in frames else self.counted_links,
+            lambda: None if "filterships" in frames else self.counted_links,
         )
 
     def for_surveys_of(self, batch: DataFrame) -> SurveyTables:
@@ -53,10 +61,15 @@ class SurveyTables:
         else:
             owned = methodcaller("where", F.col(ORG).isin(list(organizations)))
 
+        def of_their_filters(links: DataFrame | None) -> DataFrame | None:
+            if links is None:
+                return None
+            filter_ids = owned(self["filters"]).selectExpr("id AS filter_id")
+            return key_filter(filter_ids, ["filter_id"], growing="filter_id")(links)
+
         def load(name: str) -> DataFrame:
             if name == "filterships":
-                filter_ids = owned(self["filters"]).selectExpr("id AS filter_id")
-                return key_filter(filter_ids, ["filter_id"], growing="filter_id")(self[name])
+                return of_their_filters(self[name])
             return owned(self[name]) if name in TENANT_OWNED else self[name]
 
-        return SurveyTables(load)
+        return SurveyTables(load, lambda: of_their_filters(self.counted_links))

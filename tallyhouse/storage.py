@@ -39,6 +39,23 @@ class Folder:
     def names_in(self, name: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(name))]
 
+    def is_folder(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._path(name)).isDirectory()
+
+    def file_versions(self, name: str) -> dict[str, str]:
+        """The size and time of a file, or of each file that Spark would read under a subfolder."""
+        versions, pending = {}, [self._path(name)]
+        while pending:
+            for entry in self._fs.listStatus(pending.pop()):
+                path = entry.getPath()
+                if path.getName().startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    pending.append(path)
+                else:
+                    versions[path.toString()] = f"{entry.getLen()}@{entry.getModificationTime()}"
+        return versions
+
     def size(self, name: str) -> int:
         """Bytes in a file, or in all files under a subfolder."""
         return self._fs.getContentSummary(self._path(name)).getLength()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import participation_rate
 from tallyhouse.functions.wallclock import day_of, wall_clock
 from tallyhouse.keys import CELL, LABEL_PAIR, ORG, SURVEY
+from tallyhouse.lookups import match_keys
 from tallyhouse.operators import changes, report
 from tallyhouse.plans.incremental import (
     CELL_TOTALS,
@@ -20,7 +21,7 @@ from tallyhouse.plans.incremental import (
     merge_totals,
 )
 from tallyhouse.scratch import materialize
-from tallyhouse.sinks.store import Table, open_store
+from tallyhouse.sinks.store import Table, TableStore, open_store
 from tallyhouse.skew import min_after, splittable_join, with_running
 from tallyhouse.sources.files import read_tables, stream_table
 from tallyhouse.sources.schemas import COLUMNS, bigints
@@ -45,6 +46,7 @@ REPORT = Table(
         **dict.fromkeys(report.FIGURES, "double"),
     },
     key=CELL,
+    sorted_by="survey_id",
 )
 INVITATION_EVENTS = Table(
     "invitation_events",
@@ -84,7 +86,7 @@ def stream_live_survey_totals(
     store = open_store(spark, state_dir)
     if not store.holds(RESPONSES):
         with store.transaction():
-            load_responses(store, read_tables(spark, source_dir, verify=True)["responses"])
+            load_responses(store, read_tables(spark, source_dir)["responses"])
             store.replace(SURVEY_TOTALS, report.survey_totals(store.read(RESPONSES)))
 
     def apply(batch: DataFrame) -> None:
@@ -100,11 +102,11 @@ def stream_segment_report(
     """Keep the whole segment report current.
 
     A change moves the organization's rate in all cells of its survey, and the pooled score in all
-    cells with the same labels. Each batch therefore rebuilds, from the stored totals, the label
-    pairs that occur in the surveys it touched.
+    cells with the same labels. Each batch therefore rebuilds the label pairs whose totals moved,
+    and gives the other rows of a survey whose rate moved that rate. No other row is written.
     """
     store = open_store(spark, state_dir)
-    tables = read_tables(spark, source_dir, verify=True)
+    tables = read_tables(spark, source_dir)
     if not store.holds(RESPONSES):
         with store.transaction():
             load_responses(store, tables["responses"])
@@ -115,26 +117,32 @@ def stream_segment_report(
 
     def apply(batch: DataFrame) -> None:
         moved = merge_changes(store, batch)
-        merge_totals(store, SURVEY_TOTALS, changes.survey_deltas(moved))
-        touched = merge_totals(store, CELL_TOTALS, changes.cell_deltas(moved, tables))
-        emptied = materialize(touched.where(changes.is_emptied()).select(CELL))
-        surveys = materialize(moved.select(SURVEY).distinct())
-        rows = _rebuild_report_rows(store, tables, surveys, emptied)
-        rows = rows.unionByName(emptied, allowMissingColumns=True)
+        deltas = changes.survey_deltas(moved)
+        surveys = merge_totals(store, SURVEY_TOTALS, deltas)
+        surveys = surveys.join(deltas.where("n_responses != 0 OR n_submitted != 0"), SURVEY, "semi")
+        cells = materialize(merge_totals(store, CELL_TOTALS, changes.cell_deltas(moved, tables)))
+        emptied = cells.where(changes.is_emptied()).select(CELL)
+        rebuilt = _rebuild_label_pairs(store, tables, cells)
+        rows = materialize(rebuilt.unionByName(emptied, allowMissingColumns=True))
+        rows = rows.unionByName(match_keys(_with_new_rates(store, surveys), rows, CELL, "anti"))
         store.merge(REPORT, rows, remove=F.isnull("participation_rate"))
 
     follow_rows(_changes(spark, source_dir, pace), store, apply, pace)
     return store.read(REPORT)
 
 
-def _rebuild_report_rows(
-    store: TableStore, tables: SurveyTables, surveys: DataFrame, emptied: DataFrame
-) -> DataFrame:
-    """The current report rows of every label pair that has, or just had, a cell in ``surveys``."""
-    tenants = surveys.select(ORG).distinct()
+def _with_new_rates(store: TableStore, surveys: DataFrame) -> DataFrame:
+    """The stored report rows of the surveys, with the rate that their totals now give."""
+    rate = "org_participation_rate"
+    rates = materialize(surveys.select(*SURVEY, participation_rate().alias(rate)))
+    return splittable_join(store.lookup(REPORT, rates, SURVEY).drop(rate), rates, SURVEY)
+
+
+def _rebuild_label_pairs(store: TableStore, tables: SurveyTables, moved: DataFrame) -> DataFrame:
+    """The current report rows of every label pair that has, or just had, one of these cells."""
+    tenants = materialize(moved.select(ORG).distinct())
     tables = tables.for_organizations(tenants)
-    in_surveys = store.lookup(CELL_TOTALS, surveys, SURVEY).select(CELL).union(emptied)
-    pairs = report.describe_cells(in_surveys, tables).select(LABEL_PAIR).distinct()
+    pairs = report.describe_cells(moved, tables).select(LABEL_PAIR).distinct()
     cells = report.describe_cells(store.lookup(CELL_TOTALS, tenants, [ORG]), tables)
     stale = splittable_join(cells, pairs, LABEL_PAIR, "left_semi")
     return report.assemble_report(stale, store.lookup(SURVEY_TOTALS, tenants, [ORG]), tables)

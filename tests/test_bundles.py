@@ -2,15 +2,16 @@
 
 import json
 from pathlib import Path
+from unittest.mock import DEFAULT, patch
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse import cli, read_tables
-from tallyhouse.plans import bundles
+from tallyhouse.plans import bundles, report_files
 from tallyhouse.plans.report_files import FILES
 from tests.samples import DONE, WORKED_EXAMPLE
-from tests.support import write_source
+from tests.support import add_file, write_source
 from tests.worked_files import FIRST_TENANT, HEADERS_ONLY, SECOND_TENANT, files_in
 
 
@@ -45,6 +46,38 @@ def test_weekly_run_then_refresh_of_the_touched_tenant(spark, tmp_path):
     assert files_in(second) == HEADERS_ONLY
     assert receipt(second)["run_id"] == "midweek"
 
+    # A late change with an older id, which sets a response of the first tenant to what it was.
+    add_file(source, "response_changes", [(0, "update", DONE, *WORKED_EXAMPLE["responses"][0])])
+    run("refresh", source, output, "--run-id", "Friday")
+    assert [receipt(folder)["run_id"] for folder in (first, second)] == ["Friday", "midweek"]
+    assert files_in(first) == FIRST_TENANT
+
+
+def test_bundle_of_a_tenant_that_left_is_emptied(spark, worked_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sinks.csv_files.MAX_BROADCAST_BYTES", 0)
+    gone = tmp_path / "organization_id=3"
+    gone.mkdir()
+    (gone / "segment_report.csv").write_text("last week")
+    (gone / bundles.RECEIPT_FILE).write_text('{"run_id": "week 27", "attempt": 1, "ready": true}')
+    run("weekly", worked_dir, tmp_path, "--run-id", "week 28")
+    assert files_in(gone) == HEADERS_ONLY
+    assert receipt(gone) == {"run_id": "week 28", "attempt": 1, "ready": False}
+    assert files_in(tmp_path / "organization_id=1") == FIRST_TENANT
+
+
+def test_failure_in_the_second_wave_leaves_the_first_ready(spark, worked_dir, tmp_path):
+    first, second = tmp_path / "organization_id=1", tmp_path / "organization_id=2"
+    options = ["--run-id", "week 28", "--wave-responses", "10"]
+    second_fails = {"wraps": report_files.report_lines, "side_effect": [DEFAULT, MemoryError]}
+    with patch.object(report_files, "report_lines", **second_fails), pytest.raises(MemoryError):
+        run("weekly", worked_dir, tmp_path, *options)
+    assert receipt(first)["ready"] and not second.exists()
+
+    finished = identities(first)
+    run("weekly", worked_dir, tmp_path, *options)
+    assert identities(first) == finished
+    assert (files_in(first), files_in(second)) == (FIRST_TENANT, SECOND_TENANT)
+
 
 def test_tenant_without_tags_replaces_its_files_and_no_others(spark, tmp_path):
     source = write_source(tmp_path / "source", WORKED_EXAMPLE | {"filters": [(9, 2, "Remote")]})

@@ -53,6 +53,17 @@ def test_appends_are_kept_and_can_be_looked_up(spark, monkeypatch, tmp_path):
     assert contents(found) == [(2, 0), (7, 0), (7, 1), (7, 2), (7, 3)]
 
 
+def test_lookup_of_an_old_and_a_new_id_reads_only_their_files(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table, store = Table("ranged", KEYED.columns, ["id"], "id"), TableStore(spark, tmp_path)
+    with store.transaction():
+        store.replace(table, spark.range(80_000).selectExpr("id", "id AS value").repartition(5))
+    found = store.lookup(table, frame(spark, [(3, 0), (79_990, 0)]))
+    assert contents(found) == [(3, 3), (79_990, 79_990)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 2 <= scan.metrics().apply("numOutputRows").value() < 80_000 / 3
+
+
 def test_stopped_transaction_leaves_all_tables_and_the_progress_as_they_were(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     with store.transaction(batch_id=0):

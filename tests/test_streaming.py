@@ -8,10 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import catalog
+from tallyhouse import catalog, read_tables
+from tallyhouse.plans.maintenance import take_snapshot
 from tallyhouse.sinks.store import TableStore
+from tallyhouse.sources.schemas import SchemaError
 from tallyhouse.streaming.runner import Pace
-from tests.samples import WORKED_EXAMPLE, messy_tables
+from tests.samples import DONE, WORKED_EXAMPLE, messy_tables
 from tests.support import add_file, assert_matches_definition, write_source
 
 FOLLOW_THE_CHANGE_LOG = {
@@ -96,6 +98,34 @@ def test_continuous_job_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
     assert_matches_definition(job.result(), name, source)
 
 
+def test_missing_table_or_column_and_a_snapshot_are_refused(spark, worked_dir, tmp_path):
+    tables = read_tables(spark, worked_dir)
+    take_snapshot(tables, f"{tmp_path}/snapshot")
+    tables["responses"].drop("submitted_at").write.parquet(f"{tmp_path}/thin/responses.parquet")
+    for source, complaint in {"typo": "has no", "snapshot": "has no", "thin": "lacks"}.items():
+        with pytest.raises(SchemaError, match=complaint):
+            catalog.STREAMS["stream_survey_participation"](spark, f"{tmp_path}/{source}")
+    with pytest.raises(SchemaError, match="has no response_changes"):
+        catalog.STREAMS["stream_live_survey_totals"](spark, f"{tmp_path}/snapshot")
+    with pytest.raises(SchemaError, match="lacks: submitted_at"):
+        catalog.QUERIES["org_participation"](spark, f"{tmp_path}/thin")
+
+
+def test_table_that_is_partitioned_by_tenant_is_followed(spark, worked_dir, tmp_path):
+    name, responses = "stream_survey_participation", read_tables(spark, worked_dir)["responses"]
+    responses.write.partitionBy("organization_id").parquet(f"{tmp_path}/responses.parquet")
+    assert assert_matches_definition(catalog.STREAMS[name](spark, str(tmp_path)), name, worked_dir)
+
+
+def test_edited_answer_rewrites_only_the_rows_of_its_label_pair(spark, tmp_path):
+    edit = [(1, "update", DONE, 4, 1, 101, 2, 9, DONE)]
+    source = write_source(tmp_path / "source", WORKED_EXAMPLE | {"response_changes": edit})
+    report = catalog.STREAMS["stream_segment_report"](spark, source, str(tmp_path))
+    assert_matches_definition(report, "stream_segment_report", source)
+    written = spark.read.parquet(str(max((tmp_path / "segment_report").iterdir()))).collect()
+    assert [(row.segment_label, row.filter_label) for row in written] == [("Sales", "Remote")]
+
+
 def test_tables_without_their_offsets_are_refused(spark, worked_dir, tmp_path):
     with TableStore(spark, tmp_path).transaction(stream_id="an earlier stream", batch_id=3):
         pass

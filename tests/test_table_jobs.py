@@ -37,8 +37,10 @@ def test_older_and_replayed_changes_do_not_undo_newer_ones(spark, tmp_path):
     add_file(source, "response_changes", log[:200])
     totals = incremental.cell_totals_incremental(spark, source, str(tmp_path), batches=1)
     assert_matches_definition(totals, "cell_totals_incremental", source)
+    version = TableStore(spark, tmp_path).version
     responses = incremental.responses_upsert(spark, source, str(tmp_path))
     assert_matches_definition(responses, "responses_upsert", source)
+    assert maintain(spark, "cell_totals_incremental", source, tmp_path).version == version
 
 
 def test_query_and_stream_commands_write_their_results(spark, worked_dir, tmp_path):
