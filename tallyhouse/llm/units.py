@@ -36,7 +36,7 @@ class Units(NamedTuple):
 
     spark_type: str
     cut: Callable[[Iterable[bytes], int], Iterator[Chunk]]
-    tally: Callable[[Iterable[bytes]], Iterator[Sequence]]  # distinct units and their counts, in parts
+    tally: Callable[[Iterable[bytes]], Iterator[Sequence]]  # distinct units with counts, in parts
 
 
 def words() -> Units:
