@@ -9,6 +9,7 @@ article. The page's structure therefore first narrows down the blocks that the r
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from typing import NamedTuple
 
@@ -32,6 +33,12 @@ GOOD, BAD, NEARLY_GOOD, AMBIGUOUS = "good", "bad", "nearly good", "ambiguous"
 MARKED_WEIGHT = 4
 WRAPPERS = ("article", "div", "form", "main", "section")
 WORD_EDGES = ".,;:!?\"'()«»„“”¿¡"
+# How sites head their readers' comments, in the languages of the stop words.
+COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? |user |leave a )?(comments?|repl(y|ies)|kommentare?|commentaires?"
+    r"|comentarios?)[ (:\d)]*",
+    re.IGNORECASE,
+)
 
 
 class BlockRules(NamedTuple):
@@ -67,6 +74,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     page = split_into_blocks(html.removeprefix("\N{BYTE ORDER MARK}"))
     n_chars = sum(len(block.text) for block in page)
     blocks = [block for block in page if not _is_furniture(block, n_chars)]
+    blocks = _before_comments(blocks)
     prose = [block for block in blocks if block.link_density <= rules.max_link_density]
     if not prose:
         return ""
@@ -83,7 +91,7 @@ def classify(block: Block, rules: BlockRules, in_article: bool) -> str:
     """The first pass. Tables and code have no stop words, which inside an article is no fault."""
     if block.element.tag == "h1" and in_article:
         return GOOD
-    if block.link_density > rules.max_link_density:
+    if block.link_density > rules.max_link_density or ("©" in block.text and not in_article):
         return BAD
     if len(block.text) < rules.short_length:
         return AMBIGUOUS
@@ -151,6 +159,15 @@ def _is_furniture(block: Block, page_chars: int) -> bool:
     )
 
 
+def _before_comments(blocks: list[Block]) -> list[Block]:
+    """Comments that no mark gives away start at their heading, below the headline and some text."""
+    headlines = [at for at, block in enumerate(blocks) if block.element.tag == "h1"]
+    for at in range(headlines[-1] + 2, len(blocks)) if headlines else ():
+        if blocks[at].element.tag in HEADINGS and COMMENTS_HEADING.fullmatch(blocks[at].text):
+            return blocks[:at]
+    return blocks
+
+
 def _with_headline(blocks: list[Block], article: Element) -> list[Block]:
     """The article's blocks. If it has no headline, one that stands just above it is added."""
     inside = [block for block in blocks if article in block.element.path()]

@@ -2,7 +2,7 @@
 
 The table of units grows with the corpus and stays distributed. Its most frequent rows, a bounded
 number, are broadcast and looked up while the texts are scanned. The occurrences of all other units
-are joined with the table. So sums are exact, no text is shuffled, and no frequent unit is either.
+are joined with the table. So sums are exact, and neither texts nor common units are shuffled.
 """
 
 from __future__ import annotations

@@ -33,6 +33,8 @@ LAYOUTS = {
         <div class="f6"><div><p>Sam</p><p>{COMMENT}</p></div></div></div><div>Imprint</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}<tr><td>Imprint</table>",
     "flat": f"{MENU}<div>Today</div>{MENU}{STORY}<h3>Read on</h3>{MENU}<div>Imprint</div>",
+    "flat with a copyright": f"{MENU}{STORY}<div>&copy; The Site. {ASIDE}</div>",
+    "unmarked comments": f"<article>{STORY}<h3>2 Comments</h3><p>{COMMENT}<p>{ASIDE}</article>",
     "page in a form": f"<form><nav>{MENU}</nav><div>{STORY}</div></form>",
     "headline apart": f"""<div>{MENU}</div><h1>A title</h1>
         <div class="story">{STORY.partition("</h1>")[2]}</div><div>{ASIDE}</div>""",
