@@ -6,8 +6,11 @@ so a lost executor costs a part of one stage at most.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import create_session
 from tallyhouse.llm.language_id import identify_language
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.packing import pack_into_batches
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("--source", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder that gets a table per stage")
+    options = parser.parse_args()
+    run(create_session(), options.source, options.output)
