@@ -90,9 +90,9 @@ def _step(state: DataFrame) -> DataFrame:
     # Expanding the next residual's energy lets one aggregate give both scalars of a step.
     active = F.sum(residual * residual) > TOLERANCE**2
     energy = F.sum(residual * residual / diagonal)
-    step = F.when(active, F.try_divide(energy, F.sum(direction * image))).otherwise(0.0)
+    step = F.zeroifnull(F.when(active, F.try_divide(energy, F.sum(direction * image))))
     lost = 2 * step * F.sum(residual * image / diagonal) - step**2 * F.sum(image**2 / diagonal)
-    keep = F.try_divide(energy - lost, energy)
+    keep = F.zeroifnull(F.try_divide(energy - lost, energy))
     scalars = state.groupBy(ORG).agg(active.alias("active"), step.alias("step"), keep.alias("keep"))
     next_residual = residual - F.col("step") * image
     return splittable_join(state.drop("active"), scalars, [ORG]).select(

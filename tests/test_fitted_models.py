@@ -6,7 +6,8 @@ import numpy as np
 
 from tallyhouse import read_tables
 from tallyhouse.models import effects
-from tests.support import assert_same_rows, select
+from tests.samples import WORKED_EXAMPLE
+from tests.support import assert_same_rows, select, write_source
 
 
 def ridge(term_sets: list[set], values: list[float], penalty: float) -> dict:
@@ -49,6 +50,14 @@ def test_adjusted_segment_scores(spark, messy_dir):
     assert_same_rows(result, exact_adjusted_scores(messy_dir), tolerance=1e-5)
 
 
+def test_tenant_that_needs_no_step_keeps_its_fit_while_others_go_on(spark, tmp_path):
+    # The second tenant has a single answer, which its mean explains.
+    responses = [row for row in WORKED_EXAMPLE["responses"] if row[0] in (1, 2, 9, 18, 19)]
+    source = write_source(tmp_path, WORKED_EXAMPLE | {"responses": responses})
+    result = effects.adjusted_segment_scores(read_tables(spark, source))
+    assert_same_rows(result, exact_adjusted_scores(source), tolerance=1e-5)
+
+
 def test_tag_effects(spark, messy_dir):
     result = effects.tag_score_drivers(read_tables(spark, messy_dir))
     assert_same_rows(result, exact_tag_effects(messy_dir), tolerance=1e-5)
