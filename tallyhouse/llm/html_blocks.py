@@ -18,6 +18,7 @@ UNNESTED_TAGS = frozenset(
     "area base body br col embed head hr html img input link meta param source track wbr".split()
 )
 UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
+CONTROL_TAGS = frozenset("button input select".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
@@ -70,8 +71,8 @@ class Element:
         self.in_link = tag == "a" and "href" in values
         self.unseen = tag in UNSEEN_TAGS or "hidden" in values
         self.unseen |= bool(_INVISIBLE.search(values.get("style", "")))
-        self.depth = self.n_blocks = self.n_chars = 0
-        self.holds_article = False
+        self.depth = self.first = self.n_blocks = self.n_chars = 0
+        self.holds_article = self.has_control = False
         if parent:
             self.in_link |= parent.in_link
             self.unseen |= parent.unseen
@@ -84,6 +85,10 @@ class Element:
             yield element
             element = element.parent
 
+    def span(self) -> tuple[int, int]:
+        """Where its blocks start and end among those of the page."""
+        return self.first, self.first + self.n_blocks
+
     def block(self) -> Element:
         element = self
         while not element.is_block:
@@ -100,6 +105,7 @@ class Block(NamedTuple):
     text: str
     link_density: float
     element: Element
+    at: int
 
 
 def _role(tag: str, attributes: dict[str, str], parent: Element | None) -> str | None:
@@ -134,7 +140,7 @@ def split_into_blocks(html: str) -> list[Block]:
     def end_block() -> None:
         if runs and (text := " ".join("".join(run for run, _ in runs).split())):
             linked = sum(len(" ".join(run.split())) for run, in_link in runs if in_link)
-            blocks.append(Block(text, linked / len(text), current.block()))
+            blocks.append(Block(text, linked / len(text), current.block(), len(blocks)))
             _add_to_totals(blocks[-1])
         runs.clear()
 
@@ -160,6 +166,7 @@ def _add_to_totals(block: Block) -> None:
     for element in block.element.path():
         marked |= element.tag in ("h1", "main")
         element.holds_article |= marked
+        element.first = block.at - element.n_blocks
         element.n_blocks += 1
         element.n_chars += len(block.text)
 
@@ -170,6 +177,8 @@ def _open(current: Element, tag: str, attributes: str) -> Element:
             current = block.parent
     elif tag == "a":
         current = _close(current, "a")
+    elif tag in CONTROL_TAGS:
+        current.block().has_control = True
     self_closed = tag not in BLOCK_TAGS and tag != "a" and attributes.endswith("/")
     if tag in UNNESTED_TAGS or self_closed or current.depth >= MAX_DEPTH:
         return current

@@ -3,42 +3,24 @@
 The first pass judges each block alone, by its length, link density and stop-word density. The
 second gives each block that stayed undecided the label of its nearest decided neighbours.
 
-Comments, notices and sidebars are prose too, so rules on the text cannot tell them from the
-article. The page's structure therefore first narrows down the blocks that the rules look at.
+Before that, ``html_layout`` narrows down the blocks that the rules look at.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.html_blocks import (
-    ARTICLE,
-    FURNITURE,
-    HEADINGS,
-    Block,
-    Element,
-    split_into_blocks,
-)
+from tallyhouse.llm.html_blocks import HEADINGS, Block, Element, split_into_blocks
+from tallyhouse.llm.html_layout import Layout
 from tallyhouse.llm.stop_words import STOP_WORDS
 from tallyhouse.llm.texts import decoded
 
 GOOD, BAD, NEARLY_GOOD, AMBIGUOUS = "good", "bad", "nearly good", "ambiguous"
-# How much more text counts, in the search for the article, for each sign that it belongs to it.
-MARKED_WEIGHT = 4
-WRAPPERS = ("article", "div", "form", "main", "section")
 WORD_EDGES = ".,;:!?\"'()«»„“”¿¡"
-# How sites head their readers' comments, in the languages of the stop words.
-COMMENTS_HEADING = re.compile(
-    r"(\d+ |readers?'? |user |leave a )?(comments?|repl(y|ies)|kommentare?|commentaires?"
-    r"|comentarios?)[ (:\d)]*",
-    re.IGNORECASE,
-)
 
 
 class BlockRules(NamedTuple):
@@ -72,18 +54,10 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     page = split_into_blocks(html.removeprefix("\N{BYTE ORDER MARK}"))
-    n_chars = sum(len(block.text) for block in page)
-    blocks = [block for block in page if not _is_furniture(block, n_chars)]
-    blocks = _before_comments(blocks)
-    prose = [block for block in blocks if block.link_density <= rules.max_link_density]
-    if not prose:
-        return ""
-    article = _find_article(prose, len(page))
-    if article:
-        blocks = _with_headline(blocks, article)
-    labels = [classify(block, rules, in_article=bool(article)) for block in blocks]
+    blocks, in_article = Layout(page, rules.max_link_density).candidates()
+    labels = [classify(block, rules, in_article) for block in blocks]
     undecided = not {GOOD, BAD, NEARLY_GOOD} & set(labels)
-    labels = inherit(blocks, labels, beyond_edges=GOOD if article or undecided else BAD)
+    labels = inherit(blocks, labels, beyond_edges=GOOD if in_article or undecided else BAD)
     return " ".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
@@ -99,7 +73,7 @@ def classify(block: Block, rules: BlockRules, in_article: bool) -> str:
     density = sum(word.strip(WORD_EDGES) in rules.stop_words for word in words) / len(words)
     is_long = len(block.text) >= rules.long_length
     if density >= rules.high_stop_density:
-        return GOOD if is_long else NEARLY_GOOD
+        return GOOD if is_long or in_article else NEARLY_GOOD
     return BAD if is_long and density < rules.low_stop_density and not in_article else AMBIGUOUS
 
 
@@ -107,8 +81,8 @@ def inherit(blocks: list[Block], labels: list[str], beyond_edges: str) -> list[s
     """The second pass: every label becomes good or bad.
 
     Where the two neighbours disagree, the one that is closer in the page's tree wins. If both are
-    equally close, a block is kept if it reads like prose or is set like its good neighbour. A
-    heading follows the block that it introduces.
+    equally close, a block is kept if it lies in an article, reads like prose or is set like its
+    good neighbour. A heading follows the block that it introduces.
     """
     if GOOD not in labels:
         labels = [GOOD if label == NEARLY_GOOD else label for label in labels]
@@ -130,15 +104,16 @@ def inherit(blocks: list[Block], labels: list[str], beyond_edges: str) -> list[s
             (final[at],) = sides
             continue
         good, bad = (None if sides[s] is None else blocks[sides[s]].element for s in (GOOD, BAD))
-        final[at] = GOOD if _leans_good(element, labels[at], good, bad) else BAD
+        trusted = labels[at] == NEARLY_GOOD or beyond_edges == GOOD
+        final[at] = GOOD if _leans_good(element, trusted, good, bad) else BAD
     return final[:-1]
 
 
-def _leans_good(element: Element, label: str, good: Element | None, bad: Element | None) -> bool:
+def _leans_good(element: Element, trusted: bool, good: Element | None, bad: Element | None) -> bool:
     """A neighbour is None where it is the edge of the article or page."""
     if good and bad and (lead := element.shared_with(good).depth - element.shared_with(bad).depth):
         return lead > 0
-    return not good or label == NEARLY_GOOD or (element.tag, element.parent) == ("p", good.parent)
+    return not good or trusted or (element.tag, element.parent) == ("p", good.parent)
 
 
 def _last_decided(labels: list[str], order: range) -> dict[int, int | None]:
@@ -147,81 +122,3 @@ def _last_decided(labels: list[str], order: range) -> dict[int, int | None]:
         nearest[at] = last
         last = at if labels[at] in (GOOD, BAD) else last
     return nearest
-
-
-def _is_furniture(block: Block, page_chars: int) -> bool:
-    """A mark does not count on a wrapper around the headline and most of the page."""
-    most = page_chars / 2
-    return any(
-        element.role == FURNITURE
-        and not (element.holds_article and element.tag in WRAPPERS and element.n_chars > most)
-        for element in block.element.path()
-    )
-
-
-def _before_comments(blocks: list[Block]) -> list[Block]:
-    """Comments that no mark gives away start at their heading, below the headline and some text."""
-    headlines = [at for at, block in enumerate(blocks) if block.element.tag == "h1"]
-    for at in range(headlines[-1] + 2, len(blocks)) if headlines else ():
-        if blocks[at].element.tag in HEADINGS and COMMENTS_HEADING.fullmatch(blocks[at].text):
-            return blocks[:at]
-    return blocks
-
-
-def _with_headline(blocks: list[Block], article: Element) -> list[Block]:
-    """The article's blocks. If it has no headline, one that stands just above it is added."""
-    inside = [block for block in blocks if article in block.element.path()]
-    if any(block.element.tag == "h1" for block in inside):
-        return inside
-    above = blocks[: blocks.index(inside[0])][-1:]
-    return [block for block in above if block.element.tag == "h1"] + inside
-
-
-def _find_article(prose: list[Block], page_blocks: int) -> Element | None:
-    """The part of the page around its largest body of text, if the structure sets one apart."""
-    headlines = [block.element for block in prose if block.element.tag == "h1"]
-    under_headline = {_container(headline) for headline in headlines}
-    weights: Counter[Element] = Counter()
-    for block in prose:
-        weights[_container(block.element)] += len(block.text)
-
-    def weight(element: Element) -> int:
-        signs = (
-            element in under_headline,
-            any(outer.role == ARTICLE for outer in element.path()),
-            any(outer.tag == "article" for outer in element.path()),
-        )
-        return weights[element] * MARKED_WEIGHT ** sum(signs)
-
-    body = max(weights, key=weight)
-    holds_headline = {element for headline in headlines for element in headline.path()}
-    parts = [element for element in body.path() if element.n_blocks < page_blocks]
-    choices = [
-        *(element for element in body.path() if element.tag == "article"),
-        *(part for part in parts if part in holds_headline and not _is_continued(part, weights)),
-        *(element for element in body.path() if element.role == ARTICLE),
-        *(
-            part
-            for part in parts
-            if weights[body] > weights.total() / 2 and not _is_continued(part, weights)
-        ),
-    ]
-    return choices[0] if choices else None
-
-
-def _container(element: Element) -> Element:
-    """The innermost element that groups a block with others or is marked as the article."""
-    return next(
-        outer
-        for outer in element.path()
-        if outer.n_blocks > 1 or outer.tag in ("article", "main") or not outer.parent
-    )
-
-
-def _is_continued(part: Element, containers: Counter[Element]) -> bool:
-    """Whether a sibling carries on the same text, as a further section or by its mark."""
-    return any(
-        other.role == ARTICLE or other.tag == part.tag == "section"
-        for other in containers
-        if other.parent is part.parent and other is not part
-    )

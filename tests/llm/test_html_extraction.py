@@ -12,12 +12,14 @@ from hypothesis import strategies as st
 from tallyhouse.llm.html_extraction import extract_main_text, main_text
 from tallyhouse.llm.queries import page_texts
 from tests.llm.corpus import prose, with_clashes
+from tests.llm.pages import STYLES, Page
 
 FIRST, SECOND, ASIDE, COMMENT = prose(1, 90), prose(2, 70), prose(3, 45), prose(4, 50)
 STORY = f"<h1>A title</h1><p>{FIRST}</p><p>So it is.</p><h2>More</h2><p>{SECOND}</p><p>End.</p>"
 STORY_TEXT = f"A title {FIRST} So it is. More {SECOND} End."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5)) + "</ul>"
 NOTICE = "We use cookies to make this site work, and by staying on it you agree to their use."
+SIGNED = f'<div><p><a href="/sam">Sam</a> on 3 May:<p>{COMMENT * 4}</div>'
 
 LAYOUTS = {
     "semantic": f"""<header><h1>The Site</h1><nav>{MENU}</nav></header><div>{NOTICE}</div>
@@ -40,6 +42,15 @@ LAYOUTS = {
         <div class="story">{STORY.partition("</h1>")[2]}</div><div>{ASIDE}</div>""",
     "sections": f"""<div>{MENU}</div><div><section><h1>A title</h1><p>{FIRST}<p>So it is.</section>
         <section><h2>More</h2><p>{SECOND}<p>End.</section></div><div>{ASIDE}</div>""",
+    "chunks": f"""{MENU}<div><h1>A title</h1><div><p>{FIRST}<p>So it is.</div>
+        <div><h2>More</h2><p>{SECOND}<p>End.</div></div><div><h2>About us</h2><p>{ASIDE}</div>""",
+    "site name on top": f"""<div><h1>The Site</h1><p>All the news that is fit.</div>{MENU}
+        <div>{NOTICE}</div><div>{STORY.replace("h1", "h2")}</div><div>{ASIDE}</div>""",
+    "thread longer than the article": f"{MENU}<div>{STORY}<div>{SIGNED * 30}</div></div>",
+    "comments as articles": f"{MENU}<div>{STORY}</div>{SIGNED.replace('div', 'article') * 2}",
+    "boxes inside": f"""{MENU}<div>{STORY}<div><p>{NOTICE}</p><button>OK</button></div>
+        <div><div>Advertisement</div><p>{ASIDE}</div><div>Sponsored: {ASIDE}</div></div>""",
+    "flat below a notice": f"<p>{ASIDE}</p>{MENU}{STORY}{MENU}",
 }
 
 
@@ -49,6 +60,25 @@ def test_only_the_article_is_left(layout):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_pages_of_random_layout(style):
+    pages = [Page(seed, style) for seed in range(300)]
+    n_exact = sum(main_text(page.html) == page.text for page in pages)
+    assert n_exact >= (0.97 if style == "nothing" else 1) * len(pages)
+
+
+def test_a_lead_does_not_hide_the_body_below_it():
+    lead = f"<div><h1>A title</h1><p>{NOTICE}</div>"
+    page = f"{MENU}<div>{lead}<div><p>{FIRST}<p>{SECOND}</div></div><div>{ASIDE}</div>"
+    assert main_text(page) == f"A title {NOTICE} {FIRST} {SECOND}"
+
+
+def test_wording_alone_drops_no_paragraph_of_an_article():
+    lines = [FIRST, "Advertisement", NOTICE, "3 comments", SECOND]
+    page = f"{MENU}<div><h1>A title</h1><p>{'<p>'.join(lines)}<button>Share</button></div>"
+    assert main_text(page) == " ".join(["A title", *lines])
+
+
 def test_short_blocks_take_the_label_of_their_neighbours():
     blocks = [MENU, "Dropped", MENU, FIRST, "Kept", SECOND, MENU, "Dropped too"]
     page = "".join(f"<div>{block}</div>" for block in blocks)
@@ -91,7 +121,8 @@ def test_any_soup_of_tags_gives_a_trimmed_text(pieces):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>x", "<a ", "<!--", '<p a="', "</b>", "<script ", "<h1>x</h1>"]
+    "unit",
+    ["<div>x", "<a ", "<!--", '<p a="', "</b>", "<script ", "<h1>x</h1>", "<div><p>1<p>x</div>"],
 )
 def test_hostile_pages_take_linear_time(unit):
     start = time.process_time()
