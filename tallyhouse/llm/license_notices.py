@@ -1,4 +1,4 @@
-"""One-line licence notices, built from the usual wordings and each licence's usual names."""
+"""Licence notices and headers, built from the usual wordings and each licence's usual names."""
 
 from __future__ import annotations
 
@@ -35,6 +35,15 @@ CREATIVE_COMMONS_TERMS = {
     "ND": "NoDerivatives",
     "NC": "NonCommercial",
 }
+# The file header of the GNU licences. Only its first paragraph tells their versions apart.
+GNU_HEADER = """\
+This {work} is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either version {number} of the License, or
+(at your option) any later version.
+
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
+for more details."""
 
 
 def _names() -> Iterator[tuple[str, set[str]]]:
@@ -60,3 +69,7 @@ def notices() -> Iterator[tuple[str, str]]:
             yield tagged, f"SPDX-License-Identifier: {tagged}"
         for words in product(SUBJECTS, VERBS, ARTICLES, sorted(names)):
             yield spdx_id, " ".join(filter(None, words))
+    for (short, (name, versions)), work in product(VERSIONED.items(), ("program", "library")):
+        for version in versions if name.startswith("GNU") else ():
+            header = GNU_HEADER.format(work=work, name=name, number=version.removesuffix(".0"))
+            yield f"{short}-{version}-or-later", header

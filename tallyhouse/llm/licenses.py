@@ -18,6 +18,18 @@ TEXTS_FOLDER = Path(__file__).parent / "license_texts"
 MAX_BROADCAST_DIGESTS = 500_000
 SCOPES = ("document", "paragraph", "line")
 
+# Licences too long to ship as text: the SHA-256 of each, as ``license_digests`` computes it.
+LONG_LICENSES = {
+    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+    "CC0-1.0": "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf",
+    "GFDL-1.3-only": "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",
+    "GPL-2.0-only": "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367",
+    "GPL-3.0-only": "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+    "LGPL-2.1-only": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+    "LGPL-3.0-only": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    "MPL-2.0": "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",
+}
+
 # Spellings that mean the same in a licence, without spaces. Stems cover their longer forms.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -67,18 +79,29 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(entries))
 
 
+def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from the ``<id>.txt`` files of a folder, such as those of the SPDX list."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return files.select(
+        F.regexp_replace(name, r"\.txt$", "").alias("license"), F.col("value").alias("text")
+    )
+
+
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per ``doc_id``: all ``licenses`` found, the main ``license`` and its ``match_scope``.
 
     The entire ``text``, each entire paragraph and each entire line is digested and joined to the
-    digests of the ``catalogue``, by default ``known_licenses``. A mention inside a sentence is no
-    match. The main licence is that of the widest match, the first by name on a tie; a bare "All
-    rights reserved" counts only if nothing is granted. Texts are not shuffled.
+    digests of the ``catalogue``, by default ``known_licenses`` and ``LONG_LICENSES``. A mention
+    inside a sentence is no match. The main licence is that of the widest match, the first by name
+    on a tie; a bare "All rights reserved" counts only if nothing is granted. Texts are not
+    shuffled.
 
     A document that is null, empty or without a match has no licences and a null ``license``. Rows
     that share a ``doc_id``, or have none, are one document. Other columns are ignored.
     """
-    known = _known_digests(known_licenses(docs.sparkSession) if catalogue is None else catalogue)
+    spark = docs.sparkSession
+    known = _built_in_digests(spark) if catalogue is None else license_digests(catalogue)
     if known.count() <= MAX_BROADCAST_DIGESTS:
         known = F.broadcast(known)
     reserved = F.col("license") == RIGHTS_RESERVED
@@ -98,8 +121,11 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
-def _known_digests(catalogue: DataFrame, min_paragraph: int = 150) -> DataFrame:
-    """Entire texts, and long paragraphs of one licence only, which find it inside other text."""
+def license_digests(catalogue: DataFrame, min_paragraph: int = 150) -> DataFrame:
+    """The ``digest`` and ``license`` of each entire text of a catalogue.
+
+    Long paragraphs that occur in one licence only are listed too, and find it inside other text.
+    """
     parts = _digests(catalogue.select("license", "text").dropna(), "license")
     paragraphs = (
         parts.where((F.col("scope") == 1) & (F.col("length") >= min_paragraph))
@@ -111,6 +137,15 @@ def _known_digests(catalogue: DataFrame, min_paragraph: int = 150) -> DataFrame:
     return entire.select("digest", "license").union(paragraphs.drop("last")).distinct()
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    entries = [
+        F.struct(F.unhex(F.lit(digest)).alias("digest"), F.lit(spdx_id).alias("license"))
+        for spdx_id, digest in LONG_LICENSES.items()
+    ]
+    long_ones = spark.range(1, numPartitions=1).select(F.inline(F.array(entries)))
+    return license_digests(known_licenses(spark)).union(long_ones)
+
+
 def _digests(rows: DataFrame, key: str) -> DataFrame:
     """The ``scope``, canonical ``length`` and ``digest`` of each part of each text."""
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))

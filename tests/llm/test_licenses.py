@@ -1,9 +1,12 @@
 """The copyright holders here are made up for the tests."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tallyhouse.llm.license_notices import RIGHTS_RESERVED
-from tallyhouse.llm.licenses import TEXTS_FOLDER, known_licenses, scan_licenses
+from tallyhouse.llm.licenses import TEXTS_FOLDER, known_licenses, read_license_folder, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 MIT = (TEXTS_FOLDER / "MIT.txt").read_text()
@@ -11,6 +14,7 @@ BSD = (TEXTS_FOLDER / "BSD-3-Clause.txt").read_text()
 ZLIB = (TEXTS_FOLDER / "Zlib.txt").read_text()
 RESPELLED_MIT = MIT.upper().replace('"', "“").replace("SUBLICENSE", "SUB-LICENCE")
 GPL_NOTICE = "This work is licensed under the GNU General Public License, version 3."
+GPL_HEADER = (TEXTS_FOLDER / "GPL-3.0-or-later_header.txt").read_text()
 WHOLE, PARAGRAPH, LINE = "document", "paragraph", "line"
 
 CASES = [
@@ -25,6 +29,9 @@ CASES = [
     ("Text.\nAll rights reserved.\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", LINE),
     ("Text.\nLicensed under the Apache License, Version 2.0.", "Apache-2.0", LINE),
     (GPL_NOTICE, "GPL-3.0-only", WHOLE),
+    (f"{GPL_HEADER}\nint x;", "GPL-3.0-or-later", PARAGRAPH),
+    (GPL_HEADER.replace("3", "2"), "GPL-2.0-or-later", PARAGRAPH),
+    (GPL_HEADER.replace("GNU", "GNU Affero"), "AGPL-3.0-or-later", PARAGRAPH),
     ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", "GPL-2.0-or-later", LINE),
     ("Text.\n(c) 2020 Example. All Rights Reserved", RIGHTS_RESERVED, LINE),
     (" ".join(MIT.replace("free of charge", "for a fee").split()), None, None),
@@ -60,3 +67,30 @@ def test_an_own_catalogue_and_repeated_rows(spark):
         2: (None, None, []),
     }
     assert scan_licenses(docs.limit(0), catalogue).collect() == []
+
+
+def test_long_licences_are_known_by_their_digests(spark):
+    folder = Path("/usr/share/common-licenses")
+    files = {
+        "Apache-2.0": "Apache-2.0",
+        "CC0-1.0": "CC0-1.0",
+        "GFDL-1.3-only": "GFDL-1.3",
+        "GPL-2.0-only": "GPL-2",
+        "GPL-3.0-only": "GPL-3",
+        "LGPL-2.1-only": "LGPL-2.1",
+        "LGPL-3.0-only": "LGPL-3",
+        "MPL-2.0": "MPL-2.0",
+    }
+    if not all((folder / name).exists() for name in files.values()):
+        pytest.skip("This system keeps no copies of the common licences.")
+    texts = [(folder / name).read_text().upper().replace("\n", "\r\n") for name in files.values()]
+    found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [(row.license, row.match_scope) for row in found] == [(name, WHOLE) for name in files]
+
+
+def test_a_folder_of_files_is_a_catalogue(spark, tmp_path):
+    entries = [("Own 1.0", "Use it\nfreely."), ("Own-2.0+", "Ask first.")]
+    for name, text in entries:
+        (tmp_path / f"{name}.txt").write_text(text)
+    (tmp_path / "README.md").write_text("No licence.")
+    assert sorted(read_license_folder(spark, str(tmp_path)).collect()) == entries
