@@ -70,9 +70,10 @@ def _verified(pairs: DataFrame, carried: DataFrame, tags: DataFrame, jaccard: fl
     for end in ("first", "second"):
         pairs = pairs.join(tags.selectExpr(f"filter_id AS {end}", f"n_responses AS n_{end}"), end)
     n_either = F.col("n_first") + F.col("n_second") - F.col("n_both")
+    similar_sizes = F.least("n_first", "n_second") >= jaccard * F.greatest("n_first", "n_second")
+    sets_of_second = carried.selectExpr("filter_id AS second", "set_id", "weight")
     return (
-        pairs.where(F.least("n_first", "n_second") >= jaccard * F.greatest("n_first", "n_second"))
-        .join(carried.selectExpr("filter_id AS second", "set_id", "weight"), "second")
+        splittable_join(pairs.where(similar_sizes), sets_of_second, ["second"])
         .join(carried.selectExpr("filter_id AS first", "set_id"), ["first", "set_id"])
         .groupBy("first", "second", "n_first", "n_second")
         .agg(F.sum("weight").alias("n_both"))
