@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -39,6 +40,9 @@ FURNITURE_WORDS = frozenset(
     widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# What sites run together with those words, as in "sitefooter" and "commentlist".
+NAME_PREFIXES = "left main page right site sub top".split()
+NAME_SUFFIXES = "area banner bar box container dialog form links list section slot wrap".split()
 
 FURNITURE, ARTICLE = "furniture", "article"
 # Like browsers, treat deeper elements as siblings. Their text is kept.
@@ -54,7 +58,16 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"\b(?:category|tag|has|with|no)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names that tell an element's topic or state, such as "has-sidebar" or "comments-open".
+_MODIFIER = re.compile(
+    r"\b(?:category|tag|has|with|no)[-_]\S+|(?<!\S)[a-z]++[-_](?:open|closed|enabled|disabled)\b"
+)
+_RUN_TOGETHER = re.compile(
+    "(?:{})?({})(?:{})?".format(
+        *map("|".join, (NAME_PREFIXES, ["header", *sorted(FURNITURE_WORDS)], NAME_SUFFIXES))
+    )
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits; eight are already beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
@@ -65,14 +78,17 @@ class Element:
 
     def __init__(self, tag: str = "", parent: Element | None = None, attributes: str = ""):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        self.tag, self.parent = tag, parent
-        self.role = _role(tag, values, parent)
+        self.tag, self.parent, self.classes = tag, parent, values.get("class")
+        names = _names(tag, values)
+        # "sidebar" says what an element is, whereas "sidebar-right" may describe what it holds.
+        self.plainly_named = any(name <= FURNITURE_WORDS for name in names)
+        self.role = _role(self, {tag}.union(*names))
         self.is_block = tag in BLOCK_TAGS or self.role == FURNITURE or parent is None
         self.in_link = tag == "a" and "href" in values
         self.unseen = tag in UNSEEN_TAGS or "hidden" in values
         self.unseen |= bool(_INVISIBLE.search(values.get("style", "")))
         self.depth = self.first = self.n_blocks = self.n_chars = 0
-        self.holds_article = self.has_control = False
+        self.holds_article = self.holds_furniture = self.has_control = False
         if parent:
             self.in_link |= parent.in_link
             self.unseen |= parent.unseen
@@ -106,18 +122,35 @@ class Block(NamedTuple):
     link_density: float
     element: Element
     at: int
+    ends_sentence: bool  # outside a link
+
+
+def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each name that an element is given."""
+    # A heading's id repeats its text and says nothing about its part in the page.
+    keys = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "role", "itemprop", "id")
+    given = _MODIFIER.sub("", " ".join(attributes.get(key, "") for key in keys)).split()
+    if (label := attributes.get("aria-label", "").lower()) in FURNITURE_WORDS:
+        given.append(label)
+    if attributes.get("role") == "search":
+        given.append("navigation")
+    return [words for name in given if (words := set(map(_stem, _NAME_WORD.findall(name))))]
 
 
-def _role(tag: str, attributes: dict[str, str], parent: Element | None) -> str | None:
-    if tag in FURNITURE_TAGS:
+@lru_cache(maxsize=4096)
+def _stem(word: str) -> str:
+    match = _RUN_TOGETHER.fullmatch(word.lower())
+    return match[1] if match else word.lower()
+
+
+def _role(element: Element, words: set[str]) -> str | None:
+    """By the HTML standard, an article inside another is a comment on it or a related piece."""
+    tag, parent = element.tag, element.parent
+    if tag in FURNITURE_TAGS or (tag == "article" and any(e.tag == tag for e in parent.path())):
         return FURNITURE
-    words = {tag}
-    for name in attributes.keys() & {"class", "id", "role", "itemprop"}:
-        # A heading's id repeats its text and says nothing about its part in the page.
-        if name != "id" or tag not in HEADINGS:
-            words.update(word.lower() for word in _NAME_WORD.findall(attributes[name]))
     if words & FURNITURE_WORDS:
-        return FURNITURE
+        in_sentence = tag not in BLOCK_TAGS and parent.block().tag == "p"
+        return None if in_sentence and not element.plainly_named else FURNITURE
     if "header" in words:
         heads_article = words & (ARTICLE_WORDS - {"main"}) or any(
             element.tag in ("article", "main") for element in parent.path()
@@ -140,7 +173,9 @@ def split_into_blocks(html: str) -> list[Block]:
     def end_block() -> None:
         if runs and (text := " ".join("".join(run for run, _ in runs).split())):
             linked = sum(len(" ".join(run.split())) for run, in_link in runs if in_link)
-            blocks.append(Block(text, linked / len(text), current.block(), len(blocks)))
+            ends_in_link = next(in_link for run, in_link in reversed(runs) if run.strip())
+            ends = text[-1] in ".!?" and not ends_in_link
+            blocks.append(Block(text, linked / len(text), current.block(), len(blocks), ends))
             _add_to_totals(blocks[-1])
         runs.clear()
 
@@ -162,10 +197,12 @@ def split_into_blocks(html: str) -> list[Block]:
 
 
 def _add_to_totals(block: Block) -> None:
-    marked = False
+    in_article = in_furniture = False
     for element in block.element.path():
-        marked |= element.tag in ("h1", "main")
-        element.holds_article |= marked
+        in_article |= element.tag in ("h1", "main")
+        element.holds_article |= in_article
+        element.holds_furniture |= in_furniture
+        in_furniture |= element.role == FURNITURE
         element.first = block.at - element.n_blocks
         element.n_blocks += 1
         element.n_chars += len(block.text)

@@ -62,10 +62,16 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 
 def classify(block: Block, rules: BlockRules, in_article: bool) -> str:
-    """The first pass. Tables and code have no stop words, which inside an article is no fault."""
+    """The first pass.
+
+    Tables and code have no stop words, and a sentence may cite its sources by long links. Inside
+    an article neither is a fault.
+    """
     if block.element.tag == "h1" and in_article:
         return GOOD
-    if block.link_density > rules.max_link_density or ("©" in block.text and not in_article):
+    if block.link_density > rules.max_link_density:
+        return AMBIGUOUS if in_article and block.ends_sentence else BAD
+    if "©" in block.text and not in_article:
         return BAD
     if len(block.text) < rules.short_length:
         return AMBIGUOUS

@@ -28,7 +28,8 @@ LINK_BOX_DENSITY = 0.25
 # How sites head readers' comments and label adverts, in the languages of the stop words.
 COMMENTS_LABEL = re.compile(
     r"(\d+ |readers?'? |user |leave a )?(comments?|repl(y|ies)|kommentare?|commentaires?"
-    r"|comentarios?)[ (:\d)]*",
+    r"|comentarios?)[ (:\d)]*"
+    r"|(\d+|one) (comments?|repl(y|ies)|responses?|thoughts?)( (to|on) [\"“].*)?",
     re.IGNORECASE,
 )
 ADVERT_LABEL = re.compile(
@@ -44,8 +45,8 @@ class Layout:
 
     def __init__(self, page: list[Block], max_link_density: float):
         self._page, self._max_link_density = page, max_link_density
-        n_chars = sum(len(block.text) for block in page)
-        self._blocks = [block for block in page if not _is_marked_furniture(block, n_chars)]
+        self._blocks = _without_marked_furniture(page)
+        self._gap_ends = {a.at + 1: b.at for a, b in pairwise(self._blocks) if a.at + 1 < b.at}
         self._prose = [block for block in self._blocks if not self._is_links(block)]
         self._sizes: Counter[Element] = Counter()
         for block in self._prose:
@@ -95,7 +96,7 @@ class Layout:
         return choices[0] if choices else None
 
     def _is_continued(self, part: Element) -> bool:
-        """Whether a sibling carries the same text: by its mark, as a section, or after a lead."""
+        """Whether a sibling carries the same text: by its mark, its element or its place."""
         for other in self._sizes:
             if other.parent is not part.parent or other is part or other in self._boxes:
                 continue
@@ -107,8 +108,20 @@ class Layout:
             )
             if follows_lead or other.role == ARTICLE or other.tag == part.tag == "section":
                 return True
+            if self._resumes(part, other) or self._resumes(other, part):
+                return True
         return False
 
+    def _resumes(self, earlier: Element, later: Element) -> bool:
+        """Whether only furniture parts two like elements, and the later opens with a paragraph."""
+        opening = self._page[later.first]
+        return (
+            (earlier.tag, earlier.classes) == (later.tag, later.classes)
+            and self._gap_ends.get(earlier.span()[1]) == later.first
+            and opening.element.tag == "p"
+            and len(opening.text) >= PARAGRAPH
+        )
+
     def _find_headlines(self) -> dict[Element, Block]:
         """The headline over each container whose text directly follows one.
 
@@ -179,17 +192,34 @@ class Layout:
         return [entry for entry in entries if threads[entry.parent, entry.tag] > 1]
 
     def _is_links(self, block: Block) -> bool:
-        return block.link_density > self._max_link_density
+        return block.link_density > self._max_link_density and not block.ends_sentence
 
 
-def _is_marked_furniture(block: Block, page_chars: int) -> bool:
-    """A mark does not count on a wrapper around the headline and most of the page."""
-    most = page_chars / 2
-    return any(
-        element.role == FURNITURE
-        and not (element.holds_article and element.tag in WRAPPERS and element.n_chars > most)
-        for element in block.element.path()
-    )
+def _without_marked_furniture(page: list[Block]) -> list[Block]:
+    """A mark does not count on a frame: a wrapper around the headline and most of the page.
+
+    If that leaves no sign of an article, a wrapper around most of the page is a frame without a
+    headline too, provided that it holds furniture of its own and its name leaves room for doubt.
+    """
+    most = sum(len(block.text) for block in page) / 2
+    marks = [{e for e in block.element.path() if e.role == FURNITURE} for block in page]
+    large = {e for e in set().union(*marks) if e.tag in WRAPPERS and e.n_chars > most}
+
+    def inside(frames: set[Element]) -> list[Block]:
+        return [block for block, marked in zip(page, marks) if marked <= frames]
+
+    frames = {e for e in large if e.holds_article}
+    doubtful = {e for e in large if e.holds_furniture and not e.plainly_named}
+    blocks = inside(frames)
+    if doubtful and not any(map(_suggests_article, blocks)):
+        freed = inside(frames | doubtful)
+        return freed if any(map(_suggests_article, freed)) else blocks
+    return blocks
+
+
+def _suggests_article(block: Block) -> bool:
+    is_paragraph = len(block.text) * (1 - block.link_density) >= PARAGRAPH
+    return is_paragraph or any(element.role == ARTICLE for element in block.element.path())
 
 
 def _before_comments(blocks: list[Block]) -> list[Block]:

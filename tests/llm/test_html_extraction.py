@@ -51,6 +51,26 @@ LAYOUTS = {
     "boxes inside": f"""{MENU}<div>{STORY}<div><p>{NOTICE}</p><button>OK</button></div>
         <div><div>Advertisement</div><p>{ASIDE}</div><div>Sponsored: {ASIDE}</div></div>""",
     "flat below a notice": f"<p>{ASIDE}</p>{MENU}{STORY}{MENU}",
+    "articles inside": f"<article>{STORY}{f'<article><p>{COMMENT}</article>' * 9}</article>",
+    "counted responses": f"{MENU}<div>{STORY}<h3>2 Responses to “A title”</h3><p>{COMMENT}</div>",
+    "names run together": f"""<div id=content><div id=cookiebar>{NOTICE}</div>{STORY}
+        <div class=adbox>Buy!</div><ol class=commentlist><li>{COMMENT}</ol>
+        <div class=sitefooter>Us</div></div>""",
+    "accessible names": f"""<main><div role=search>Find</div><div role=alertdialog>{NOTICE}</div>
+        {STORY}<div aria-label=Advertisement>Buy!</div></main>""",
+}
+
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+WITHOUT_HEADLINE = {
+    "layout named after its sidebar": f"""<nav>{MENU}</nav><div class="layout sidebar-right">
+        <div>{BODY}</div><div class=sidebar>{ASIDE}</div></div>""",
+    "state in a class": f"<nav>{MENU}</nav><article class='post comments-open'>{BODY}</article>",
+    "page in a form": f"<form><div>{MENU}</div><div>{BODY}</div><div class=footer>Us</div></form>",
+}
+WITHOUT_ARTICLE = {
+    "sidebar": f"{MENU}<div class=sidebar><p>{ASIDE}</p><div class=ad>Buy!</div></div>",
+    "comments": f"{MENU}<div class=comments-area><h3>Said</h3><p class=comment>{COMMENT}</div>",
+    "form": f"{MENU}<form><p>{ASIDE}</p><input></form>",
 }
 
 
@@ -60,6 +80,23 @@ def test_only_the_article_is_left(layout):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("layout", WITHOUT_HEADLINE)
+def test_a_mark_around_the_article_does_not_hide_it(layout):
+    assert main_text(WITHOUT_HEADLINE[layout]) == f"{FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize("layout", WITHOUT_ARTICLE)
+def test_furniture_never_stands_in_for_a_missing_article(layout):
+    assert main_text(WITHOUT_ARTICLE[layout]) == ""
+
+
+@pytest.mark.parametrize("headline", ["", "A title"])
+def test_an_article_goes_on_after_an_advert(headline):
+    parts = f"<div><h1>{headline}</h1>{BODY * 2}</div><div class=ad>Buy!</div><div>{BODY}</div>"
+    page = f"<nav>{MENU}</nav><div>{parts}</div><footer>Us</footer>"
+    assert main_text(page) == " ".join([headline, *[FIRST, SECOND] * 3]).strip()
+
+
 @pytest.mark.parametrize("style", STYLES)
 def test_pages_of_random_layout(style):
     pages = [Page(seed, style) for seed in range(300)]
@@ -102,6 +139,9 @@ def test_long_text_without_stop_words_stays_only_inside_an_article():
         ('<p>seen<p hidden>not<p style="display: none">not<p><button>not</button>', "seen"),
         ("<p><b>open<p>one</i></div><p>two</b>", "open one two"),
         ('<p>Mostly plain text with <a href="/">a link</a>.', "Mostly plain text with a link."),
+        ('<p>See <a href="/">the whole report</a> too.', "See the whole report too."),
+        (f'<p>{FIRST}<p>Read on: <a href="/">Another story.</a>', FIRST),
+        ("<p>A <i class=side-effect>mild</i> one<span class=ad>Buy!</span>", "A mild one"),
         ("<p>cut off <a href='", "cut off"),
         ("<p>a<svg><title/><text>no</text></svg>b", "ab"),
         ("<h2>Only a heading</h2>", "Only a heading"),
