@@ -12,7 +12,7 @@ from tallyhouse.functions.questions import SCALE_ANSWERS
 from tallyhouse.keys import ORG
 from tallyhouse.operators.extracts import invitations
 from tallyhouse.operators.ratings import segment_histograms
-from tallyhouse.skew import splittable_join, spread
+from tallyhouse.skew import splittable_join, spread, sum_before, with_running
 from tallyhouse.sources.tables import SurveyTables
 
 
@@ -41,11 +41,10 @@ def stratified_response_sample(
         "slice", F.floor((lot / 2.0**64 + 0.5) * F.ceil(F.col("size") / slice_rows))
     )
     quota = F.ceil(F.col("size") / one_in)
-    through_slice = F.sum("count").over(Window.partitionBy(stratum).orderBy("slice"))
+    slices = sliced.groupBy(*piece, "size").count()
     giving = (
-        sliced.groupBy(*piece, "size")
-        .count()
-        .select(*piece, (quota - through_slice + F.col("count")).alias("n_wanted"))
+        with_running(slices, stratum, ["slice"], n_before=sum_before(F.col("count")))
+        .select(*piece, (quota - F.col("n_before")).alias("n_wanted"))
         .where(F.col("n_wanted") > 0)
     )
     by_lot = Window.partitionBy(piece).orderBy(lot, "response_id")

@@ -22,7 +22,7 @@ from tallyhouse.operators.ratings import (
     valid_answers,
 )
 from tallyhouse.scratch import materialize
-from tallyhouse.skew import splittable_join
+from tallyhouse.skew import splittable_join, spread
 from tallyhouse.sources.tables import SurveyTables
 
 
@@ -77,6 +77,7 @@ def frequent_tag_sets(
 
     Rare tags are removed first. That bounds the longest remaining set by the tenant's mean number
     of tags over ``min_support``. From then on only combinations that proved common are extended.
+    They are dealt out anew at each level, so the combinations of a long set are no one task's work.
     """
     sets = materialize(
         tag_set_participation(tables).withColumn("set_id", F.monotonically_increasing_id())
@@ -115,6 +116,6 @@ def frequent_tag_sets(
         if levels:
             levels[-1] = materialize(levels[-1])
             occurrences = splittable_join(occurrences, levels[-1], key, "left_semi")
-        occurrences = extend(occurrences)
+        occurrences = extend(spread(occurrences, *key, "rest"))
         levels.append(common(occurrences))
     return reduce(DataFrame.union, levels)
