@@ -2,14 +2,15 @@
 
 A unit vector u is stored as s * q + e, with q in int8 and the length of e known. Then
 
-    u . v  <=  s_u s_v (q_u . q_v) + |e_u| + |e_v| + |e_u| |e_v|
+    | u . v - s_u s_v (q_u . q_v) |  <=  |e_u| + |e_v| + |e_u| |e_v|
 
-by the Cauchy-Schwarz inequality. Tiles of q are multiplied, and only the pairs whose bound reaches
-the threshold are computed again in double precision.
+by the Cauchy-Schwarz inequality. Tiles of q are multiplied, and only the pairs that this leaves
+possibly, but not certainly, above the threshold are computed again in double precision.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -25,7 +26,10 @@ from tallyhouse.scratch import write_and_reload
 from tallyhouse.skew import splittable_join, spread
 
 INT8_MAX = 127
-STRIP_ROWS = 128
+# Components in a tile and products in a strip. They bound a task's memory at any vector length.
+TILE_VALUES, STRIP_PRODUCTS = 1 << 22, 1 << 20
+# Fewer vectors than this repay no task of their own.
+SMALLEST_TILE = 1024
 # Far more than single precision can lose in the three operations that finish a bound.
 ROUNDING_SLACK = 1e-5
 
@@ -57,8 +61,9 @@ def upper_bounds(left: Tile, right: Tile) -> Iterator[tuple[int, np.ndarray]]:
     exact = np.float32 if left.codes.shape[1] * INT8_MAX**2 < 2**24 else np.float64
     columns, scale = right.codes.T.astype(exact), right.scale.astype(exact)
     stretch = (1 + right.error).astype(exact)
-    for start in range(0, len(left.codes), STRIP_ROWS):
-        rows = slice(start, start + STRIP_ROWS)
+    height = math.ceil(STRIP_PRODUCTS / max(len(scale), 1))
+    for start in range(0, len(left.codes), height):
+        rows = slice(start, start + height)
         bounds = left.codes[rows].astype(exact) @ columns
         bounds *= np.outer(left.scale[rows].astype(exact), scale)
         bounds += np.outer((1 + left.error[rows]).astype(exact), stretch)
@@ -66,13 +71,18 @@ def upper_bounds(left: Tile, right: Tile) -> Iterator[tuple[int, np.ndarray]]:
         yield start, bounds
 
 
+def uncertainty(left_error: np.ndarray, right_error: np.ndarray) -> np.ndarray:
+    """How far a cosine can lie below its upper bound."""
+    return 2 * (left_error + right_error + left_error * right_error + ROUNDING_SLACK)
+
+
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.9, tile_size: int = 8192, within: Sequence[str] = ()
+    vectors: DataFrame, threshold: float = 0.9, tile_size: int = 32_768, within: Sequence[str] = ()
 ) -> DataFrame:
     """Per ``vec_id``: its ``n_links``, the smallest id that links reach, and whether that is it.
 
     Two ``embedding`` values link if their cosine is at least ``threshold``. Copies are compared
-    once. Each pair of tiles, of about ``tile_size`` vectors, is one unit of work, and gives a count
+    once. Each pair of tiles, of up to ``tile_size`` vectors, is one unit of work, and gives a count
     and at most one edge per vector, never the pairs. The products are quadratic in the distinct
     vectors; ``within`` names columns, such as a cluster id, outside which no link is wanted.
 
@@ -119,8 +129,19 @@ def embedding_groups(
 
 
 def _tile_pairs(distinct: DataFrame, tile_size: int) -> DataFrame:
-    """Send each vector to every pair that its tile is in. Tiles go by hash, so none is hot."""
-    sizes = distinct.groupBy("scope").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    """Send each vector to every pair that its tile is in. Tiles go by hash, so none is hot.
+
+    Each further tile costs one more copy of all vectors. There are as few as memory allows, but
+    enough for their pairs to occupy all cores.
+    """
+    n_vectors, n_values = F.count("*"), F.sum(F.size("embedding"))
+    for_all_cores = math.isqrt(2 * distinct.sparkSession.sparkContext.defaultParallelism) + 1
+    n_tiles = F.greatest(
+        n_vectors / tile_size,
+        n_values / TILE_VALUES,
+        F.least(n_vectors / SMALLEST_TILE, F.lit(for_all_cores)),
+    )
+    sizes = distinct.groupBy("scope").agg(F.ceil(n_tiles).alias("n_tiles"))
     return (
         splittable_join(distinct, sizes, ["scope"])
         .withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
@@ -144,12 +165,19 @@ def _compare_tiles(pair: pa.Table, threshold: float) -> pa.Table:
     for start, bounds in upper_bounds(left, right):
         possible = np.triu(bounds >= threshold, start + 1) if low == high else bounds >= threshold
         for row in np.flatnonzero(possible.any(axis=1)):
-            one, others = in_left[start + row], in_right[possible[row]]
-            products = (both.vectors[others] * both.vectors[one]).sum(axis=1)
-            cosines = products / np.sqrt(both.squares[others] * both.squares[one])
+            columns = np.flatnonzero(possible[row])
+            one, others = in_left[start + row], in_right[columns]
+            cosines = bounds[row, columns] - uncertainty(both.error[one], both.error[others])
+            in_doubt = cosines < threshold
+            cosines[in_doubt] = _exact_cosines(both, one, others[in_doubt])
             others = others[cosines >= threshold]
             n_links[one] += copies[others].sum()
             n_links[others] += copies[one]
             forest.link(np.full(len(others), one), others)
     found = pa.table({"node": nodes, "root": forest.smallest(nodes), "n_links": n_links})
     return found.filter(n_links > 0)
+
+
+def _exact_cosines(tile: Tile, one: int, others: np.ndarray) -> np.ndarray:
+    products = (tile.vectors[others] * tile.vectors[one]).sum(axis=1)
+    return products / np.sqrt(tile.squares[others] * tile.squares[one])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.definitions import EMBEDDING_DUPLICATES_SQL
-from tallyhouse.llm.embedding_dedup import embedding_groups, quantise, upper_bounds
+from tallyhouse.llm.embedding_dedup import embedding_groups, quantise, uncertainty, upper_bounds
 from tallyhouse.llm.queries import embedding_duplicates
 from tests.llm.corpus import embedding_table, embeddings, with_clashes, write_table
 from tests.support import assert_same_rows
@@ -25,12 +25,13 @@ def planted_rows():
 
 
 @pytest.mark.parametrize("width", [1, 3, 64, 1500])
-def test_the_bound_holds_and_is_tight(width):
+def test_the_bounds_hold_and_are_tight(width):
     vectors = np.random.default_rng(width).standard_t(3, size=(200, width))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     tile = quantise(vectors)
     slack = np.vstack([strip for _, strip in upper_bounds(tile, tile)]) - units @ units.T
     assert tile.codes.dtype == np.int8 and slack.min() >= 0 and np.median(slack) < 0.1
+    assert (slack <= uncertainty(tile.error[:, None], tile.error)).all()
 
 
 def test_groups_match_their_definition_at_any_tile_size(spark, tmp_path):
@@ -43,6 +44,16 @@ def test_groups_match_their_definition_at_any_tile_size(spark, tmp_path):
     assert_same_rows(embedding_groups(vectors, tile_size=40), expected)
 
 
+def test_a_third_of_all_vectors_in_one_cloud(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[::3] = vectors[0] + rng.normal(size=(1000, 64)) * rng.uniform(0, 0.35, (1000, 1))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    found = embedding_groups(embeddings(spark, enumerate(vectors.tolist()), pa.float64()))
+    assert_same_rows(found.select("vec_id", "n_links"), list(enumerate(n_links.tolist())))
+
+
 def test_cosines_are_decided_in_double_precision(spark):
     def at_cosine(cosine, sign):
         return [cosine, sign * math.sqrt(1 - cosine**2)]
