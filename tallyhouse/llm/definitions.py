@@ -57,3 +57,68 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_t
        sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n
 """
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark
+    )
+), counts AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM counts
+), scored AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * n_docs // n_terms)))
+    )::BIGINT AS score
+    FROM terms JOIN counts USING (term), corpus WHERE is_item GROUP BY id, doc_id
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id,
+       score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+WORD_OCCURRENCES_SQL = r"""
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[a-z\xC0-\xFF]+')) AS word
+FROM documents
+"""
+
+# Over a table ``occurrences``. Two words are near if they agree once a place is left out of one
+# of them, or the same place out of both.
+SPELLING_GROUPS_SQL = """
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 7 GROUP BY word HAVING n >= 2
+), gapped AS (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM words)
+), shortened AS (
+    SELECT word, rest FROM gapped WHERE rest IN (SELECT word FROM words)
+), pairs(word, near) AS (
+    SELECT a.word, b.word FROM gapped a JOIN gapped b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened
+    UNION SELECT rest, word FROM shortened
+), best AS (
+    SELECT pairs.word, count(*) AS n_near, max(n) AS top_n, first(near ORDER BY n DESC, near) AS top
+    FROM pairs JOIN words ON words.word = near GROUP BY pairs.word
+), forms AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near,
+           if(top_n >= 10 * n, top, NULL) AS form, if(top_n >= 10 * n, top_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+), rooted(word, root) AS (
+    SELECT word, word FROM forms WHERE form IS NULL
+    UNION ALL
+    SELECT forms.word, root FROM forms JOIN rooted ON forms.form = rooted.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN rooted USING (word)
+"""
