@@ -66,6 +66,12 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
+def slices(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes between neighbouring 64-bit offsets, without copying them."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Multiplicative hashing: the high bits of the result depend on all bits of a value."""
     values = values.astype(np.uint64, copy=False)
