@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.embedding_dedup import embedding_groups
 from tallyhouse.llm.html_extraction import extract_main_text
 from tallyhouse.llm.language_id import fit_language_model, identify_language
+from tallyhouse.llm.lexical_search import rank_documents
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.lm_scoring import score_texts
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.packing import pack_into_batches
 from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.simhash import simhash_groups
+from tallyhouse.llm.spelling import group_spellings, word_occurrences
 from tallyhouse.llm.tables import read_corpus_table
+from tallyhouse.llm.token_store import write_token_store
+from tallyhouse.llm.tokenizer_files import TokenizerFile
 from tallyhouse.llm.top_k import top_k
 from tallyhouse.llm.vectors import is_finite
 
@@ -80,3 +84,23 @@ def top_matches(spark: SparkSession, source_dir: str) -> DataFrame:
         "embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
     )
     return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each word of seven letters or more, with the far more frequent spelling one edit away."""
+    docs = read_corpus_table(spark, source_dir, "documents")
+    return group_spellings(word_occurrences(docs, min_length=7), min_length=7)
+
+
+def stored_tokens(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents to a token store. Returns each one's place and checksum, as read back."""
+    docs = read_corpus_table(spark, source_dir, "documents")
+    store = write_token_store(docs, TokenizerFile(spark), end_id=2, output_dir=output_dir)
+    fetched = store.fetch(store.keys(spark))
+    return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its words best."""
+    docs = read_corpus_table(spark, source_dir, "documents")
+    return rank_documents(docs, read_corpus_table(spark, source_dir, "benchmark"), k=10)

@@ -10,6 +10,7 @@ COLUMNS = {
     "documents": ["doc_id", "text", "lang", "source", "n_chars"],
     "pages": ["page_id", "url", "html"],
     "embeddings": ["vec_id", "embedding"],
+    "benchmark": ["item_id", "text"],
 }
 ROW_GROUP_BYTES = 128 << 20
 
