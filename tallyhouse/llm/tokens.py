@@ -6,26 +6,24 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.texts import PASSAGE_LENGTH, chunked, decoded, lengths_of
+from tallyhouse.llm.texts import lengths_of
+from tallyhouse.llm.word_cache import WordCache
 
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_LENGTH = 1 << 22
-
-# That pattern always starts anew at a space before a visible character, so the words between such
-# spaces can be encoded in any order. These first bytes rule out white space, in any script.
-_WORD_START = re.compile(r" (?=\S)")
-_BEGINS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+# tiktoken's pattern matcher aborts on a million white-space characters in a row, so such a run has
+# no plain encoding. It is the only text that is cut where the pattern would not cut it.
+_ENDLESS_SPACE = re.compile(r"(?<!\s)\s{999000}")
 
 
 class Vocabulary:
@@ -45,8 +43,7 @@ class Vocabulary:
 
     def encode(self, text: Column) -> Column:
         """The packed ids of the whole text and its end. Null is read as empty."""
-        ranks, dtype = self._ranks, f"<u{self.width}"
-        end = np.array(self.end_of_text, dtype).tobytes()
+        ranks, dtype, end = self._ranks, f"<u{self.width}", self.end_of_text
 
         @F.arrow_udf("binary")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -55,13 +52,9 @@ class Vocabulary:
             )
             sizes = np.zeros(encoding.n_vocab, np.int32)
             sizes[list(ranks.value.values())] = lengths_of(ranks.value)
+            cache = WordCache(partial(_encode_each, encoding), sizes, dtype)
             for texts in batches:
-                packed = [[] for _ in range(len(texts))]
-                parts = ((row, p) for row, t in enumerate(decoded(texts)) for p in _passages(t))
-                for rows, passages in chunked(parts, CHUNK_LENGTH):
-                    for row, ids in zip(rows, _encode_passages(passages, encoding, sizes, dtype)):
-                        packed[row].append(ids)
-                yield pa.array((b"".join([*ids, end]) for ids in packed), pa.binary())
+                yield pa.array(cache.packed_ids(texts, end), pa.binary())
 
         return encode(text.cast("string"))
 
@@ -78,53 +71,11 @@ class Vocabulary:
         return unpack(packed)
 
 
-def _passages(text: str) -> Iterator[bytes]:
-    """Cut at the start of a word. Only a run that is too long for the tokenizer is cut inside."""
-    start = 0
-    while start < len(text):
-        end = start + PASSAGE_LENGTH
-        gap = _WORD_START.search(text, end, end + PASSAGE_LENGTH)
-        end = gap.start() if gap else end + PASSAGE_LENGTH
-        yield text[start:end].encode()
-        start = end
-
-
-def _encode_passages(
-    passages: list[bytes], encoding: tiktoken.Encoding, sizes: np.ndarray, dtype: str
-) -> Iterator[bytes]:
-    """The packed ids of each passage. The tokenizer sees each distinct word only once.
-
-    It gets all of them in one call, and the ``sizes`` of the tokens tell where each word ends.
-    Only the first word of a passage, which has no space before it, needs a call of its own.
-    """
-    text = np.frombuffer(b"".join(passages), np.uint8)
-    borders = np.cumsum([0, *map(len, passages)])
-    spaces, is_start = np.flatnonzero(text[:-1] == 0x20), np.zeros(len(text) + 1, bool)
-    is_start[spaces] = _BEGINS_VISIBLE[text[1:][spaces]]
-    is_start[borders] = True
-    starts = np.flatnonzero(is_start)
-    firsts = np.searchsorted(starts, borders)
-    words, is_later = _slices(text, starts), np.ones(len(starts) - 1, bool)
-    is_later[firsts[:-1]] = False
-
-    later = words.filter(is_later).dictionary_encode()
-    distinct = _joined(later.dictionary, [0, len(later.dictionary)])[0].as_py().decode()
-    ids = np.array(encoding.encode_ordinary(distinct), dtype)
-    word_ends = np.cumsum(pc.binary_length(later.dictionary).to_numpy())
-    cuts = np.searchsorted(np.cumsum(sizes[ids]), np.append(0, word_ends), "right")
-    packed = _slices(ids, cuts * ids.itemsize).take(later.indices)
-    tails = _joined(packed, firsts - np.arange(len(firsts)))
-    for first, tail in zip(words.take(firsts[:-1]), tails):
-        head = np.array(encoding.encode_ordinary(first.as_py().decode()), dtype)
-        yield head.tobytes() + tail.as_py()
-
-
-def _joined(pieces: pa.Array, offsets) -> pa.Array:
-    runs = pa.LargeListArray.from_arrays(offsets, pieces)
-    return pc.binary_join(runs, pa.scalar(b"", pieces.type))
-
-
-def _slices(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The bytes between neighbouring offsets, without copying them."""
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+def _encode_each(encoding: tiktoken.Encoding, texts: list[str]) -> list[int]:
+    ids = []
+    for text in texts:
+        while run := _ENDLESS_SPACE.search(text):
+            ids += encoding.encode_ordinary(text[: run.end()])
+            text = text[run.end() :]
+        ids += encoding.encode_ordinary(text)
+    return ids

@@ -10,8 +10,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm.packing import optimal_boundaries, pack_into_batches, padded_batches
+from tallyhouse.llm.queries import packed_sequences
 from tallyhouse.llm.tokens import DEFAULT_FILE, SPLIT_PATTERN
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose, with_clashes, write_table
 
 SETTINGS = {"max_length": 64, "n_buckets": 4, "token_budget": 300}
 TEXTS = [
@@ -19,6 +20,8 @@ TEXTS = [
     "two  spaces,\n\n a break and it's <|endoftext|>   ",
     " led by a space \xa0\xa0 no-break \u2003 em \u3000\u3000x \x85 “quoted” ©",
     prose(0, 15_000),
+    prose(1, 30_000).replace(" ", "\n"),
+    "語の。" * 50_000,
     *(prose(seed, seed) for seed in range(1, 60)),
 ]
 ROWS = [*enumerate(TEXTS), (None, "no id"), *[(500, "a row that is repeated")] * 600]
@@ -46,16 +49,29 @@ def packed(spark):
     return pack_into_batches(docs, **SETTINGS).checkpoint()
 
 
-def test_sequences_join_up_to_the_tokens_of_every_row(packed):
+@pytest.fixture(scope="module")
+def plain():
     lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    plain = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_query_loses_nothing_even_of_a_text_that_plain_encoding_aborts_on(spark, plain, tmp_path):
+    text = f"{prose(1)}{' ' * 1_100_000}end"
+    with pytest.raises(BaseException, match="(?i)overflow|backtrack"):
+        plain.encode_ordinary(text)
+    write_table(tmp_path, "documents", document_table([(1, text)]))
+    rows = packed_sequences(spark, str(tmp_path)).orderBy("token_start").collect()
+    assert plain.decode([token for row in rows for token in row.token_ids][:-1]) == text
+
+
+def test_sequences_join_up_to_the_tokens_of_every_row(packed, plain):
     joined = defaultdict(list)
     for row in sorted(packed.collect(), key=lambda row: row.token_start):
         assert (row.token_start, row.n_tokens) == (len(joined[row.doc_id, row.copy]), len(row[-1]))
         joined[row.doc_id, row.copy] += row.token_ids
     assert Counter((doc_id, *ids) for (doc_id, _), ids in joined.items()) == Counter(
-        (doc_id, *plain.encode_ordinary(text or ""), len(ranks)) for doc_id, text in ROWS
+        (doc_id, *plain.encode_ordinary(text or ""), plain.n_vocab) for doc_id, text in ROWS
     )
 
 

@@ -18,7 +18,8 @@ from tests.support import assert_same_rows
 
 END = 2
 # Pieces that meet in every way that could move a tokenizer's borders.
-PIECES = [*"aZé9.,'/ \n\t\x1c\x85\xa0 　。語\U0001f600", "  ", "'s", "<|endoftext|>"]
+PIECES = [*"aZé9.,'/ \n\t\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}。語\U0001f600"]
+PIECES += ["  ", "'s", "<|endoftext|>"]
 
 
 def tokenizer_path(name: str = DEFAULT_FILE) -> str:
