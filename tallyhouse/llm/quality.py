@@ -109,7 +109,7 @@ def score_quality(
 
     Without a ``model``, one is fitted on ``docs``. Scoring needs no shuffle, so repeated rows stay
     repeated; columns named like the new ones are replaced. A text that is null or has no words
-    scores 0. A score equal to ``threshold`` is kept.
+    scores 0. A score equal to ``threshold`` is kept. No rows give no rows.
     """
     _, weights, bias = model or fit_quality_model(docs)
     bits = len(weights).bit_length() - 1

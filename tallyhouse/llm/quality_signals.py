@@ -30,7 +30,7 @@ LONG_WORD = 12
 
 
 class Words(NamedTuple):
-    """One entry for each word of some passages. Repetition is sought within a passage."""
+    """One entry for each word of some passages. Repetition is sought in the whole text."""
 
     row: np.ndarray
     spelling: np.ndarray  # a hash of the letters and digits
@@ -44,25 +44,49 @@ class Words(NamedTuple):
     repeated_triple: np.ndarray  # ends three words that came before
 
 
+class _Repetition:
+    """Finds what repeats in a text, also where the text goes on from an earlier chunk."""
+
+    def __init__(self):
+        self._last_rows, self._last_words = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        # Of the last text, in order. The greatest value keeps a search from running off the end.
+        self._none = self._triples = np.array([2**64 - 1], np.uint64)
+
+    def find(self, rows: np.ndarray, spelling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word equals each of the few before it, and whether its triple is old."""
+        new = slice(len(self._last_rows), None)
+        # With the row mixed in, words of different texts never equal each other.
+        words = np.append(self._last_words, T.scramble(spelling + T.scramble(rows)))
+        rows = np.append(self._last_rows, rows)
+        before = [_earlier(words, back, rows) for back in range(1, ECHO_REACH + 1)]
+        triples = (T.scramble(T.scramble(words) + before[0]) + before[1])[new]
+        distinct, firsts = np.unique(triples, return_index=True)
+        is_fresh = self._triples[np.searchsorted(self._triples, distinct)] != distinct
+        repeated = np.ones(len(triples), bool)
+        repeated[firsts[is_fresh]] = False
+
+        kept = self._triples if rows[0] == rows[-1] else self._none
+        added = distinct[is_fresh & (rows[new][firsts] == rows[-1])]
+        self._triples = np.insert(kept, np.searchsorted(kept, added), added)
+        last = np.flatnonzero(rows == rows[-1])[-ECHO_REACH:]
+        self._last_rows, self._last_words = rows[last], words[last]
+        return (words == before)[:, new], repeated
+
+
 def words_of(texts: Iterable[str]) -> Iterator[Words]:
+    repetition = _Repetition()
     for rows, lengths, codes, kinds in T.characters(texts):
         edges = np.flatnonzero(np.diff(kinds != T.SPACE)) + 1
         starts, ends = edges[::2], edges[1::2]
         if not len(starts):
             continue
-        passage = np.searchsorted(np.cumsum(lengths), starts, "right")
+        row = rows[np.searchsorted(np.cumsum(lengths), starts, "right")]
         spelled = (kinds & (T.LETTER | T.MARK | T.DIGIT)) != 0
         in_run = ~spelled & (kinds != T.SPACE) & (codes == np.roll(codes, 1))
         spelling = _spellings(codes * spelled, starts)
-        # With the passage mixed in, words of different passages never equal each other.
-        local = T.scramble(spelling + T.scramble(passage))
-        same = [local == _earlier(local, back, passage) for back in range(1, ECHO_REACH + 1)]
-        pair = T.scramble(local) + _earlier(local, 1, passage)
-        triple = T.scramble(pair) + _earlier(local, 2, passage)
-        repeated = np.ones(len(starts), bool)
-        repeated[np.unique(triple, return_index=True)[1]] = False
+        same, repeated = repetition.find(row, spelling)
         yield Words(
-            row=rows[passage],
+            row=row,
             spelling=spelling,
             length=ends - starts,
             letters=np.add.reduceat((kinds & T.LETTER) != 0, starts, dtype=np.int32),

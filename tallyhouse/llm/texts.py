@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from collections.abc import Iterable, Iterator, Sized
 from typing import NamedTuple
@@ -104,7 +105,7 @@ def _passages(text: str) -> Iterator[str]:
     while start < len(text):
         end = start + PASSAGE_LENGTH
         if end < len(text):
-            end = text.rfind(" ", start + 1, end) + 1 or end
+            end = max(text.rfind(space, start + 1, end) for space in string.whitespace) + 1 or end
         yield text[start:end]
         start = end
 

@@ -1,10 +1,13 @@
+import math
+import random
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm.label_model import BAD, GOOD, fit_label_model
-from tallyhouse.llm.quality import fit_quality_model, score_quality
-from tallyhouse.llm.quality_signals import COUNTS, count_signals
+from tallyhouse.llm.quality import EXTRA_WORDS, fit_quality_model, score_quality
+from tallyhouse.llm.quality_signals import COUNTS, count_signals, hashed_features, words_of
 from tallyhouse.llm.queries import quality_scores
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -90,3 +93,34 @@ def test_a_clean_corpus_is_kept_whole(spark):
 def test_a_corpus_without_words(spark, rows):
     scored = score_quality(documents(spark, rows)).collect()
     assert [row.keep for row in scored] == [False] * len(rows)
+
+
+def test_repetition_equals_a_plain_count_over_the_whole_text():
+    dice = random.Random(0)
+    vocabulary = [f"{letter}x" for letter in "abcdefghijklmnopqrstuvw"]
+    block = " ".join(dice.choices(vocabulary, k=25_000))
+    texts = ["ax ax", block[:9000], " ".join([block] * 6), block.replace(" ", "\n") * 2, "ax"]
+    counts = dict(zip(COUNTS, count_signals(texts, len(texts))))
+    for at, words in enumerate(map(str.split, texts)):
+        triples = list(zip(words, words[1:], words[2:]))
+        assert counts["repeated_triples"][at] == len(triples) - len(set(triples))
+        echoes = (word in words[max(i - 4, 0) : i] for i, word in enumerate(words))
+        assert counts["echoes"][at] == sum(echoes)
+
+
+def test_scores_equal_a_plain_sum_and_repeated_blocks_of_any_length_are_dropped(spark, data_dir):
+    texts = [*(prose(seed, 30 + seed) for seed in range(100)), *map(junk, range(12))]
+    texts += [f"{prose(0, 500)} " * 260, f"{prose(0, 13_000)} " * 10]
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality_model(spark.read.parquet(str(data_dir / "sf0.01/documents.parquet")))
+
+    def plain(text: str) -> float:
+        buckets = np.hstack([hashed_features(words, 13) for words in words_of([text])])
+        total = sum(model.weights[bucket] for bucket in buckets.flat)
+        return 1 / (1 + math.exp(-total / (buckets.shape[1] + EXTRA_WORDS) - model.bias))
+
+    scored = sorted(score_quality(docs, model).collect())
+    assert [row.quality_score for row in scored] == pytest.approx(list(map(plain, texts)), abs=1e-4)
+    assert scored[0].keep and max(row.quality_score for row in scored[-2:]) < 0.5
+    at_the_threshold = score_quality(docs.where("doc_id = 100"), model, scored[100].quality_score)
+    assert at_the_threshold.first().keep
