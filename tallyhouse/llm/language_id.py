@@ -1,9 +1,14 @@
-"""Language identification by averaged subword embeddings and a softmax (Joulin et al., 2017)."""
+"""Language identification by averaged subword embeddings and a softmax (Joulin et al., 2017).
+
+A softmax only says which learned language fits best, not whether any fits. Rejection therefore
+rests on a second signal, a text's *novelty*: the share of its subwords that are unusual for the
+predicted language.
+"""
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -12,62 +17,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import texts as T
+from tallyhouse.llm.label_model import sigmoid
+from tallyhouse.scratch import write_and_reload
 
 UNDETERMINED = "und"
 LONGEST_SUBWORD = 4
-# Each training text gives one example of each length, from anywhere in it. Short examples teach
-# the model more than whole texts, which it gets right at once, and show how sure it may be.
+# Training texts are cut up, whole, into examples of these lengths. Short examples teach the model
+# more than whole texts, which it gets right at once, and show how sure it may be.
 EXAMPLE_LENGTHS = (8, 24, 80, 320)
 CALIBRATION_EVERY = 5
-BATCH_SIZE, MIN_STEPS, EPOCHS, LEARNING_RATE = 16, 1500, 2, 2.0
+BATCH_SIZE, MIN_STEPS, LEARNING_RATE = 32, 750, 2.0
+# An example that the model gets this nearly right is not worth an update of its embeddings.
+NEGLIGIBLE_ERROR = 0.01
+# A language's usual subwords are the most frequent ones, up to this share of all occurrences.
+USUAL_SHARE = 0.99
+# Before a text is read, it is this many times likelier to be in a learned language than not.
+KNOWN_ODDS = 49.0
 
 
 class LanguageModel(NamedTuple):
-    """The last class stands for all unknown languages, and the last bucket for no subword.
+    """``usual`` marks each language's usual buckets. The last bucket stands for no subword.
 
     Logits are multiplied by ``sharpness * n_subwords ** growth``: an average hides how much text
-    it was taken over, so calibration puts that back.
+    it was taken over, so calibration puts that back. Novelty above ``novelty_limit`` speaks for an
+    unknown language, by ``novelty_weight`` times the root of the number of subwords.
     """
 
     languages: list[str]
     embeddings: np.ndarray
     output: np.ndarray
+    usual: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.0
+    novelty_limit: float = 0.5
+    novelty_weight: float = 1.0
+
+    @property
+    def bucket_bits(self) -> int:
+        return (len(self.embeddings) - 1).bit_length() - 1
+
+    def chances(self, logits: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
+        """Of each language, given that a text is in one of them."""
+        return _softmax(logits * self.sharpness * _credited(n_subwords)[:, None] ** self.growth)
+
+    def known_log_odds(self, novelty: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
+        evidence = (self.novelty_limit - novelty) * np.sqrt(_credited(n_subwords))
+        return np.log(KNOWN_ODDS) + self.novelty_weight * evidence
 
 
 def fit_language_model(
     docs: DataFrame,
     max_training_rows: int = 4000,
+    max_training_bytes: int = 64 << 20,
     bucket_bits: int = 17,
     dimensions: int = 16,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
+    """Learn from the rows that have a ``lang`` and a ``text`` with a letter. Copies count once.
 
-    At most ``max_training_rows`` distinct texts are chosen by hash, in equal parts per language
-    where there are enough. A fifth of each language's are set aside to calibrate the probabilities.
+    The sample is at most ``max_training_rows`` whole texts of ``max_training_bytes`` together,
+    chosen by hash, in equal parts per language where there are enough.
     """
-    rng = np.random.default_rng(seed)
-    sample = _training_sample(docs, max_training_rows)
-    languages = sorted({lang for lang, _ in sample})
-    n_buckets = 1 << bucket_bits
-    training, calibration = [], []
-    for label, language in enumerate(languages):
-        for at, excerpts in enumerate((e for lang, e in sample if lang == language), start=1):
-            examples = calibration if at % CALIBRATION_EVERY == 0 else training
-            examples += [(label, bag) for bag in _bags(excerpts, bucket_bits)]
-    # Subwords of an unknown script fall into random buckets, and so does this noise.
-    for examples in (training, calibration):
-        sizes = rng.permutation([len(bag) for _, bag in examples])[:: len(languages) + 1]
-        examples += [(len(languages), rng.integers(n_buckets, size=size)) for size in sizes]
-
-    embeddings = np.zeros((n_buckets + 1, dimensions), np.float32)
-    output = rng.normal(0, dimensions**-0.5, (dimensions, len(languages) + 1)).astype(np.float32)
-    model = LanguageModel(languages, embeddings, output)
-    if training:
-        _descend(model, training, rng)
-    return _calibrate(model, calibration) if calibration else model
+    sample = _training_sample(docs, max_training_rows, max_training_bytes)
+    return train(sample, bucket_bits, dimensions, np.random.default_rng(seed))
 
 
 def identify_language(
@@ -76,28 +88,25 @@ def identify_language(
     """Add ``lang_pred``, its calibrated probability ``score``, and whether it is ``accepted``.
 
     Only ``text`` is read, all of it. ``lang_pred`` is the likeliest learned language, the first in
-    alphabetical order on a tie, and is accepted from ``min_probability`` on. A text that is null
-    or has no letter is ``und`` with score 0, and so is every text if nothing was learned.
+    alphabetical order on a tie. Its score allows for the text being in none of them, and is
+    accepted from ``min_probability`` on. A text that is null or has no letter is ``und`` with score
+    0, and so is every text if nothing was learned.
 
     Without a ``model``, one is fitted on ``docs``. There is no shuffle, so repeated rows stay
-    repeated; columns named like the new ones are replaced.
+    repeated and no rows give no rows. Columns named like the new ones are replaced.
     """
-    languages, embeddings, output, sharpness, growth = model or fit_language_model(docs)
+    model = model or fit_language_model(docs)
     # Few classes need fewer dimensions than were trained. The logits stay the same.
-    basis, output = np.linalg.qr(output)
-    table = docs.sparkSession.sparkContext.broadcast(embeddings @ basis)
-    names = np.array([*languages, UNDETERMINED], object)
+    basis, output = np.linalg.qr(model.output)
+    compact = model._replace(embeddings=model.embeddings @ basis, output=output)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(compact))
 
     @F.arrow_udf("lang string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        means, n_subwords, has_letter = _embed(T.decoded(texts), len(texts), table.value)
-        chances = _softmax(means @ output * _scale(n_subwords, sharpness, growth))
-        chances[:, -1] = 0
-        best = np.where(has_letter, chances.argmax(axis=1), -1)
-        columns = [pa.array(names[best], pa.string()), chances[np.arange(len(texts)), best]]
-        return pa.StructArray.from_arrays(columns, ["lang", "score"])
-
-    found = predict(F.col("text").cast("string"))
+    def predicted(texts: pa.Array) -> pa.Array:
+        names, scores = predict(LanguageModel(*shared.value), texts)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
+
+    found = predicted(F.col("text").cast("string"))
     return docs.withColumns(
         {
             "lang_pred": found["lang"],
@@ -107,6 +116,72 @@ def identify_language(
     )
 
 
+def predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's language and score."""
+    if not model.languages:
+        return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+    means, n_subwords, has_letter = _embed(model, T.decoded(texts), len(texts))
+    chances = model.chances(means @ model.output, n_subwords)
+    best = chances.argmax(axis=1)
+    novelty = _count_unusual(model, T.decoded(texts), best) / np.maximum(n_subwords, 1)
+    scores = chances.max(axis=1) * sigmoid(model.known_log_odds(novelty, n_subwords))
+    names = np.array([*model.languages, UNDETERMINED], object)
+    return names[np.where(has_letter, best, -1)], scores * has_letter
+
+
+def train(
+    sample: Sequence[tuple[str, str]], bucket_bits: int, dimensions: int, rng: np.random.Generator
+) -> LanguageModel:
+    """Fit pairs of a language and a text. A fifth of each language's are kept for calibration."""
+    languages = sorted({lang for lang, _ in sample})
+    usual = np.ones((len(languages), (1 << bucket_bits) + 1), bool)
+    training, calibration = [], []
+    for label, language in enumerate(languages):
+        texts = [text for lang, text in sample if lang == language]
+        kept_back = slice(CALIBRATION_EVERY - 1, None, CALIBRATION_EVERY)
+        calibration += [(label, piece) for text in texts[kept_back] for piece in cut_up(text, rng)]
+        del texts[kept_back]
+        training += [(label, piece) for text in texts for piece in cut_up(text, rng)]
+        usual[label, :-1] = _usual_buckets(texts, bucket_bits)
+
+    embeddings = np.zeros((usual.shape[1], dimensions), np.float32)
+    output = rng.normal(0, dimensions**-0.5, (dimensions, len(languages))).astype(np.float32)
+    model = LanguageModel(languages, embeddings, output, usual)
+    if training:
+        _descend(model, training, rng)
+    return _calibrate(model, calibration) if calibration else model
+
+
+def cut_up(text: str, rng: np.random.Generator) -> list[str]:
+    """Examples of random lengths that together are the whole text."""
+    ends = np.cumsum(rng.choice(EXAMPLE_LENGTHS, len(text) // min(EXAMPLE_LENGTHS)))
+    return [text[start:end] for start, end in pairwise([0, *ends[ends < len(text)], len(text)])]
+
+
+def _training_sample(docs: DataFrame, max_rows: int, max_bytes: int) -> list[tuple[str, str]]:
+    """A text's place in its language's queue is estimated from its hash, so none is sorted."""
+    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    labelled = labelled.withColumn("digest", F.xxhash64("text"))
+    usable = labelled.where(F.col("text").rlike(r"\p{L}"))
+    distinct = write_and_reload(
+        usable.select("lang", "digest", F.octet_length("text").alias("size")).distinct()
+    )
+    # More languages than training rows cannot be learned, which bounds the broadcast.
+    counts = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_rows)
+    place = (F.col("digest") / F.lit(2.0**64) + 0.5) * F.col("count")
+    queue = distinct.join(F.broadcast(counts), "lang").orderBy(place, "lang").limit(max_rows)
+    chosen = []
+    for lang, digest, size, _ in queue.collect():
+        if size <= max_bytes:
+            chosen.append({"lang": lang, "digest": digest})
+            max_bytes -= size
+    if not chosen:
+        return []
+    keys = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen)))
+    rows = labelled.join(keys, ["lang", "digest"]).distinct().collect()
+    return [(lang, text) for lang, _, text in sorted(rows)]
+
+
 def _subwords(chunk: T.Characters, bits: int) -> Iterator[np.ndarray]:
     """For each length from 2 on, the bucket of the subword that starts at each character.
 
@@ -125,64 +200,43 @@ def _subwords(chunk: T.Characters, bits: int) -> Iterator[np.ndarray]:
 
 
 def _embed(
-    texts: Iterable[str], n_texts: int, embeddings: np.ndarray
+    model: LanguageModel, texts: Iterable[str], n_texts: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's mean embedding, its number of subwords, and whether it has a letter."""
-    none = len(embeddings) - 1
-    sums, counts = np.zeros((n_texts, embeddings.shape[1])), np.zeros(n_texts)
+    sums, counts = np.zeros((n_texts, model.embeddings.shape[1])), np.zeros(n_texts)
     kinds = np.zeros(n_texts, np.uint8)
     for chunk in T.characters(texts):
         starts = T.starts_of(chunk.lengths)
         np.bitwise_or.at(kinds, chunk.rows, np.bitwise_or.reduceat(chunk.kinds, starts))
         vectors, present = 0, np.uint8(0)
-        for buckets in _subwords(chunk, none.bit_length() - 1):
-            vectors += embeddings.take(buckets, axis=0)
-            present += buckets != none
+        for buckets in _subwords(chunk, model.bucket_bits):
+            vectors += model.embeddings.take(buckets, axis=0)
+            present += buckets != 1 << model.bucket_bits
         np.add.at(sums, chunk.rows, np.add.reduceat(vectors, starts))
         np.add.at(counts, chunk.rows, np.add.reduceat(present, starts, dtype=np.int32))
     return sums / np.maximum(counts, 1)[:, None], counts, (kinds & T.LETTER) != 0
 
 
-def _bags(excerpts: list[str], bits: int) -> Iterator[np.ndarray]:
-    for chunk in T.characters(excerpts):
-        buckets = np.stack(list(_subwords(chunk, bits)), axis=1)
-        for part in np.split(buckets, np.cumsum(chunk.lengths)[:-1]):
-            if len(bag := part[part < 1 << bits]):
-                yield bag
-
-
-def _training_sample(docs: DataFrame, max_rows: int) -> list[tuple[str, list[str]]]:
-    """The language and excerpts of each chosen text.
-
-    A text's place in its language's queue is estimated from its hash, so no language is sorted.
-    """
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    sizes = docs.groupBy(F.col("lang").cast("string").alias("lang")).count().dropna()
-    # More languages than training rows cannot be learned, which bounds the broadcast.
-    sizes = sizes.orderBy(F.desc("count"), "lang").limit(max_rows)
-    place = (F.xxhash64("text") / F.lit(2.0**64) + 0.5) * F.col("count")
-
-    @F.arrow_udf("array<string>")
-    def excerpts(texts: pa.Array) -> pa.Array:
-        return pa.array([_excerpts(text) for text in T.decoded(texts)], pa.list_(pa.string()))
-
-    return (
-        labelled.join(F.broadcast(sizes), "lang")
-        .withColumn("place", place)
-        .where((F.col("place") <= max_rows) & F.col("text").rlike(r"\p{L}"))
-        .select("place", "lang", excerpts("text").alias("excerpts"))
-        .distinct()
-        .orderBy("place", "lang")
-        .limit(max_rows)
-        .select("lang", "excerpts")
-        .collect()
-    )
+def _count_unusual(model: LanguageModel, texts: Iterable[str], labels: np.ndarray) -> np.ndarray:
+    """How many subwords of each text are unusual for the language given for it."""
+    counts, unusual = np.zeros(len(labels)), ~model.usual
+    for chunk in T.characters(texts):
+        of_label = np.repeat(labels[chunk.rows] * unusual.shape[1], chunk.lengths)
+        starts = T.starts_of(chunk.lengths)
+        for buckets in _subwords(chunk, model.bucket_bits):
+            found = unusual.take(of_label + buckets)
+            np.add.at(counts, chunk.rows, np.add.reduceat(found, starts, dtype=np.int32))
+    return counts
 
 
-def _excerpts(text: str) -> list[str]:
-    rng = np.random.default_rng(zlib.crc32(text.encode()))
-    starts = rng.integers(np.maximum(len(text) - np.array(EXAMPLE_LENGTHS), 0) + 1)
-    return [text[start : start + length] for start, length in zip(starts, EXAMPLE_LENGTHS)]
+def _usual_buckets(texts: list[str], bits: int) -> np.ndarray:
+    counts = np.zeros(1 << bits, np.int64)
+    for chunk in T.characters(texts):
+        for buckets in _subwords(chunk, bits):
+            counts += np.bincount(buckets, minlength=len(counts))[: len(counts)]
+    ranked = np.sort(counts)[::-1]
+    least = ranked[np.searchsorted(np.cumsum(ranked), USUAL_SHARE * counts.sum())]
+    return counts >= max(least, 1)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -190,43 +244,73 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def _scale(n_subwords: np.ndarray, sharpness: float, growth: float) -> np.ndarray:
+def _credited(n_subwords: np.ndarray) -> np.ndarray:
     """Texts longer than any example get no more credit than calibration has seen."""
-    longest = max(EXAMPLE_LENGTHS) * (LONGEST_SUBWORD - 1)
-    return sharpness * np.minimum(n_subwords, longest)[:, None] ** growth
+    return np.minimum(n_subwords, max(EXAMPLE_LENGTHS) * (LONGEST_SUBWORD - 1))
+
+
+def _bags(examples: list[tuple[int, str]], bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The label and the buckets of each example that has a subword."""
+    for chunk in T.characters(text for _, text in examples):
+        buckets = np.stack(list(_subwords(chunk, bits)), axis=1)
+        for row, part in zip(chunk.rows, np.split(buckets, np.cumsum(chunk.lengths)[:-1])):
+            if len(bag := part[part < 1 << bits]):
+                yield examples[row][0], bag
 
 
 def _descend(model: LanguageModel, examples: list, rng: np.random.Generator) -> None:
-    """Stochastic gradient descent on the cross-entropy, with a rate that falls to zero."""
-    _, embeddings, output, *_ = model
-    width = embeddings.shape[1]
-    n_steps = max(MIN_STEPS, EPOCHS * len(examples) // BATCH_SIZE)
-    for step in range(n_steps):
-        labels, bags = zip(*(examples[at] for at in rng.integers(len(examples), size=BATCH_SIZE)))
+    """Stochastic gradient descent on the cross-entropy, with a rate that falls to zero.
+
+    Every example is met once, or as often as it takes to make ``MIN_STEPS``.
+    """
+    embeddings, output, width = model.embeddings, model.output, len(model.output)
+    order = rng.permutation(max(len(examples), MIN_STEPS * BATCH_SIZE)) % len(examples)
+    shuffled, n_met = _bags([examples[at] for at in order], model.bucket_bits), 0
+    while batch := list(islice(shuffled, BATCH_SIZE)):
+        labels, bags = zip(*batch)
         buckets, sizes = np.concatenate(bags), T.lengths_of(bags)
-        means = np.add.reduceat(embeddings[buckets], T.starts_of(sizes)) / sizes[:, None]
+        averaging = np.repeat(np.diag(1 / sizes).astype(np.float32), sizes, axis=0)
+        means = averaging.T @ embeddings.take(buckets, axis=0)
         errors = _softmax(means @ output)
-        errors[np.arange(BATCH_SIZE), labels] -= 1
-        errors *= LEARNING_RATE * (1 - step / n_steps)
-        shares = (errors @ output.T / sizes[:, None]).astype(np.float32)
+        errors[np.arange(len(batch)), labels] -= 1
+        learning = np.repeat(errors.min(axis=1) < -NEGLIGIBLE_ERROR, sizes)
+        errors *= LEARNING_RATE * (1 - n_met / len(order))
+        shares = averaging[learning] @ (errors @ output.T)
         output -= means.T @ errors / BATCH_SIZE
-        cells = (buckets[:, None] * width + np.arange(width)).ravel()
-        np.subtract.at(embeddings.ravel(), cells, np.repeat(shares, sizes, axis=0).ravel())
+        cells = (buckets[learning, None] * width + np.arange(width)).ravel()
+        np.subtract.at(embeddings.ravel(), cells, shares.ravel())
+        n_met += len(batch)
 
 
 def _calibrate(model: LanguageModel, examples: list) -> LanguageModel:
-    """Temperature scaling: the factor with the least cross-entropy on examples set aside.
+    """Choose the settings with the least cross-entropy on examples that were kept back.
 
-    Targets are smoothed by one example, so that a faultless set does not lead to certainty.
+    The temperature's targets are smoothed by one example, so that a faultless set does not lead to
+    certainty. For rejection each example also plays an unknown language: its own is left out, and
+    it is measured against the next best, as it would be had its own never been learned.
     """
-    labels, bags = zip(*examples)
-    logits = np.array([model.embeddings[bag].mean(axis=0) for bag in bags], float) @ model.output
-    n_classes, sizes = logits.shape[1], T.lengths_of(bags)
-    targets = (np.eye(n_classes)[list(labels)] * len(bags) + 1 / n_classes) / (len(bags) + 1)
-
-    def loss(setting: tuple[float, float]) -> float:
-        return -(targets * np.log(_softmax(logits * _scale(sizes, *setting)) + 1e-300)).sum()
-
-    settings = [(s, g) for s in np.geomspace(0.02, 5, 25) for g in np.linspace(0, 0.6, 7)]
-    sharpness, growth = min(settings, key=loss)
-    return model._replace(sharpness=float(sharpness), growth=float(growth))
+    labels, texts = np.array([label for label, _ in examples]), [text for _, text in examples]
+    means, sizes, _ = _embed(model, texts, len(texts))
+    logits, is_own = means @ model.output, np.eye(len(model.languages), dtype=bool)[labels]
+    targets = (is_own * len(texts) + 1 / is_own.shape[1]) / (len(texts) + 1)
+
+    def language_loss(trial: LanguageModel) -> float:
+        return -(targets * np.log(trial.chances(logits, sizes) + 1e-300)).sum()
+
+    def rejection_loss(trial: LanguageModel) -> float:
+        rejected = np.logaddexp(0, -trial.known_log_odds(as_known, sizes))
+        accepted = np.logaddexp(0, trial.known_log_odds(as_unknown, sizes))
+        return (KNOWN_ODDS * rejected + accepted).sum()
+
+    grid = product(np.geomspace(0.02, 5, 25).tolist(), np.linspace(0, 0.6, 7).tolist())
+    model = min((model._replace(sharpness=s, growth=g) for s, g in grid), key=language_loss)
+    if len(model.languages) == 1:
+        return model
+    next_best = np.where(is_own, -np.inf, logits).argmax(axis=1)
+    as_known, as_unknown = (
+        _count_unusual(model, texts, against) / np.maximum(sizes, 1)
+        for against in (labels, next_best)
+    )
+    grid = product(np.linspace(0.05, 0.8, 16).tolist(), np.geomspace(0.25, 8, 9).tolist())
+    trials = (model._replace(novelty_limit=limit, novelty_weight=w) for limit, w in grid)
+    return min(trials, key=rejection_loss)

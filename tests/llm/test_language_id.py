@@ -1,10 +1,21 @@
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.language_id import fit_language_model, identify_language
+from tallyhouse.llm.language_id import (
+    EXAMPLE_LENGTHS,
+    _training_sample,
+    cut_up,
+    fit_language_model,
+    identify_language,
+    predict,
+    train,
+)
 from tallyhouse.llm.queries import document_languages
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose, with_clashes, write_table
 
@@ -65,3 +76,53 @@ def test_one_row_with_or_without_a_label(spark, lang, expected):
 
 def test_no_rows_give_no_predictions(spark):
     assert identify_language(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_a_language_that_was_never_learned_is_rejected(generated, left_out):
+    sample = [(lang, text) for _, text, lang in generated[:500] if lang != left_out]
+    model = train(sample, 17, 16, np.random.default_rng(0))
+    _, texts, languages = zip(*generated[500:])
+    accepted, is_known = predict(model, pa.array(texts))[1] >= 0.5, np.array(languages) != left_out
+    assert accepted[is_known].mean() >= 0.99 and accepted[~is_known].mean() <= 0.05
+
+
+def test_copies_do_not_crowd_a_language_out(spark):
+    rows = [(i, prose(i, 40, lang), lang) for i, lang in enumerate(["de"] * 13 + ["en"] * 300)]
+    copies = documents(spark, rows[:1]).withColumn("doc_id", F.expr("explode(sequence(1, 200000))"))
+    sample = _training_sample(documents(spark, rows).union(copies), 60, 1 << 20)
+    assert len(set(sample)) == 60
+    assert {text for lang, text in sample if lang == "de"} == {text for _, text, _ in rows[:13]}
+    few = _training_sample(documents(spark, rows), 60, 2000)
+    assert set(few) < set(sample) and 0 < sum(len(text.encode()) for _, text in few) <= 2000
+
+
+@pytest.mark.parametrize("n_words", [1, 50, 20_000])
+def test_examples_cover_the_whole_text(n_words):
+    examples = cut_up(text := prose(0, n_words), np.random.default_rng(0))
+    assert "".join(examples) == text and max(map(len, examples)) <= max(EXAMPLE_LENGTHS)
+
+
+def test_predictions_equal_a_plain_average_and_ties_go_by_name():
+    def bucket(subword: str) -> int:
+        first, *rest = map(ord, subword)
+        value = (first * 0x85EBCA6B + 1) % 2**32
+        for code in rest:
+            value = ((value ^ value >> 15) + code) * 0x9E3779B1 % 2**32
+        return value >> 20
+
+    sample = [(lang, prose(seed, lang=lang)) for seed in range(10) for lang in ("de", "en")]
+    model = train(sample, 12, 4, np.random.default_rng(0))
+    texts = [prose(seed, 1 + seed % 7, lang) for seed in range(50, 70) for lang in ("de", "en")]
+    for text, lang, score in zip(texts, *predict(model, pa.array(texts))):
+        words = [f"\0{word}\0" for word in re.findall(r"\w+", text.lower())]
+        ends = ((word, n, end) for word in words for n in (2, 3, 4) for end in range(len(word) + 1))
+        bag = [bucket(word[end - n : end]) for word, n, end in ends if end >= n]
+        size = np.array([len(bag)])
+        (chances,) = model.chances(model.embeddings[bag].mean(axis=0)[None] @ model.output, size)
+        novelty = 1 - model.usual[chances.argmax(), bag].mean()
+        (is_known,) = 1 / (1 + np.exp(-model.known_log_odds(novelty, size)))
+        assert lang == model.languages[chances.argmax()]
+        assert score == pytest.approx(chances.max() * is_known, abs=1e-4)
+    undecided = model._replace(output=np.zeros_like(model.output))
+    assert set(predict(undecided, pa.array(texts))[0]) == {"de"}
