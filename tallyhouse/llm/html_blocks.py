@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -20,6 +21,7 @@ UNNESTED_TAGS = frozenset(
 )
 UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 CONTROL_TAGS = frozenset("button input select".split())
+CODE_TAGS = frozenset("code pre samp".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
@@ -39,14 +41,22 @@ FURNITURE_WORDS = frozenset(
     sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar
     widget""".split()
 )
+# Those of them that also name what a text is about, as in "side-effects" and "related-work".
+TOPIC_WORDS = frozenset(
+    """advertising alert complementary consent copyright discussion foot notice recommended related
+    share sharing side social""".split()
+)
+# Words that only tell a part's shape or contents, and so leave a mark as plain as it was.
+PART_WORDS = frozenset(
+    """area articles bar block box buttons col column container content icons items links list media
+    news panel posts section stories this tools wrap wrapper""".split()
+)
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # What sites run together with those words, as in "sitefooter" and "commentlist".
 NAME_PREFIXES = "left main page right site sub top".split()
 NAME_SUFFIXES = "area banner bar box container dialog form links list section slot wrap".split()
 
-FURNITURE, ARTICLE = "furniture", "article"
-# Like browsers, treat deeper elements as siblings. Their text is kept.
-MAX_DEPTH = 256
+FURNITURE, DOUBTFUL, ARTICLE = "furniture", "doubtful", "article"
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -61,7 +71,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names that tell an element's topic or state, such as "has-sidebar" or "comments-open".
 _MODIFIER = re.compile(
-    r"\b(?:category|tag|has|with|no)[-_]\S+|(?<!\S)[a-z]++[-_](?:open|closed|enabled|disabled)\b"
+    r"\b(?:category|tag|topic|has|with|no)[-_]\S+"
+    r"|(?<!\S)[a-z]++[-_](?:open|closed|enabled|disabled)\b"
 )
 _RUN_TOGETHER = re.compile(
     "(?:{})?({})(?:{})?".format(
@@ -74,26 +85,36 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Element:
-    """A node of the page's tree, with totals over the blocks beneath it."""
+    """A node of the page's tree, with what it inherits and totals over the blocks beneath it."""
 
     def __init__(self, tag: str = "", parent: Element | None = None, attributes: str = ""):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         self.tag, self.parent, self.classes = tag, parent, values.get("class")
-        names = _names(tag, values)
-        # "sidebar" says what an element is, whereas "sidebar-right" may describe what it holds.
-        self.plainly_named = any(name <= FURNITURE_WORDS for name in names)
-        self.role = _role(self, {tag}.union(*names))
-        self.is_block = tag in BLOCK_TAGS or self.role == FURNITURE or parent is None
         self.in_link = tag == "a" and "href" in values
         self.unseen = tag in UNSEEN_TAGS or "hidden" in values
         self.unseen |= bool(_INVISIBLE.search(values.get("style", "")))
+        self.in_article, self.in_main = tag == "article", tag == "main"
         self.depth = self.first = self.n_blocks = self.n_chars = 0
         self.holds_article = self.holds_furniture = self.has_control = False
+        self.holds_code = tag in CODE_TAGS
         if parent:
             self.in_link |= parent.in_link
             self.unseen |= parent.unseen
+            self.in_article |= parent.in_article
+            self.in_main |= parent.in_main
             self.depth = parent.depth + 1
 
+        names = _names(tag, values)
+        words = {tag}.union(*names)
+        # "sidebar" says what an element is, whereas "sidebar-right" may describe what it holds.
+        self.plainly_named = any(map(_is_plain_mark, names))
+        self.role = _role(self, words)
+        self.in_marked_article = self.role == ARTICLE or bool(parent and parent.in_marked_article)
+        is_block = tag in BLOCK_TAGS or self.role == FURNITURE or not parent
+        self.block: Element = self if is_block else parent.block
+        # An inline end tag closes nothing outside the innermost block tag, which lies this deep.
+        self.block_depth = self.depth if tag in BLOCK_TAGS or not parent else parent.block_depth
+
     def path(self) -> Iterator[Element]:
         """This element and its ancestors, innermost first."""
         element = self
@@ -105,17 +126,6 @@ class Element:
         """Where its blocks start and end among those of the page."""
         return self.first, self.first + self.n_blocks
 
-    def block(self) -> Element:
-        element = self
-        while not element.is_block:
-            element = element.parent
-        return element
-
-    def shared_with(self, other: Element) -> Element:
-        """The innermost element that holds both."""
-        theirs = set(other.path())
-        return next(element for element in self.path() if element in theirs)
-
 
 class Block(NamedTuple):
     text: str
@@ -123,6 +133,32 @@ class Block(NamedTuple):
     element: Element
     at: int
     ends_sentence: bool  # outside a link
+    closeness: int  # the depth of the innermost element that holds the block before it too
+
+
+class Page(NamedTuple):
+    """``elements`` are those that hold a block, each after its parent."""
+
+    blocks: list[Block]
+    elements: list[Element]
+
+    def within(self, outer: Iterable[Element]) -> set[Element]:
+        """The given elements and all beneath them."""
+        found = set(outer)
+        for element in self.elements if found else ():
+            if element.parent in found:
+                found.add(element)
+        return found
+
+
+def around(inner: Iterable[Element | None]) -> set[Element]:
+    """The given elements and all above them."""
+    found = set()
+    for element in inner:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
 
 
 def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
@@ -143,90 +179,127 @@ def _stem(word: str) -> str:
     return match[1] if match else word.lower()
 
 
+def _is_plain_mark(name: set[str]) -> bool:
+    """A discussion is as often a chapter as a thread of comments."""
+    marks = name & FURNITURE_WORDS
+    return bool(marks) and name - marks <= PART_WORDS and name != {"discussion"}
+
+
 def _role(element: Element, words: set[str]) -> str | None:
     """By the HTML standard, an article inside another is a comment on it or a related piece."""
-    tag, parent = element.tag, element.parent
-    if tag in FURNITURE_TAGS or (tag == "article" and any(e.tag == tag for e in parent.path())):
+    tag, parent, marks = element.tag, element.parent, words & FURNITURE_WORDS
+    if tag in FURNITURE_TAGS or (tag == "article" and parent.in_article) or element.plainly_named:
+        return FURNITURE
+    if marks and tag not in BLOCK_TAGS and parent.block.tag == "p":
+        return None
+    if marks - TOPIC_WORDS:
         return FURNITURE
-    if words & FURNITURE_WORDS:
-        in_sentence = tag not in BLOCK_TAGS and parent.block().tag == "p"
-        return None if in_sentence and not element.plainly_named else FURNITURE
+    if marks and tag not in ("article", "main"):
+        return DOUBTFUL if parent.in_marked_article or tag == "section" else FURNITURE
     if "header" in words:
-        heads_article = words & (ARTICLE_WORDS - {"main"}) or any(
-            element.tag in ("article", "main") for element in parent.path()
-        )
+        heads_article = words & (ARTICLE_WORDS - {"main"}) or parent.in_article or parent.in_main
         return None if heads_article else FURNITURE
     return ARTICLE if words & ARTICLE_WORDS else None
 
 
-def split_into_blocks(html: str) -> list[Block]:
+def split_into_blocks(html: str) -> Page:
     """The visible text between block borders, decoded, with white space collapsed."""
     blocks: list[Block] = []
     runs: list[tuple[str, bool]] = []
-    current, position = Element(), 0
+    tree, position = _Tree(), 0
 
     def read(text: str) -> None:
-        if text and not current.unseen:
+        if text and not tree.current.unseen:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-            runs.append((text, current.in_link))
+            runs.append((text, tree.current.in_link))
 
-    def end_block() -> None:
-        if runs and (text := " ".join("".join(run for run, _ in runs).split())):
+    def end_block(element: Element, closeness: int) -> bool:
+        if text := runs and " ".join("".join(run for run, _ in runs).split()):
             linked = sum(len(" ".join(run.split())) for run, in_link in runs if in_link)
             ends_in_link = next(in_link for run, in_link in reversed(runs) if run.strip())
             ends = text[-1] in ".!?" and not ends_in_link
-            blocks.append(Block(text, linked / len(text), current.block(), len(blocks), ends))
-            _add_to_totals(blocks[-1])
+            blocks.append(Block(text, linked / len(text), element, len(blocks), ends, closeness))
         runs.clear()
+        return bool(text)
 
+    closeness = 0
     for markup in _MARKUP.finditer(html):
         read(html[position : markup.start()])
         position = markup.end()
         if not markup["tag"]:
             continue
-        tag = markup["tag"].lower()
+        tag, before = markup["tag"].lower(), tree.current.block
         if tag == "br":
             read(" ")
-        after = _close(current, tag) if markup["end"] else _open(current, tag, markup["attributes"])
-        if tag in BLOCK_TAGS or after.block() is not current.block():
-            end_block()
-        current = after
+        outermost = tree.close(tag) if markup["end"] else tree.open(tag, markup["attributes"])
+        if (tag in BLOCK_TAGS or tree.current.block is not before) and end_block(before, closeness):
+            closeness = before.depth
+        closeness = min(closeness, outermost.depth)
     read(html[position:])
-    end_block()
-    return blocks
-
-
-def _add_to_totals(block: Block) -> None:
-    in_article = in_furniture = False
-    for element in block.element.path():
-        in_article |= element.tag in ("h1", "main")
-        element.holds_article |= in_article
-        element.holds_furniture |= in_furniture
-        in_furniture |= element.role == FURNITURE
-        element.first = block.at - element.n_blocks
-        element.n_blocks += 1
-        element.n_chars += len(block.text)
-
-
-def _open(current: Element, tag: str, attributes: str) -> Element:
-    if tag in BLOCK_TAGS:
-        while (block := current.block()).tag == "p" or block.tag in IMPLIED_ENDS.get(tag, ()):
-            current = block.parent
-    elif tag == "a":
-        current = _close(current, "a")
-    elif tag in CONTROL_TAGS:
-        current.block().has_control = True
-    self_closed = tag not in BLOCK_TAGS and tag != "a" and attributes.endswith("/")
-    if tag in UNNESTED_TAGS or self_closed or current.depth >= MAX_DEPTH:
-        return current
-    return Element(tag, current, attributes)
-
-
-def _close(current: Element, tag: str) -> Element:
-    """An end tag without a start is ignored, and an inline one never ends a block."""
-    for element in current.path():
-        if element.tag == tag or (tag in HEADINGS and element.tag in HEADINGS):
-            return element.parent
-        if element.tag in BLOCK_TAGS and tag not in BLOCK_TAGS:
-            break
-    return current
+    end_block(tree.current.block, closeness)
+    return Page(blocks, _with_totals(tree.elements, blocks))
+
+
+def _with_totals(elements: list[Element], blocks: list[Block]) -> list[Element]:
+    """Add up from the leaves to the root. Returns the elements that hold a block."""
+
+    def add(element: Element, first: int, n_blocks: int, n_chars: int) -> None:
+        element.first = min(element.first, first) if element.n_blocks else first
+        element.n_blocks += n_blocks
+        element.n_chars += n_chars
+
+    for block in blocks:
+        add(block.element, block.at, 1, len(block.text))
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        parent.holds_code |= element.holds_code
+        if element.n_blocks:
+            add(parent, element.first, element.n_blocks, element.n_chars)
+            element.holds_article |= element.tag in ("h1", "main")
+            parent.holds_article |= element.holds_article
+            parent.holds_furniture |= element.holds_furniture or element.role == FURNITURE
+    return [element for element in elements if element.n_blocks]
+
+
+class _Tree:
+    """The elements so far. A tag takes the same time at any depth.
+
+    Both methods return the outermost element that the tag has led back to.
+    """
+
+    def __init__(self):
+        self.current = Element()
+        self.elements = [self.current]
+        self._open: dict[str, list[Element]] = defaultdict(list)
+
+    def open(self, tag: str, attributes: str) -> Element:
+        if tag in BLOCK_TAGS:
+            while (block := self.current.block).tag in ("p", *IMPLIED_ENDS.get(tag, ())):
+                self._leave(block)
+        elif tag == "a":
+            self.close("a")
+        elif tag in CONTROL_TAGS:
+            self.current.block.has_control = True
+        parent = self.current
+        self_closed = tag not in BLOCK_TAGS and tag != "a" and attributes.endswith("/")
+        if tag not in UNNESTED_TAGS and not self_closed:
+            self.current = Element(tag, parent, attributes)
+            self.elements.append(self.current)
+            self._alike(tag).append(self.current)
+        return parent
+
+    def close(self, tag: str) -> Element:
+        """An end tag without a start is ignored, and an inline one never ends a block."""
+        alike = self._alike(tag)
+        if alike and (tag in BLOCK_TAGS or alike[-1].depth > self.current.block_depth):
+            self._leave(alike[-1])
+        return self.current
+
+    def _alike(self, tag: str) -> list[Element]:
+        """The open elements that this end tag can close."""
+        return self._open["h1" if tag in HEADINGS else tag]
+
+    def _leave(self, element: Element) -> None:
+        while self.current is not element.parent:
+            self._alike(self.current.tag).pop()
+            self.current = self.current.parent

@@ -8,14 +8,16 @@ Before that, ``html_layout`` narrows down the blocks that the rules look at.
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.html_blocks import HEADINGS, Block, Element, split_into_blocks
-from tallyhouse.llm.html_layout import Layout
+from tallyhouse.llm.html_blocks import HEADINGS, Block, Page, split_into_blocks
+from tallyhouse.llm.html_layout import Candidates, Layout
 from tallyhouse.llm.stop_words import STOP_WORDS
 from tallyhouse.llm.texts import decoded
 
@@ -41,7 +43,8 @@ def extract_main_text(
 
     Rows are handled one by one without a shuffle, so repeated rows stay repeated and other columns
     may hold anything; those named like the new ones are replaced. Null or empty HTML, or a page
-    without an article, gives an empty text. Pages are read whole, in time linear in their size.
+    without an article, gives an empty text. Pages are read whole, at any depth, in time linear in
+    their size. Of two equally likely articles the first is taken. No rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -54,11 +57,16 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     page = split_into_blocks(html.removeprefix("\N{BYTE ORDER MARK}"))
-    blocks, in_article = Layout(page, rules.max_link_density).candidates()
-    labels = [classify(block, rules, in_article) for block in blocks]
-    undecided = not {GOOD, BAD, NEARLY_GOOD} & set(labels)
-    labels = inherit(blocks, labels, beyond_edges=GOOD if in_article or undecided else BAD)
-    return " ".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
+    found = Layout(page, rules.max_link_density).candidates()
+    labels = {block.at: classify(block, rules, found.in_article) for block in found.blocks}
+    # Good prose proves nothing where the structure casts doubt on it.
+    for at in (found.doubtful | found.suspect).intersection(labels):
+        labels[at] = BAD if labels[at] == BAD else AMBIGUOUS
+    blocks = _without_loose_suspects(found, labels)
+    undecided = not {GOOD, BAD, NEARLY_GOOD} & {labels[block.at] for block in blocks}
+    beyond_edges = GOOD if found.in_article or undecided else BAD
+    final = inherit(_joined_up(blocks, page), [labels[b.at] for b in blocks], beyond_edges)
+    return " ".join(block.text for block, label in zip(blocks, final) if label == GOOD)
 
 
 def classify(block: Block, rules: BlockRules, in_article: bool) -> str:
@@ -93,8 +101,8 @@ def inherit(blocks: list[Block], labels: list[str], beyond_edges: str) -> list[s
     if GOOD not in labels:
         labels = [GOOD if label == NEARLY_GOOD else label for label in labels]
     positions = range(len(blocks))
-    before = _last_decided(labels, positions)
-    after = _last_decided(labels, positions[::-1])
+    before = _nearest_decided(blocks, labels, positions)
+    after = _nearest_decided(blocks, labels, positions[::-1])
     final = [*labels, BAD if GOOD in labels else beyond_edges]
     for at in reversed(positions):
         if labels[at] in (GOOD, BAD):
@@ -103,28 +111,47 @@ def inherit(blocks: list[Block], labels: list[str], beyond_edges: str) -> list[s
         if element.tag in HEADINGS:
             final[at] = final[at + 1]
             continue
-        sides = {
-            beyond_edges if near is None else labels[near]: near for near in (before[at], after[at])
-        }
+        sides = {near.label or beyond_edges: near for near in (before[at], after[at])}
         if len(sides) == 1:
             (final[at],) = sides
             continue
-        good, bad = (None if sides[s] is None else blocks[sides[s]].element for s in (GOOD, BAD))
-        trusted = labels[at] == NEARLY_GOOD or beyond_edges == GOOD
-        final[at] = GOOD if _leans_good(element, trusted, good, bad) else BAD
+        good, bad = sides[GOOD], sides[BAD]
+        if good.block and bad.block and good.closeness != bad.closeness:
+            is_kept = good.closeness > bad.closeness
+        else:
+            trusted = labels[at] == NEARLY_GOOD or beyond_edges == GOOD
+            is_kept = trusted or (element.tag, element.parent) == ("p", good.block.element.parent)
+        final[at] = GOOD if is_kept else BAD
     return final[:-1]
 
 
-def _leans_good(element: Element, trusted: bool, good: Element | None, bad: Element | None) -> bool:
-    """A neighbour is None where it is the edge of the article or page."""
-    if good and bad and (lead := element.shared_with(good).depth - element.shared_with(bad).depth):
-        return lead > 0
-    return not good or trusted or (element.tag, element.parent) == ("p", good.parent)
+class _Neighbour(NamedTuple):
+    """Without a block, it is the edge of the article or page."""
 
+    block: Block | None = None
+    label: str | None = None
+    closeness: float = math.inf
 
-def _last_decided(labels: list[str], order: range) -> dict[int, int | None]:
-    nearest, last = {}, None
+
+def _nearest_decided(blocks: list[Block], labels: list[str], order: range) -> dict[int, _Neighbour]:
+    """Two blocks are as close in the tree as the least close pair of neighbours between them."""
+    nearest, last, previous = {}, _Neighbour(), 0
     for at in order:
-        nearest[at] = last
-        last = at if labels[at] in (GOOD, BAD) else last
+        closeness = min(last.closeness, blocks[max(at, previous)].closeness)
+        nearest[at], previous = last._replace(closeness=closeness), at
+        last = _Neighbour(blocks[at], labels[at]) if labels[at] in (GOOD, BAD) else nearest[at]
     return nearest
+
+
+def _without_loose_suspects(found: Candidates, labels: dict[int, str]) -> list[Block]:
+    """A suspect block stays only between the first and the last good one."""
+    good = [at for at, label in labels.items() if label == GOOD] or [0]
+    return [b for b in found.blocks if b.at not in found.suspect or good[0] < b.at < good[-1]]
+
+
+def _joined_up(blocks: list[Block], page: Page) -> list[Block]:
+    """Give each block its closeness to the one before it in this list, not in the page."""
+    return blocks[:1] + [
+        block._replace(closeness=min(b.closeness for b in page.blocks[last.at + 1 : block.at + 1]))
+        for last, block in pairwise(blocks)
+    ]

@@ -3,16 +3,30 @@
 Comments, notices and sidebars are prose too, so rules on a block's text cannot tell them from the
 article. Their place can. Many sites mark such parts by element or class name. Where they do not,
 the parts still have a shape: a label on top, a button, a list of links, a run of signed entries.
+
+Only a plain sign removes a block. A sign that a part of the article could show as well makes the
+block *doubtful*, and leaves it to the block rules.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import islice, pairwise
-
-from tallyhouse.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, Block, Element
+from itertools import pairwise
+from typing import NamedTuple
+
+from tallyhouse.llm.html_blocks import (
+    ARTICLE,
+    DOUBTFUL,
+    FURNITURE,
+    HEADINGS,
+    Block,
+    Element,
+    Page,
+    around,
+)
 
 WRAPPERS = ("article", "div", "form", "main", "section")
 # These structure a running text, so what they hold counts for the element around them.
@@ -21,8 +35,8 @@ TEXT_STRUCTURES = frozenset("blockquote dl figure ol table tbody tfoot thead tr
 # How much more a text counts, in the search for the article, for each sign that it belongs to it.
 SIGN_WEIGHT = 4
 HEADLINE_SIGNS = {"h1": 2, "h2": 1}
-# In characters: the least of a paragraph, and the most of a site's motto, a lead and a notice.
-PARAGRAPH, MOTTO, LEAD, NOTICE = 70, 140, 250, 600
+# In characters: the least of a paragraph, and the most of a site's motto and of a lead.
+PARAGRAPH, MOTTO, LEAD = 70, 140, 250
 LINK_BOX_DENSITY = 0.25
 
 # How sites head readers' comments and label adverts, in the languages of the stop words.
@@ -40,52 +54,76 @@ ADVERT_LABEL = re.compile(
 _DATE_OR_COLON = re.compile(r"\d|:$")
 
 
+class Candidates(NamedTuple):
+    """The blocks left to judge, and whether the structure sets them apart as the article.
+
+    The other two are positions in the page. ``doubtful`` blocks should go with their neighbours.
+    ``suspect`` ones look like what follows an article, and belong to it only if it goes on after.
+    """
+
+    blocks: list[Block]
+    in_article: bool
+    doubtful: set[int]
+    suspect: set[int]
+
+
 class Layout:
     """A page's blocks, and what its structure says about them."""
 
-    def __init__(self, page: list[Block], max_link_density: float):
-        self._page, self._max_link_density = page, max_link_density
+    def __init__(self, page: Page, max_link_density: float):
+        self._tree, self._page, self._max_link_density = page, page.blocks, max_link_density
+        self._container = _containers(page)
         self._blocks = _without_marked_furniture(page)
         self._gap_ends = {a.at + 1: b.at for a, b in pairwise(self._blocks) if a.at + 1 < b.at}
         self._prose = [block for block in self._blocks if not self._is_links(block)]
         self._sizes: Counter[Element] = Counter()
         for block in self._prose:
             weight = SIGN_WEIGHT if len(block.text) >= PARAGRAPH else 1
-            self._sizes[_container(block.element)] += weight * len(block.text)
-        self._boxes = {*self._labelled_boxes(), *self._link_boxes(), *self._signed_entries()}
-        self._headlines = self._find_headlines()
-        self._boxes -= {element for led in self._headlines for element in led.path()}
+            self._sizes[self._container[block.element]] += weight * len(block.text)
+        self._siblings = defaultdict(list)
+        for container in self._sizes:
+            self._siblings[container.parent].append(container)
 
-    def candidates(self) -> tuple[list[Block], bool]:
-        """The blocks left to judge, and whether the structure sets them apart as the article."""
+        self._headlines = self._find_headlines()
+        signed, self._dated = self._entries()
+        self._furniture = {*self._labelled_boxes(), *self._link_boxes(), *signed}
+        self._controlled = {
+            e for e in page.elements if e.tag in WRAPPERS and e.has_control and not e.holds_code
+        }
+        self._boxes = (self._furniture | self._dated | self._controlled) - around(self._headlines)
+
+    def candidates(self) -> Candidates:
         if not self._prose:
-            return [], False
-        body = max(self._sizes, key=self._weight)
+            return Candidates([], False, set(), set())
+        named = {element for element in self._tree.elements if element.role == DOUBTFUL}
+        boxed = self._tree.within(self._boxes | named)
+        body = max(self._sizes, key=lambda container: self._weight(container, container in boxed))
         article, headline = self._extent(body), self._headlines.get(body)
         start, end = article.span() if article else (0, len(self._page))
         if headline and (not article or headline.at < start):
             start = headline.at
-        boxes = self._boxes - set(body.path())
-        blocks = [
-            block
-            for block in self._blocks
-            if start <= block.at < end and boxes.isdisjoint(block.element.path())
-        ]
-        return _before_comments(blocks), bool(article)
 
-    def _weight(self, container: Element) -> float:
+        def places(elements: set[Element]) -> set[int]:
+            inside = self._tree.within(elements - around([body, *self._headlines]))
+            return {block.at for block in self._blocks if block.element in inside}
+
+        removed, suspect = places(self._furniture), places(self._controlled)
+        doubtful = places(named | self._dated)
+        blocks = [b for b in self._blocks if start <= b.at < end and b.at not in removed]
+        suspect |= _under_comments_heading(blocks)
+        return Candidates(blocks, bool(article), doubtful, suspect)
+
+    def _weight(self, container: Element, is_boxed: bool) -> float:
         headline = self._headlines.get(container)
         signs = HEADLINE_SIGNS[headline.element.tag] if headline else 0
-        signs += any(outer.role == ARTICLE for outer in container.path())
-        signs += any(outer.tag == "article" for outer in container.path())
-        signs -= not self._boxes.isdisjoint(container.path())
+        signs += container.in_marked_article + container.in_article - is_boxed
         return self._sizes[container] * SIGN_WEIGHT**signs
 
     def _extent(self, body: Element) -> Element | None:
         """The element that holds the whole article, given the one that holds most of its text."""
         parts = [element for element in body.path() if element.n_blocks < len(self._page)]
         whole = [part for part in parts if not self._is_continued(part)]
-        headed = {outer for line in self._headlines.values() for outer in line.element.path()}
+        headed = around(line.element for line in self._headlines.values())
         stands_out = body in self._headlines or self._sizes[body] > self._sizes.total() / 2
         choices = [
             *(element for element in body.path() if element.tag == "article"),
@@ -97,8 +135,8 @@ class Layout:
 
     def _is_continued(self, part: Element) -> bool:
         """Whether a sibling carries the same text: by its mark, its element or its place."""
-        for other in self._sizes:
-            if other.parent is not part.parent or other is part or other in self._boxes:
+        for other in self._siblings[part.parent]:
+            if other is part or other in self._boxes:
                 continue
             follows_lead = (
                 part.n_chars <= LEAD < other.n_chars
@@ -136,9 +174,9 @@ class Layout:
             is_first_phrase = not (seen_h1 or waiting or headlines) and block.text.count(" ") > 1
             if tag == "h1" or (tag == "h2" and is_first_phrase):
                 waiting, seen_h1 = block, seen_h1 or tag == "h1"
-                headlines.setdefault(_container(block.element), block)
+                headlines.setdefault(self._container[block.element], block)
             elif waiting and len(block.text) >= PARAGRAPH:
-                headlines.setdefault(_container(block.element), waiting)
+                headlines.setdefault(self._container[block.element], waiting)
                 waiting = None
         return headlines
 
@@ -154,59 +192,66 @@ class Layout:
         return 0
 
     def _labelled_boxes(self) -> Iterator[Element]:
-        """Wrappers that a label announces as comments or an advert, and notices with a button."""
-        for block in self._blocks:
-            is_advert = ADVERT_LABEL.match(block.text)
-            n_levels = block.element.depth - _container(block.element).depth + 1
-            for box in islice(block.element.path(), n_levels):
-                on_top, is_small = box.first == block.at, box.n_chars <= NOTICE
-                if box.tag in WRAPPERS and (
-                    (on_top and COMMENTS_LABEL.fullmatch(block.text))
-                    or (is_small and on_top and is_advert)
-                    or (is_small and box.has_control and block.element.tag != "pre")
-                ):
-                    yield box
+        """Wrappers whose first block announces comments or an advert, out to its container."""
+        labels = {
+            block.at: self._container[block.element].depth
+            for block in self._blocks
+            if ADVERT_LABEL.match(block.text) or COMMENTS_LABEL.fullmatch(block.text)
+        }
+        for box in self._tree.elements if labels else ():
+            top = self._page[box.first]
+            is_chapter = box.in_article and box.tag == "section" and _heads_comments(top)
+            if box.tag in WRAPPERS and box.depth >= labels.get(top.at, math.inf) and not is_chapter:
+                yield box
 
     def _link_boxes(self) -> Iterator[Element]:
         """Innermost wrappers that are to a good part lists of links."""
         linked: Counter[Element] = Counter()
         for block in filter(self._is_links, self._blocks):
-            linked[_container(block.element)] += len(block.text)
-        outer = {above for inner in self._sizes if inner.parent for above in inner.parent.path()}
+            linked[self._container[block.element]] += len(block.text)
+        outer = around(inner.parent for inner in self._sizes)
         for box, size in linked.items():
             if box.tag in WRAPPERS and box not in outer and size > LINK_BOX_DENSITY * box.n_chars:
                 yield box
 
-    def _signed_entries(self) -> list[Element]:
-        """Siblings that each open with a byline, or with a name and close with a reply link."""
+    def _entries(self) -> tuple[set[Element], set[Element]]:
+        """Siblings that each open with a short line: those that are signed, and those only dated.
 
-        def is_signed(entry: Element) -> bool:
+        A comment has a link to its author or for a reply. A number or a colon alone may as well
+        head the steps of a guide or the years of a timeline.
+        """
+        signed, dated = set(), set()
+        for entry in (part for part in self._sizes if part.n_blocks > 1):
             top, bottom = self._page[entry.first], self._page[entry.span()[1] - 1]
-            is_line = len(top.text) < PARAGRAPH and top.element.tag not in HEADINGS
-            is_dated = top.link_density > 0 or bool(_DATE_OR_COLON.search(top.text))
+            if len(top.text) >= PARAGRAPH or top.element.tag in HEADINGS:
+                continue
             has_reply = self._is_links(bottom) and len(bottom.text) < PARAGRAPH
-            return is_line and (has_reply or (is_dated and top.text[-1] not in ".?!"))
-
-        entries = [part for part in self._sizes if part.n_blocks > 1 and is_signed(part)]
-        threads = Counter((entry.parent, entry.tag) for entry in entries)
-        return [entry for entry in entries if threads[entry.parent, entry.tag] > 1]
+            is_byline = top.text[-1] not in ".?!"
+            if has_reply or (is_byline and top.link_density > 0):
+                signed.add(entry)
+            elif is_byline and _DATE_OR_COLON.search(top.text):
+                dated.add(entry)
+        threads = Counter((entry.parent, entry.tag) for entry in signed | dated)
+        lone = {entry for entry in signed | dated if threads[entry.parent, entry.tag] == 1}
+        return signed - lone, dated - lone
 
     def _is_links(self, block: Block) -> bool:
         return block.link_density > self._max_link_density and not block.ends_sentence
 
 
-def _without_marked_furniture(page: list[Block]) -> list[Block]:
+def _without_marked_furniture(page: Page) -> list[Block]:
     """A mark does not count on a frame: a wrapper around the headline and most of the page.
 
     If that leaves no sign of an article, a wrapper around most of the page is a frame without a
     headline too, provided that it holds furniture of its own and its name leaves room for doubt.
     """
-    most = sum(len(block.text) for block in page) / 2
-    marks = [{e for e in block.element.path() if e.role == FURNITURE} for block in page]
-    large = {e for e in set().union(*marks) if e.tag in WRAPPERS and e.n_chars > most}
+    most = sum(len(block.text) for block in page.blocks) / 2
+    marked = {element for element in page.elements if element.role == FURNITURE}
+    large = {e for e in marked if e.tag in WRAPPERS and e.n_chars > most}
 
     def inside(frames: set[Element]) -> list[Block]:
-        return [block for block, marked in zip(page, marks) if marked <= frames]
+        furniture = page.within(marked - frames)
+        return [block for block in page.blocks if block.element not in furniture]
 
     frames = {e for e in large if e.holds_article}
     doubtful = {e for e in large if e.holds_furniture and not e.plainly_named}
@@ -219,23 +264,30 @@ def _without_marked_furniture(page: list[Block]) -> list[Block]:
 
 def _suggests_article(block: Block) -> bool:
     is_paragraph = len(block.text) * (1 - block.link_density) >= PARAGRAPH
-    return is_paragraph or any(element.role == ARTICLE for element in block.element.path())
+    return is_paragraph or block.element.in_marked_article
 
 
-def _before_comments(blocks: list[Block]) -> list[Block]:
-    """Comments without a wrapper of their own start at their heading, below some text."""
-    for at, block in enumerate(blocks[2:], start=2):
-        if block.element.tag in HEADINGS and COMMENTS_LABEL.fullmatch(block.text):
-            return blocks[:at]
-    return blocks
+def _heads_comments(block: Block) -> bool:
+    return block.element.tag in HEADINGS and bool(COMMENTS_LABEL.fullmatch(block.text))
+
+
+def _under_comments_heading(blocks: list[Block]) -> set[int]:
+    """From such a heading, below some text, up to the next one that is not subordinate to it."""
+    found, heading = set(), None
+    for block in blocks[2:]:
+        tag = block.element.tag
+        if tag in HEADINGS and (heading is None or tag <= heading):
+            heading = tag if _heads_comments(block) else None
+        if heading:
+            found.add(block.at)
+    return found
 
 
-def _container(element: Element) -> Element:
-    """The innermost element that groups a block with others or is marked as the article."""
-    return next(
-        outer
-        for outer in element.path()
-        if (outer.n_blocks > 1 and outer.tag not in TEXT_STRUCTURES)
-        or outer.tag in ("article", "main")
-        or not outer.parent
-    )
+def _containers(page: Page) -> dict[Element, Element]:
+    """For each element, the innermost one that groups blocks or is marked as the article."""
+    found = {}
+    for element in page.elements:
+        groups = element.n_blocks > 1 and element.tag not in TEXT_STRUCTURES
+        is_own = groups or element.tag in ("article", "main") or not element.parent
+        found[element] = element if is_own else found[element.parent]
+    return found

@@ -1,9 +1,11 @@
 """All pages here are made up for the tests."""
 
+import random
 import re
 import time
 from html import unescape
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -11,7 +13,8 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm.html_extraction import extract_main_text, main_text
 from tallyhouse.llm.queries import page_texts
-from tests.llm.corpus import prose, with_clashes
+from tallyhouse.llm.stop_words import STOP_WORDS
+from tests.llm.corpus import prose, with_clashes, write_table
 from tests.llm.pages import STYLES, Page
 
 FIRST, SECOND, ASIDE, COMMENT = prose(1, 90), prose(2, 70), prose(3, 45), prose(4, 50)
@@ -187,3 +190,68 @@ def test_generated_pages_give_exactly_their_article(spark, data_dir):
         expected[page["page_id"]] = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
     found = page_texts(spark, str(data_dir / "sf0.01")).collect()
     assert {row.page_id: row.text for row in found} == expected
+
+
+CHAPTER = f"<h2>Findings</h2><p>{ASIDE}</p>"
+ARTICLE_PARTS = {
+    **{
+        name: f"<section id={name}>{CHAPTER}</section>"
+        for name in ("discussion", "related-work", "side-effects", "social-impact")
+    },
+    "steps": f"<ol><li><p>Step 1<p>{ASIDE}<li><p>Step 2<p>{COMMENT}</ol>",
+    "timeline": f"<div><p>1914<p>{ASIDE}</div><div><p>1918<p>{COMMENT}</div>",
+    "chapter on comments": f"<h2>Comments</h2><p>{COMMENT}</p>{CHAPTER}",
+    "section on comments": f"<section><h2>Comments</h2><p>{COMMENT}</section>{CHAPTER}",
+    "code sample": "<div><p>Python</p><button></button><div><code>print(1)</code></div></div>",
+}
+
+
+@pytest.mark.parametrize("after", ["", BODY], ids=["last", "inside"])
+@pytest.mark.parametrize("part", ARTICLE_PARTS)
+def test_parts_of_an_article_that_resemble_furniture_stay(part, after):
+    article = f"<h2>A title</h2>{BODY}{ARTICLE_PARTS[part]}{after}"
+    page = f"<nav>{MENU}</nav><article class='post topic-social'>{article}</article>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", article).split())
+
+
+@pytest.mark.parametrize("n", [0, 300, 20_000])
+@pytest.mark.parametrize("tag", ["<font>", "<div>"])
+def test_marks_count_at_any_depth(tag, n):
+    furniture = f"<aside>{ASIDE}</aside><div class=comments>{COMMENT}</div><p hidden>{NOTICE}"
+    assert main_text(f"{tag * n}<article>{STORY}{furniture}</article>") == STORY_TEXT
+
+
+@pytest.mark.parametrize("n_paragraphs", [1, 3, 30])
+def test_an_advert_is_dropped_at_any_length(n_paragraphs):
+    advert = f"<div><p>Advertisement{f'<p>{ASIDE}' * n_paragraphs}</div>"
+    assert main_text(f"{MENU}<article>{STORY}{advert}</article>") == STORY_TEXT
+
+
+def two_plain_passes(blocks: list[tuple[str, bool]]) -> str:
+    """Of texts that are or are not a link, on a page whose structure tells nothing."""
+
+    def judge(text: str, is_link: bool) -> bool | None:
+        words = text.lower().replace(".", "").split()
+        density = sum(word in STOP_WORDS for word in words) / len(words)
+        return False if is_link else None if len(text) < 70 else density >= 0.2
+
+    labels = [False, *(judge(*block) for block in blocks), False]
+
+    def nearest(side: list[bool | None]) -> bool:
+        return next(label for label in side if label is not None)
+
+    numbered = enumerate((text for text, _ in blocks), start=1)
+    return " ".join(text for at, text in numbered if nearest(labels[at::-1]) & nearest(labels[at:]))
+
+
+def test_query_equals_the_two_plain_passes_on_flat_pages(spark, tmp_path):
+    kinds = [*((text, False) for text in (FIRST, SECOND, "Short.", "spam " * 50)), ("Go", True)]
+    dice = random.Random(0)
+    pages = [[*dice.choices(kinds, k=9), kinds[0], *dice.choices(kinds, k=3)] for _ in range(300)]
+    html = [
+        "".join(f"<div>{'<a href=/>' * is_link}{text}</div>" for text, is_link in page)
+        for page in pages
+    ]
+    write_table(tmp_path, "pages", pa.table({"page_id": range(300), "url": html, "html": html}))
+    found = sorted(page_texts(spark, str(tmp_path)).collect())
+    assert [row.text for row in found] == list(map(two_plain_passes, pages))
