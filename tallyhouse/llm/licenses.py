@@ -2,33 +2,50 @@
 
 The canonical form follows the public SPDX matching guidelines: case, punctuation, white space,
 list markers, copyright lines and equivalent spellings make no difference. Any other word does.
+
+Only an entire licence or notice counts as that licence. To find one inside other text, the lines
+that begin like a known licence are followed for about its length, and those passages are digested.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+from operator import or_
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.license_notices import RIGHTS_RESERVED, notices
+from tallyhouse.scratch import write_and_reload
 
 TEXTS_FOLDER = Path(__file__).parent / "license_texts"
 # Digests and short ids: this many take under 100 MB on each executor.
 MAX_BROADCAST_DIGESTS = 500_000
-SCOPES = ("document", "paragraph", "line")
-
-# Licences too long to ship as text: the SHA-256 of each, as ``license_digests`` computes it.
-LONG_LICENSES = {
-    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
-    "CC0-1.0": "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf",
-    "GFDL-1.3-only": "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",
-    "GPL-2.0-only": "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367",
-    "GPL-3.0-only": "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
-    "LGPL-2.1-only": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
-    "LGPL-3.0-only": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
-    "MPL-2.0": "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",
-}
+SCOPES = ("document", "paragraph", "line", "passage")
+DOCUMENT, PARAGRAPH = 0, 1
+# In canonical characters: what a line must share with the start of a licence, the least of an entry
+# that is sought over several lines, and the least of a paragraph that hints at a licence.
+OPENING, SHORTEST_PASSAGE, SHORTEST_HINT = 12, 120, 150
+# Openings become part of the plan. A catalogue has one for each licence at most.
+MAX_OPENINGS = 20_000
+# Spellings, and a reservation of rights, make a passage this much longer or shorter.
+LENGTH_SLACK, LENGTH_SLACK_SHARE = 32, 0.005
+
+RESTRICTED = "LicenseRef-Additional-Restrictions"
+# Wordings, without spaces, that take back what a licence beside them grants.
+_RESTRICTION = (
+    "commercialuse(?:is)?(?:strictly)?(?:forbidden|prohibited|notallowed|notpermitted)"
+    "|(?:noncommercial|personal|research|evaluation)(?:use|purposes)only"
+    "|not(?:beused)?forcommercial|nocommercialuse|proprietaryandconfidential"
+)
+# Each of those holds one of these, which are far cheaper to look for.
+_RESTRICTION_CUES = ("commercial", "useonly", "purposesonly", "proprietary")
+
+# Licences too long to ship as text, as ``license_digests`` describes them. One that ends with
+# advice on how to apply it is listed with that appendix and without.
+LONG_LICENSES = TEXTS_FOLDER / "long_licenses.csv"
 
 # Spellings that mean the same in a licence, without spaces. Stems cover their longer forms.
 EQUIVALENT_SPELLINGS = {
@@ -58,9 +75,10 @@ EQUIVALENT_SPELLINGS = {
 
 _LINE_START = r"^[^\p{L}\p{N}©\n]*+"
 # A line that merely begins with the word, as a wrapped "copyright notice" may, is licence text.
+# So is a further sentence on the line.
 _COPYRIGHT = (
     r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[\[<{])|©|(?<=\()c\)[ \t]*+\d{4})"
-    r".*?(?=all rights reserved|$)"
+    r".*?(?:(?=all rights reserved|$)|(?<=\p{L}{2}\.)[ \t])"
 )
 _LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t]+\S)"
 _LINE_NOISE = f"(?md){_LINE_START}(?:{_COPYRIGHT}|{_LIST_MARKER})"
@@ -91,69 +109,129 @@ def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per ``doc_id``: all ``licenses`` found, the main ``license`` and its ``match_scope``.
 
-    The entire ``text``, each entire paragraph and each entire line is digested and joined to the
-    digests of the ``catalogue``, by default ``known_licenses`` and ``LONG_LICENSES``. A mention
-    inside a sentence is no match. The main licence is that of the widest match, the first by name
-    on a tie; a bare "All rights reserved" counts only if nothing is granted. Texts are not
-    shuffled.
+    The entire ``text``, each paragraph, each line and each passage that may be a licence is
+    digested and joined to the digests of the ``catalogue``, by default ``known_licenses`` and
+    ``LONG_LICENSES``. A mention inside a sentence is no match. The main licence is that of the
+    first of ``SCOPES``, then the first by name. A bare "All rights reserved" counts only if nothing
+    is granted, and ``RESTRICTED`` comes first if other text limits a grant. ``partial_licenses``
+    are those of which only a paragraph is there, as in an altered copy. Texts are not shuffled.
 
     A document that is null, empty or without a match has no licences and a null ``license``. Rows
-    that share a ``doc_id``, or have none, are one document. Other columns are ignored.
+    that share a ``doc_id``, or have none, are one document. Other columns are ignored, and no rows
+    give no rows.
     """
     spark = docs.sparkSession
     known = _built_in_digests(spark) if catalogue is None else license_digests(catalogue)
+    known = write_and_reload(known)
+    parts = _digests(docs.select("doc_id", "text"), "doc_id", _lengths_by_opening(known))
+    known = known.select("digest", "license", "is_entire")
     if known.count() <= MAX_BROADCAST_DIGESTS:
         known = F.broadcast(known)
-    reserved = F.col("license") == RIGHTS_RESERVED
-    match = F.when(F.col("license").isNotNull(), F.struct(reserved, "scope", "license"))
-    main = F.array_min("matches")
+
+    def match(rank: Column, scope: Column, name: Column) -> Column:
+        return F.struct(rank.alias("rank"), scope.alias("scope"), name.alias("license"))
+
+    name, is_entire, best = F.col("license"), F.col("is_entire"), F.array_min("matches")
+    found = match((name == RIGHTS_RESERVED).cast("int"), F.col("scope"), name)
+    is_limited = F.col("restricts") & (best["rank"] == 0) & (best["scope"] != DOCUMENT)
+    limited = F.array_append("matches", match(F.lit(-1), best["scope"], F.lit(RESTRICTED)))
     return (
-        _digests(docs.select("doc_id", "text"), "doc_id")
-        .join(known, "digest", "left")
+        parts.join(known, "digest", "left")
         .groupBy("doc_id")
-        .agg(F.collect_set(match).alias("matches"))
+        .agg(
+            F.collect_set(F.when(is_entire, found)).alias("matches"),
+            F.collect_set(F.when(~is_entire, name)).alias("hints"),
+            F.bool_or("restricts").alias("restricts"),
+        )
+        .withColumn("matches", F.when(is_limited, limited).otherwise(F.col("matches")))
         .select(
             "doc_id",
-            main["license"].alias("license"),
-            F.get(F.lit(list(SCOPES)), main["scope"]).alias("match_scope"),
+            best["license"].alias("license"),
+            F.get(F.lit(list(SCOPES)), best["scope"]).alias("match_scope"),
             F.array_sort(F.array_distinct("matches.license")).alias("licenses"),
+            F.array_sort(F.array_except("hints", "matches.license")).alias("partial_licenses"),
         )
     )
 
 
-def license_digests(catalogue: DataFrame, min_paragraph: int = 150) -> DataFrame:
-    """The ``digest`` and ``license`` of each entire text of a catalogue.
+def license_digests(catalogue: DataFrame) -> DataFrame:
+    """``license``, ``digest``, ``opening`` and ``length`` of each text of a catalogue.
 
-    Long paragraphs that occur in one licence only are listed too, and find it inside other text.
+    Long paragraphs that occur in one licence only are listed too, as not ``is_entire``.
     """
-    parts = _digests(catalogue.select("license", "text").dropna(), "license")
+    parts = _digests(catalogue.select("license", "text").dropna(), "license", {})
     paragraphs = (
-        parts.where((F.col("scope") == 1) & (F.col("length") >= min_paragraph))
+        parts.where((F.col("scope") == PARAGRAPH) & (F.col("length") >= SHORTEST_HINT))
         .groupBy("digest")
         .agg(F.min("license").alias("license"), F.max("license").alias("last"))
         .where("license = last")
+        .selectExpr("license", "digest", "false AS is_entire")
     )
-    entire = parts.where("scope = 0 AND length > 0")
-    return entire.select("digest", "license").union(paragraphs.drop("last")).distinct()
+    entire = parts.where((F.col("scope") == DOCUMENT) & (F.col("length") > 0))
+    entire = entire.selectExpr("license", "opening", "length", "digest", "true AS is_entire")
+    return entire.unionByName(paragraphs, allowMissingColumns=True).distinct()
 
 
 def _built_in_digests(spark: SparkSession) -> DataFrame:
-    entries = [
-        F.struct(F.unhex(F.lit(digest)).alias("digest"), F.lit(spdx_id).alias("license"))
-        for spdx_id, digest in LONG_LICENSES.items()
-    ]
-    long_ones = spark.range(1, numPartitions=1).select(F.inline(F.array(entries)))
+    entries = F.explode(F.lit(LONG_LICENSES.read_text(encoding="utf-8").splitlines()[1:]))
+    fields = spark.range(1, numPartitions=1).select(entries).select(F.split("col", ",").alias("f"))
+    long_ones = fields.selectExpr("f[0]", "f[1]", "int(f[2])", "unhex(f[3])", "true")
     return license_digests(known_licenses(spark)).union(long_ones)
 
 
-def _digests(rows: DataFrame, key: str) -> DataFrame:
-    """The ``scope``, canonical ``length`` and ``digest`` of each part of each text."""
+def _lengths_by_opening(known: DataFrame) -> dict[str, set[int]]:
+    """How long a licence is that begins in a given way, under any of its spellings."""
+    sought = known.where(F.col("length") >= SHORTEST_PASSAGE).select("opening", "length").distinct()
+    entries, lengths = sought.limit(MAX_OPENINGS + 1).collect(), defaultdict(set)
+    if len(entries) > MAX_OPENINGS:
+        raise ValueError(f"Scan for at most {MAX_OPENINGS} full licence texts at a time.")
+    for opening, length in entries:
+        respelled = (opening.replace(usual, other) for other, usual in EQUIVALENT_SPELLINGS.items())
+        for start in (opening, *respelled):
+            lengths[start[:OPENING]].add(length)
+    return lengths
+
+
+def _passages(lines: Column, lengths: dict[str, set[int]]) -> Column:
+    """The runs of whole lines that begin like a licence and are about as long."""
+    if not lengths:
+        return F.array()
+    table = F.create_map(*(F.lit(side) for at in lengths for side in (at, sorted(lengths[at]))))
+
+    def opening(line: Column) -> Column:
+        return F.left(line, F.lit(OPENING))
+
+    def runs(first: Column, length: Column) -> Column:
+        slack = LENGTH_SLACK + LENGTH_SLACK_SHARE * length
+        onward = F.slice(lines, first + 1, length)
+
+        def add_line(ends: Column, line: Column) -> Column:
+            near = F.filter(ends, lambda end: end >= length - slack)
+            longer = F.array_prepend(near, ends[0] + F.length(line))
+            return F.when(ends[0] > length + slack, ends).otherwise(longer)
+
+        line_ends = F.aggregate(onward, F.array(F.lit(0)), add_line)
+        return F.transform(line_ends, lambda end: F.left(F.array_join(onward, ""), end))
+
+    def from_line(first: Column) -> Column:
+        return F.flatten(F.transform(table[opening(lines[first])], lambda n: runs(first, n)))
+
+    firsts = F.transform(lines, lambda line, at: F.when(opening(line).isin(*lengths), at))
+    return F.flatten(F.transform(F.array_compact(firsts), from_line))
+
+
+def _digests(rows: DataFrame, key: str, lengths_by_opening: dict[str, set[int]]) -> DataFrame:
+    """The ``scope`` and the canonical ``opening``, ``length`` and ``digest`` of each text's parts.
+
+    An entire text also tells whether it ``restricts`` the use of a work.
+    """
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     for old, new in (("\r\n", "\n"), ("\r", "\n"), ("&", "and")):
         text = F.replace(text, F.lit(old), F.lit(new))
     # Only line breaks and the letters and digits of any script are left.
     bare = F.regexp_replace(F.regexp_replace(text, _LINE_NOISE, ""), r"[^a-z\p{L}\p{N}\n]+", "")
-    parts = F.array(F.array("bare"), F.split("bare", "\n\n"), F.split("bare", "\n"))
+    passages = _passages(F.col("lines"), lengths_by_opening)
+    parts = F.array(F.array("bare"), F.split("bare", "\n\n"), "lines", passages)
 
     part = F.replace("part", F.lit("\n"))
     for variant, canonical in EQUIVALENT_SPELLINGS.items():
@@ -161,15 +239,20 @@ def _digests(rows: DataFrame, key: str) -> DataFrame:
     # The phrase belongs to the copyright line, unless it is all that a line says.
     alone = (F.col("part") == _RESERVED) | ~F.col("part").contains(_RESERVED)
     canonical = F.when(alone, F.col("part")).otherwise(F.replace("part", F.lit(_RESERVED)))
+    may_restrict = reduce(or_, map(F.col("part").contains, _RESTRICTION_CUES))
+    restricts = (F.col("scope") == DOCUMENT) & may_restrict & F.col("part").rlike(_RESTRICTION)
     return (
         rows.select(key, bare.alias("bare"))
+        .withColumn("lines", F.split("bare", "\n"))
         .select(key, F.posexplode(parts).alias("scope", "parts"))
         .select(key, "scope", F.explode("parts").alias("part"))
         .withColumn("part", part)
         .select(
             key,
             "scope",
+            F.left(canonical, F.lit(2 * OPENING)).alias("opening"),
             F.length(canonical).alias("length"),
             F.unhex(F.sha2(canonical, 256)).alias("digest"),
+            restricts.alias("restricts"),
         )
     )

@@ -1,13 +1,24 @@
 """The copyright holders here are made up for the tests."""
 
+import random
+import re
 import textwrap
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.llm.license_notices import RIGHTS_RESERVED
-from tallyhouse.llm.licenses import TEXTS_FOLDER, known_licenses, read_license_folder, scan_licenses
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tallyhouse.llm.licenses import (
+    EQUIVALENT_SPELLINGS,
+    RESTRICTED,
+    TEXTS_FOLDER,
+    known_licenses,
+    read_license_folder,
+    scan_licenses,
+)
+from tallyhouse.llm.queries import document_licenses
+from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose, with_clashes, write_table
 
 MIT = (TEXTS_FOLDER / "MIT.txt").read_text()
 BSD = (TEXTS_FOLDER / "BSD-3-Clause.txt").read_text()
@@ -15,7 +26,9 @@ ZLIB = (TEXTS_FOLDER / "Zlib.txt").read_text()
 RESPELLED_MIT = MIT.upper().replace('"', "“").replace("SUBLICENSE", "SUB-LICENCE")
 GPL_NOTICE = "This work is licensed under the GNU General Public License, version 3."
 GPL_HEADER = (TEXTS_FOLDER / "GPL-3.0-or-later_header.txt").read_text()
-WHOLE, PARAGRAPH, LINE = "document", "paragraph", "line"
+BSD_2 = (TEXTS_FOLDER / "BSD-2-Clause.txt").read_text()
+WARRANTY = MIT.split("\n\n")[-1]
+WHOLE, PASSAGE, LINE = "document", "passage", "line"
 
 CASES = [
     (f"Copyright (c) 2021 Ann Example\n\n{MIT}", "MIT", WHOLE),
@@ -24,17 +37,27 @@ CASES = [
     (ZLIB.replace("acknowledgment", "acknowledgement").replace(" and ", " & "), "Zlib", WHOLE),
     (BSD.replace("1.", "*").replace("2.", "(b)").replace("holder", "owner"), "BSD-3-Clause", WHOLE),
     (f"Copyright 1999 Example. All rights reserved.\n{BSD}", "BSD-3-Clause", WHOLE),
-    (f"{prose(1)}\n\n{MIT}\n{prose(2)}", "MIT", PARAGRAPH),
+    (f"{prose(1)}\n\n{MIT}\n{prose(2)}", "MIT", PASSAGE),
     (f"{prose(1, 50_000)}\nReleased under the MIT Licence", "MIT", LINE),
     ("Text.\nAll rights reserved.\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", LINE),
     ("Text.\nLicensed under the Apache License, Version 2.0.", "Apache-2.0", LINE),
     (GPL_NOTICE, "GPL-3.0-only", WHOLE),
-    (f"{GPL_HEADER}\nint x;", "GPL-3.0-or-later", PARAGRAPH),
-    (GPL_HEADER.replace("3", "2"), "GPL-2.0-or-later", PARAGRAPH),
-    (GPL_HEADER.replace("GNU", "GNU Affero"), "AGPL-3.0-or-later", PARAGRAPH),
+    (f"{GPL_HEADER}\nint x;", "GPL-3.0-or-later", PASSAGE),
+    (GPL_HEADER.replace("3", "2"), "GPL-2.0-or-later", PASSAGE),
+    (GPL_HEADER.replace("GNU", "GNU Affero"), "AGPL-3.0-or-later", PASSAGE),
     ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", "GPL-2.0-or-later", LINE),
     ("Text.\n(c) 2020 Example. All Rights Reserved", RIGHTS_RESERVED, LINE),
     (" ".join(MIT.replace("free of charge", "for a fee").split()), None, None),
+    (MIT.replace("free of charge", "for a fee"), None, None),
+    (f"Proprietary. You may not copy or use this. All rights reserved.\n\n{WARRANTY}", None, None),
+    (f"{MIT}\nCommercial use is forbidden.", RESTRICTED, PASSAGE),
+    (f"Copyright 2020 Ann. For personal use only.\n{MIT}", RESTRICTED, PASSAGE),
+    (f"{MIT.rstrip()} Except on Sundays.", None, None),
+    (f"BSD 2-Clause License\n\nCopyright (c) 2020, Example\n\n{BSD_2}", "BSD-2-Clause", PASSAGE),
+    (f"Copyright The Example Authors\n{BSD_2}", "BSD-2-Clause", PASSAGE),
+    (f"/*\n{textwrap.indent(BSD_2, ' * ')} */\nint x;", "BSD-2-Clause", PASSAGE),
+    (f"Notice\n{textwrap.fill(RESPELLED_MIT, 40)}\nEnd", "MIT", PASSAGE),
+    ("Copyright 2020 Ann. Released under the MIT License.", "MIT", WHOLE),
     ("It is not released under the MIT License.", None, None),
     ("Licensed under the Apache License, Version 3.0.", None, None),
     ("Copyright 2020 Example", None, None),
@@ -48,10 +71,34 @@ def test_variants_match_and_changed_words_do_not(spark):
     found = sorted(scanned.collect())
     assert [(row.license, row.match_scope) for row in found] == [case[1:] for case in CASES]
     assert found[8].licenses == ["CC-BY-NC-4.0", RIGHTS_RESERVED] and found[-1].licenses == []
+    altered = (row for row, (text, *_) in zip(found, CASES) if "for a fee" in (text or ""))
+    assert [row[-2:] for row in altered] == [([], []), ([], ["MIT"])]
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and not any(x in plan for x in ("Python", "Arrow", "RDD"))
 
 
+def test_query_agrees_with_trying_every_run_of_lines(spark, tmp_path):
+    def canonical(text: str) -> str:
+        text = re.sub(r"(?m)^\W*\d\. |[\W_]", "", text.lower())
+        for variant, usual in EQUIVALENT_SPELLINGS.items():
+            text = text.replace(variant, usual)
+        return text
+
+    full_texts = {"MIT": MIT, "BSD-2-Clause": BSD_2, "BSD-3-Clause": BSD, "Zlib": ZLIB}
+    known = {canonical(text): name for name, text in full_texts.items()}
+
+    def plain(text: str) -> list[str]:
+        lines = [canonical(line) for line in text.splitlines()]
+        runs = ("".join(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2))
+        return sorted({known[run] for run in runs if run in known})
+
+    dice, pieces = random.Random(0), [*full_texts.values(), WARRANTY, prose(1), "", MIT[:-40]]
+    texts = [dice.choice(["\n", " "]).join(dice.choices(pieces, k=3)) for _ in range(60)]
+    write_table(tmp_path, "documents", document_table(enumerate(texts)))
+    found = sorted(document_licenses(spark, str(tmp_path)).collect())
+    assert [row.licenses for row in found] == list(map(plain, texts))
+
+
 def test_every_entry_of_the_catalogue_finds_only_itself(spark):
     entries = known_licenses(spark).withColumnRenamed("license", "doc_id")
     assert all(row.licenses == [row.doc_id] for row in scan_licenses(entries).collect())
@@ -62,9 +109,9 @@ def test_an_own_catalogue_and_repeated_rows(spark):
     catalogue = spark.createDataFrame(entries, "license string, text string")
     docs = documents(spark, [(1, "USE IT FREELY"), (1, "USE IT FREELY"), (None, "x"), (2, "")])
     assert {row.doc_id: row[1:] for row in scan_licenses(docs, catalogue).collect()} == {
-        1: ("A", WHOLE, ["A", "B"]),
-        None: (None, None, []),
-        2: (None, None, []),
+        1: ("A", WHOLE, ["A", "B"], []),
+        None: (None, None, [], []),
+        2: (None, None, [], []),
     }
     assert scan_licenses(docs.limit(0), catalogue).collect() == []
 
@@ -84,8 +131,10 @@ def test_long_licences_are_known_by_their_digests(spark):
     if not all((folder / name).exists() for name in files.values()):
         pytest.skip("This system keeps no copies of the common licences.")
     texts = [(folder / name).read_text().upper().replace("\n", "\r\n") for name in files.values()]
+    texts += [texts[0].partition("APPENDIX: HOW")[0], f"Our terms:\n{texts[4]}\nThanks."]
     found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
-    assert [(row.license, row.match_scope) for row in found] == [(name, WHOLE) for name in files]
+    expected = [*((name, WHOLE) for name in [*files, "Apache-2.0"]), ("GPL-3.0-only", PASSAGE)]
+    assert [(row.license, row.match_scope) for row in found] == expected
 
 
 def test_a_folder_of_files_is_a_catalogue(spark, tmp_path):
