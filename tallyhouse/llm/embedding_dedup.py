@@ -6,12 +6,16 @@ A unit vector u is stored as s * q + e, with q in int8 and the length of e known
 
 by the Cauchy-Schwarz inequality. Tiles of q are multiplied, and only the pairs that this leaves
 possibly, but not certainly, above the threshold are computed again in double precision.
+
+Each vector is quantised and stored once. A pair of tiles reads their codes, and their full vectors
+only if some pair is in doubt.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.blocks import Blocks, block_name, block_pairs, named_pairs
 from tallyhouse.llm.forest import Forest
+from tallyhouse.llm.texts import slices
 from tallyhouse.llm.vectors import as_matrix, is_finite
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.scratch import write_and_reload
@@ -35,24 +41,25 @@ ROUNDING_SLACK = 1e-5
 
 
 class Tile(NamedTuple):
-    vectors: np.ndarray
-    squares: np.ndarray  # of their lengths
     codes: np.ndarray
     scale: np.ndarray
     error: np.ndarray
 
 
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing."""
+    _, exponents = np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))
+    return np.ldexp(vectors.astype(np.float64), -exponents)
+
+
 def quantise(vectors: np.ndarray) -> Tile:
     """Quantise the directions of vectors that are finite and not zero."""
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    vectors = np.ldexp(vectors.astype(np.float64), -exponents)
-    squares = (vectors * vectors).sum(axis=1)
-    units = vectors / np.sqrt(squares)[:, None]
+    vectors = _rescaled(vectors)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     scale = np.abs(units).max(axis=1) / INT8_MAX
     codes = np.rint(units / scale[:, None]).astype(np.int8)
     error = np.linalg.norm(units - codes * scale[:, None], axis=1)
-    return Tile(vectors, squares, codes, scale, error)
+    return Tile(codes, scale, error)
 
 
 def upper_bounds(left: Tile, right: Tile) -> Iterator[tuple[int, np.ndarray]]:
@@ -88,39 +95,44 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. Of rows that share an id the greatest vector
-    counts, and rows without an id are left out. Other columns are ignored.
+    counts, and rows without an id are left out. Other columns are ignored. No rows give no rows.
     """
     if not threshold <= 1 or tile_size < 1:
         raise ValueError("The threshold is a cosine, and tiles cannot be empty.")
     vector = F.col("embedding")
     usable = is_finite(vector) & F.exists(vector, lambda x: x != 0)
-    scope = F.to_json(F.struct(F.size(vector), *within)).alias("scope")
+    scope = F.to_json(F.struct(F.size(vector).alias("_width"), *within)).alias("scope")
     rows = write_and_reload(
         vectors.dropna(subset="vec_id")
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max(F.when(usable, F.struct(vector, scope))).alias("best"))
         .select("vec_id", "best.*")
+        .withColumn("digest", F.struct(F.xxhash64("scope", vector), F.xxhash64(vector, "scope")))
     )
     distinct = write_and_reload(
         rows.dropna()
-        .groupBy("scope", "embedding")
+        .groupBy("digest", "scope")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-
-    def compare(pair: pa.Table) -> pa.Table:
-        return _compare_tiles(pair, threshold)
-
-    found = write_and_reload(
-        spread(_tile_pairs(distinct, tile_size), "scope", "low", "high")
-        .groupBy("scope", "low", "high")
-        .applyInArrow(compare, "node long, root long, n_links long")
-    )
+    placed = _with_tiles(distinct, tile_size)
+    members = placed.join(rows.selectExpr("vec_id AS node", "embedding"), "node")
+    stored = f"{members.schema.toDDL()}, codes binary, scale double, error double"
+    tiles = Blocks.write(spread(members, "block").groupBy("block").applyInArrow(_quantised, stored))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coded = lru_cache(2)(lambda tile: tiles.read(tile, ["node", "copies", *Tile._fields]))
+        for left, right in named_pairs(batches):
+            full = cache(lambda tile: as_matrix(tiles.read(tile, ["embedding"])[0]))
+            yield from _compare_tiles(left, right, coded, full, threshold).to_batches()
+
+    pairs = block_pairs(placed, placed, F.col("left") <= F.col("right"))
+    found = write_and_reload(pairs.mapInArrow(compare, "node long, root long, n_links long"))
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select("node", "root"))
     described = distinct.join(links, "node", "left").join(roots, "node", "left")
     linked = described.where("copies > 1 OR n_links > 0")
     component = F.coalesce("root", "node", "vec_id")
-    return splittable_join(rows, linked, ["scope", "embedding"], "left").select(
+    return splittable_join(rows.select("vec_id", "digest"), linked, ["digest"], "left").select(
         "vec_id",
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -128,49 +140,51 @@ def embedding_groups(
     )
 
 
-def _tile_pairs(distinct: DataFrame, tile_size: int) -> DataFrame:
-    """Send each vector to every pair that its tile is in. Tiles go by hash, so none is hot.
+def _with_tiles(distinct: DataFrame, tile_size: int) -> DataFrame:
+    """``node``, ``copies`` and the ``block`` name of its tile. Tiles go by hash, so none is hot.
 
-    Each further tile costs one more copy of all vectors. There are as few as memory allows, but
-    enough for their pairs to occupy all cores.
+    There are as few as memory allows, but enough for their pairs to occupy all cores.
     """
-    n_vectors, n_values = F.count("*"), F.sum(F.size("embedding"))
+    n_vectors, width = F.count("*"), F.get_json_object("scope", "$._width").cast("long")
     for_all_cores = math.isqrt(2 * distinct.sparkSession.sparkContext.defaultParallelism) + 1
     n_tiles = F.greatest(
         n_vectors / tile_size,
-        n_values / TILE_VALUES,
+        n_vectors * width / TILE_VALUES,
         F.least(n_vectors / SMALLEST_TILE, F.lit(for_all_cores)),
     )
     sizes = distinct.groupBy("scope").agg(F.ceil(n_tiles).alias("n_tiles"))
-    return (
-        splittable_join(distinct, sizes, ["scope"])
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .select(
-            *distinct.columns,
-            F.least("tile", "other").alias("low"),
-            F.greatest("tile", "other").alias("high"),
-            "tile",
-        )
-    )
+    block = block_name(F.col("scope"), F.pmod(F.xxhash64("node"), "n_tiles")).alias("block")
+    return splittable_join(distinct, sizes, ["scope"]).select("node", "copies", block)
+
+
+def _quantised(members: pa.Table) -> pa.Table:
+    codes, scale, error = quantise(as_matrix(members["embedding"]))
+    packed = slices(codes, np.arange(len(codes) + 1) * codes.shape[1]).cast(pa.binary())
+    names = [*members.column_names, *Tile._fields]
+    return pa.table([*members.columns, packed, scale, error], names)
+
+
+def _as_tile(rows: pa.Table) -> Tile:
+    codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.int8).reshape(len(rows), -1)
+    return Tile(codes, rows["scale"].to_numpy(), rows["error"].to_numpy())
 
 
-def _compare_tiles(pair: pa.Table, threshold: float) -> pa.Table:
-    nodes, copies, tile = (pair[name].to_numpy() for name in ("node", "copies", "tile"))
-    low, high = pair["low"][0].as_py(), pair["high"][0].as_py()
-    in_left, in_right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
-    both = quantise(as_matrix(pair["embedding"]))
-    left, right = (Tile(*(column[side] for column in both)) for side in (in_left, in_right))
+def _compare_tiles(
+    low: str, high: str, coded: Callable, full: Callable, threshold: float
+) -> pa.Table:
+    """``coded`` and ``full`` load a named tile's rows and its vectors."""
+    left, right = _as_tile(coded(low)), _as_tile(coded(high))
+    both = pa.concat_tables(coded(tile) for tile in dict.fromkeys([low, high]))
+    nodes, copies = both["node"].to_numpy(), both["copies"].to_numpy()
     n_links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
     for start, bounds in upper_bounds(left, right):
         possible = np.triu(bounds >= threshold, start + 1) if low == high else bounds >= threshold
         for row in np.flatnonzero(possible.any(axis=1)):
-            columns = np.flatnonzero(possible[row])
-            one, others = in_left[start + row], in_right[columns]
-            cosines = bounds[row, columns] - uncertainty(both.error[one], both.error[others])
-            in_doubt = cosines < threshold
-            cosines[in_doubt] = _exact_cosines(both, one, others[in_doubt])
-            others = others[cosines >= threshold]
+            one, columns = start + row, np.flatnonzero(possible[row])
+            cosines = bounds[row, columns] - uncertainty(left.error[one], right.error[columns])
+            if (in_doubt := cosines < threshold).any():
+                cosines[in_doubt] = _exact_cosines(full(low)[one], full(high)[columns[in_doubt]])
+            others = columns[cosines >= threshold] + len(nodes) - len(right.codes)
             n_links[one] += copies[others].sum()
             n_links[others] += copies[one]
             forest.link(np.full(len(others), one), others)
@@ -178,6 +192,6 @@ def _compare_tiles(pair: pa.Table, threshold: float) -> pa.Table:
     return found.filter(n_links > 0)
 
 
-def _exact_cosines(tile: Tile, one: int, others: np.ndarray) -> np.ndarray:
-    products = (tile.vectors[others] * tile.vectors[one]).sum(axis=1)
-    return products / np.sqrt(tile.squares[others] * tile.squares[one])
+def _exact_cosines(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    one, others = _rescaled(one), _rescaled(others)
+    return (others * one).sum(axis=1) / np.sqrt((others * others).sum(axis=1) * (one * one).sum())

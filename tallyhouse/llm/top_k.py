@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallyhouse.llm.blocks import Blocks, block_name, block_pairs, named_pairs
 from tallyhouse.llm.vectors import as_matrix, is_finite
 from tallyhouse.skew import spread
 
@@ -26,6 +29,8 @@ METRICS = ("inner_product", "euclidean")
 FINEST_SEGMENT, REFINEMENT = 2, 4
 # Relative to the squared lengths: far more than double precision can lose in a bound.
 ROUNDING_SLACK = 1e-9
+# How many bounds a task holds at once.
+STRIP_PAIRS = 1 << 19
 LONG = np.iinfo(np.int64)
 
 
@@ -43,6 +48,19 @@ def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
     return levels[::-1]
 
 
+class Block(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
+    levels: list[np.ndarray]
+    squares: np.ndarray  # of the vectors' lengths
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Block:
+        vectors = as_matrix(rows["embedding"])
+        levels = segment_statistics(vectors)
+        return cls(rows["vec_id"].to_numpy(), vectors, levels, (levels[0] ** 2).sum(axis=1))
+
+
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
@@ -57,74 +75,103 @@ def top_k(
     product, or minus the squared distance. Ties go to the smaller id, and a query never finds its
     own id. Integer vectors give exact long scores, which stop at the ends of that type's range.
 
-    Blocks of queries meet blocks of candidates of about the given sizes, so neither side is
-    broadcast or gathered. Rows without an id and vectors that are null, empty or have a null or
-    non-finite component take no part. Only vectors of the same length are compared. Of rows that
-    share an id the greatest vector counts. A query without candidates has no rows.
+    Both sides are stored once, in blocks of about the given sizes, and tasks read them pair by
+    pair, so neither is broadcast, gathered or copied through a shuffle.
+
+    Rows without an id and vectors that are null, empty or have a null or non-finite component take
+    no part. Only vectors of the same length are compared. Of rows that share an id the greatest
+    vector counts. A query without candidates has no rows.
     """
     if metric not in METRICS or min(k, query_block, candidate_block) < 1:
         raise ValueError(f"The metric must be one of {METRICS}, and k and the blocks positive.")
     kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    grid = {
-        "query_block": math.ceil(queries.count() / query_block) or 1,
-        "candidate_block": math.ceil(candidates.count() / candidate_block) or 1,
-    }
 
-    def deal(rows: DataFrame, own: str, other: str):
-        dealt = (
+    def store(rows: DataFrame, size: int) -> tuple[Blocks, DataFrame]:
+        number_of_block = F.pmod(F.xxhash64("vec_id"), F.lit(math.ceil(rows.count() / size) or 1))
+        named = (
             rows.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
             .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
             .agg(F.max(F.col("embedding").cast(f"array<{number}>")).alias("embedding"))
-            .withColumn("width", F.size("embedding"))
-            .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(grid[own])).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(grid[other] - 1))))
+            .withColumn("block", block_name(F.size("embedding"), number_of_block))
         )
-        return spread(dealt, "width", *grid).groupBy("width", *grid)
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        score = pa.int64() if number == "long" else pa.float64()
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score})
-        if not (len(asked) and len(offered)):
-            return schema.empty_table()
-        columns = zip(*_search_block(asked, offered, k, metric == "euclidean"))
-        return pa.table([np.concatenate(column) for column in columns], schema=schema)
-
-    found = (
-        deal(queries, "query_block", "candidate_block")
-        .cogroup(deal(candidates, "candidate_block", "query_block"))
-        .applyInArrow(search, f"query_id long, vec_id long, score {number}")
-    )
+        blocks = Blocks.write(spread(named, "block"))
+        return blocks, rows.sparkSession.read.schema(named.schema).parquet(blocks.uri)
+
+    asked, asked_rows = store(queries, query_block)
+    offered, offered_rows = store(candidates, candidate_block)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = lru_cache(2)(lambda side, name: Block.of(side.read(name, ["vec_id", "embedding"])))
+        for left, right in named_pairs(batches):
+            held, passing = load(offered, left), load(asked, right)
+            columns = map(np.concatenate, zip(*_search_block(passing, held, k, metric)))
+            yield pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
+
+    pairs = block_pairs(offered_rows, asked_rows)
+    found = pairs.mapInArrow(search, f"query_id long, vec_id long, score {number}")
     # Spark applies the limit on the rank inside each task too, before the shuffle.
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+class _Best:
+    """One query's best candidates so far. A candidate must reach the ``bar`` to be among them."""
+
+    def __init__(self, asked: Block, row: int, offered: Block, k: int, euclidean: bool):
+        self._asked, self._row, self._offered = asked, row, offered
+        self._k, self._euclidean = k, euclidean
+        self.ids, self.scores = np.empty(0, np.int64), np.empty(0, offered.vectors.dtype)
+        self.bar = -math.inf
+
+    def score(self, places: np.ndarray) -> None:
+        query, (ids, vectors, _, squares) = self._asked.vectors[self._row], self._offered
+        lengths = squares[places] + self._asked.squares[self._row]
+        exact = _exact_scores(query, vectors[places], lengths, self._euclidean)
+        ids, scores = np.append(self.ids, ids[places]), np.append(self.scores, exact)
+        order = np.lexsort((~ids, scores))[::-1][: self._k]
+        self.ids, self.scores = ids[order], scores[order]
+        if len(order) == self._k and self.scores[-1] != LONG.min:
+            self.bar = float(self.scores[-1])
+
+    def score_while_hopeful(self, places: np.ndarray, bounds: np.ndarray) -> None:
+        """The highest bounds first, in growing strides, so that the bar rises early."""
+        stride = self._k
+        while len(places):
+            stride *= REFINEMENT
+            order = np.argpartition(-bounds, min(stride, len(places) - 1))
+            self.score(places[order[:stride]])
+            rest = order[stride:][~(bounds[order[stride:]] < self.bar)]
+            places, bounds = places[rest], bounds[rest]
+
+
 def _search_block(
-    asked: pa.Table, offered: pa.Table, k: int, euclidean: bool
+    asked: Block, offered: Block, k: int, metric: str
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per query, go through the candidates in growing strides; the k-th best so far is the bar."""
-    ids, vectors = offered["vec_id"].to_numpy(), as_matrix(offered["embedding"])
-    queries = as_matrix(asked["embedding"])
-    levels = segment_statistics(vectors)
-    squares = (levels[0] ** 2).sum(axis=1)
-    for query_id, query, *own in zip(asked[0].to_numpy(), queries, *segment_statistics(queries)):
-        lengths = squares + own[0] @ own[0]
-        best, scores = np.empty(0, np.int64), np.empty(0, vectors.dtype)
-        start = 0
-        while start < len(ids):
-            alive = np.arange(start, start := min(REFINEMENT * max(start, k), len(ids)))
-            alive = alive[ids[alive] != query_id]
-            for statistics, of_query in zip(levels, own) if len(best) == k else ():
-                bound = statistics.take(alive, axis=0) @ of_query
-                bound = 2 * bound - lengths[alive] if euclidean else bound
-                bar = -math.inf if scores[-1] == LONG.min else scores[-1]
-                alive = alive[~(bound + ROUNDING_SLACK * lengths[alive] < bar)]
-            exact = _exact_scores(query, vectors[alive], lengths[alive], euclidean)
-            best, scores = np.append(best, ids[alive]), np.append(scores, exact)
-            order = np.lexsort((~best, scores))[::-1][:k]
-            best, scores = best[order], scores[order]
-        yield np.full(len(best), query_id), best, scores
+    """Bound a strip of queries against the whole block, by one matrix product for each level.
+
+    The candidates with the best coarse bounds set a first bar. A finer level looks only at those
+    that some query of the strip still has hope for.
+    """
+    euclidean, height = metric == "euclidean", math.ceil(STRIP_PAIRS / len(offered.ids))
+    for rows in np.split(np.arange(len(asked.ids)), range(height, len(asked.ids), height)):
+        found = [_Best(asked, row, offered, k, euclidean) for row in rows]
+        places, hopeful = np.arange(len(offered.ids)), asked.ids[rows, None] != offered.ids
+        for depth, (own, statistics) in enumerate(zip(asked.levels, offered.levels)):
+            if not (wanted := hopeful.any(axis=0)).all():
+                places, hopeful = places[wanted], hopeful[:, wanted]
+            lengths = asked.squares[rows, None] + offered.squares[places]
+            bounds = (1 + euclidean) * own[rows] @ statistics[places].T
+            bounds += (ROUNDING_SLACK - euclidean) * lengths
+            for best, hopes, of_query in zip(found, hopeful, bounds):
+                if depth == 0 and len(places) > k:
+                    seeds = np.argpartition(-of_query, k)[: k + 1]
+                    best.score(places[seeds[hopes[seeds]]])
+                    hopes[seeds] = False
+                hopes &= ~(of_query < best.bar)
+        for query_id, best, hopes, of_query in zip(asked.ids[rows], found, hopeful, bounds):
+            best.score_while_hopeful(places[hopes], of_query[hopes])
+            yield np.full(len(best.ids), query_id), best.ids, best.scores
 
 
 def _exact_scores(
