@@ -2,6 +2,9 @@
 
 Each stage works on all that the one before kept. Its result is written as Parquet and read back,
 so a lost executor costs a part of one stage at most.
+
+Every stage reads texts whole, takes nulls in any column, drops extra columns, and returns no rows
+for no rows. Their docstrings add what becomes of empty texts, ties and repeated rows.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import create_session
-from tallyhouse.llm.language_id import identify_language
+from tallyhouse.llm.language_id import fit_language_model, identify_language
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.packing import pack_into_batches
 from tallyhouse.llm.quality import score_quality
@@ -23,31 +26,48 @@ DOCUMENT = COLUMNS["documents"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on these documents rejects, null and empty texts included."""
+    """Drop what a classifier fitted on these documents rejects, null and empty texts included.
+
+    A score on the threshold stays, and repeated rows stay or go together.
+    """
     return score_quality(docs.select(DOCUMENT)).where("keep").select(DOCUMENT)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those not likely to be in one of the labelled languages.
+    """Drop null texts, those without a letter, and those unlikely to be in a labelled language.
 
     ``lang`` is only learned from: a row with a null or wrong label stays if its text is accepted.
-    If no row has a label, no language is known and no row stays.
+    A score on the threshold stays, and repeated rows stay or go together. Texts without any label
+    to learn from raise ``ValueError``, since all of them would be dropped.
     """
-    return identify_language(docs.select(DOCUMENT)).where("accepted").select(DOCUMENT)
+    docs = docs.select(DOCUMENT)
+    model = fit_language_model(docs)
+    if not (model.languages or docs.where(docs["text"].rlike(r"\p{L}")).isEmpty()):
+        raise ValueError("No text has a lang to learn from.")
+    return identify_language(docs, model).where("accepted").select(DOCUMENT)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once even if its row is repeated."""
+    """Keep the smallest id of each group of near copies, once even if its row is repeated.
+
+    Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT), shingle_words=3, max_distance=3)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle rows until each source, null included, weighs the root of its size."""
+    """Repeat and shuffle rows until each source, null included, weighs the root of its size.
+
+    Null and empty texts are drawn like others, and repeated rows draw the same count.
+    """
     return mix_sources(docs.select(DOCUMENT)).select(DOCUMENT)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put every token of every copy into a batch. Long texts are split, not truncated."""
+    """Put every token of every copy into a batch. Long texts are split, not truncated.
+
+    A null or empty text is its end token alone.
+    """
     return pack_into_batches(docs)
 
 
