@@ -32,6 +32,7 @@ def score_texts(
     The broadcast limits trade memory for shuffle and do not change the result. Each input row gives
     one row, and repeated rows count again in training. A null or empty text is a lone end, a null
     ``held_out`` is false, and other columns are ignored. Without training rows a byte costs 8 bits.
+    No rows give no rows.
     """
     if not CROWN_DEPTH < depth <= MAX_DEPTH:
         raise ValueError(f"The depth must be from {CROWN_DEPTH + 1} to {MAX_DEPTH} bytes.")

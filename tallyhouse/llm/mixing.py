@@ -83,7 +83,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 0)
 
     Rows keep their columns and gain ``ADDED_COLUMNS``, which replace any of the same name. They
     are dealt to partitions and sorted there by ``shuffle_key``, a hash of the copy. Null ids and
-    texts are drawn like others, equal rows draw equal counts, and no rows give no rows.
+    null, empty or long texts are drawn like others and copied whole. Equal rows draw equal counts
+    and keys, so their copies lie side by side. No rows give no rows.
     """
     rates = repetition_rates(docs) if rates is None else rates
     rates = rates.select("source", "target_weight", "repetition_rate")

@@ -64,6 +64,7 @@ def simhash_groups(
 
     Each input row gives one row, and other columns are ignored. Null and empty texts form a group
     like any other. A null ``doc_id`` is the greatest: it names a group only if there is no other.
+    No rows give no rows.
     """
     if shingle_words < 1 or max_distance < 0 or shard_size < 1:
         raise ValueError("Shingles and shards cannot be empty, nor the distance negative.")

@@ -4,10 +4,12 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import ADDED_COLUMNS, mix_sources, poisson_quantile, repetition_rates
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
+from tallyhouse.llm.queries import mixed_corpus
+from tests.llm.corpus import ODD_TEXTS, document_table, documents, with_clashes, write_table
 from tests.support import assert_same_rows
 
 
@@ -64,3 +66,20 @@ def test_odd_rows_at_a_high_rate(spark):
 
 def test_no_rows_give_no_mix(spark):
     assert mix_sources(documents(spark, [])).collect() == []
+
+
+def test_query_equals_plain_replication(spark, tmp_path):
+    rows = [(i, "x" * (i % 50), None, "abbbbbbbcc"[i % 10]) for i in range(400)]
+    write_table(tmp_path, "documents", document_table(rows))
+    sizes = {s: sum(len(text) + 1 for _, text, _, source in rows if source == s) for s in "abc"}
+    per_root = sum(sizes.values()) / sum(map(math.sqrt, sizes.values()))
+    expected = []
+    for doc_id, text, _, source in rows:
+        draw = 42
+        for field in (bytes(4), doc_id.to_bytes(8, "little"), text.encode()):
+            draw = xxhash.xxh64_intdigest(field, draw)
+        rate = per_root / math.sqrt(sizes[source])
+        masses = (math.exp(-rate) * rate**k / math.factorial(k) for k in range(30))
+        n_copies = sum(mass <= (draw >> 11) / 2**53 for mass in accumulate(masses))
+        expected += [(doc_id, text, copy) for copy in range(n_copies)]
+    assert_same_rows(mixed_corpus(spark, str(tmp_path)).select("doc_id", "text", "copy"), expected)

@@ -1,7 +1,11 @@
+import codecs
+import re
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, document_table, prose, write_table
+from tests.llm.corpus import DOCUMENTS, document_table, documents, prose, with_clashes, write_table
 from tests.llm.test_quality import junk
 
 
@@ -11,6 +15,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean += [(150, prose(150, 12_000), None, None)]
     bad = [*((200 + seed, junk(seed), "en", "a") for seed in range(20)), (220, None), (221, "")]
     foreign = [(300, "Это другой язык, которого здесь никто не знает. Его надо убрать.", None, "a")]
+    # A language in Latin script, made up for the test: English syllables under other letters.
+    respelled = re.sub(r"\w{4,}", lambda word: codecs.encode(word[0], "rot13"), prose(301, 150))
+    foreign += [(301, respelled, None, "a")]
     copies = [clean[0], (400, clean[1][1].upper().capitalize(), "en"), (401, clean[-1][1] + " So.")]
     table = document_table(clean + bad + foreign + copies)
     write_table(tmp_path, "documents", table.append_column("keep", table["lang"]))
@@ -32,3 +39,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_no_documents_give_no_batches(spark, tmp_path):
     write_table(tmp_path, "documents", document_table([]))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+ODD_ROWS = [(i, prose(i, 150), "en", "a") for i in range(20)]
+ODD_ROWS += [ODD_ROWS[0], (20, prose(20, 15_000)), (21, None), (22, "")]
+ODD_IDS = [row[0] for row in ODD_ROWS]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality", ODD_IDS[:-2]),
+        ("language", ODD_IDS[:-2]),
+        ("near_duplicates", range(22)),
+        ("mixing", None),
+        ("packing", ODD_IDS),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, name, expected):
+    clashes = ["keep", "accepted", "score", "fingerprint", "component_id", "copy", "bucket"]
+    docs = with_clashes(documents(spark, ODD_ROWS), *clashes)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    if name == "packing":
+        result = result.where("token_start = 0")
+    else:
+        assert result.columns == DOCUMENTS.names
+    ids = Counter(row.doc_id for row in result.collect())
+    assert ids == Counter(expected) if expected else set(ids) <= set(ODD_IDS) and ids[0] % 2 == 0
+
+
+def test_texts_without_any_label_are_an_error(spark):
+    with pytest.raises(ValueError, match="lang"):
+        corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, prose(1))]), "")

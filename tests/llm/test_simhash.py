@@ -5,8 +5,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.gray_index import build_tree, gray_rank, search, spanning_links
+from tallyhouse.llm.queries import simhash_duplicates
 from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint, simhash_groups
-from tests.llm.corpus import ODD_TEXTS, components, documents, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    components,
+    document_table,
+    documents,
+    prose,
+    with_clashes,
+    write_table,
+)
 from tests.support import assert_same_rows
 
 
@@ -99,3 +108,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_no_rows_give_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_query_groups_copies_and_texts_without_words(spark, tmp_path):
+    texts, groups = [prose(1), prose(2), prose(1).upper(), None, " "], [0, 1, 0, 3, 3]
+    write_table(tmp_path, "documents", document_table(enumerate(texts)))
+    found = simhash_duplicates(spark, str(tmp_path)).select("doc_id", "fingerprint", "component_id")
+    assert_same_rows(found, zip(range(5), (f"{plain_fingerprint(t):016x}" for t in texts), groups))
