@@ -47,6 +47,36 @@ def write_and_reload(rows: DataFrame) -> DataFrame:
     return _through_table(rows, work_folder(rows.sparkSession, "table"))
 
 
+class OwnFolder(Folder):
+    """A new folder under a name of its own, which is the only kind that can be deleted from.
+
+    It lies in ``parent_dir``, by default in shared storage. A ``with`` block removes it at its end.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, parent_dir: str | None = None):
+        parent_dir = parent_dir or shared_folder(spark)
+        super().__init__(spark, f"{parent_dir}/{purpose}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path(""))
+
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove("")
+
+    def remove(self, name: str) -> None:
+        if ".." in name.split("/"):
+            raise ValueError(f"{name} leads out of {self.uri}")
+        self._fs.delete(self._path(name), True)
+
+    def remove_paths(self, paths: DataFrame) -> None:
+        """Remove each ``path``, a file or folder that must lie inside this one."""
+        for (path,) in paths.select("path").toLocalIterator():
+            if not path.startswith(f"{self.uri}/"):
+                raise ValueError(f"{path} lies outside {self.uri}")
+            self.remove(path.removeprefix(f"{self.uri}/"))
+
+
 class LoopState:
     """The state of an iterative job. Only its latest version takes up storage.
 
@@ -55,7 +85,7 @@ class LoopState:
     """
 
     def __init__(self, spark: SparkSession):
-        self._folder = Folder(spark, work_folder(spark, "loop"))
+        self._folder = OwnFolder(spark, "loop")
         self._passes = 0
 
     def advance(self, rows: DataFrame) -> DataFrame:

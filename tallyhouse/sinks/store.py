@@ -30,6 +30,8 @@ MAX_LATER_PARTS = 8
 
 # Bookkeeping columns of the parts that ``merge`` writes.
 _MERGE_COLUMNS = {"_version": "bigint", "_removed": "boolean"}
+# A table's name, then a part's commit number and unique name.
+_PART_PATTERN = f"*/{'[0-9]' * 8}-{'[0-9a-f]' * 32}"
 
 
 @dataclass(frozen=True)
@@ -132,15 +134,33 @@ class TableStore:
         changes = rows.select(*_typed(table), version, remove.alias("_removed"))
         self._add_part(table, self._write(table, changes))
 
-    def unused_parts(self) -> list[str]:
-        """Paths of the superseded and abandoned parts. Those still being written are left out."""
+    def rewrite(self, table: Table, files: Sequence[str], keep: Callable) -> None:
+        """Replace some files of a table without a key by the rows that ``keep`` returns of them.
+
+        A bucketed table needs all its files in one folder, and is therefore written whole.
+        """
+        if table.buckets:
+            self.replace(table, keep(self.read(table)))
+            return
+        chosen = sorted(map(_part_file, files))
+        others = set(map(_part_file, self.read(table).inputFiles())).difference(chosen)
+        written = self._write(table, keep(self._scan(chosen, table.columns)))
+        self._parts[table.name] = [*sorted(others), written]
+
+    def unused_parts(self, pending: bool = False) -> list[str]:
+        """Paths of the superseded and abandoned parts, or files where a part has others in use.
+
+        Those that may still be being written are left out, unless ``pending`` asks for them.
+        """
         used = {part for parts in self._parts.values() for part in parts}
-        return [
-            f"{self.folder.uri}/{table}/{name}"
-            for table in self.tables
-            for name in sorted(self.folder.names_in(table))
-            if f"{table}/{name}" not in used and int(name.partition("-")[0]) <= self.version
-        ]
+        partly_used = {part.rpartition("/")[0] for part in used}
+        unused = []
+        for part in self.folder.matching(_PART_PATTERN):
+            if part in partly_used:
+                unused += set(self.folder.matching(f"{part}/part-*")) - used
+            elif part not in used and (pending or int(part.split("/")[1][:8]) <= self.version):
+                unused.append(part)
+        return [f"{self.folder.uri}/{part}" for part in sorted(unused)]
 
     def _current_rows(self, table: Table, narrow: Callable, subtract: Callable) -> DataFrame:
         parts = self._parts.get(table.name, [])
@@ -226,6 +246,10 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"
 
 
+def _part_file(uri: str) -> str:
+    return "/".join(uri.split("/")[-3:])
+
+
 def _typed(table: Table) -> list[Column]:
     return [F.col(name).cast(kind).alias(name) for name, kind in table.columns.items()]
 

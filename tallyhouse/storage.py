@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import sys
 import uuid
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -25,6 +28,7 @@ class Folder:
     """A folder on any Hadoop file system. Names are relative to it. Not for use inside tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._gateway = spark.sparkContext._gateway
         self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         root = self._path_class(str(path))
         self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,8 +40,17 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
-    def names_in(self, name: str) -> list[str]:
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(name))]
+    def matching(self, pattern: str) -> list[str]:
+        """The names that fit a glob pattern, such as ``*/2025-*``."""
+        names = [""]
+        for level in pattern.split("/"):
+            entries = (
+                (name, entry.getPath().getName())
+                for name in filter(self.is_folder, names)
+                for entry in self._fs.listStatus(self._path(name))
+            )
+            names = [posixpath.join(*entry) for entry in entries if fnmatchcase(entry[1], level)]
+        return names
 
     def is_folder(self, name: str) -> bool:
         return self._fs.getFileStatus(self._path(name)).isDirectory()
@@ -60,9 +73,16 @@ class Folder:
         """Bytes in a file, or in all files under a subfolder."""
         return self._fs.getContentSummary(self._path(name)).getLength()
 
-    def remove(self, name: str) -> None:
-        """Only for a subfolder that the caller made itself in this run."""
-        self._fs.delete(self._path(name), True)
+    def can_concatenate(self) -> bool:
+        return self._fs.hasPathCapability(self._path(""), "fs.capability.paths.concat")
+
+    def concatenate(self, name: str, parts: Sequence[str]) -> None:
+        """Make a new file of others in its folder. HDFS relinks their blocks and copies nothing."""
+        sources = self._gateway.new_array(self._path_class, len(parts))
+        for at, part in enumerate(parts):
+            sources[at] = self._path(part)
+        self._fs.create(self._path(name), False).close()
+        self._fs.concat(self._path(name), sources)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
