@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.wallclock import seconds_between, wall_clock
+from tallyhouse.functions.wallclock import seconds_between
+from tallyhouse.skew import max_before, with_running
 
 # Keys are at most four ids or times wide, so this many take under 100 MB on each executor.
 MAX_BROADCAST_KEYS = 500_000
 # The keys reach the scan as at most this many ranges, which together cover them all.
-MAX_RANGES = 32
+MAX_RANGES = 64
 
 
 def key_filter(
@@ -25,7 +27,8 @@ def key_filter(
     distinct and joined by a shuffle. The wanted ranges of ``growing``, a non-null id or time, are
     pushed into the scan, so the data between them is skipped by its Parquet statistics.
     """
-    n_keys, in_ranges = _measure(wanted, growing)
+    n_keys = wanted.count()
+    in_ranges = _covering(wanted, growing, n_keys) if growing else F.lit(True)
     keys = _broadcast_if_few(wanted.select(*on), n_keys)
     return lambda rows: match_keys(rows.where(in_ranges), keys, on, "left_semi")
 
@@ -41,30 +44,45 @@ def without_keys(
     keys = _broadcast_if_few(unwanted.select(*on), n_keys)
     if n_keys <= MAX_BROADCAST_KEYS or not growing:
         return match_keys(rows, keys, on, "left_anti")
-    _, in_ranges = _measure(unwanted, growing)
-    return rows.where(~in_ranges).union(match_keys(rows.where(in_ranges), keys, on, "left_anti"))
+    in_ranges = _covering(unwanted, growing, n_keys)
+    outside = rows.where(~in_ranges | F.isnull(growing))
+    return outside.union(match_keys(rows.where(in_ranges), keys, on, "left_anti"))
 
 
-def _measure(keys: DataFrame, growing: str | None) -> tuple[int, Column]:
-    """The number of keys, and a condition on ``growing`` that all of them meet.
+def _covering(keys: DataFrame, growing: str, n_keys: int) -> Column:
+    """A condition on ``growing`` that all keys meet, and as little else as its ranges allow.
 
-    Their span is cut into equal slots, and each slot gives the range of the keys in it.
+    The span of the keys is cut at its widest gaps, so a far key costs one range and widens none.
     """
-    if not growing:
-        return keys.count(), F.lit(True)
     kind = dict(keys.dtypes)[growing]
-    is_time = kind == "timestamp_ntz"
-    place = (seconds_between(wall_clock("1970"), growing) if is_time else F.col(growing)) * 1.0
-    n_keys, first, last = keys.agg(F.count("*"), F.min(place), F.max(place)).first()
-    if first is None:
-        return n_keys, F.lit(False)
-    slot = F.floor((place - first) * (MAX_RANGES - 1) / max(last - first, 1)).alias("slot")
-    ranges = keys.groupBy(slot).agg(*(end(growing).cast("string") for end in (F.min, F.max)))
+    values = keys.select(F.col(growing).alias("value")).dropna()
+    ends = _ends_of_few(values) if n_keys <= MAX_BROADCAST_KEYS else _ends_of_many(values, kind)
     terms = [
         f"{growing} >= CAST('{low}' AS {kind}) AND {growing} <= CAST('{high}' AS {kind})"
-        for _, low, high in sorted(ranges.dropna().collect())
+        for low, high in np.sort(ends).reshape(-1, 2)
     ]
-    return n_keys, F.expr(" OR ".join(terms))
+    # In pairs, because a long chain of conditions is slow to plan.
+    while len(terms) > 1:
+        terms = [f"({' OR '.join(terms[at : at + 2])})" for at in range(0, len(terms), 2)]
+    return F.expr(terms[0]) if terms else F.lit(False)
+
+
+def _ends_of_few(values: DataFrame) -> np.ndarray:
+    """The least and the greatest value, and those on both sides of the widest gaps."""
+    ordered = np.unique(values.toArrow()["value"].to_numpy())
+    widest = np.argsort(np.diff(ordered.astype(np.uint64)))[::-1][: MAX_RANGES - 1]
+    return np.concatenate([ordered[:1], ordered[widest], ordered[widest + 1], ordered[-1:]])
+
+
+def _ends_of_many(values: DataFrame, kind: str) -> np.ndarray:
+    """The same, for more values than may be fetched."""
+    value, previous = F.col("value"), F.col("previous")
+    steps = with_running(values.distinct(), [], ["value"], previous=max_before(value))
+    is_time = kind == "timestamp_ntz"
+    gap = seconds_between(previous, value) if is_time else value.cast("decimal(20)") - previous
+    widest = steps.dropna().orderBy(gap.desc()).limit(MAX_RANGES - 1)
+    ends = widest.union(values.agg(F.min(value), F.max(value)).toDF(*widest.columns).dropna())
+    return np.concatenate([side.to_numpy() for side in ends.toArrow().columns])
 
 
 def _broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
