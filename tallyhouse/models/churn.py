@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import clamp, total, totals
@@ -19,7 +19,8 @@ ACTIVE_DAYS = 56
 GRACE_DAYS = 84
 HORIZON_DAYS = 140
 
-# The model learns from earlier cutoffs this far apart, back to the start of the history.
+# The model learns from earlier cutoffs this far apart, back to the start of the history. The
+# horizon is a multiple of it.
 CUTOFF_SPACING_DAYS = 28
 
 # A survey younger than this is still collecting answers and says little about participation.
@@ -84,32 +85,52 @@ def _daily_activity(tables: SurveyTables) -> DataFrame:
 
 
 def _at_cutoffs(activity: DataFrame) -> DataFrame:
-    """One row per cutoff and tenant active at it: what was known then, and whether it lapsed."""
-    # A survey bears on all later cutoffs, and on those up to a horizon before it.
-    latest = F.lit(2 * HORIZON_DAYS)
-    earliest = F.greatest(F.col("sent") + HORIZON_DAYS, latest)
-    training = F.sequence(latest, earliest, F.lit(CUTOFF_SPACING_DAYS))
-    age = F.col("sent") - F.col("cutoff")
+    """One row per cutoff and tenant active at it: what was known then, and whether it lapsed.
+
+    A survey is repeated for the few cutoffs around it only. What it adds to the whole history is
+    booked at the first cutoff that knows of it and carried forward by running sums, so the work
+    does not depend on how far apart the surveys lie.
+    """
+    step, sent = CUTOFF_SPACING_DAYS, F.col("sent")
+    age = sent - F.col("cutoff")
     answered = F.col("answered") >= F.col("cutoff")
+    settled = sent - SETTLING_DAYS
+    counted = F.least(settled, F.col("answered"))
     spans = {
-        "ever": age >= SETTLING_DAYS,
         "lately": age.between(SETTLING_DAYS, ACTIVE_DAYS - 1),
         "last_month": age.between(SETTLING_DAYS, ACTIVE_DAYS // 2 - 1),
     }
 
+    def next_cutoff(day: Column) -> Column:
+        return F.floor(day / step) * step
+
+    def is_news(day: Column) -> Column:
+        return F.col("cutoff") == next_cutoff(day)
+
     def count(condition: Column) -> Column:
         return total(F.when(condition, F.col("n_responses")))
 
+    latest, earliest = next_cutoff(sent - ACTIVE_DAYS) + step, next_cutoff(sent + HORIZON_DAYS)
+    around = F.array_union(F.sequence(latest, earliest, F.lit(step)), F.array(next_cutoff(counted)))
+    # A tenant has one row per cutoff, so the calendar bounds its window.
+    so_far = Window.partitionBy(ORG).orderBy(F.desc("cutoff"))
+    history = ("n_surveys", "invited_ever", "submitted_ever")
+    is_used = (F.col("cutoff") == HORIZON_DAYS) | (F.col("cutoff") >= 2 * HORIZON_DAYS)
     return (
-        activity.withColumn("cutoff", F.explode(F.array_append(training, HORIZON_DAYS)))
+        activity.withColumn("cutoff", F.explode(around))
         .groupBy(ORG, "cutoff")
         .agg(
             F.min(F.when(age >= 0, age)).alias("silence"),
-            F.max(age).alias("tenure"),
-            total(F.when(age >= 0, F.col("n_surveys"))).alias("n_surveys"),
+            F.max(sent).alias("first_sent"),
+            total(F.when(is_news(sent), F.col("n_surveys"))).alias("n_surveys"),
+            count(is_news(settled)).alias("invited_ever"),
+            count(is_news(counted) & answered).alias("submitted_ever"),
             *[count(span).alias(f"invited_{name}") for name, span in spans.items()],
             *[count(span & answered).alias(f"submitted_{name}") for name, span in spans.items()],
             (~F.bool_or(age.between(-HORIZON_DAYS, -GRACE_DAYS - 1))).cast("int").alias("lapsed"),
         )
-        .where(F.col("silence") < ACTIVE_DAYS)
+        .withColumns({name: F.sum(name).over(so_far) for name in history})
+        .withColumn("tenure", F.max("first_sent").over(so_far) - F.col("cutoff"))
+        .where((F.col("silence") < ACTIVE_DAYS) & is_used)
+        .drop("first_sent")
     )

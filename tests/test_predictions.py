@@ -1,5 +1,6 @@
 """Predictions beat a naive baseline on held-out data, and never see that data."""
 
+import random
 import random
 from datetime import timedelta
 
@@ -92,6 +93,33 @@ def test_churn_risk(tables, source):
     assert_same_rows(blind, rows)
 
 
+def test_churn_history_equals_a_plain_count_however_far_the_surveys_lie_apart(spark):
+    # Days before the newest survey. The second tenant's history ends eight thousand years earlier.
+    dice = random.Random(2)
+    days = [(1, dice.randrange(900)) for _ in range(25)] + [(1, 0), (2, 0)]
+    days += [(2, 2_912_000 + dice.randrange(400)) for _ in range(12)]
+    activity = [(tenant, day, None, 1, 2) for tenant, day in days]
+    activity += [(org, day, day - dice.choice([-5, 0, 2, 30, 300]), 0, 7) for org, day in days]
+    columns = "organization_id long, sent long, answered long, n_surveys long, n_responses long"
+    found = churn._at_cutoffs(spark.createDataFrame(activity, columns))
+
+    def plain(tenant: int, cutoff: int) -> tuple:
+        rows = [(sent - cutoff, *rest) for org, sent, *rest in activity if org == tenant]
+        settled = [(answered, n) for age, answered, _, n in rows if age >= 3]
+        return (
+            *(tenant, cutoff, min(age for age, *_ in rows if age >= 0), max(r[0] for r in rows)),
+            sum(n_surveys for age, _, n_surveys, _ in rows if age >= 0),
+            sum(n for _, n in settled),
+            sum(n for answered, n in settled if answered is not None and answered >= cutoff),
+            int(not any(-140 <= age < -84 for age, *_ in rows)),
+        )
+
+    active = {(tenant, day // 28 * 28 - back) for tenant, day in days for back in (0, 28)}
+    expected = [plain(*at) for at in active if at[1] == 140 or at[1] >= 280]
+    figures = ["silence", "tenure", "n_surveys", "invited_ever", "submitted_ever", "lapsed"]
+    assert_same_rows(found.select("organization_id", "cutoff", *figures), expected)
+
+
 def test_segment_score_prediction(tables, source):
     rows = effects.segment_score_prediction(tables).collect()
     pairs = select(
