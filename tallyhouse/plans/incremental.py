@@ -5,41 +5,67 @@ The streaming jobs use the same steps, one transaction per micro-batch.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import participation_rate
 from tallyhouse.keys import CELL, SURVEY
+from tallyhouse.lookups import match_keys
 from tallyhouse.operators import changes, report
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.store import Table, TableStore, open_store
+from tallyhouse.skew import splittable_join
 from tallyhouse.sources.files import ChangeLog, read_change_log, read_tables
 from tallyhouse.sources.schemas import COLUMNS, bigints
 from tallyhouse.sources.tables import SurveyTables
 
-# Deleted responses stay as marked rows, so that an older change that arrives later is ignored.
-RESPONSES = Table(
-    "current_responses",
-    {**COLUMNS["responses"], "last_change_id": "bigint", "deleted": "boolean"},
-    key=["id"],
-    sorted_by="id",
-)
+
+def following_a_log(name: str) -> Table:
+    """Deleted rows stay as marked ones, so that an older change that arrives later is ignored."""
+    columns = {**COLUMNS[name], "last_change_id": "bigint", "deleted": "boolean"}
+    return Table(f"current_{name}", columns, key=["id"], sorted_by="id")
+
+
+RESPONSES = following_a_log("responses")
 CELL_TOTALS = Table("cell_totals", bigints(*CELL, *report.TOTALS), CELL, "survey_id")
 SURVEY_TOTALS = Table("survey_totals", bigints(*SURVEY, *report.TOTALS), SURVEY, "survey_id")
+REPORT = Table(
+    "segment_report",
+    {
+        **bigints(*CELL),
+        "prompt": "string",
+        "survey_day": "date",
+        "filter_label": "string",
+        "segment_label": "string",
+        **dict.fromkeys(report.FIGURES, "double"),
+    },
+    key=CELL,
+    sorted_by="survey_id",
+)
+
 
+def load_rows(store: TableStore, table: Table, rows: DataFrame) -> None:
+    """Start a table that is ``following_a_log``."""
+    store.replace(table, rows.withColumns({"last_change_id": F.lit(None), "deleted": F.lit(False)}))
 
-def load_responses(store: TableStore, responses: DataFrame) -> None:
-    untouched = {"last_change_id": F.lit(None), "deleted": F.lit(False)}
-    store.replace(RESPONSES, responses.withColumns(untouched))
 
+def existing(stored: DataFrame) -> DataFrame:
+    """Rows of such a table as its source would have them."""
+    return stored.where(~F.col("deleted")).drop("last_change_id", "deleted")
 
-def merge_changes(store: TableStore, batch: DataFrame) -> DataFrame:
+
+def merge_changes(
+    store: TableStore, batch: DataFrame, table: Table = RESPONSES, id_column: str = "response_id"
+) -> DataFrame:
     """Merge the changes that are newer than what is stored. Returns their ``changes.moves``."""
-    deciding = materialize(changes.deciding_changes(batch))
-    stored = store.lookup(RESPONSES, deciding).select("id", F.struct("*").alias("stored"))
+    deciding = materialize(changes.deciding_changes(batch, id_column))
+    stored = store.lookup(table, deciding).select("id", F.struct("*").alias("stored"))
     is_newer = "stored.last_change_id IS NULL OR last_change_id > stored.last_change_id"
     newer = materialize(deciding.join(stored, "id", "left").where(is_newer))
-    store.merge(RESPONSES, newer)
-    return changes.moves(newer.where("NOT stored.deleted").select("stored.*"), newer)
+    store.merge(table, newer)
+    return changes.moves(newer.where("NOT stored.deleted").select("stored.*"), newer.drop("stored"))
 
 
 def merge_totals(store: TableStore, table: Table, deltas: DataFrame) -> DataFrame:
@@ -50,6 +76,36 @@ def merge_totals(store: TableStore, table: Table, deltas: DataFrame) -> DataFram
     return updated
 
 
+def merge_survey_totals(store: TableStore, deltas: DataFrame) -> DataFrame:
+    """Add ``deltas`` to the stored survey totals. Returns those whose participation has moved."""
+    surveys = merge_totals(store, SURVEY_TOTALS, deltas)
+    return surveys.join(deltas.where("n_responses != 0 OR n_submitted != 0"), SURVEY, "semi")
+
+
+def merge_report(store: TableStore, rows: DataFrame, surveys: DataFrame) -> None:
+    """Write report rows, and give the other stored rows of the surveys their new rate.
+
+    A row without figures removes its cell.
+    """
+    rows, rate = materialize(rows), "org_participation_rate"
+    rates = materialize(surveys.select(*SURVEY, participation_rate().alias(rate)))
+    rerated = splittable_join(store.lookup(REPORT, rates, SURVEY).drop(rate), rates, SURVEY)
+    rows = rows.unionByName(match_keys(rerated, rows, CELL, "anti"))
+    store.merge(REPORT, rows, remove=F.isnull("participation_rate"))
+
+
+def in_batches(log: DataFrame, batches: int) -> list[DataFrame]:
+    """The log cut into that many ranges of ``change_id``, of which some may be empty."""
+    first, last = log.agg(F.min("change_id"), F.max("change_id")).first()
+    if first is None:
+        return [log.limit(0)] * batches
+    lows = [first + (last - first + 1) * at // batches for at in range(batches + 1)]
+    return [
+        log.where(F.col("change_id").between(low, beyond - 1)) if low < beyond else log.limit(0)
+        for low, beyond in pairwise(lows)
+    ]
+
+
 def update_cell_totals(
     store: TableStore, tables: SurveyTables, batch: DataFrame, **progress
 ) -> None:
@@ -71,7 +127,7 @@ def responses_upsert(
     store = open_store(spark, output_dir)
     if not store.holds(RESPONSES):
         with store.transaction():
-            load_responses(store, tables["responses"])
+            load_rows(store, RESPONSES, tables["responses"])
     log = _unread_log(store, source_dir)
     if not log.new.isEmpty():
         with store.transaction(log_files=log.files):
@@ -92,15 +148,11 @@ def cell_totals_incremental(
     store = open_store(spark, output_dir)
     if not store.holds(CELL_TOTALS):
         with store.transaction():
-            load_responses(store, tables["responses"])
+            load_rows(store, RESPONSES, tables["responses"])
             store.replace(CELL_TOTALS, report.cell_totals(tables))
     log = _unread_log(store, source_dir)
-    first, last = log.new.agg(F.min("change_id"), F.max("change_id")).first()
-    if first is not None:
-        width = (last - first) // batches + 1
-        for low in range(first, last + 1, width):
-            high = min(low + width - 1, last)
-            batch = log.new.where(F.col("change_id").between(low, high))
-            progress = {"log_files": log.files} if high == last else {}
+    if not log.new.isEmpty():
+        for number, batch in enumerate(in_batches(log.new, batches), start=1):
+            progress = {"log_files": log.files} if number == batches else {}
             update_cell_totals(store, tables, batch, **progress)
     return store.read(CELL_TOTALS)

@@ -57,9 +57,13 @@ class ChangeLog(NamedTuple):
     files: dict[str, str]
 
 
-def read_change_log(spark: SparkSession, source_dir: str, consumed: Mapping[str, str]) -> ChangeLog:
+def read_change_log(
+    spark: SparkSession,
+    source_dir: str,
+    consumed: Mapping[str, str],
+    name: str = "response_changes",
+) -> ChangeLog:
     """Progress goes by files, because changes with older ids can arrive late."""
-    name = "response_changes"
     nothing = _read_files(spark, source_dir, name).limit(0)
     source = Folder(spark, source_dir)
     files = source.file_versions(f"{name}.parquet")

@@ -29,15 +29,17 @@ REPORT_SOURCES = {
     "filterships": {"source_id": "bigint", "source_type": "string", "filter_id": "bigint"},
 }
 
+# Every change log starts with these. Its other columns are the row that is written or removed.
+CHANGE = {"change_id": "bigint", "op": "string", "changed_at": "timestamp_ntz"}
+_LABEL_FIELDS = {"organization_id": "bigint", "label": "string"}
+
 COLUMNS = {
     **REPORT_SOURCES,
-    "response_changes": {
-        "change_id": "bigint",
-        "op": "string",
-        "changed_at": "timestamp_ntz",
-        "response_id": "bigint",
-        **RESPONSE_FIELDS,
-    },
+    "response_changes": {**CHANGE, "response_id": "bigint", **RESPONSE_FIELDS},
+    "segment_changes": {**CHANGE, "segment_id": "bigint", **_LABEL_FIELDS},
+    "filter_changes": {**CHANGE, "filter_id": "bigint", **_LABEL_FIELDS},
+    "filtership_changes": {**CHANGE, **REPORT_SOURCES["filterships"]},
+    "response_reloads": REPORT_SOURCES["responses"],
 }
 
 # The further table of a bucketed snapshot: each tag on a response once, with its number of copies.

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import participation_rate
 from tallyhouse.functions.wallclock import day_of, wall_clock
 from tallyhouse.keys import CELL, LABEL_PAIR, ORG, SURVEY
-from tallyhouse.lookups import match_keys
 from tallyhouse.operators import changes, report
 from tallyhouse.plans.incremental import (
     CELL_TOTALS,
+    REPORT,
     RESPONSES,
     SURVEY_TOTALS,
-    load_responses,
+    load_rows,
     merge_changes,
+    merge_report,
+    merge_survey_totals,
     merge_totals,
 )
 from tallyhouse.scratch import materialize
@@ -35,19 +37,6 @@ _INVITATION = bigints("change_id", "response_id", *SURVEY)
 ARCHIVE = Table(
     "change_archive", {**COLUMNS["response_changes"], "change_day": "date"}, sorted_by="change_id"
 )
-REPORT = Table(
-    "segment_report",
-    {
-        **bigints(*CELL),
-        "prompt": "string",
-        "survey_day": "date",
-        "filter_label": "string",
-        "segment_label": "string",
-        **dict.fromkeys(report.FIGURES, "double"),
-    },
-    key=CELL,
-    sorted_by="survey_id",
-)
 INVITATION_EVENTS = Table(
     "invitation_events",
     {**_INVITATION, "changed_at": "timestamp_ntz", "settles": "boolean"},
@@ -60,7 +49,8 @@ REMINDERS = Table("due_reminders", UNSETTLED.columns, ["change_id"])
 
 
 def _changes(spark: SparkSession, source_dir: str, pace: Pace) -> DataFrame:
-    return stream_table(spark, source_dir, "response_changes", pace.files_per_batch)
+    name = "response_changes"
+    return stream_table(spark, source_dir, name, pace.files_per_batch).select(*COLUMNS[name])
 
 
 def stream_change_archive(
@@ -86,7 +76,7 @@ def stream_live_survey_totals(
     store = open_store(spark, state_dir)
     if not store.holds(RESPONSES):
         with store.transaction():
-            load_responses(store, read_tables(spark, source_dir)["responses"])
+            load_rows(store, RESPONSES, read_tables(spark, source_dir)["responses"])
             store.replace(SURVEY_TOTALS, report.survey_totals(store.read(RESPONSES)))
 
     def apply(batch: DataFrame) -> None:
@@ -109,7 +99,7 @@ def stream_segment_report(
     tables = read_tables(spark, source_dir)
     if not store.holds(RESPONSES):
         with store.transaction():
-            load_responses(store, tables["responses"])
+            load_rows(store, RESPONSES, tables["responses"])
             store.replace(SURVEY_TOTALS, report.survey_totals(tables["responses"]))
             store.replace(CELL_TOTALS, report.cell_totals(tables))
             cells = report.describe_cells(store.read(CELL_TOTALS), tables)
@@ -117,27 +107,16 @@ def stream_segment_report(
 
     def apply(batch: DataFrame) -> None:
         moved = merge_changes(store, batch)
-        deltas = changes.survey_deltas(moved)
-        surveys = merge_totals(store, SURVEY_TOTALS, deltas)
-        surveys = surveys.join(deltas.where("n_responses != 0 OR n_submitted != 0"), SURVEY, "semi")
+        surveys = merge_survey_totals(store, changes.survey_deltas(moved))
         cells = materialize(merge_totals(store, CELL_TOTALS, changes.cell_deltas(moved, tables)))
         emptied = cells.where(changes.is_emptied()).select(CELL)
         rebuilt = _rebuild_label_pairs(store, tables, cells)
-        rows = materialize(rebuilt.unionByName(emptied, allowMissingColumns=True))
-        rows = rows.unionByName(match_keys(_with_new_rates(store, surveys), rows, CELL, "anti"))
-        store.merge(REPORT, rows, remove=F.isnull("participation_rate"))
+        merge_report(store, rebuilt.unionByName(emptied, allowMissingColumns=True), surveys)
 
     follow_rows(_changes(spark, source_dir, pace), store, apply, pace)
     return store.read(REPORT)
 
 
-def _with_new_rates(store: TableStore, surveys: DataFrame) -> DataFrame:
-    """The stored report rows of the surveys, with the rate that their totals now give."""
-    rate = "org_participation_rate"
-    rates = materialize(surveys.select(*SURVEY, participation_rate().alias(rate)))
-    return splittable_join(store.lookup(REPORT, rates, SURVEY).drop(rate), rates, SURVEY)
-
-
 def _rebuild_label_pairs(store: TableStore, tables: SurveyTables, moved: DataFrame) -> DataFrame:
     """The current report rows of every label pair that has, or just had, one of these cells."""
     tenants = materialize(moved.select(ORG).distinct())

@@ -163,7 +163,12 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
     tables["response_changes"] = _change_log(dice, tables)
     for rows in tables.values():
         dice.shuffle(rows)
-    return tables
+    return tables | {
+        "segment_changes": _label_log(dice, tables["segments"]),
+        "filter_changes": _label_log(dice, tables["filters"]),
+        "filtership_changes": _link_log(dice, tables),
+        "response_reloads": _reloads(dice, tables["responses"]),
+    }
 
 
 def _add_extreme_tenant(tables: dict[str, list[tuple]], tenant: int) -> None:
@@ -205,3 +210,36 @@ def _change_log(dice: random.Random, tables: dict[str, list[tuple]]) -> list[tup
     return log + [
         (1000 + i, op, DONE, response, *row) for i, (response, op, row) in enumerate(closing)
     ]
+
+
+def _delivered(dice: random.Random, changes: list[tuple]) -> list[tuple]:
+    """A log from pairs of an op and a row: numbered, a tenth of them twice, in any order."""
+    log = [(at - 20, op, DONE, *row) for at, (op, row) in enumerate(changes)]
+    return dice.sample(log + log[::10], len(log + log[::10]))
+
+
+def _label_log(dice: random.Random, rows: list[tuple]) -> list[tuple]:
+    """Renames, moves and deletes. Id 999, to which stray references lead, comes into being."""
+    changes = [("insert", (999, 5, "Ops"))]
+    for row_id, tenant, label in dice.choices(dice.sample(rows, len(rows) // 2), k=len(rows)):
+        op = dice.choice(["update"] * 4 + ["insert", "delete", "DELETE"])
+        fields = dice.choice([tenant] * 6 + [5, None]), dice.choice([label] * 4 + AWKWARD_TEXTS)
+        changes.append((op, (row_id, None, None) if op == "delete" else (row_id, *fields)))
+    return _delivered(dice, changes)
+
+
+def _link_log(dice: random.Random, tables: dict[str, list[tuple]]) -> list[tuple]:
+    """A third of the changes hit one link, and many are on responses that change as well."""
+    changed = [(row[3], "Response", dice.randint(-4, 2)) for row in tables["response_changes"][:80]]
+    links = dice.sample(tables["filterships"], 120) + changed
+    links += links[:1] * 100
+    ops = ["insert", "insert", "delete", "delete", "DELETE"]
+    return _delivered(dice, [(dice.choice(ops), link) for link in dice.choices(links, k=700)])
+
+
+def _reloads(dice: random.Random, responses: list[tuple]) -> list[tuple]:
+    """Rows with any field nulled or taken from another row, and two that were never stored."""
+    return [(1, 5, -10, 0, 3, DONE), (2, None, None, None, None, None)] + [
+        (row[0], *(dice.choice([old] * 9 + [new, None]) for old, new in zip(row[1:], other[1:])))
+        for row, other in zip(responses[:500], responses[500:])
+    ]
