@@ -126,17 +126,16 @@ def pool_scores(described: DataFrame) -> DataFrame:
 def assemble_report(described: DataFrame, surveys: DataFrame, tables: SurveyTables) -> DataFrame:
     """``report_rows`` with their prompts, which can be long and are therefore looked up last."""
     prompts = tables["questions"].selectExpr("id AS question_id", "prompt")
-    rows = report_rows(described, surveys).join(prompts, "question_id")
+    rows = report_rows(materialize(described.drop("prompt")), surveys).join(prompts, "question_id")
     return rows.select(*CELL, "prompt", "survey_day", "filter_label", "segment_label", *FIGURES)
 
 
-def report_rows(described: DataFrame, surveys: DataFrame) -> DataFrame:
+def report_rows(cells: DataFrame, surveys: DataFrame) -> DataFrame:
     """The report, with ``question_id`` for the prompt, from described cell and survey totals.
 
-    ``described`` must hold every cell of each label pair that it touches. Scores are pooled by an
-    aggregate and a join, because a window would put a pair's whole history into one task.
+    ``cells`` must hold every cell of each label pair that it touches, and is read twice: scores are
+    pooled by an aggregate and a join, because a window would put a pair's history into one task.
     """
-    cells = materialize(described.drop("prompt"))
     pooled = pool_scores(cells).select(*LABEL_PAIR, "avg_score")
     org_rates = surveys.select(*SURVEY, participation_rate().alias("org_participation_rate"))
     scored = splittable_join(cells, pooled, LABEL_PAIR, "left")

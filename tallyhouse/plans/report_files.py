@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -38,6 +38,14 @@ class Layout(NamedTuple):
     def header(self) -> str:
         return ",".join(field.title for field in self.fields)
 
+    @property
+    def numbers(self) -> list[Field]:
+        return [field for field in self.fields if field.kind in ("bigint", "double")]
+
+    @property
+    def texts(self) -> list[Field]:
+        return [field for field in self.fields if field not in self.numbers]
+
     @property
     def parsers(self) -> dict[Field, str]:
         return {field: field.parse(f"field_{i}") for i, field in enumerate(self.fields)}
@@ -70,35 +78,64 @@ FILES = {
 }
 
 
-def report_lines(tables: SurveyTables, counts: DataFrame, file_names: Sequence[str]) -> DataFrame:
-    """The records of the named files as ``line``, with ``file_name`` and the ids that order them.
+class ReportTotals(NamedTuple):
+    """All that the files are made of. Beyond this point no response or link is read."""
+
+    surveys: DataFrame
+    cells: DataFrame
+    prompts: DataFrame
+
+
+def report_totals(tables: SurveyTables, counts: DataFrame) -> ReportTotals:
+    """The totals, not yet computed.
 
     ``counts`` comes from ``count_answers``. It feeds the four distributions and the segment
-    report's organization-wide rate, so responses are scanned for all of them once. The segment
-    report's lines lack their first field, which ``prompt_fields`` has by ``question_id``.
+    report's organization-wide rate, so responses are scanned for all of them once.
     """
+    return ReportTotals(
+        distributions.describe_surveys(counts, tables),
+        report.described_cell_totals(tables).drop("prompt"),
+        tables["questions"].selectExpr("id AS question_id", "prompt"),
+    )
 
-    def line(name: str) -> Column:
-        text = csv_line({f.column: f.kind for f in FILES[name].fields if f.column != "prompt"})
-        listed = FILES[name].question_type
-        return (F.when(F.col("question_type") == listed, text) if listed else text).alias(name)
+
+def file_records(
+    stored: ReportTotals,
+    record: Callable[[Layout], Column],
+    file_names: Sequence[str] = tuple(FILES),
+) -> DataFrame:
+    """A ``record`` for each row of the named files, with ``file_name`` and the ids that order it.
+
+    Its fields are there under their columns' names, but for the prompt, which has ``question_id``.
+    """
+
+    def of(name: str) -> Column:
+        value, listed = record(FILES[name]), FILES[name].question_type
+        return (F.when(F.col("question_type") == listed, value) if listed else value).alias(name)
 
     parts = []
     if SEGMENT_REPORT in file_names:
-        rows = report.report_rows(report.described_cell_totals(tables), counts)
+        rows = report.report_rows(stored.cells, stored.surveys)
         ids = [*CELL, "question_id"]
-        parts.append(rows.unpivot(ids, line(SEGMENT_REPORT), "file_name", "line"))
-    if others := [name for name in file_names if name != SEGMENT_REPORT]:
-        rows = distributions.with_shares(distributions.describe_surveys(counts, tables))
-        lines = rows.unpivot(SURVEY, [line(name) for name in others], "file_name", "line")
-        parts.append(lines.where("line IS NOT NULL"))
+        parts.append(rows.unpivot(ids, of(SEGMENT_REPORT), "file_name", "record"))
+    if others := [of(name) for name in file_names if name != SEGMENT_REPORT]:
+        rows = distributions.with_shares(stored.surveys)
+        parts.append(rows.unpivot(SURVEY, others, "file_name", "record").dropna(subset="record"))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def prompt_fields(tables: SurveyTables) -> DataFrame:
+def report_lines(stored: ReportTotals, file_names: Sequence[str]) -> DataFrame:
+    """The records as a ``line`` of text, which lacks the field that ``prompt_fields`` has."""
+
+    def line(layout: Layout) -> Column:
+        return csv_line({f.column: f.kind for f in layout.fields if f.column != "prompt"})
+
+    return file_records(stored, line, file_names).withColumnRenamed("record", "line")
+
+
+def prompt_fields(prompts: DataFrame) -> DataFrame:
     """Each question's prompt as the ``lead`` of a line, quoted once instead of once per row."""
-    lead = csv_line({"prompt": "string"}, end=",")
-    return tables["questions"].select(F.col("id").alias("question_id"), lead.alias("lead"))
+    return prompts.select("question_id", csv_line({"prompt": "string"}, end=",").alias("lead"))
 
 
 def read_lines(
@@ -127,7 +164,7 @@ def numbers(lines: DataFrame) -> DataFrame:
         return ", ".join(
             f"struct('{field.title}' AS column_name, {day} AS survey_day, double({sql}) AS value)"
             for field, sql in layout.parsers.items()
-            if field.kind in ("bigint", "double")
+            if field in layout.numbers
         )
 
     by_file = " ".join(f"WHEN '{name}' THEN array({of(layout)})" for name, layout in FILES.items())
