@@ -1,9 +1,11 @@
 """What the jobs that keep stored tables leave behind, beyond the rows that they return."""
 
+from datetime import timedelta
+
 from tallyhouse import cli, read_tables
 from tallyhouse.plans import incremental
 from tallyhouse.sinks.store import TableStore
-from tests.samples import messy_tables
+from tests.samples import DONE, WORKED_EXAMPLE, messy_tables
 from tests.support import add_file, assert_matches_definition, assert_same_rows, write_source
 
 
@@ -56,3 +58,28 @@ def test_query_and_stream_commands_write_their_results(spark, worked_dir, tmp_pa
     assert_matches_definition(
         TableStore(spark, tmp_path / "stream")["survey_participation"], name, worked_dir
     )
+
+
+def test_reload_keeps_its_differing_rows_for_review(spark, tmp_path):
+    later = DONE + timedelta(microseconds=1)
+    reloads = {
+        "same": (3, 1, 101, 1, None, None),
+        "unknown": (99, None, None, None, None, None),
+        "moved": (5, 1, 101, 2, 1, None),
+        "lost": (1, 1, 101, 1, None, None),
+        "gained": (7, 1, 101, 2, 6, DONE),
+        "reanswered": (4, 1, 101, 2, 0, later),
+        "retimed": (2, 1, 101, 1, 6, later),
+    }
+    tables = WORKED_EXAMPLE | {"response_reloads": reloads.values()}
+    source = write_source(tmp_path / "source", tables)
+    store = maintain(spark, "reload_reconciliation", source, tmp_path)
+    stored = {row[0]: row[1:] for row in tables["responses"]}
+    assert_same_rows(
+        store["reload_differences"],
+        [
+            (row[0], *stored.get(row[0], [None] * 5), *row[1:], kind)
+            for kind, row in reloads.items()
+            if kind != "same"
+        ],
+    )
