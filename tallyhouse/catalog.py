@@ -8,7 +8,16 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans import analyses, bundles, estimates, incremental, maintenance, reports
+from tallyhouse.plans import (
+    analyses,
+    bundles,
+    erasure,
+    estimates,
+    incremental,
+    live_report,
+    maintenance,
+    reports,
+)
 from tallyhouse.streaming import changes, responses
 
 
@@ -24,7 +33,7 @@ def _runnable(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 QUERIES = _runnable(reports, analyses, estimates)
-TABLE_JOBS = _runnable(maintenance, incremental)
-FILE_JOBS = _runnable(bundles)
+TABLE_JOBS = _runnable(maintenance, incremental, live_report)
+FILE_JOBS = _runnable(bundles, erasure)
 STREAMS = _runnable(responses, changes)
 EVERYTHING = {**QUERIES, **TABLE_JOBS, **FILE_JOBS, **STREAMS}
