@@ -10,9 +10,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tallyhouse import catalog
+from tallyhouse.operators.changes import with_change_log
 from tallyhouse.plans import bundles
+from tallyhouse.plans.audit import audit_bundles
+from tallyhouse.plans.erasure import erase_tenants
 from tallyhouse.plans.maintenance import take_snapshot
 from tallyhouse.plans.report_files import SEGMENT_REPORT
+from tallyhouse.scratch import materialize
 from tallyhouse.session import create_session
 from tallyhouse.sources.database import read_database
 from tallyhouse.sources.files import read_tables
@@ -43,6 +47,21 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     bundles.refresh_bundles(spark, args.source, args.output, args.run_id)
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check report files against the source, write a verdict on each, and fail if any is wrong."""
+    tables = read_tables(spark, args.source)
+    tables = with_change_log(tables) if args.with_changes else tables
+    verdicts = materialize(audit_bundles(tables, args.reports))
+    verdicts.write.parquet(args.output)
+    if faults := verdicts.where("status != 'ok'").groupBy("status").count().collect():
+        raise SystemExit(", ".join(f"{count} {status}" for status, count in sorted(faults)))
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take tenants out of a snapshot, withdraw their bundles, and list the paths to delete."""
+    erase_tenants(spark, args.source, args.reports, args.organizations).write.text(args.output)
+
+
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the source tables into a folder that reports and queries can take as their source."""
     take_snapshot(_source(spark, args), args.output, args.buckets)
@@ -84,7 +103,8 @@ def _stable_source(spark: SparkSession, args: argparse.Namespace) -> SurveyTable
 
 
 def build_parser() -> argparse.ArgumentParser:
-    folders, database, tenants, run = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    folders, database, tenants, run, sent = shared
     folders.add_argument("--source", required=True, help="folder of tables, or a snapshot")
     folders.add_argument("--output", required=True, help="folder to write to")
     jdbc = database.add_argument_group("if the source is a jdbc: URL instead")
@@ -92,6 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     jdbc.add_argument("--jdbc-options", type=Path, help="JSON file with the login")
     tenants.add_argument("--organizations", type=int, nargs="+", metavar="ID", help="default: all")
     run.add_argument("--run-id", default=bundles.new_run_id(), help="goes on the receipts")
+    sent.add_argument("--reports", required=True, help="folder that holds the tenants' bundles")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Staff-survey reports.")
     parser.set_defaults(organizations=None)
@@ -124,6 +145,12 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command(deliver, database, tenants)
     command(refresh, run)
+    command(audit, sent).add_argument(
+        "--with-changes", action="store_true", help="expect the change log to be taken in"
+    )
+    command(erase, sent).add_argument(
+        "--organizations", type=int, nargs="+", metavar="ID", required=True
+    )
     command(snapshot, database, tenants).add_argument(
         "--buckets", type=int, help="lay responses and tags out for joins without a shuffle"
     )
