@@ -95,14 +95,14 @@ def rank_documents(
 
     Null and empty texts have no terms, so they neither find nor are found. Every row of ``docs``
     is a document, and a repeated one is ranked again. One with a null id counts in the statistics
-    but is not returned. An item is the distinct texts of one ``item_id``, which may be null.
-    If either side has no rows, so has the result.
+    but is not returned. Every distinct row of ``items`` gets a ranking of its own, even if its id
+    is null or shared. If either side has no rows, so has the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     blocked = _in_blocks(items, k * HEAP_ENTRY_BYTES, block_bytes)
-    schema = f"item_id {dict(blocked.dtypes)['item_id']}, doc_id long, score long"
+    schema = f"item long, item_id {dict(blocked.dtypes)['item_id']}, doc_id long, score long"
     ranked = [_merge_heaps(docs.sparkSession.createDataFrame([], schema).limit(0), k)]
     for (block,) in blocked.select("block").distinct().collect():
         index = _index_items(blocked.where(F.col("block") == block).toArrow())
@@ -114,25 +114,24 @@ def rank_documents(
 
 
 def _in_blocks(items: DataFrame, heap_bytes: int, block_bytes: int) -> DataFrame:
-    """The distinct rows, each item's in the one ``block`` in which its first byte falls."""
+    """The distinct rows, each in the ``block`` in which its first byte falls."""
     rows = items.select("item_id", F.col("text").cast("string")).dropna(subset="text").distinct()
-    rows = rows.withColumn("item", F.xxhash64("item_id"))
-    sizes = rows.groupBy("item").agg((F.sum(F.octet_length("text")) + heap_bytes).alias("size"))
-    placed = with_running(sizes, [], ["item"], before=sum_before(F.col("size")))
-    blocks = placed.selectExpr("item", f"before div {block_bytes:d} AS block")
-    return write_and_reload(rows.join(blocks, "item").drop("item").sortWithinPartitions("block"))
+    size = F.octet_length("text").cast("long") + heap_bytes
+    hashed = rows.withColumn("digest", F.xxhash64("item_id", "text"))
+    placed = with_running(hashed, [], ["digest"], before=sum_before(size))
+    blocked = placed.selectExpr("item_id", "text", f"before div {block_bytes:d} AS block")
+    return write_and_reload(blocked.sortWithinPartitions("block"))
 
 
 def _index_items(items: pa.Table) -> ItemIndex:
     texts = items["text"].combine_chunks()
-    ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
     found = pa.chunked_array([terms for _, terms in _terms(texts)], pa.large_binary())
     vocabulary = found.unique()
     rows, terms, repeats, _ = _count_terms(texts, vocabulary)
     order = np.argsort(terms, kind="stable")
     starts = np.searchsorted(terms[order], np.arange(len(vocabulary) + 1))
-    owners = ids.indices.to_numpy().astype(np.intp)[rows[order]]
-    return ItemIndex(ids.dictionary, vocabulary, starts, owners, repeats[order])
+    item_ids = items["item_id"].combine_chunks()
+    return ItemIndex(item_ids, vocabulary, starts, rows[order], repeats[order])
 
 
 def _corpus_statistics(texts: DataFrame, index: Broadcast[ItemIndex]) -> CorpusStatistics:
@@ -173,13 +172,14 @@ def _fill_heaps(
             for rows, scores in _scores(found, index.value, corpus, scoring):
                 heaps.offer(doc_ids[rows], scores)
         items, doc_ids, scores = heaps.entries()
-        yield pa.record_batch({"item_id": item_ids.take(items), "doc_id": doc_ids, "score": scores})
+        named = {"item": items, "item_id": item_ids.take(items)}
+        yield pa.record_batch(named | {"doc_id": doc_ids, "score": scores})
 
     return texts.dropna().mapInArrow(search, schema)
 
 
 def _merge_heaps(heaps: DataFrame, k: int) -> DataFrame:
-    best_first = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
+    best_first = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
     ranked = heaps.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
 
