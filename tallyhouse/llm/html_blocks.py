@@ -95,7 +95,8 @@ class Element:
         self.unseen |= bool(_INVISIBLE.search(values.get("style", "")))
         self.in_article, self.in_main = tag == "article", tag == "main"
         self.depth = self.first = self.n_blocks = self.n_chars = 0
-        self.holds_article = self.holds_furniture = self.has_control = False
+        self.holds_article = self.holds_furniture = False
+        self.controls: set[str] = set()
         self.holds_code = tag in CODE_TAGS
         if parent:
             self.in_link |= parent.in_link
@@ -107,7 +108,7 @@ class Element:
         names = _names(tag, values)
         words = {tag}.union(*names)
         # "sidebar" says what an element is, whereas "sidebar-right" may describe what it holds.
-        self.plainly_named = any(map(_is_plain_mark, names))
+        self.plainly_named = any(_is_plain_mark(name, tag, values) for name in names)
         self.role = _role(self, words)
         self.in_marked_article = self.role == ARTICLE or bool(parent and parent.in_marked_article)
         is_block = tag in BLOCK_TAGS or self.role == FURNITURE or not parent
@@ -170,7 +171,11 @@ def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
         given.append(label)
     if attributes.get("role") == "search":
         given.append("navigation")
-    return [words for name in given if (words := set(map(_stem, _NAME_WORD.findall(name))))]
+    return list(filter(None, map(_words, given)))
+
+
+def _words(name: str) -> set[str]:
+    return set(map(_stem, _NAME_WORD.findall(name)))
 
 
 @lru_cache(maxsize=4096)
@@ -179,10 +184,13 @@ def _stem(word: str) -> str:
     return match[1] if match else word.lower()
 
 
-def _is_plain_mark(name: set[str]) -> bool:
-    """A discussion is as often a chapter as a thread of comments."""
+def _is_plain_mark(name: set[str], tag: str, attributes: dict[str, str]) -> bool:
+    """A section's id is an anchor to link to, and mostly tells its topic."""
     marks = name & FURNITURE_WORDS
-    return bool(marks) and name - marks <= PART_WORDS and name != {"discussion"}
+    if not marks or not name - marks <= PART_WORDS:
+        return False
+    is_anchor = tag == "section" and name == _words(attributes.get("id", ""))
+    return not (is_anchor and marks <= TOPIC_WORDS)
 
 
 def _role(element: Element, words: set[str]) -> str | None:
@@ -279,7 +287,7 @@ class _Tree:
         elif tag == "a":
             self.close("a")
         elif tag in CONTROL_TAGS:
-            self.current.block.has_control = True
+            self.current.block.controls.add(tag)
         parent = self.current
         self_closed = tag not in BLOCK_TAGS and tag != "a" and attributes.endswith("/")
         if tag not in UNNESTED_TAGS and not self_closed:

@@ -28,6 +28,7 @@ from tallyhouse.llm.html_blocks import (
     around,
 )
 
+SUSPECT = "suspect"
 WRAPPERS = ("article", "div", "form", "main", "section")
 # These structure a running text, so what they hold counts for the element around them.
 TEXT_STRUCTURES = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
@@ -51,6 +52,7 @@ ADVERT_LABEL = re.compile(
     r" ?(:|$)",
     re.IGNORECASE,
 )
+_NUMBERING = re.compile(r"([^\W\d]+ )?\d+s?([.:)]( .*)?)?")
 _DATE_OR_COLON = re.compile(r"\d|:$")
 
 
@@ -85,33 +87,28 @@ class Layout:
             self._siblings[container.parent].append(container)
 
         self._headlines = self._find_headlines()
-        signed, self._dated = self._entries()
-        self._furniture = {*self._labelled_boxes(), *self._link_boxes(), *signed}
-        self._controlled = {
-            e for e in page.elements if e.tag in WRAPPERS and e.has_control and not e.holds_code
-        }
-        self._boxes = (self._furniture | self._dated | self._controlled) - around(self._headlines)
+        self._verdicts = dict(self._judged_by_shape())
+        self._boxes = set(self._verdicts) - around(self._headlines)
 
     def candidates(self) -> Candidates:
         if not self._prose:
             return Candidates([], False, set(), set())
-        named = {element for element in self._tree.elements if element.role == DOUBTFUL}
-        boxed = self._tree.within(self._boxes | named)
+        boxed = self._tree.within(self._boxes)
         body = max(self._sizes, key=lambda container: self._weight(container, container in boxed))
         article, headline = self._extent(body), self._headlines.get(body)
         start, end = article.span() if article else (0, len(self._page))
         if headline and (not article or headline.at < start):
             start = headline.at
 
-        def places(elements: set[Element]) -> set[int]:
-            inside = self._tree.within(elements - around([body, *self._headlines]))
+        def places(verdict: str) -> set[int]:
+            boxes = (box for box in self._boxes - around([body]) if self._verdicts[box] == verdict)
+            inside = self._tree.within(boxes)
             return {block.at for block in self._blocks if block.element in inside}
 
-        removed, suspect = places(self._furniture), places(self._controlled)
-        doubtful = places(named | self._dated)
+        removed = places(FURNITURE)
         blocks = [b for b in self._blocks if start <= b.at < end and b.at not in removed]
-        suspect |= _under_comments_heading(blocks)
-        return Candidates(blocks, bool(article), doubtful, suspect)
+        suspect = places(SUSPECT) | _under_comments_heading(blocks)
+        return Candidates(blocks, bool(article), places(DOUBTFUL), suspect)
 
     def _weight(self, container: Element, is_boxed: bool) -> float:
         headline = self._headlines.get(container)
@@ -191,6 +188,17 @@ class Layout:
                 break
         return 0
 
+    def _judged_by_shape(self) -> Iterator[tuple[Element, str]]:
+        """Elements that are, or may be, no part of the article. The plainer signs come last."""
+        for box in self._tree.elements:
+            if box.tag in WRAPPERS and box.controls and not box.holds_code:
+                yield box, SUSPECT if box.controls == {"button"} else FURNITURE
+            elif box.role == DOUBTFUL:
+                is_chapter = box.tag == "section" or self._page[box.first].element.tag in HEADINGS
+                yield box, DOUBTFUL if is_chapter else FURNITURE
+        yield from self._entries()
+        yield from ((box, FURNITURE) for box in (*self._labelled_boxes(), *self._link_boxes()))
+
     def _labelled_boxes(self) -> Iterator[Element]:
         """Wrappers whose first block announces comments or an advert, out to its container."""
         labels = {
@@ -214,13 +222,13 @@ class Layout:
             if box.tag in WRAPPERS and box not in outer and size > LINK_BOX_DENSITY * box.n_chars:
                 yield box
 
-    def _entries(self) -> tuple[set[Element], set[Element]]:
-        """Siblings that each open with a short line: those that are signed, and those only dated.
+    def _entries(self) -> list[tuple[Element, str]]:
+        """Siblings that each open with a short line.
 
-        A comment has a link to its author or for a reply. A number or a colon alone may as well
-        head the steps of a guide or the years of a timeline.
+        A comment has a link to its author or for a reply, or at least a date. A bare number heads
+        the steps of a guide or the years of a timeline.
         """
-        signed, dated = set(), set()
+        entries = []
         for entry in (part for part in self._sizes if part.n_blocks > 1):
             top, bottom = self._page[entry.first], self._page[entry.span()[1] - 1]
             if len(top.text) >= PARAGRAPH or top.element.tag in HEADINGS:
@@ -228,12 +236,11 @@ class Layout:
             has_reply = self._is_links(bottom) and len(bottom.text) < PARAGRAPH
             is_byline = top.text[-1] not in ".?!"
             if has_reply or (is_byline and top.link_density > 0):
-                signed.add(entry)
+                entries.append((entry, FURNITURE))
             elif is_byline and _DATE_OR_COLON.search(top.text):
-                dated.add(entry)
-        threads = Counter((entry.parent, entry.tag) for entry in signed | dated)
-        lone = {entry for entry in signed | dated if threads[entry.parent, entry.tag] == 1}
-        return signed - lone, dated - lone
+                entries.append((entry, DOUBTFUL if _NUMBERING.fullmatch(top.text) else SUSPECT))
+        threads = Counter((entry.parent, entry.tag) for entry, _ in entries)
+        return [(e, verdict) for e, verdict in entries if threads[e.parent, e.tag] > 1]
 
     def _is_links(self, block: Block) -> bool:
         return block.link_density > self._max_link_density and not block.ends_sentence

@@ -59,6 +59,9 @@ LAYOUTS = {
     "names run together": f"""<div id=content><div id=cookiebar>{NOTICE}</div>{STORY}
         <div class=adbox>Buy!</div><ol class=commentlist><li>{COMMENT}</ol>
         <div class=sitefooter>Us</div></div>""",
+    "dated comments": f"{MENU}<div>{STORY}{f'<div><p>Sam, 3 May 2020<p>{COMMENT}</div>' * 2}</div>",
+    "boxes between paragraphs": "<article>"
+    + STORY.replace("<h2>", f"<div class=share-row>Tell!</div><div>{NOTICE}<input></div><h2>"),
     "accessible names": f"""<main><div role=search>Find</div><div role=alertdialog>{NOTICE}</div>
         {STORY}<div aria-label=Advertisement>Buy!</div></main>""",
 }
@@ -196,7 +199,7 @@ CHAPTER = f"<h2>Findings</h2><p>{ASIDE}</p>"
 ARTICLE_PARTS = {
     **{
         name: f"<section id={name}>{CHAPTER}</section>"
-        for name in ("discussion", "related-work", "side-effects", "social-impact")
+        for name in ("discussion", "related-work", "side-effects", "social-impact", "social-media")
     },
     "steps": f"<ol><li><p>Step 1<p>{ASIDE}<li><p>Step 2<p>{COMMENT}</ol>",
     "timeline": f"<div><p>1914<p>{ASIDE}</div><div><p>1918<p>{COMMENT}</div>",
