@@ -110,9 +110,13 @@ def test_repetition_equals_a_plain_count_over_the_whole_text():
 
 def test_scores_equal_a_plain_sum_and_repeated_blocks_of_any_length_are_dropped(spark, data_dir):
     texts = [*(prose(seed, 30 + seed) for seed in range(100)), *map(junk, range(12))]
-    texts += [f"{prose(0, 500)} " * 260, f"{prose(0, 13_000)} " * 10]
-    docs = documents(spark, enumerate(texts))
-    model = fit_quality_model(spark.read.parquet(str(data_dir / "sf0.01/documents.parquet")))
+    corpus, labels = (
+        spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels")
+    )
+    good = corpus.join(labels.where("quality = 1"), "doc_id").orderBy("doc_id").collect()
+    clean = " ".join(row.text for row in good)[:70_000]
+    texts += [clean, clean[:3000] * 10, clean * 10]
+    docs, model = documents(spark, enumerate(texts)), fit_quality_model(corpus)
 
     def plain(text: str) -> float:
         buckets = np.hstack([hashed_features(words, 13) for words in words_of([text])])
@@ -121,6 +125,6 @@ def test_scores_equal_a_plain_sum_and_repeated_blocks_of_any_length_are_dropped(
 
     scored = sorted(score_quality(docs, model).collect())
     assert [row.quality_score for row in scored] == pytest.approx(list(map(plain, texts)), abs=1e-4)
-    assert scored[0].keep and max(row.quality_score for row in scored[-2:]) < 0.5
+    assert [row.keep for row in scored[-3:]] == [True, False, False]
     at_the_threshold = score_quality(docs.where("doc_id = 100"), model, scored[100].quality_score)
     assert at_the_threshold.first().keep
