@@ -43,8 +43,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_and_reload(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but through a table, whose size is known and whose columns prune."""
-    return _through_table(rows, work_folder(rows.sparkSession, "table"))
+    """Like ``materialize``, but through a table, whose size is known and whose columns prune.
+
+    The table lasts until the application ends.
+    """
+    folder = OwnFolder(rows.sparkSession, "table").until_exit()
+    return _through_table(rows, f"{folder.uri}/rows")
 
 
 class OwnFolder(Folder):
@@ -64,6 +68,11 @@ class OwnFolder(Folder):
     def __exit__(self, *_) -> None:
         self.remove("")
 
+    def until_exit(self) -> OwnFolder:
+        """Have the folder removed when the application shuts down."""
+        self._fs.deleteOnExit(self._path(""))
+        return self
+
     def remove(self, name: str) -> None:
         if ".." in name.split("/"):
             raise ValueError(f"{name} leads out of {self.uri}")
@@ -85,7 +94,7 @@ class LoopState:
     """
 
     def __init__(self, spark: SparkSession):
-        self._folder = OwnFolder(spark, "loop")
+        self._folder = OwnFolder(spark, "loop").until_exit()
         self._passes = 0
 
     def advance(self, rows: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ MAX_LATER_PARTS = 8
 # Bookkeeping columns of the parts that ``merge`` writes.
 _MERGE_COLUMNS = {"_version": "bigint", "_removed": "boolean"}
 # A table's name, then a part's commit number and unique name.
-_PART_PATTERN = f"*/{'[0-9]' * 8}-{'[0-9a-f]' * 32}"
+_PART_PATTERN = f"[!_]*/{'[0-9]' * 8}-{'[0-9a-f]' * 32}"
 
 
 @dataclass(frozen=True)

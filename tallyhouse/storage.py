@@ -42,7 +42,7 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The names that fit a glob pattern, such as ``*/2025-*``."""
-        names = [""]
+        names = [""] if self.exists("") else []
         for level in pattern.split("/"):
             entries = (
                 (name, entry.getPath().getName())
