@@ -22,6 +22,7 @@ from tallyhouse.operators.extracts import RESPONSE_SOURCE, owned
 from tallyhouse.plans import bundles
 from tallyhouse.plans.maintenance import take_snapshot
 from tallyhouse.scratch import OwnFolder, materialize
+from tallyhouse.session import together
 from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources.csv_files import list_csv_files
 from tallyhouse.sources.files import read_tables
@@ -62,11 +63,15 @@ def erase_tenants(
 
     # All tables change in one commit, or a link could outlive the row that condemns it.
     conditions = _erased_keys(store, leaving)
-    files = {name: _files_with(store[name], keys) for name, keys in conditions.items()}
-    if any(files.values()):
+    searches = (partial(_files_with, store[name], keys) for name, keys in conditions.items())
+    rewrites = [
+        partial(store.rewrite, store.tables[name], files, partial(_without, conditions[name]))
+        for name, files in zip(conditions, together(spark, *searches))
+        if files
+    ]
+    if rewrites:
         with store.transaction():
-            for name in filter(files.get, files):
-                store.rewrite(store.tables[name], files[name], partial(_without, conditions[name]))
+            together(spark, *rewrites)
 
     unused = pa.array(store.unused_parts(pending=True), pa.string())
     reports = F.concat(F.lit(f"{Folder(spark, reports_dir).uri}/"), "folder")

@@ -13,14 +13,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.measures import totals
 from tallyhouse.keys import CELL, ORG, SURVEY
 from tallyhouse.lookups import key_filter
 from tallyhouse.operators import changes, extracts, label_changes, report
-from tallyhouse.operators.label_changes import ID_PAIR, LINK
+from tallyhouse.operators.label_changes import LINK
 from tallyhouse.plans import incremental
 from tallyhouse.plans.incremental import REPORT, RESPONSES, SURVEY_TOTALS, following_a_log
 from tallyhouse.scratch import materialize
+from tallyhouse.session import together
 from tallyhouse.sinks.store import Table, TableStore, open_store
 from tallyhouse.sources.files import read_change_log, read_tables
 from tallyhouse.sources.schemas import bigints
@@ -68,14 +68,22 @@ def report_after_label_changes(
 
 def load_report(store: TableStore, tables: SurveyTables) -> None:
     """Store the report and all that later updates need. This is the only full join of links."""
-    with store.transaction():
-        for table, name in ((RESPONSES, "responses"), (SEGMENTS, "segments"), (FILTERS, "filters")):
-            incremental.load_rows(store, table, tables[name])
+    responses = tables["responses"]
+
+    def load_links_and_cells() -> None:
         store.replace(LOADED_LINKS, extracts.known(extracts.counted_links(tables), *LINK))
-        responses = extracts.invitations(tables["responses"])
-        linked = responses.join(store.read(LOADED_LINKS), "response_id")
+        linked = extracts.invitations(responses).join(store.read(LOADED_LINKS), "response_id")
         store.replace(ALL_CELLS, report.sum_into_cells(linked))
-        store.replace(SURVEY_TOTALS, report.survey_totals(tables["responses"]))
+
+    with store.transaction():
+        together(
+            store.spark,
+            load_links_and_cells,
+            lambda: store.replace(SURVEY_TOTALS, report.survey_totals(responses)),
+            lambda: incremental.load_rows(store, RESPONSES, responses),
+            lambda: incremental.load_rows(store, SEGMENTS, tables["segments"]),
+            lambda: incremental.load_rows(store, FILTERS, tables["filters"]),
+        )
         cells = report.describe_cells(store.read(ALL_CELLS), tables)
         store.replace(REPORT, report.assemble_report(cells, store.read(SURVEY_TOTALS), tables))
 
@@ -88,20 +96,24 @@ def update_report(store: TableStore, tables: SurveyTables, batch: Batch, **progr
     """
     with store.transaction(**progress):
         before = _with_stored_labels(store, tables)
-        segment_ids = _merge_labels(store, SEGMENTS, batch.segment_changes, "segment_id")
-        filter_ids = _merge_labels(store, FILTERS, batch.filter_changes, "filter_id")
+        segment_ids, filter_ids, (cell_deltas, survey_deltas) = together(
+            store.spark,
+            lambda: _merge_labels(store, SEGMENTS, batch.segment_changes, "segment_id"),
+            lambda: _merge_labels(store, FILTERS, batch.filter_changes, "filter_id"),
+            lambda: _merge_responses_and_links(store, batch),
+        )
         after = _with_stored_labels(store, tables)
 
-        cell_deltas, survey_deltas = _merge_responses_and_links(store, batch)
         tenants = cell_deltas.select(ORG).union(segment_ids.union(filter_ids).select(ORG))
         stored = store.lookup(ALL_CELLS, materialize(tenants.distinct()), [ORG])
         # A cell's stored totals and its delta, side by side, cover new and emptied cells too.
         cells = stored.selectExpr("*", "false AS moved").union(cell_deltas.selectExpr("*", "true"))
-        pairs = label_changes.stale_pairs(cells, segment_ids, filter_ids, before, after)
-        stale = key_filter(materialize(pairs), ID_PAIR)(cells)
-        stale = materialize(stale.groupBy(CELL).agg(*totals(*report.TOTALS)))
-        incremental.merge_totals(store, ALL_CELLS, cell_deltas)
-        rerated = incremental.merge_survey_totals(store, survey_deltas)
+        stale, rerated, _ = together(
+            store.spark,
+            lambda: label_changes.stale_cells(cells, segment_ids, filter_ids, before, after),
+            lambda: incremental.merge_survey_totals(store, survey_deltas),
+            lambda: incremental.merge_totals(store, ALL_CELLS, cell_deltas),
+        )
 
         described = report.describe_cells(stale.where(~changes.is_emptied()), after)
         surveys = store.lookup(SURVEY_TOTALS, stale.select(SURVEY).distinct())
