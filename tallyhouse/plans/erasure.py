@@ -23,6 +23,7 @@ from tallyhouse.plans import bundles
 from tallyhouse.plans.maintenance import take_snapshot
 from tallyhouse.scratch import OwnFolder, materialize
 from tallyhouse.session import together
+from tallyhouse.sinks.csv_files import STAGING_PREFIX, list_subfolders
 from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources.csv_files import list_csv_files
 from tallyhouse.sources.files import read_tables
@@ -51,9 +52,10 @@ def erase_tenants(
     filters or responses. All other rows stay, even those that point to an erased one. Only the
     files that hold an erased row are written anew.
 
-    Returns the ``path`` of all that is now to be deleted: the tenants' report folders and whatever
-    only earlier versions of the snapshot use. The job can be run again after a stop at any point,
-    and changes nothing once it has finished.
+    Returns the ``path`` of all that is now to be deleted: the tenants' report folders, the drafts
+    of killed report runs, and whatever only earlier versions of the snapshot use. No other job may
+    write to the two folders meanwhile. This one can be run again after a stop at any point, and
+    changes nothing once it has finished.
     """
     store = TableStore(spark, snapshot_dir)
     if not set(REPORT_SOURCES) <= set(store.tables):
@@ -73,9 +75,10 @@ def erase_tenants(
         with store.transaction():
             together(spark, *rewrites)
 
-    unused = pa.array(store.unused_parts(pending=True), pa.string())
-    reports = F.concat(F.lit(f"{Folder(spark, reports_dir).uri}/"), "folder")
-    return spark.createDataFrame(pa.table({"path": unused})).union(folders.select(reports))
+    unused = pa.table({"path": pa.array(store.unused_parts(pending=True), pa.string())})
+    drafts = list_subfolders(spark, reports_dir).where(F.col("folder").startswith(STAGING_PREFIX))
+    path = F.concat(F.lit(f"{Folder(spark, reports_dir).uri}/"), "folder")
+    return spark.createDataFrame(unused).union(folders.select("folder").union(drafts).select(path))
 
 
 def stored_counts(spark: SparkSession, snapshot_dir: str, reports_dir: str) -> DataFrame:

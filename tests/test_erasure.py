@@ -69,6 +69,8 @@ def test_no_version_keeps_an_erased_row_and_all_others_stay(spark, source, tmp_p
     take_snapshot(tables, str(snapshot), buckets)
     write_bundles(reports)
     untouched = state_of(Path(source)), state_of(reports / "organization_id=1")
+    (reports / "_staging-killed").mkdir()
+    (reports / "_staging-killed" / "draft").write_text("the week before")
     files_before = set(read_tables(spark, str(snapshot))["filterships"].inputFiles())
 
     own.remove_paths(erase_tenants(spark, str(snapshot), str(reports), [2, 404]))
