@@ -139,7 +139,11 @@ def count_signals(texts: Iterable[str], n_texts: int) -> np.ndarray:
 
 
 def hashed_features(words: Words, bits: int) -> np.ndarray:
-    """Five buckets for each word: its spelling, shape, shape and length in context, repetition."""
+    """Six buckets for each word.
+
+    They tell its spelling, its shape, its shape and length in context, how it repeats, and whether
+    it goes on with a repeated phrase.
+    """
     shape = (words.last_kind * np.uint64(256) + words.kinds) * np.uint64(2) + words.with_run
     length = np.minimum(words.length, LONG_WORD).astype(np.uint64)
     views = [
@@ -148,6 +152,7 @@ def hashed_features(words: Words, bits: int) -> np.ndarray:
         shape + (_earlier(shape, 1, words.row) << 20),
         length + (_earlier(length, 1, words.row) << 8),
         (words.stutter * 4 + words.echo * 2 + words.repeated_triple).astype(np.uint64),
+        (words.repeated_triple & _earlier(words.repeated_triple, 1, words.row)).astype(np.uint64),
     ]
     tagged = [view * np.uint64(len(views)) + np.uint64(tag) for tag, view in enumerate(views)]
     return (T.scramble(T.scramble(np.stack(tagged))) >> np.uint64(64 - bits)).astype(np.intp)
