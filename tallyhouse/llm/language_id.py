@@ -1,8 +1,8 @@
 """Language identification by averaged subword embeddings and a softmax (Joulin et al., 2017).
 
 A softmax only says which learned language fits best, not whether any fits. Rejection therefore
-rests on a second signal, a text's *novelty*: the share of its subwords that are unusual for the
-predicted language.
+rests on a second signal, a text's *novelty*: the share of its subwords that are unusual for both of
+its two likeliest languages. A text that quotes another learned language is therefore not novel.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ BATCH_SIZE, MIN_STEPS, LEARNING_RATE = 32, 750, 2.0
 NEGLIGIBLE_ERROR = 0.01
 # A language's usual subwords are the most frequent ones, up to this share of all occurrences.
 USUAL_SHARE = 0.99
+# One that is this many times more frequent in another language is taken for a quotation from it.
+QUOTED_RATIO = 20
 # Before a text is read, it is this many times likelier to be in a learned language than not.
 KNOWN_ODDS = 49.0
 
@@ -121,9 +123,9 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     if not model.languages:
         return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
     means, n_subwords, has_letter = _embed(model, T.decoded(texts), len(texts))
-    chances = model.chances(means @ model.output, n_subwords)
-    best = chances.argmax(axis=1)
-    novelty = _count_unusual(model, T.decoded(texts), best) / np.maximum(n_subwords, 1)
+    logits = means @ model.output
+    chances, best = model.chances(logits, n_subwords), logits.argmax(axis=1)
+    novelty = _count_unusual(model, T.decoded(texts), logits) / np.maximum(n_subwords, 1)
     scores = chances.max(axis=1) * sigmoid(model.known_log_odds(novelty, n_subwords))
     names = np.array([*model.languages, UNDETERMINED], object)
     return names[np.where(has_letter, best, -1)], scores * has_letter
@@ -134,7 +136,7 @@ def train(
 ) -> LanguageModel:
     """Fit pairs of a language and a text. A fifth of each language's are kept for calibration."""
     languages = sorted({lang for lang, _ in sample})
-    usual = np.ones((len(languages), (1 << bucket_bits) + 1), bool)
+    counts = np.zeros((len(languages), 1 << bucket_bits))
     training, calibration = [], []
     for label, language in enumerate(languages):
         texts = [text for lang, text in sample if lang == language]
@@ -142,8 +144,9 @@ def train(
         calibration += [(label, piece) for text in texts[kept_back] for piece in cut_up(text, rng)]
         del texts[kept_back]
         training += [(label, piece) for text in texts for piece in cut_up(text, rng)]
-        usual[label, :-1] = _usual_buckets(texts, bucket_bits)
+        counts[label] = _count_buckets(texts, bucket_bits)
 
+    usual = np.pad(_usual_buckets(counts), [(0, 0), (0, 1)], constant_values=True)
     embeddings = np.zeros((usual.shape[1], dimensions), np.float32)
     output = rng.normal(0, dimensions**-0.5, (dimensions, len(languages))).astype(np.float32)
     model = LanguageModel(languages, embeddings, output, usual)
@@ -217,26 +220,36 @@ def _embed(
     return sums / np.maximum(counts, 1)[:, None], counts, (kinds & T.LETTER) != 0
 
 
-def _count_unusual(model: LanguageModel, texts: Iterable[str], labels: np.ndarray) -> np.ndarray:
-    """How many subwords of each text are unusual for the language given for it."""
-    counts, unusual = np.zeros(len(labels)), ~model.usual
+def _count_unusual(model: LanguageModel, texts: Iterable[str], logits: np.ndarray) -> np.ndarray:
+    """How many subwords of each text are unusual for the two languages with its highest logits."""
+    counts, unusual = np.zeros(len(logits)), ~model.usual
+    likeliest = np.argsort(-logits, axis=1)[:, :2]
+    is_ruled_out = np.isinf(np.take_along_axis(logits, likeliest, axis=1))
+    offsets = np.where(is_ruled_out, likeliest[:, :1], likeliest).T * unusual.shape[1]
     for chunk in T.characters(texts):
-        of_label = np.repeat(labels[chunk.rows] * unusual.shape[1], chunk.lengths)
+        of_languages = np.repeat(offsets[:, chunk.rows], chunk.lengths, axis=1)
         starts = T.starts_of(chunk.lengths)
         for buckets in _subwords(chunk, model.bucket_bits):
-            found = unusual.take(of_label + buckets)
+            found = unusual.take(of_languages + buckets).all(axis=0)
             np.add.at(counts, chunk.rows, np.add.reduceat(found, starts, dtype=np.int32))
     return counts
 
 
-def _usual_buckets(texts: list[str], bits: int) -> np.ndarray:
+def _count_buckets(texts: list[str], bits: int) -> np.ndarray:
     counts = np.zeros(1 << bits, np.int64)
     for chunk in T.characters(texts):
         for buckets in _subwords(chunk, bits):
             counts += np.bincount(buckets, minlength=len(counts))[: len(counts)]
-    ranked = np.sort(counts)[::-1]
-    least = ranked[np.searchsorted(np.cumsum(ranked), USUAL_SHARE * counts.sum())]
-    return counts >= max(least, 1)
+    return counts
+
+
+def _usual_buckets(counts: np.ndarray) -> np.ndarray:
+    """Both have a row for each language."""
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    ranked = -np.sort(-shares, axis=1)
+    n_usual = (np.cumsum(ranked, axis=1) < USUAL_SHARE).sum(axis=1, keepdims=True)
+    is_frequent = shares >= np.take_along_axis(ranked, n_usual, axis=1)
+    return is_frequent & (shares * QUOTED_RATIO > shares.max(axis=0, initial=0))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -287,7 +300,7 @@ def _calibrate(model: LanguageModel, examples: list) -> LanguageModel:
 
     The temperature's targets are smoothed by one example, so that a faultless set does not lead to
     certainty. For rejection each example also plays an unknown language: its own is left out, and
-    it is measured against the next best, as it would be had its own never been learned.
+    it is measured against the others, as it would be had its own never been learned.
     """
     labels, texts = np.array([label for label, _ in examples]), [text for _, text in examples]
     means, sizes, _ = _embed(model, texts, len(texts))
@@ -306,10 +319,9 @@ def _calibrate(model: LanguageModel, examples: list) -> LanguageModel:
     model = min((model._replace(sharpness=s, growth=g) for s, g in grid), key=language_loss)
     if len(model.languages) == 1:
         return model
-    next_best = np.where(is_own, -np.inf, logits).argmax(axis=1)
     as_known, as_unknown = (
         _count_unusual(model, texts, against) / np.maximum(sizes, 1)
-        for against in (labels, next_best)
+        for against in (logits, np.where(is_own, -np.inf, logits))
     )
     grid = product(np.linspace(0.05, 0.8, 16).tolist(), np.geomspace(0.25, 8, 9).tolist())
     trials = (model._replace(novelty_limit=limit, novelty_weight=w) for limit, w in grid)

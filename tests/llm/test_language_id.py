@@ -120,9 +120,18 @@ def test_predictions_equal_a_plain_average_and_ties_go_by_name():
         bag = [bucket(word[end - n : end]) for word, n, end in ends if end >= n]
         size = np.array([len(bag)])
         (chances,) = model.chances(model.embeddings[bag].mean(axis=0)[None] @ model.output, size)
-        novelty = 1 - model.usual[chances.argmax(), bag].mean()
+        novelty = 1 - model.usual[:, bag].any(axis=0).mean()
         (is_known,) = 1 / (1 + np.exp(-model.known_log_odds(novelty, size)))
         assert lang == model.languages[chances.argmax()]
         assert score == pytest.approx(chances.max() * is_known, abs=1e-4)
     undecided = model._replace(output=np.zeros_like(model.output))
     assert set(predict(undecided, pa.array(texts))[0]) == {"de"}
+
+
+def test_a_text_that_quotes_another_learned_language_is_accepted(generated):
+    sample = [(lang, text) for _, text, lang in generated[:500]]
+    model = train(sample, 17, 16, np.random.default_rng(0))
+    texts = [text for _, text, _ in generated[500:]]
+    quoting = [f"{text} {other[: len(text) // 2]}" for text, other in zip(texts, texts[1:])]
+    _, scores = predict(model, pa.array(quoting))
+    assert (scores >= 0.5).mean() >= 0.99
