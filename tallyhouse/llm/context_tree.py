@@ -19,14 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import write_and_reload
 from tallyhouse.skew import spread
 
-# Nodes down to this depth are the crown, which every task needs: at most 255 * 256 ** 2 at its
-# edge. Below it the tree falls into branches of at most 256 ** (depth - 2) grams.
+# Nodes down to this depth are the crown of a decision's tree, with at most 256 ** 2 at its edge.
+# Below it the trees fall into branches of at most 256 ** (depth - 2) grams.
 CROWN_DEPTH = 2
 MAX_DEPTH = 6
 GRAMS_PER_SHARD = 50_000
 
+_SUMS = ["zeros", "ones", "children"]
+
 
 class Nodes(NamedTuple):
     """Rows with the same key are parts of one node."""
@@ -80,7 +83,9 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     """For rows of ``unit``, ``n_train`` and ``n_all``: the ``log10_p`` of each gram's last byte.
 
     Grams that training never met are priced like the others. Branches are weighed in parallel
-    twice: first to sum up the crown's edge, then to mix their predictions with the crown's.
+    twice: first to sum up the crowns' edges, then to mix their predictions with the crowns'. Each
+    crown is weighed in a task, and a node of its edge is sent only to the branches below it, which
+    are at most 256. Nothing is collected or broadcast.
     """
     n_shards = grams.count() // GRAMS_PER_SHARD + 1
     branch = F.shiftright("unit", 8 * (depth - CROWN_DEPTH - 1)) % 256 ** (CROWN_DEPTH + 1)
@@ -97,24 +102,37 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
             yield bit, above, *climb(leaves, depth - CROWN_DEPTH)
 
     def branch_tops(shard: pa.Table) -> pa.Table:
-        return pa.concat_tables(pa.table(edge._asdict()) for *_, edge in decisions(shard))
-
-    edge = (
-        shards.applyInArrow(branch_tops, "key long, zeros double, ones double, children double")
-        .groupBy("key")
-        .sum("zeros", "ones", "children")
-        .toArrow()
-        .sort_by("key")
-    )
-    edge = Nodes(*(column.to_numpy() for column in edge.columns))
-    crown = grams.sparkSession.sparkContext.broadcast((edge.key, *climb(edge, CROWN_DEPTH + 1)[0]))
-
-    def price(shard: pa.Table) -> pa.Table:
-        keys, chances, rest = crown.value
+        parts = pa.concat_tables(pa.table(edge._asdict()) for *_, edge in decisions(shard))
+        sums = parts.group_by("key", use_threads=False).aggregate([(n, "sum") for n in _SUMS])
+        sums = sums.rename_columns({f"{name}_sum": name for name in _SUMS})
+        return sums.append_column("shard", pa.repeat(shard["shard"][0], len(sums)))
+
+    def price(shard: pa.Table, crowns: pa.Table) -> pa.Table:
+        crowns = crowns.sort_by("key")
+        keys, rest = crowns["key"].to_numpy(), crowns["rest"].to_numpy()
+        chances = np.stack([crowns["zero"].to_numpy(), crowns["one"].to_numpy()])
         rows, log10_p = np.arange(len(shard)), 0.0
         for bit, above, deep, _ in decisions(shard):
             at = np.searchsorted(keys, above)
             log10_p += np.log10(chances[bit, at] + rest[at] * deep.chances[bit, rows])
         return shard.select(["unit", "n_all"]).append_column("log10_p", pa.array(log10_p))
 
-    return shards.applyInArrow(price, "unit long, n_all long, log10_p double")
+    sums = ", ".join(f"{name} double" for name in _SUMS)
+    tops = write_and_reload(shards.applyInArrow(branch_tops, f"key long, {sums}, shard long"))
+    crowns = spread(tops.select("shard", "key").join(_weigh_crowns(tops), "key"), "shard")
+    both = shards.cogroup(crowns.groupBy("shard"))
+    return both.applyInArrow(price, "unit long, n_all long, log10_p double")
+
+
+def _weigh_crowns(tops: DataFrame) -> DataFrame:
+    """The ``Mixture`` from the root down to each ``key`` of the edge, given the parts of those."""
+
+    def weigh(edge: pa.Table) -> pa.Table:
+        edge = edge.sort_by("key")
+        nodes = Nodes(*(edge[name].to_numpy() for name in Nodes._fields))
+        ((zero, one), rest), _ = climb(nodes, CROWN_DEPTH + 1)
+        return pa.table({"key": nodes.key, "zero": zero, "one": one, "rest": rest})
+
+    edges = tops.groupBy("key").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    trees = edges.withColumn("decision", F.shiftright("key", 8 * CROWN_DEPTH)).groupBy("decision")
+    return trees.applyInArrow(weigh, "key long, zero double, one double, rest double")

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.context_tree import gram_probabilities
 from tallyhouse.llm.definitions import WORD_FREQUENCY_SCORES_SQL
 from tallyhouse.llm.lm_scoring import score_texts
 from tallyhouse.llm.queries import code_lengths
@@ -66,6 +67,24 @@ def test_scores_equal_the_sequential_algorithm(spark, monkeypatch, depth, broadc
     assert_same_rows(scored.select("doc_id", "score", "bits_per_byte"), expected)
 
 
+def test_a_tree_over_all_bytes_is_weighed_in_tasks_and_its_predictions_sum_to_one(
+    spark, monkeypatch
+):
+    monkeypatch.setattr("tallyhouse.llm.context_tree.GRAMS_PER_SHARD", 5_000)
+    # Every byte after each of 200 contexts, of which five at a time share their last two bytes.
+    context = "id div 256 + 256 * pmod(xxhash64(id div 256 % 40), 65536)"
+    grams = spark.range(200 * 256).selectExpr(
+        f"{context} + shiftleft(id % 256, 24) AS unit", "id * id % 7 AS n_train", "7L AS n_all"
+    )
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(grams), name, None)
+        priced = gram_probabilities(grams, 3)
+    by_context = priced.groupBy(F.col("unit") % 256**3)
+    sums = by_context.agg(F.sum(F.pow(10, "log10_p")).alias("p"), F.count("*").alias("n"))
+    assert_same_rows(sums.select("n", "p"), [(256, 1.0)] * 200)
+
+
 def test_a_long_text_gives_every_gram_once():
     text = prose(0, 40_000) + "x" * 200_000
     body = b"\n" * 3 + text.lower().encode() + b"\n"
