@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tallyhouse import catalog
-from tallyhouse.operators.changes import with_change_log
+from tallyhouse.operators.edits import edited_tables
 from tallyhouse.plans import bundles
 from tallyhouse.plans.audit import audit_bundles
 from tallyhouse.plans.erasure import erase_tenants
@@ -19,7 +19,7 @@ from tallyhouse.plans.report_files import SEGMENT_REPORT
 from tallyhouse.scratch import materialize
 from tallyhouse.session import create_session
 from tallyhouse.sources.database import read_database
-from tallyhouse.sources.files import read_tables
+from tallyhouse.sources.files import read_change_logs, read_tables
 from tallyhouse.sources.tables import SurveyTables
 from tallyhouse.streaming.runner import Pace
 
@@ -43,14 +43,15 @@ def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the report files of the tenants that new files of the change log touch."""
+    """Rewrite the report files of the tenants that new files of the change logs touch."""
     bundles.refresh_bundles(spark, args.source, args.output, args.run_id)
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check report files against the source, write a verdict on each, and fail if any is wrong."""
     tables = read_tables(spark, args.source)
-    tables = with_change_log(tables) if args.with_changes else tables
+    if args.with_changes:
+        tables = edited_tables(tables, read_change_logs(spark, args.source, {}))
     verdicts = materialize(audit_bundles(tables, args.reports))
     verdicts.write.parquet(args.output)
     if faults := verdicts.where("status != 'ok'").groupBy("status").count().collect():
@@ -146,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(deliver, database, tenants)
     command(refresh, run)
     command(audit, sent).add_argument(
-        "--with-changes", action="store_true", help="expect the change log to be taken in"
+        "--with-changes", action="store_true", help="expect the change logs to be taken in"
     )
     command(erase, sent).add_argument(
         "--organizations", type=int, nargs="+", metavar="ID", required=True

@@ -1,11 +1,13 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 They lie in a ``sql`` folder beside the code that they describe and take the most direct route,
-without regard to scale. The tests compare each query with its statement.
+without regard to scale. The tests compare each query with its statement. One statement may build on
+another, whose name it gives as ``({name})``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
@@ -17,9 +19,14 @@ def defined_queries() -> list[str]:
 
 
 def with_shared_terms(query: str) -> str:
-    return f"{_FILES[_SHARED].read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+    query = re.sub(r"\(\{(\w+)\}\)", lambda other: f"(\n{_text(other[1])})", query)
+    return f"{_text(_SHARED)}SELECT * FROM (\n{query})"
 
 
 def sql_definition(name: str) -> str:
     """A complete statement over views that are named like the source tables."""
-    return with_shared_terms(_FILES[name].read_text(encoding="utf-8"))
+    return with_shared_terms(_text(name))
+
+
+def _text(name: str) -> str:
+    return _FILES[name].read_text(encoding="utf-8")

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sinks.store import TableStore
-from tallyhouse.sources.schemas import COLUMNS, COUNTED_LINKS, SchemaError, conform, ddl
+from tallyhouse.sources.schemas import (
+    CHANGE_LOGS,
+    COLUMNS,
+    COUNTED_LINKS,
+    SchemaError,
+    conform,
+    ddl,
+)
 from tallyhouse.sources.tables import SurveyTables
 from tallyhouse.storage import Folder
 
@@ -56,6 +63,21 @@ class ChangeLog(NamedTuple):
     new: DataFrame
     files: dict[str, str]
 
+    @property
+    def whole(self) -> DataFrame:
+        return self.earlier.union(self.new)
+
+
+def read_change_logs(
+    spark: SparkSession, source_dir: str, consumed: Mapping[str, str], names: Sequence[str] = ()
+) -> dict[str, ChangeLog]:
+    """The named logs, or else all that the source has. ``SchemaError`` if it has none."""
+    source = Folder(spark, source_dir)
+    names = names or [name for name in CHANGE_LOGS if source.exists(f"{name}.parquet")]
+    if not names:
+        raise SchemaError(f"{source_dir} has no change log. A snapshot never has one.")
+    return {name: read_change_log(spark, source_dir, consumed, name) for name in names}
+
 
 def read_change_log(
     spark: SparkSession,

@@ -42,6 +42,15 @@ COLUMNS = {
     "response_reloads": REPORT_SOURCES["responses"],
 }
 
+RESPONSE_LOG, LINK_LOG = "response_changes", "filtership_changes"
+# The logs of tables that have ids: the table, and the log's column for the id.
+ROW_LOGS = {
+    RESPONSE_LOG: ("responses", "response_id"),
+    "segment_changes": ("segments", "segment_id"),
+    "filter_changes": ("filters", "filter_id"),
+}
+CHANGE_LOGS = (*ROW_LOGS, LINK_LOG)
+
 # The further table of a bucketed snapshot: each tag on a response once, with its number of copies.
 COUNTED_LINKS = "counted_links"
 

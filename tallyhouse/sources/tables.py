@@ -43,6 +43,16 @@ class SurveyTables:
             lambda: None if "filterships" in frames else self.counted_links,
         )
 
+    def with_counted_links(self, links: DataFrame) -> SurveyTables:
+        """The same tables with ``links`` in place of ``filterships``, which cannot be read then."""
+
+        def load(name: str) -> DataFrame:
+            if name == "filterships":
+                raise KeyError("These tables have counted links in place of filterships.")
+            return self[name]
+
+        return SurveyTables(load, lambda: links)
+
     def for_surveys_of(self, batch: DataFrame) -> SurveyTables:
         """The same tables with only the surveys that a small ``batch`` names in ``survey_id``."""
         named = key_filter(batch.selectExpr("survey_id AS id"), ["id"], growing="id")
