@@ -1,27 +1,39 @@
 """Ridge regression on indicator terms, one model per tenant.
 
 MLlib fits one model at a time and cannot leave a tenant's intercept unpenalized inside a joint
-one. The normal equations are solved here by conjugate gradients with a diagonal preconditioner,
-straight from the sparse design, so the matrix of term pairs is never formed. All tenants take
-their steps together, as joins and aggregates, and each drops out when it has converged.
+one. The normal equations are solved here by conjugate gradients, straight from the sparse design.
+All tenants take their steps together, as joins and aggregates, and each drops out when it has
+converged.
+
+Every step is a pass over the design, so steps are saved by a strong preconditioner: the inverses
+of bounded blocks along the matrix's diagonal. No more of the matrix is ever formed. A tenant whose
+terms fit into one block, however many answers it has, is as good as solved by its first step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.keys import ORG
-from tallyhouse.scratch import LoopState
+from tallyhouse.scratch import LoopState, write_and_reload
 from tallyhouse.skew import splittable_join
 
 # A fit ends when the gradient's norm is below this, which leaves each effect about as accurate.
 TOLERANCE = 1e-5
 MAX_STEPS = 5_000
+# A task multiplies at most this many groups by one block's terms at a time.
+BLOCK_TERMS, SLICE_GROUPS = 256, 4096
+# Raising a block's diagonal by this share keeps it invertible. It does not alter the solution.
+DAMPING = 1e-12
 
 _TERM = [ORG, "kind", "id"]
+_BLOCK = [ORG, "block"]
+_SLOT = [*_BLOCK, "slot"]
 
 
 def term(kind: str, term_id: Column) -> Column:
@@ -42,14 +54,16 @@ def fit_effects(groups: DataFrame, penalties: Mapping[str, float]) -> DataFrame:
         )
     )
     penalty = F.create_map([F.lit(part) for pair in penalties.items() for part in pair])
-    state = (
-        design.groupBy(_TERM)
-        .agg(F.sum("n_answers").alias("n_answers"), F.sum("value_sum").alias("residual"))
-        .withColumn("penalty", penalty[F.col("kind")].cast("double"))
-        .selectExpr(
-            "*", "0D AS effect", "residual / (n_answers + penalty) AS direction", "true AS active"
+    terms = write_and_reload(
+        _in_blocks(
+            design.groupBy(_TERM)
+            .agg(F.sum("n_answers").alias("n_answers"), F.sum("value_sum").alias("residual"))
+            .withColumn("penalty", penalty[F.col("kind")].cast("double"))
         )
     )
+    inverses = write_and_reload(_block_inverses(design, terms))
+    start = {"effect": F.lit(0.0), "direction": _solved("residual"), "active": F.lit(True)}
+    state = terms.join(inverses, _SLOT).withColumns(start).drop("inverse")
     n_in_design = 0
     for _ in range(MAX_STEPS):
         state = states.advance(_with_image(state, design))
@@ -60,7 +74,7 @@ def fit_effects(groups: DataFrame, penalties: Mapping[str, float]) -> DataFrame:
         if 2 * n_active <= n_in_design:
             remaining = splittable_join(design, state.where("active"), _TERM, "left_semi")
             design, n_in_design = designs.advance(remaining), n_active
-        state = _step(state)
+        state = _step(state, inverses)
     raise ArithmeticError("The fit did not converge")
 
 
@@ -83,24 +97,80 @@ def _with_image(state: DataFrame, design: DataFrame) -> DataFrame:
     )
 
 
-def _step(state: DataFrame) -> DataFrame:
+def _step(state: DataFrame, inverses: DataFrame) -> DataFrame:
     """Move along each tenant's direction and choose the next, unless its gradient has vanished."""
-    residual, direction, image = F.col("residual"), F.col("direction"), F.zeroifnull("image")
-    diagonal = F.col("n_answers") + F.col("penalty")
+    solved = {"pull": _solved("residual"), "push": _solved("image")}
+    moving = state.where("active").join(inverses, _SLOT).withColumns(solved)
+    residual, direction, image, pull, push = map(F.col, ["residual", "direction", "image", *solved])
     # Expanding the next residual's energy lets one aggregate give both scalars of a step.
     active = F.sum(residual * residual) > TOLERANCE**2
-    energy = F.sum(residual * residual / diagonal)
+    energy = F.sum(residual * pull)
     step = F.zeroifnull(F.when(active, F.try_divide(energy, F.sum(direction * image))))
-    lost = 2 * step * F.sum(residual * image / diagonal) - step**2 * F.sum(image**2 / diagonal)
+    lost = 2 * step * F.sum(residual * push) - step**2 * F.sum(image * push)
     keep = F.zeroifnull(F.try_divide(energy - lost, energy))
-    scalars = state.groupBy(ORG).agg(active.alias("active"), step.alias("step"), keep.alias("keep"))
-    next_residual = residual - F.col("step") * image
-    return splittable_join(state.drop("active"), scalars, [ORG]).select(
-        *_TERM,
-        "penalty",
-        "n_answers",
-        "active",
-        (F.col("effect") + F.col("step") * direction).alias("effect"),
-        next_residual.alias("residual"),
-        (next_residual / diagonal + F.col("keep") * direction).alias("direction"),
+    scalars = [active.alias("active"), step.alias("step"), keep.alias("keep")]
+    moved = splittable_join(moving.drop("active"), moving.groupBy(ORG).agg(*scalars), [ORG])
+    updates = {
+        "effect": F.col("effect") + F.col("step") * direction,
+        "residual": residual - F.col("step") * image,
+        "direction": pull - F.col("step") * push + F.col("keep") * direction,
+    }
+    settled = state.where("NOT active").drop("image")
+    return moved.withColumns(updates).select(settled.columns).union(settled)
+
+
+def _in_blocks(terms: DataFrame) -> DataFrame:
+    """Deal each tenant's terms into blocks of about ``BLOCK_TERMS`` at most, each in a ``slot``."""
+    sizes = terms.groupBy(ORG).agg(F.ceil(F.count("*") / BLOCK_TERMS).alias("n_blocks"))
+    return (
+        splittable_join(terms, sizes, [ORG])
+        .withColumn("block", F.pmod(F.xxhash64("kind", "id"), F.col("n_blocks")))
+        .withColumn("slot", F.row_number().over(Window.partitionBy(_BLOCK).orderBy(_TERM)) - 1)
+        .drop("n_blocks")
+    )
+
+
+def _block_inverses(design: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each slot's row of the ``inverse`` of its block of the normal equations."""
+
+    def repeated_key(rows: pa.Table, n_rows: int) -> dict[str, pa.Array]:
+        return {name: pa.repeat(rows[name][0], n_rows) for name in _BLOCK}
+
+    def multiply(rows: pa.Table) -> pa.Table:
+        groups, row = np.unique(rows["group"].to_numpy(), return_inverse=True)
+        slots, column = np.unique(rows["slot"].to_numpy(), return_inverse=True)
+        weighted = np.zeros((len(groups), len(slots)))
+        weighted[row, column] = np.sqrt(rows["n_answers"].to_numpy())
+        products = weighted.T @ weighted
+        left, right = np.nonzero(products)
+        entries = {"slot": slots[left], "other": slots[right], "weight": products[left, right]}
+        return pa.table(repeated_key(rows, len(left)) | entries)
+
+    def invert(entries: pa.Table) -> pa.Table:
+        slot, other, weight = (entries[name].to_numpy() for name in ("slot", "other", "weight"))
+        slots = np.arange(slot.max() + 1, dtype=np.int32)
+        matrix = np.zeros((len(slots), len(slots)))
+        matrix[slot, other] = weight * (1 + DAMPING * (slot == other))
+        rows = {"slot": slots, "inverse": list(np.linalg.inv(matrix))}
+        return pa.table(repeated_key(entries, len(slots)) | rows)
+
+    key = f"{ORG} bigint, block bigint, slot int"
+    return (
+        splittable_join(design, terms.select(*_TERM, "block", "slot"), _TERM)
+        .selectExpr(*_SLOT, "`group`", "n_answers", f"`group` div {SLICE_GROUPS} AS slice")
+        .groupBy(*_BLOCK, "slice")
+        .applyInArrow(multiply, f"{key}, other int, weight double")
+        .union(terms.select(*_SLOT, "slot", "penalty"))
+        .groupBy(*_SLOT, "other")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(_BLOCK)
+        .applyInArrow(invert, f"{key}, inverse array<double>")
     )
+
+
+def _solved(name: str) -> Column:
+    """The preconditioner times a column, for rows that have their ``inverse``."""
+    whole_block = (Window.unboundedPreceding, Window.unboundedFollowing)
+    block = Window.partitionBy(_BLOCK).orderBy("slot").rowsBetween(*whole_block)
+    products = F.zip_with("inverse", F.collect_list(name).over(block), lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

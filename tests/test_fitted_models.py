@@ -1,11 +1,13 @@
 """Models with a unique solution, against dense linear algebra."""
 
 from itertools import groupby
+from unittest.mock import patch
 
 import numpy as np
 
 from tallyhouse import read_tables
 from tallyhouse.models import effects
+from tallyhouse.models import ridge as solver
 from tests.samples import WORKED_EXAMPLE
 from tests.support import assert_same_rows, select, write_source
 
@@ -58,6 +60,19 @@ def test_tenant_that_needs_no_step_keeps_its_fit_while_others_go_on(spark, tmp_p
     assert_same_rows(result, exact_adjusted_scores(source), tolerance=1e-5)
 
 
-def test_tag_effects(spark, messy_dir):
-    result = effects.tag_score_drivers(read_tables(spark, messy_dir))
+def test_tag_effects_take_three_passes_however_the_answers_are_sliced(
+    spark, messy_dir, monkeypatch
+):
+    monkeypatch.setattr(solver, "SLICE_GROUPS", 3)
+    with patch.object(solver, "_with_image", wraps=solver._with_image) as passes:
+        result = effects.tag_score_drivers(read_tables(spark, messy_dir))
     assert_same_rows(result, exact_tag_effects(messy_dir), tolerance=1e-5)
+    assert passes.call_count <= 3
+
+
+def test_tenants_with_more_terms_than_a_block_holds_get_the_same_fit(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(solver, "BLOCK_TERMS", 8)
+    with patch.object(solver, "_with_image", wraps=solver._with_image) as passes:
+        result = effects.adjusted_segment_scores(read_tables(spark, messy_dir))
+    assert_same_rows(result, exact_adjusted_scores(messy_dir), tolerance=1e-5)
+    assert passes.call_count > 3
