@@ -4,6 +4,7 @@ from itertools import groupby
 from unittest.mock import patch
 
 import numpy as np
+import pytest
 
 from tallyhouse import read_tables
 from tallyhouse.models import effects
@@ -76,3 +77,19 @@ def test_tenants_with_more_terms_than_a_block_holds_get_the_same_fit(spark, mess
         result = effects.adjusted_segment_scores(read_tables(spark, messy_dir))
     assert_same_rows(result, exact_adjusted_scores(messy_dir), tolerance=1e-5)
     assert passes.call_count > 3
+
+
+@pytest.mark.parametrize(
+    ("fit", "exact"),
+    [
+        (effects.adjusted_segment_scores, exact_adjusted_scores),
+        (effects.tag_score_drivers, exact_tag_effects),
+    ],
+)
+def test_fits_on_the_generated_tables(spark, data_dir, fit, exact):
+    source = str(data_dir / "sf0.01")
+    assert_same_rows(fit(read_tables(spark, source)), exact(source), tolerance=1e-5)
+
+
+def test_no_answers_give_no_effects(spark, tmp_path):
+    assert effects.tag_score_drivers(read_tables(spark, write_source(tmp_path, {}))).isEmpty()
