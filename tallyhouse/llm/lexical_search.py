@@ -73,7 +73,7 @@ class ItemIndex(NamedTuple):
 
 
 class CorpusStatistics(NamedTuple):
-    """``weights`` are the inverse document frequencies of an index's terms, in thousandths."""
+    """``weights`` are the inverse document frequencies of a vocabulary, in thousandths."""
 
     n_docs: int
     n_terms: int
@@ -86,12 +86,14 @@ def rank_documents(
     k: int = 10,
     scoring: Bm25 = Bm25(),
     block_bytes: int = 8 << 20,
+    vocabulary_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Each item's ``k`` best documents with a score above 0: ``item_id, rank, doc_id, score``.
 
     Both sides are read whole from ``text``, and other columns are ignored. Equal scores go by
     ascending ``doc_id``. Items are searched in blocks that are measured to take ``block_bytes``,
-    plus one item at most. Each block scans the documents twice: for statistics, then for scores.
+    plus one item at most. Each block scans the documents once. A further scan gathers statistics
+    for as many blocks as it takes to fill ``vocabulary_bytes`` with distinct terms.
 
     Null and empty texts have no terms, so they neither find nor are found. Every row of ``docs``
     is a document, and a repeated one is ranked again. One with a null id counts in the statistics
@@ -104,12 +106,15 @@ def rank_documents(
     blocked = _in_blocks(items, k * HEAP_ENTRY_BYTES, block_bytes)
     schema = f"item long, item_id {dict(blocked.dtypes)['item_id']}, doc_id long, score long"
     ranked = [_merge_heaps(docs.sparkSession.createDataFrame([], schema).limit(0), k)]
-    for (block,) in blocked.select("block").distinct().collect():
-        index = _index_items(blocked.where(F.col("block") == block).toArrow())
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        heaps = _fill_heaps(texts, shared, _corpus_statistics(texts, shared), scoring, k, schema)
-        ranked.append(write_and_reload(_merge_heaps(heaps, k)))
-        shared.unpersist()
+    for blocks, vocabulary in _shared_vocabularies(blocked, vocabulary_bytes):
+        corpus = _corpus_statistics(texts, vocabulary)
+        for block in blocks:
+            index = _index_items(block.toArrow())
+            weights = corpus.weights[pc.index_in(index.vocabulary, vocabulary).to_numpy()]
+            shared = docs.sparkSession.sparkContext.broadcast(index)
+            heaps = _fill_heaps(texts, shared, corpus._replace(weights=weights), scoring, k, schema)
+            ranked.append(write_and_reload(_merge_heaps(heaps, k)))
+            shared.unpersist()
     return reduce(DataFrame.union, ranked)
 
 
@@ -123,10 +128,29 @@ def _in_blocks(items: DataFrame, heap_bytes: int, block_bytes: int) -> DataFrame
     return write_and_reload(blocked.sortWithinPartitions("block"))
 
 
+def _shared_vocabularies(
+    blocked: DataFrame, vocabulary_bytes: int
+) -> Iterator[tuple[list[DataFrame], pa.Array]]:
+    """Runs of blocks with their distinct terms, which exceed the bound by one block's at most."""
+    numbers = sorted(number for (number,) in blocked.select("block").distinct().collect())
+    blocks, terms = [], []
+    for number in numbers:
+        blocks.append(blocked.where(F.col("block") == number))
+        texts = blocks[-1].select("text").toArrow()["text"].combine_chunks()
+        terms = [_distinct_terms(texts, *terms)]
+        if terms[0].nbytes >= vocabulary_bytes or number == numbers[-1]:
+            yield blocks, terms[0]
+            blocks, terms = [], []
+
+
+def _distinct_terms(texts: pa.Array, *known: pa.Array) -> pa.Array:
+    found = [terms for _, terms in _terms(texts)]
+    return pa.chunked_array([*known, *found], pa.large_binary()).unique()
+
+
 def _index_items(items: pa.Table) -> ItemIndex:
     texts = items["text"].combine_chunks()
-    found = pa.chunked_array([terms for _, terms in _terms(texts)], pa.large_binary())
-    vocabulary = found.unique()
+    vocabulary = _distinct_terms(texts)
     rows, terms, repeats, _ = _count_terms(texts, vocabulary)
     order = np.argsort(terms, kind="stable")
     starts = np.searchsorted(terms[order], np.arange(len(vocabulary) + 1))
@@ -134,20 +158,21 @@ def _index_items(items: pa.Table) -> ItemIndex:
     return ItemIndex(item_ids, vocabulary, starts, rows[order], repeats[order])
 
 
-def _corpus_statistics(texts: DataFrame, index: Broadcast[ItemIndex]) -> CorpusStatistics:
-    """Each task adds up a count for every term of the index, and two for the corpus."""
-    n_counters = len(index.value.vocabulary) + 2
+def _corpus_statistics(texts: DataFrame, vocabulary: pa.Array) -> CorpusStatistics:
+    """Each task adds up a count for every term of the vocabulary, and two for the corpus."""
+    n_counters, shared = len(vocabulary) + 2, texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(n_counters, np.int64)
         for batch in batches:
-            found = _count_terms(batch["text"], index.value.vocabulary)
+            found = _count_terms(batch["text"], shared.value)
             totals += np.bincount(found.terms, minlength=n_counters)
             totals[-2:] += np.count_nonzero(found.lengths), found.lengths.sum()
         yield pa.record_batch({"counter": np.flatnonzero(totals), "n": totals[totals != 0]})
 
     partial = texts.select("text").mapInArrow(count, "counter long, n long")
     summed = partial.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    shared.unpersist()
     totals = np.zeros(n_counters, np.int64)
     totals[summed["counter"].to_numpy()] = summed["n"].to_numpy()
     *frequencies, n_docs, n_terms = totals.tolist()
