@@ -94,7 +94,7 @@ def write_token_store(
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A written store. ``get`` serves a training loader, and ``fetch`` a Spark job."""
+    """A written store. ``get`` and ``span`` serve a training loader, ``fetch`` a Spark job."""
 
     uri: str
     key: str
@@ -131,6 +131,37 @@ class TokenStore:
         with _reading(self.uri, _shard_file(entry["shard"])) as shard:
             return _read(shard, self.id_type, entry["offset"], entry["n_tokens"])
 
+    def span(self, start: int, n_tokens: int) -> np.ndarray:
+        """``n_tokens`` ids from position ``start`` of the whole store, or as many as are left.
+
+        They run on across documents and shards, by one read for each shard.
+        """
+        if start < 0 or n_tokens < 0:
+            raise ValueError("start and n_tokens must not be negative")
+        pieces, end = [np.zeros(0, self.id_type)], start + n_tokens
+        after_first, after_last = np.searchsorted(self.shard_starts, [start + 1, end])
+        for shard in range(max(after_first - 1, 0), after_last):
+            inside = np.array([start, end]) - self.shard_starts[shard]
+            low, high = inside.clip(0, self.shard_tokens[shard])
+            if low < high:
+                with _reading(self.uri, _shard_file(shard)) as file:
+                    pieces.append(_read(file, self.id_type, low, high - low))
+        return np.concatenate(pieces)
+
+    def damaged_files(self, spark: SparkSession) -> DataFrame:
+        """Each shard or index ``file`` that lacks its ``n_bytes``, as after an unfinished copy.
+
+        ``found_bytes`` is null for a missing file. Only sizes are compared, so no ids are read.
+        """
+        width = np.dtype(self.id_type).itemsize
+        sizes = {_shard_file(at): n * width for at, n in enumerate(self.shard_tokens) if n}
+        for part, n_keys in filter(itemgetter(1), enumerate(self.part_keys)):
+            sizes[_index_file(part)] = n_buckets(n_keys) * PILOT.itemsize + n_keys * ENTRY.itemsize
+        files = spark.createDataFrame(list(sizes.items()), "file string, n_bytes long")
+        schema = "file string, n_bytes long, found_bytes long"
+        measured = spread(files, "file").mapInArrow(self._measure, schema)
+        return measured.where(~F.col("found_bytes").eqNullSafe(F.col("n_bytes")))
+
     def keys(self, spark: SparkSession) -> DataFrame:
         """The key and ``occurrence`` of every document."""
         listed = spark.read.parquet(f"{self.uri}/keys")
@@ -158,6 +189,12 @@ class TokenStore:
             .select(F.col("key").alias(self.key), "occurrence", "start", "n_tokens", "ids")
         )
 
+    def _measure(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = open_in_task(self.uri)
+        for batch in batches:
+            found = storage.get_file_info([f"{root}/{name}" for name in batch["file"].to_pylist()])
+            yield batch.append_column("found_bytes", pa.array([f.size for f in found], pa.int64()))
+
     def _locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, runs in _runs(batches, "part"):
             # An empty part answers like one with a single entry, which no fingerprint matches.

@@ -97,6 +97,32 @@ def test_shards_hold_all_ids_in_key_order_and_every_key_is_found(spark, tokenize
             assert (row.start, row.n_tokens, row.ids) == (None, None, None)
 
 
+def test_spans_run_across_documents_and_shards(spark, tokenizer, plain):
+    texts = [prose(seed, seed % 5) for seed in range(20)]
+    store = write_token_store(documents(spark, enumerate(texts)), tokenizer, END)
+    ids = [token for text in texts for token in plain(text)]
+    assert sum(map(bool, store.shard_tokens)) > 1
+    for start in range(len(ids) + 2):
+        for length in (0, 1, 9, len(ids)):
+            assert store.span(start, length).tolist() == ids[start : start + length]
+    with pytest.raises(ValueError):
+        store.span(-1, 1)
+
+
+def test_missing_and_short_files_are_named(spark, tokenizer, tmp_path):
+    docs, folder = documents(spark, enumerate(map(prose, range(20)))), tmp_path / "store"
+    store = write_token_store(docs, tokenizer, END, str(folder))
+    assert store.damaged_files(spark).isEmpty()
+
+    # The damage is made up for the test.
+    short, lost = "shards/000000.bin", "index/000000.bin"
+    expected = [(short, (folder / short).stat().st_size, 2)]
+    expected.append((lost, (folder / lost).stat().st_size, None))
+    os.truncate(folder / short, 2)
+    (folder / lost).unlink()
+    assert_same_rows(store.damaged_files(spark), expected)
+
+
 def test_repeated_and_null_text_keys_are_all_stored(spark, tokenizer, plain):
     rows = [("hot", "copy")] * 400 + [("hot", "other"), (None, "a"), (None, None), ("", "b")]
     docs, end = spark.createDataFrame(rows, "url string, text string"), 70_000
@@ -114,6 +140,7 @@ def test_repeated_and_null_text_keys_are_all_stored(spark, tokenizer, plain):
 def test_no_rows_give_an_empty_store_that_is_never_overwritten(spark, tokenizer):
     store = write_token_store(documents(spark, []), tokenizer, END)
     assert store.keys(spark).isEmpty() and store.get(1) is None
+    assert store.damaged_files(spark).isEmpty() and not len(store.span(0, 5))
     assert_same_rows(store.fetch(documents(spark, [(1, "")])), [(1, 0, None, None, None)])
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, [(1, "")]), tokenizer, END, store.uri)
