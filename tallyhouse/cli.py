@@ -16,6 +16,7 @@ from tallyhouse.plans.audit import audit_bundles
 from tallyhouse.plans.erasure import erase_tenants
 from tallyhouse.plans.maintenance import take_snapshot
 from tallyhouse.plans.report_files import SEGMENT_REPORT
+from tallyhouse.plans.waves import KeptTotals
 from tallyhouse.scratch import materialize
 from tallyhouse.session import create_session
 from tallyhouse.sources.database import read_database
@@ -26,8 +27,20 @@ from tallyhouse.streaming.runner import Pace
 
 def weekly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every tenant's five report files. Repeat a --run-id to finish a run that stopped."""
-    tables = _stable_source(spark, args)
-    bundles.attempt_run(tables, args.output, args.run_id, wave_responses=args.wave_responses)
+    if args.totals:
+        kept = KeptTotals(spark, args.totals, args.run_id)
+        if not kept.exist():
+            kept.compute(_stable_source(spark, args), args.wave_responses)
+        bundles.attempt_kept_run(kept, args.output)
+    else:
+        tables = _stable_source(spark, args)
+        bundles.attempt_run(tables, args.output, args.run_id, wave_responses=args.wave_responses)
+
+
+def reissue(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a past run's files to a new folder. The source is the --totals of that weekly run."""
+    kept = KeptTotals(spark, args.source, args.run_id)
+    bundles.reissue_bundles(kept, args.output, args.organizations)
 
 
 def tenant(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,7 +73,8 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take tenants out of a snapshot, withdraw their bundles, and list the paths to delete."""
-    erase_tenants(spark, args.source, args.reports, args.organizations).write.text(args.output)
+    paths = erase_tenants(spark, args.source, args.reports, args.organizations, args.totals)
+    paths.write.text(args.output)
 
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,8 +118,8 @@ def _stable_source(spark: SparkSession, args: argparse.Namespace) -> SurveyTable
 
 
 def build_parser() -> argparse.ArgumentParser:
-    shared = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    folders, database, tenants, run, sent = shared
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    folders, database, tenants, run, sent, kept = shared
     folders.add_argument("--source", required=True, help="folder of tables, or a snapshot")
     folders.add_argument("--output", required=True, help="folder to write to")
     jdbc = database.add_argument_group("if the source is a jdbc: URL instead")
@@ -114,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     tenants.add_argument("--organizations", type=int, nargs="+", metavar="ID", help="default: all")
     run.add_argument("--run-id", default=bundles.new_run_id(), help="goes on the receipts")
     sent.add_argument("--reports", required=True, help="folder that holds the tenants' bundles")
+    kept.add_argument("--totals", help="folder in which weekly runs keep their totals")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Staff-survey reports.")
     parser.set_defaults(organizations=None)
@@ -135,12 +150,13 @@ def build_parser() -> argparse.ArgumentParser:
             )
         return options
 
-    command(weekly, database, run).add_argument(
+    command(weekly, database, run, kept).add_argument(
         "--wave-responses",
         type=int,
         default=bundles.WAVE_RESPONSES,
         help="publish after each group of tenants with about this many responses",
     )
+    command(reissue, tenants).add_argument("--run-id", required=True, help="of the past run")
     command(tenant, database).add_argument(
         "--organization", dest="organizations", type=int, nargs=1, metavar="ID", required=True
     )
@@ -149,7 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(audit, sent).add_argument(
         "--with-changes", action="store_true", help="expect the change logs to be taken in"
     )
-    command(erase, sent).add_argument(
+    command(erase, sent, kept).add_argument(
         "--organizations", type=int, nargs="+", metavar="ID", required=True
     )
     command(snapshot, database, tenants).add_argument(

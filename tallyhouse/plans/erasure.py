@@ -21,6 +21,7 @@ from tallyhouse.lookups import key_filter, without_keys
 from tallyhouse.operators.extracts import RESPONSE_SOURCE, owned
 from tallyhouse.plans import bundles
 from tallyhouse.plans.maintenance import take_snapshot
+from tallyhouse.plans.waves import kept_paths
 from tallyhouse.scratch import OwnFolder, materialize
 from tallyhouse.session import together
 from tallyhouse.sinks.csv_files import STAGING_PREFIX, list_subfolders
@@ -45,6 +46,7 @@ def erase_tenants(
     snapshot_dir: str,
     reports_dir: str,
     organizations: Sequence[int] | DataFrame,
+    totals_dir: str | None = None,
 ) -> DataFrame:
     """Withdraw the tenants' bundles and commit a snapshot without their rows.
 
@@ -55,7 +57,8 @@ def erase_tenants(
     Returns the ``path`` of all that is now to be deleted: the tenants' report folders, the drafts
     of killed report runs, and whatever only earlier versions of the snapshot use. No other job may
     write to the two folders meanwhile. This one can be run again after a stop at any point, and
-    changes nothing once it has finished.
+    changes nothing once it has finished. With ``totals_dir``, the kept runs that hold one of the
+    tenants are listed too.
     """
     store = TableStore(spark, snapshot_dir)
     if not set(REPORT_SOURCES) <= set(store.tables):
@@ -75,7 +78,8 @@ def erase_tenants(
         with store.transaction():
             together(spark, *rewrites)
 
-    unused = pa.table({"path": pa.array(store.unused_parts(pending=True), pa.string())})
+    kept = kept_paths(leaving, totals_dir) if totals_dir else []
+    unused = pa.table({"path": pa.array(store.unused_parts(pending=True) + kept, pa.string())})
     drafts = list_subfolders(spark, reports_dir).where(F.col("folder").startswith(STAGING_PREFIX))
     path = F.concat(F.lit(f"{Folder(spark, reports_dir).uri}/"), "folder")
     return spark.createDataFrame(unused).union(folders.select("folder").union(drafts).select(path))

@@ -141,6 +141,33 @@ file_records AS NOT MATERIALIZED (
     WHERE type_label IN ('Scale', 'Yes/No')
     GROUP BY stage, organization_id, survey_id, type_label, suffix
 ),
+answer_lists AS (
+    SELECT stage, organization_id, survey_id, survey_day, count(*) AS n, list(answer) AS answers,
+           if(type_label = 'Scale', 'scale', 'boolean') AS kind,
+           if(type_label = 'Scale', range(1, 11), [0, 1]) || [NULL] AS buckets
+    FROM staged JOIN asked USING (organization_id, survey_id)
+    WHERE type_label IN ('Scale', 'Yes/No')
+    GROUP BY stage, organization_id, survey_id, survey_day, type_label
+),
+-- The same records with their position and all their fields.
+file_contents AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY stage, organization_id, file_name ORDER BY survey_id, filter_id, segment_id
+    ) AS row_no
+    FROM (
+        SELECT stage, organization_id, survey_id, filter_id, segment_id,
+               'segment_report' AS file_name,
+               [prompt, survey_day::VARCHAR, filter_label, segment_label] AS texts,
+               [avg_score, participation_rate, org_participation_rate] AS numbers
+        FROM report_rows
+        UNION ALL
+        SELECT stage, organization_id, survey_id, NULL, NULL, kind || suffix, [survey_day::VARCHAR],
+               list_transform(buckets, lambda b:
+                   len(list_filter(answers, lambda a: a IS NOT DISTINCT FROM b))
+                   / if(suffix = '_pct', n, 1))
+        FROM answer_lists, unnest(['_score', '_pct']) f(suffix)
+    )
+),
 file_headers (file_name, header) AS (
     VALUES
         ('segment_report', 'Question,Date Asked,Filter,Segment,Avg Score by Segment&Filter,'
@@ -150,4 +177,7 @@ file_headers (file_name, header) AS (
         ('scale_score', 'date,1,2,3,4,5,6,7,8,9,10,nan'),
         ('scale_pct', 'date,1,2,3,4,5,6,7,8,9,10,nan')
 ),
+current_tenants AS (
+    SELECT organization_id FROM asked UNION SELECT organization_id FROM staged WHERE stage = 'new'
+),
 tenants AS (SELECT organization_id FROM asked UNION SELECT organization_id FROM invited)
