@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from tallyhouse.plans import (
     analyses,
     bundles,
+    dispatch,
     erasure,
     estimates,
     incremental,
     live_report,
     maintenance,
     reports,
+    volumes,
 )
 from tallyhouse.streaming import changes, responses
 
@@ -34,6 +36,6 @@ def _runnable(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 QUERIES = _runnable(reports, analyses, estimates)
 TABLE_JOBS = _runnable(maintenance, incremental, live_report)
-FILE_JOBS = _runnable(bundles, erasure)
+FILE_JOBS = _runnable(bundles, dispatch, erasure, volumes)
 STREAMS = _runnable(responses, changes)
 EVERYTHING = {**QUERIES, **TABLE_JOBS, **FILE_JOBS, **STREAMS}

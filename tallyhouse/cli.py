@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.operators.edits import edited_tables
-from tallyhouse.plans import bundles
+from tallyhouse.plans import bundles, dispatch
 from tallyhouse.plans.audit import audit_bundles
 from tallyhouse.plans.erasure import erase_tenants
 from tallyhouse.plans.maintenance import take_snapshot
 from tallyhouse.plans.report_files import SEGMENT_REPORT
+from tallyhouse.plans.volumes import write_volumes
 from tallyhouse.plans.waves import KeptTotals
 from tallyhouse.scratch import materialize
 from tallyhouse.session import create_session
@@ -52,7 +53,10 @@ def tenant(spark: SparkSession, args: argparse.Namespace) -> None:
 def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write only the segment report, for some tenants or all."""
     tables = _stable_source(spark, args)
-    bundles.write_reports(tables, args.output, args.organizations, [SEGMENT_REPORT])
+    if args.volume_records is None:
+        bundles.write_reports(tables, args.output, args.organizations, [SEGMENT_REPORT])
+    else:
+        write_volumes(tables, args.output, args.organizations, args.volume_records)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,10 +71,18 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
         tables = edited_tables(tables, read_change_logs(spark, args.source, {}))
     verdicts = materialize(audit_bundles(tables, args.reports))
     verdicts.write.parquet(args.output)
-    if faults := verdicts.where("status != 'ok'").groupBy("status").count().collect():
+    if args.send_list:
+        dispatch.send_list(verdicts, args.reports).write.json(args.send_list)
+    if faults := dispatch.faults(verdicts, args.reports).groupBy("status").count().collect():
         raise SystemExit(", ".join(f"{count} {status}" for status, count in sorted(faults)))
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the bundles that differ from the source. Changes that a refresh took in are kept."""
+    tables = bundles.refreshed_tables(spark, args.source, args.output)
+    dispatch.repair_bundles(tables, args.output, args.run_id)
+
+
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take tenants out of a snapshot, withdraw their bundles, and list the paths to delete."""
     paths = erase_tenants(spark, args.source, args.reports, args.organizations, args.totals)
@@ -160,9 +172,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(tenant, database).add_argument(
         "--organization", dest="organizations", type=int, nargs=1, metavar="ID", required=True
     )
-    command(deliver, database, tenants)
+    command(deliver, database, tenants).add_argument(
+        "--volume-records", type=int, help="cut each report into volumes, in a new folder"
+    )
     command(refresh, run)
-    command(audit, sent).add_argument(
+    command(repair, run)
+    auditing = command(audit, sent)
+    auditing.add_argument("--send-list", help="new folder for a decision on each bundle, as JSON")
+    auditing.add_argument(
         "--with-changes", action="store_true", help="expect the change logs to be taken in"
     )
     command(erase, sent, kept).add_argument(

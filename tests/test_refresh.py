@@ -62,9 +62,11 @@ def test_shuffled_and_replayed_logs_give_the_files_of_a_full_recomputation(spark
     found = bundles.by_tenant(report_files.records(lines, SEGMENT_REPORT))
     assert_same_rows(found, select(source, expected))
 
-    # A tenant that is left with no survey and no response keeps five files without records.
-    with pytest.raises(SystemExit, match="^5 stray$"):
-        run("audit", source, tmp_path / "verdicts", "--reports", output, "--with-changes")
+    # A tenant that is left with no survey and no response is retired, with five empty files.
+    options = ["--reports", output, "--with-changes", "--send-list", f"{tmp_path}/decisions"]
+    run("audit", source, tmp_path / "verdicts", *options)
+    held = spark.read.json(f"{tmp_path}/decisions").where("decision != 'send'")
+    assert_same_rows(held.select("decision", "n_faults"), [("retired", 5)])
     present = "FROM asked UNION BY NAME SELECT organization_id FROM staged WHERE stage = 'new'"
     verdicts = spark.read.parquet(str(tmp_path / "verdicts"))
     assert_same_rows(
