@@ -84,7 +84,7 @@ def load_report(store: TableStore, tables: SurveyTables) -> None:
             lambda: incremental.load_rows(store, SEGMENTS, tables["segments"]),
             lambda: incremental.load_rows(store, FILTERS, tables["filters"]),
         )
-        cells = report.describe_cells(store.read(ALL_CELLS), tables)
+        cells = store.read(ALL_CELLS)
         store.replace(REPORT, report.assemble_report(cells, store.read(SURVEY_TOTALS), tables))
 
 
@@ -115,9 +115,8 @@ def update_report(store: TableStore, tables: SurveyTables, batch: Batch, **progr
             lambda: incremental.merge_totals(store, ALL_CELLS, cell_deltas),
         )
 
-        described = report.describe_cells(stale.where(~changes.is_emptied()), after)
         surveys = store.lookup(SURVEY_TOTALS, stale.select(SURVEY).distinct())
-        rebuilt = report.assemble_report(described, surveys, tables)
+        rebuilt = report.assemble_report(stale.where(~changes.is_emptied()), surveys, after)
         incremental.merge_report(store, stale.select(CELL).join(rebuilt, CELL, "left"), rerated)
 
 
