@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.wallclock import seconds_between
-from tallyhouse.skew import max_before, with_running
+from tallyhouse.functions.wallclock import seconds_between, wall_clock
+from tallyhouse.scratch import materialize
 
 # Keys are at most four ids or times wide, so this many take under 100 MB on each executor.
 MAX_BROADCAST_KEYS = 500_000
-# The keys reach the scan as at most this many ranges, which together cover them all.
-MAX_RANGES = 64
+# The keys reach the scan as at most this many ranges, which together cover them all. With
+# several dozen, the scan's generated code is too long for the JVM to compile, and 20 times slower.
+MAX_RANGES = 12
+# Every row is tested against each range, so a gap must spare this share of the scan to be cut out.
+MIN_GAP_SHARE = 1 / 500
+# Of many keys, only the ends of this many slices are fetched to find those ranges.
+MAX_SLICES = 100_000
+# A Bloom filter's rows have this many 64-bit words, and there are at most half as many rows as keys
+# may be broadcast. It has this many bits per key where they fit, and is useless under the least.
+BLOOM_WORDS, BLOOM_BITS_PER_KEY, MIN_BLOOM_BITS_PER_KEY = 16, 16, 2
 
 
 def key_filter(
@@ -24,13 +33,21 @@ def key_filter(
 
     The keys are counted first. Up to ``MAX_BROADCAST_KEYS`` they are broadcast, and the table is
     only scanned; adaptive execution would find that out after shuffling it. More keys are made
-    distinct and joined by a shuffle. The wanted ranges of ``growing``, a non-null id or time, are
-    pushed into the scan, so the data between them is skipped by its Parquet statistics.
+    distinct and joined by a shuffle, of only those rows that a Bloom filter of the keys lets
+    through. The wanted ranges of ``growing``, a non-null id or time, are pushed into the scan, so
+    the data between them is skipped by its Parquet statistics.
     """
     n_keys = wanted.count()
     in_ranges = _covering(wanted, growing, n_keys) if growing else F.lit(True)
     keys = _broadcast_if_few(wanted.select(*on), n_keys)
-    return lambda rows: match_keys(rows.where(in_ranges), keys, on, "left_semi")
+    bloom = _BloomFilter(wanted.select(*on), n_keys)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        rows = rows.where(in_ranges)
+        likely = bloom.join(rows, "left_semi") if bloom.helps_with(rows) else rows
+        return match_keys(likely, keys, on, "left_semi")
+
+    return keep
 
 
 def without_keys(
@@ -38,17 +55,64 @@ def without_keys(
 ) -> DataFrame:
     """The rows that agree with no row of ``unwanted``, without a shuffle if those are few.
 
-    Otherwise only the rows in the unwanted ranges of ``growing`` are shuffled.
+    Of more keys a Bloom filter is made. The rows that it rules out stay where they are, and a join
+    of keys alone finds the few that it suspects wrongly. If the keys are too many even for that,
+    the rows in the unwanted ranges of ``growing`` are shuffled.
     """
     n_keys = unwanted.count()
     keys = _broadcast_if_few(unwanted.select(*on), n_keys)
-    if n_keys <= MAX_BROADCAST_KEYS or not growing:
+    if n_keys <= MAX_BROADCAST_KEYS:
+        return match_keys(rows, keys, on, "left_anti")
+    bloom = _BloomFilter(unwanted.select(*on), n_keys)
+    if bloom.helps_with(rows):
+        suspects = bloom.join(rows.select(*on), "left_semi")
+        cleared = materialize(match_keys(suspects, keys, on, "left_anti"))
+        return bloom.join(rows, "left_anti").union(key_filter(cleared, on)(rows))
+    if not growing:
         return match_keys(rows, keys, on, "left_anti")
     in_ranges = _covering(unwanted, growing, n_keys)
     outside = rows.where(~in_ranges | F.isnull(growing))
     return outside.union(match_keys(rows.where(in_ranges), keys, on, "left_anti"))
 
 
+class _BloomFilter:
+    """A broadcast table of bounded size that matches all of the keys, and few others.
+
+    Spark adds such a filter by itself only where one side of a join has a selective condition.
+    """
+
+    def __init__(self, keys: DataFrame, n_keys: int):
+        self._keys, self._n_keys = keys, n_keys
+        enough = n_keys * BLOOM_BITS_PER_KEY // (64 * BLOOM_WORDS) + 1
+        self._n_rows = min(enough, MAX_BROADCAST_KEYS // 2)
+
+    def helps_with(self, rows: DataFrame) -> bool:
+        """Not if the keys are few or far too many, nor for other types, which hash differently."""
+        capacity = self._n_rows * 64 * BLOOM_WORDS // MIN_BLOOM_BITS_PER_KEY
+        fits = MAX_BROADCAST_KEYS < self._n_keys <= capacity
+        return fits and rows.select(self._keys.columns).dtypes == self._keys.dtypes
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """A semi-join gives the rows that may have one of the keys, an anti-join all others."""
+        row, word, bits = self._place()
+        are_set = F.col("_bloom_words")[word].bitwiseAND(bits) == bits
+        return rows.join(F.broadcast(self._table), (row == F.col("_bloom_row")) & are_set, how)
+
+    def _place(self) -> tuple[Column, Column, Column]:
+        """The row and the word of a key, and the three bits that it sets there."""
+        digest = f"xxhash64({', '.join(self._keys.columns)})"
+        row = f"pmod(shiftright({digest}, 30), {self._n_rows})"
+        word = f"int(pmod(shiftright({digest}, 18), {BLOOM_WORDS}))"
+        bits = (f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
+        return F.expr(row), F.expr(word), F.expr(" | ".join(bits))
+
+    @cached_property
+    def _table(self) -> DataFrame:
+        placed = self._keys.select(*self._place()).toDF("_bloom_row", "word", "bits")
+        words = [F.expr(f"bit_or(if(word = {at}, bits, 0))") for at in range(BLOOM_WORDS)]
+        return materialize(placed.groupBy("_bloom_row").agg(F.array(words).alias("_bloom_words")))
+
+
 def _covering(keys: DataFrame, growing: str, n_keys: int) -> Column:
     """A condition on ``growing`` that all keys meet, and as little else as its ranges allow.
 
@@ -56,10 +120,13 @@ def _covering(keys: DataFrame, growing: str, n_keys: int) -> Column:
     """
     kind = dict(keys.dtypes)[growing]
     values = keys.select(F.col(growing).alias("value")).dropna()
-    ends = _ends_of_few(values) if n_keys <= MAX_BROADCAST_KEYS else _ends_of_many(values, kind)
+    if n_keys <= MAX_BROADCAST_KEYS:
+        lows = highs = np.unique(values.toArrow()["value"].to_numpy())
+    else:
+        lows, highs = _slice_ends(values, kind, n_keys)
     terms = [
         f"{growing} >= CAST('{low}' AS {kind}) AND {growing} <= CAST('{high}' AS {kind})"
-        for low, high in np.sort(ends).reshape(-1, 2)
+        for low, high in _ranges(lows, highs)
     ]
     # In pairs, because a long chain of conditions is slow to plan.
     while len(terms) > 1:
@@ -67,22 +134,30 @@ def _covering(keys: DataFrame, growing: str, n_keys: int) -> Column:
     return F.expr(terms[0]) if terms else F.lit(False)
 
 
-def _ends_of_few(values: DataFrame) -> np.ndarray:
-    """The least and the greatest value, and those on both sides of the widest gaps."""
-    ordered = np.unique(values.toArrow()["value"].to_numpy())
-    widest = np.argsort(np.diff(ordered.astype(np.uint64)))[::-1][: MAX_RANGES - 1]
-    return np.concatenate([ordered[:1], ordered[widest], ordered[widest + 1], ordered[-1:]])
+def _ranges(lows: np.ndarray, highs: np.ndarray) -> list[tuple]:
+    """Merge ascending ranges across all but their widest gaps."""
+    if not len(lows):
+        return []
+    starts, ends = lows.astype(np.uint64), highs.astype(np.uint64)
+    gaps = starts[1:] - ends[:-1]
+    widest = np.argsort(gaps)[::-1][: MAX_RANGES - 1]
+    covered = ends[-1:] - starts[:1] - gaps[widest].sum()
+    cuts = np.sort(widest[gaps[widest] > covered * MIN_GAP_SHARE])
+    return list(zip(lows[np.append(0, cuts + 1)], highs[np.append(cuts, -1)]))
 
 
-def _ends_of_many(values: DataFrame, kind: str) -> np.ndarray:
-    """The same, for more values than may be fetched."""
-    value, previous = F.col("value"), F.col("previous")
-    steps = with_running(values.distinct(), [], ["value"], previous=max_before(value))
+def _slice_ends(values: DataFrame, kind: str, n_values: int) -> list[np.ndarray]:
+    """The least and the greatest value in slices that are widened until few are occupied."""
+    value = F.col("value")
     is_time = kind == "timestamp_ntz"
-    gap = seconds_between(previous, value) if is_time else value.cast("decimal(20)") - previous
-    widest = steps.dropna().orderBy(gap.desc()).limit(MAX_RANGES - 1)
-    ends = widest.union(values.agg(F.min(value), F.max(value)).toDF(*widest.columns).dropna())
-    return np.concatenate([side.to_numpy() for side in ends.toArrow().columns])
+    number = seconds_between(wall_clock("1970-01-01 00:00:00"), value) if is_time else value
+    shift = 0 if n_values <= MAX_SLICES else (n_values // MAX_SLICES).bit_length() + 8
+    while True:
+        slices = values.groupBy(F.shiftright(number.cast("bigint"), shift).alias("slice"))
+        ends = slices.agg(F.min(value), F.max(value)).drop("slice").limit(MAX_SLICES + 1).toArrow()
+        if len(ends) <= MAX_SLICES:
+            return [np.sort(side.to_numpy()) for side in ends.columns]
+        shift = min(shift + 8, 63)
 
 
 def _broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:

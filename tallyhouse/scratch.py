@@ -6,11 +6,16 @@ import gc
 import re
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage import Folder
 
+# A removal mostly waits for the storage, so this many are under way at a time.
+PARALLEL_REMOVALS = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -91,10 +96,16 @@ class OwnFolder(Folder):
 
     def remove_paths(self, paths: DataFrame) -> None:
         """Remove each ``path``, a file or folder that must lie inside this one."""
-        for (path,) in paths.select("path").toLocalIterator():
+
+        def name_of(path: str) -> str:
             if not path.startswith(f"{self.uri}/"):
                 raise ValueError(f"{path} lies outside {self.uri}")
-            self.remove(path.removeprefix(f"{self.uri}/"))
+            return path.removeprefix(f"{self.uri}/")
+
+        names = (name_of(path) for (path,) in paths.select("path").toLocalIterator(True))
+        with ThreadPoolExecutor(PARALLEL_REMOVALS) as pool:
+            for some in batched(names, 100 * PARALLEL_REMOVALS):
+                list(pool.map(self.remove, some))
 
 
 class LoopState:
