@@ -3,7 +3,7 @@
 MLlib fits one model at a time and cannot leave a tenant's intercept unpenalized inside a joint
 one. The normal equations are solved here by conjugate gradients, straight from the sparse design.
 All tenants take their steps together, as joins and aggregates, and each drops out when it has
-converged.
+converged, so the steps that a few large tenants need cost the others nothing.
 
 Every step is a pass over the design, so steps are saved by a strong preconditioner: the inverses
 of bounded blocks along the matrix's diagonal. No more of the matrix is ever formed. A tenant whose
@@ -13,6 +13,7 @@ terms fit into one block, however many answers it has, is as good as solved by i
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.keys import ORG
-from tallyhouse.scratch import LoopState, write_and_reload
+from tallyhouse.lookups import key_filter
+from tallyhouse.scratch import LoopState, materialize, write_and_reload
 from tallyhouse.skew import splittable_join
 
 # A fit ends when the gradient's norm is below this, which leaves each effect about as accurate.
@@ -28,6 +30,7 @@ TOLERANCE = 1e-5
 MAX_STEPS = 5_000
 # A task multiplies at most this many groups by one block's terms at a time.
 BLOCK_TERMS, SLICE_GROUPS = 256, 4096
+MIN_BLOCK_TERMS = 16
 # Raising a block's diagonal by this share keeps it invertible. It does not alter the solution.
 DAMPING = 1e-12
 
@@ -47,7 +50,7 @@ def fit_effects(groups: DataFrame, penalties: Mapping[str, float]) -> DataFrame:
     modelled as the sum of the effects of its ``terms``. The fit minimizes the squared errors plus
     every squared effect times the penalty of its kind.
     """
-    designs, states = LoopState(groups.sparkSession), LoopState(groups.sparkSession)
+    designs, states, blocks = (LoopState(groups.sparkSession) for _ in range(3))
     design = designs.advance(
         groups.withColumn("group", F.monotonically_increasing_id()).select(
             ORG, "group", "n_answers", F.col("value_sum").cast("double"), F.inline("terms")
@@ -61,27 +64,29 @@ def fit_effects(groups: DataFrame, penalties: Mapping[str, float]) -> DataFrame:
             .withColumn("penalty", penalty[F.col("kind")].cast("double"))
         )
     )
-    inverses = write_and_reload(_block_inverses(design, terms))
-    start = {"effect": F.lit(0.0), "direction": _solved("residual"), "active": F.lit(True)}
-    state = terms.join(inverses, _SLOT).withColumns(start).drop("inverse")
-    n_in_design = 0
+    inverses = blocks.advance(_block_inverses(design, terms))
+    start = {"effect": F.lit(0.0), "active": F.lit(True)}
+    state = states.advance(_solved(terms, inverses, direction="residual").withColumns(start))
+    n_in_design, fitted, settled = terms.count(), [*_TERM, "n_answers", "effect"], []
     for _ in range(MAX_STEPS):
-        state = states.advance(_with_image(state, design))
+        moved = _step(_with_image(state.where("active"), design), inverses)
+        state = states.advance(moved.unionByName(state.where("NOT active")))
         n_active = state.where("active").count()
         if not n_active:
-            return state.select(*_TERM, "n_answers", "effect")
-        n_in_design = n_in_design or n_active
+            return reduce(DataFrame.union, settled, state.select(fitted))
         if 2 * n_active <= n_in_design:
-            remaining = splittable_join(design, state.where("active"), _TERM, "left_semi")
-            design, n_in_design = designs.advance(remaining), n_active
-        state = _step(state, inverses)
+            settled.append(write_and_reload(state.where("NOT active").select(fitted)))
+            state, n_in_design = state.where("active"), n_active
+            remaining = key_filter(state.select(ORG).distinct(), [ORG])
+            design = designs.advance(remaining(design))
+            inverses = blocks.advance(remaining(inverses))
     raise ArithmeticError("The fit did not converge")
 
 
 def _with_image(state: DataFrame, design: DataFrame) -> DataFrame:
-    """Add ``image``: the matrix of the normal equations times each active ``direction``."""
+    """Add ``image``: the matrix of the normal equations times each ``direction``."""
     products = (
-        splittable_join(design, state.where("active").select(*_TERM, "direction"), _TERM)
+        splittable_join(design, state.select(*_TERM, "direction"), _TERM)
         .groupBy(ORG, "group")
         .agg(
             F.expr("sum(n_answers * direction) AS product"),
@@ -99,8 +104,8 @@ def _with_image(state: DataFrame, design: DataFrame) -> DataFrame:
 
 def _step(state: DataFrame, inverses: DataFrame) -> DataFrame:
     """Move along each tenant's direction and choose the next, unless its gradient has vanished."""
-    solved = {"pull": _solved("residual"), "push": _solved("image")}
-    moving = state.where("active").join(inverses, _SLOT).withColumns(solved)
+    solved = {"pull": "residual", "push": "image"}
+    moving = materialize(_solved(state.drop("active"), inverses, **solved))
     residual, direction, image, pull, push = map(F.col, ["residual", "direction", "image", *solved])
     # Expanding the next residual's energy lets one aggregate give both scalars of a step.
     active = F.sum(residual * residual) > TOLERANCE**2
@@ -108,20 +113,26 @@ def _step(state: DataFrame, inverses: DataFrame) -> DataFrame:
     step = F.zeroifnull(F.when(active, F.try_divide(energy, F.sum(direction * image))))
     lost = 2 * step * F.sum(residual * push) - step**2 * F.sum(image * push)
     keep = F.zeroifnull(F.try_divide(energy - lost, energy))
-    scalars = [active.alias("active"), step.alias("step"), keep.alias("keep")]
-    moved = splittable_join(moving.drop("active"), moving.groupBy(ORG).agg(*scalars), [ORG])
+    scalars = moving.groupBy(ORG).agg(step.alias("step"), keep.alias("keep"))
     updates = {
         "effect": F.col("effect") + F.col("step") * direction,
         "residual": residual - F.col("step") * image,
         "direction": pull - F.col("step") * push + F.col("keep") * direction,
     }
-    settled = state.where("NOT active").drop("image")
-    return moved.withColumns(updates).select(settled.columns).union(settled)
+    moved = splittable_join(moving, scalars, [ORG]).withColumns(updates)
+    going_on = moved.groupBy(ORG).agg(active.alias("active"))
+    return splittable_join(moved, going_on, [ORG]).select(state.drop("image").columns)
 
 
 def _in_blocks(terms: DataFrame) -> DataFrame:
-    """Deal each tenant's terms into blocks of about ``BLOCK_TERMS`` at most, each in a ``slot``."""
-    sizes = terms.groupBy(ORG).agg(F.ceil(F.count("*") / BLOCK_TERMS).alias("n_blocks"))
+    """Deal each tenant's terms into blocks of about ``BLOCK_TERMS`` at most, each in a ``slot``.
+
+    The more blocks a tenant has, the less of its matrix lies inside them, while every step has to
+    read all their inverses. Its blocks therefore shrink, down to ``MIN_BLOCK_TERMS``.
+    """
+    fewest, most = (F.ceil(F.count("*") / size) for size in (BLOCK_TERMS, MIN_BLOCK_TERMS))
+    n_blocks = F.greatest(fewest, F.least(F.ceil(fewest * fewest / 2), most))
+    sizes = terms.groupBy(ORG).agg(n_blocks.alias("n_blocks"))
     return (
         splittable_join(terms, sizes, [ORG])
         .withColumn("block", F.pmod(F.xxhash64("kind", "id"), F.col("n_blocks")))
@@ -168,9 +179,20 @@ def _block_inverses(design: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def _solved(name: str) -> Column:
-    """The preconditioner times a column, for rows that have their ``inverse``."""
+def _solved(rows: DataFrame, inverses: DataFrame, **columns: str) -> DataFrame:
+    """Add the preconditioner times some columns. The inverses are shuffled only once."""
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "inverse")))
+    matrices = inverses.groupBy(_BLOCK).agg(in_order["inverse"].alias("inverse"))
     whole_block = (Window.unboundedPreceding, Window.unboundedFollowing)
     block = Window.partitionBy(_BLOCK).orderBy("slot").rowsBetween(*whole_block)
-    products = F.zip_with("inverse", F.collect_list(name).over(block), lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    def times(name: str) -> Column:
+        products = F.zip_with("inverse", F.collect_list(name).over(block), lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    return (
+        rows.join(matrices, _BLOCK)
+        .withColumn("inverse", F.col("inverse")[F.col("slot")])
+        .withColumns({result: times(name) for result, name in columns.items()})
+        .drop("inverse")
+    )

@@ -93,3 +93,23 @@ def test_fits_on_the_generated_tables(spark, data_dir, fit, exact):
 
 def test_no_answers_give_no_effects(spark, tmp_path):
     assert effects.tag_score_drivers(read_tables(spark, write_source(tmp_path, {}))).isEmpty()
+
+
+def test_settled_tenants_take_no_part_in_later_steps(spark, monkeypatch):
+    monkeypatch.setattr(solver, "BLOCK_TERMS", 2)
+    rows = [(tenant, 1, 3.0, [("tag", 0)]) for tenant in range(1, 50)]
+    rows += [(0, 1, float(i * i), [("tag", i), ("tag", i + 1)]) for i in range(4)]
+    columns = "n_answers long, value_sum double, terms array<struct<kind: string, id: long>>"
+    sizes, step = [], solver._step
+
+    def counted(state, inverses):
+        sizes.append((state.count(), inverses.count()))
+        return step(state, inverses)
+
+    monkeypatch.setattr(solver, "_step", counted)
+    groups = spark.createDataFrame(rows, f"organization_id long, {columns}")
+    fitted = solver.fit_effects(groups, {"tag": 2.0}).select("organization_id", "id", "effect")
+    chain = ridge([{i, i + 1} for i in range(4)], [i * i for i in range(4)], 2)
+    expected = [(0, *effect) for effect in chain.items()] + [(t, 0, 1.0) for t in range(1, 50)]
+    assert_same_rows(fitted, expected, tolerance=1e-5)
+    assert (sizes[0], sizes[-1]) == ((54, 54), (5, 5))
