@@ -10,9 +10,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import participation_rate
 from tallyhouse.keys import CELL, SURVEY
-from tallyhouse.lookups import match_keys
+from tallyhouse.lookups import without_keys
 from tallyhouse.operators import changes, report
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.store import Table, TableStore, open_store
@@ -82,16 +81,21 @@ def merge_survey_totals(store: TableStore, deltas: DataFrame) -> DataFrame:
     return surveys.join(deltas.where("n_responses != 0 OR n_submitted != 0"), SURVEY, "semi")
 
 
-def merge_report(store: TableStore, rows: DataFrame, surveys: DataFrame) -> None:
+def merge_report(
+    store: TableStore, rows: DataFrame, surveys: DataFrame, doubtful: DataFrame | None = None
+) -> None:
     """Write report rows, and give the other stored rows of the surveys their new rate.
 
-    A row without figures removes its cell.
+    A row without figures removes its cell, and so does a ``doubtful`` cell without a row. Rows are
+    wide, so it is settled by their keys alone which of them go and which get a new rate.
     """
-    rows, rate = materialize(rows), "org_participation_rate"
-    rates = materialize(surveys.select(*SURVEY, participation_rate().alias(rate)))
-    rerated = splittable_join(store.lookup(REPORT, rates, SURVEY).drop(rate), rates, SURVEY)
-    rows = rows.unionByName(match_keys(rerated, rows, CELL, "anti"))
-    store.merge(REPORT, rows, remove=F.isnull("participation_rate"))
+    rows, rates = materialize(rows), materialize(report.org_rates(surveys))
+    if doubtful is not None:
+        gone = materialize(doubtful.select(CELL).join(rows, CELL, "left_anti"))
+        rows = rows.unionByName(gone, allowMissingColumns=True)
+    others = without_keys(store.lookup(REPORT, rates, SURVEY), rows, CELL)
+    rerated = splittable_join(others.drop("org_participation_rate"), rates, SURVEY)
+    store.merge(REPORT, rows.unionByName(rerated), remove=F.isnull("participation_rate"))
 
 
 def in_batches(log: DataFrame, batches: int) -> list[DataFrame]:

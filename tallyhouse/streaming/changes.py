@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import participation_rate
 from tallyhouse.functions.wallclock import day_of, wall_clock
-from tallyhouse.keys import CELL, LABEL_PAIR, ORG, SURVEY
+from tallyhouse.keys import CELL, ID_PAIR, LABEL_PAIR, ORG, SURVEY
 from tallyhouse.operators import changes, report
 from tallyhouse.plans.incremental import (
     CELL_TOTALS,
@@ -24,7 +24,7 @@ from tallyhouse.plans.incremental import (
 )
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.store import Table, TableStore, open_store
-from tallyhouse.skew import min_after, splittable_join, with_running
+from tallyhouse.skew import min_after, with_running
 from tallyhouse.sources.files import read_tables, stream_table
 from tallyhouse.sources.schemas import COLUMNS, bigints
 from tallyhouse.sources.tables import SurveyTables
@@ -102,7 +102,7 @@ def stream_segment_report(
             load_rows(store, RESPONSES, tables["responses"])
             store.replace(SURVEY_TOTALS, report.survey_totals(tables["responses"]))
             store.replace(CELL_TOTALS, report.cell_totals(tables))
-            cells = report.describe_cells(store.read(CELL_TOTALS), tables)
+            cells = store.read(CELL_TOTALS)
             store.replace(REPORT, report.assemble_report(cells, store.read(SURVEY_TOTALS), tables))
 
     def apply(batch: DataFrame) -> None:
@@ -121,10 +121,9 @@ def _rebuild_label_pairs(store: TableStore, tables: SurveyTables, moved: DataFra
     """The current report rows of every label pair that has, or just had, one of these cells."""
     tenants = materialize(moved.select(ORG).distinct())
     tables = tables.for_organizations(tenants)
-    pairs = report.describe_cells(moved, tables).select(LABEL_PAIR).distinct()
-    cells = report.describe_cells(store.lookup(CELL_TOTALS, tenants, [ORG]), tables)
-    stale = splittable_join(cells, pairs, LABEL_PAIR, "left_semi")
-    return report.assemble_report(stale, store.lookup(SURVEY_TOTALS, tenants, [ORG]), tables)
+    pairs = report.with_labels(moved.select(ID_PAIR).distinct(), *report.label_tables(tables))
+    cells, surveys = (store.lookup(table, tenants, [ORG]) for table in (CELL_TOTALS, SURVEY_TOTALS))
+    return report.assemble_report(cells, surveys, tables, only=pairs.select(LABEL_PAIR).distinct())
 
 
 def stream_unanswered_invitations(
