@@ -117,7 +117,7 @@ def update_report(store: TableStore, tables: SurveyTables, batch: Batch, **progr
 
         surveys = store.lookup(SURVEY_TOTALS, stale.select(SURVEY).distinct())
         rebuilt = report.assemble_report(stale.where(~changes.is_emptied()), surveys, after)
-        incremental.merge_report(store, stale.select(CELL).join(rebuilt, CELL, "left"), rerated)
+        incremental.merge_report(store, rebuilt, rerated, doubtful=stale)
 
 
 def _with_stored_labels(store: TableStore, tables: SurveyTables) -> SurveyTables:

@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.lookups import key_filter, match_keys, without_keys
+from tallyhouse.lookups import key_filter, without_keys
 from tallyhouse.scratch import work_folder
 from tallyhouse.sinks.buckets import read_bucketed, write_bucketed
 from tallyhouse.sources.schemas import ddl
@@ -101,7 +101,7 @@ class TableStore:
         on = on or table.key
         growing = table.sorted_by if table.sorted_by in on else None
         narrow = key_filter(wanted, on, growing)
-        return self._current_rows(table, narrow, partial(match_keys, how="left_anti"))
+        return self._current_rows(table, narrow, without_keys)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         rows = rows.select(_typed(table))

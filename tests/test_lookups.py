@@ -3,6 +3,8 @@
 import pytest
 
 from tallyhouse import lookups
+from tallyhouse.sinks.store import Table, TableStore
+from tallyhouse.sources.schemas import bigints
 from tests.costs import NO_BROADCASTS, measured
 from tests.support import assert_same_rows
 
@@ -40,3 +42,14 @@ def test_keys_far_apart_leave_the_scan_a_short_condition(spark):
     keys = spark.range(0, 100_000, 1_000)
     assert str(lookups._covering(keys, "id", 100)).count(">=") <= 16
     assert_same_rows(lookups.key_filter(keys, ["id"], "id")(spark.range(100_000)), keys)
+
+
+def test_lookup_after_a_merge_does_not_shuffle_the_rows_it_finds(spark, tmp_path):
+    store, table = TableStore(spark, str(tmp_path)), Table("rows", bigints("tenant", "id"), ["id"])
+    rows = spark.range(50_000).selectExpr("1L AS tenant", "id")
+    for batch in (rows, rows.where("id % 100 = 0")):
+        with store.transaction():
+            store.merge(table, batch)
+    with measured(spark) as cost:
+        assert store.lookup(table, rows.limit(1), ["tenant"]).count() == 50_000
+    assert cost.rows_shuffled < 10_000
