@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.keys import CELL, ORG
+from tallyhouse.keys import ORG
 from tallyhouse.operators.distributions import ALL_ANSWERS, count_answers
 from tallyhouse.plans import report_files
 from tallyhouse.plans.bundles import as_frame
@@ -20,7 +20,7 @@ from tallyhouse.plans.report_files import FILES, SEGMENT_REPORT
 from tallyhouse.plans.waves import tenant_sizes
 from tallyhouse.scratch import materialize, work_folder
 from tallyhouse.sinks.csv_files import write_csv_files
-from tallyhouse.skew import sum_before, with_running
+from tallyhouse.skew import with_row_numbers
 from tallyhouse.sources.files import read_tables
 from tallyhouse.sources.tables import SurveyTables
 from tallyhouse.storage import Folder
@@ -55,8 +55,7 @@ def write_volumes(
     counts = materialize(count_answers(tables["responses"], ALL_ANSWERS))
     totals = report_files.report_totals(tables, counts)
     totals = totals._replace(cells=materialize(totals.cells))
-    lines = materialize(report_files.report_lines(totals, [SEGMENT_REPORT]))
-    numbered = with_running(lines, [ORG], CELL[1:], n_before=sum_before(F.lit(1)))
+    lines = with_row_numbers(report_files.report_lines(totals, [SEGMENT_REPORT]), [ORG])
 
     tenants = tenant_sizes(tables, counts) if organizations is None else organizations
     last = F.expr(f"zeroifnull(count - 1) div {max_records:d} + 1")
@@ -67,12 +66,12 @@ def write_volumes(
         .select(ORG, F.explode(F.sequence(F.lit(1), last)).alias("volume"))
         .withColumn("folder", folder)
     )
-    placed = numbered.withColumn("volume", F.expr(f"n_before div {max_records:d} + 1"))
+    placed = lines.withColumn("volume", F.expr(f"(row_no - 1) div {max_records:d} + 1"))
     write_csv_files(
         placed.withColumn("folder", folder),
         volumes,
         {SEGMENT_REPORT: FILES[SEGMENT_REPORT].header},
-        ["n_before"],
+        ["row_no"],
         output_dir,
         leads=report_files.prompt_fields(totals.prompts),
     )

@@ -11,6 +11,7 @@ from tallyhouse import read_tables, skew
 from tallyhouse.operators.cooccurrence import occurring_together
 from tallyhouse.operators.extracts import tagged_responses
 from tallyhouse.operators.graphs import connected_components
+from tests.costs import measured
 from tests.support import assert_matches_definition, assert_same_rows
 
 
@@ -43,6 +44,15 @@ def test_running_aggregates_carry_across_blocks(spark, configure):
     )
 
 
+def test_ordered_rows_are_numbered_across_tasks_and_batches_without_moving(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = spark.range(600, numPartitions=9).selectExpr("if(id < 400, 0, id div 14) AS key", "id")
+    with measured(spark) as cost:
+        numbered = skew.with_row_numbers(rows, ["key"]).collect()
+    expected = rows.select("*", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    assert numbered == sorted(expected.collect()) and cost.rows_shuffled < 100
+
+
 def test_hot_key_is_split_when_a_total_is_joined_back(spark, configure):
     configure(
         {
