@@ -28,7 +28,7 @@ from tallyhouse.skew import splittable_join
 # A fit ends when the gradient's norm is below this, which leaves each effect about as accurate.
 TOLERANCE = 1e-5
 MAX_STEPS = 5_000
-# A task multiplies at most this many groups by one block's terms at a time.
+# A task multiplies about this many groups at most by one block's terms at a time.
 BLOCK_TERMS, SLICE_GROUPS = 256, 4096
 MIN_BLOCK_TERMS = 16
 # Raising a block's diagonal by this share keeps it invertible. It does not alter the solution.
@@ -60,13 +60,18 @@ def fit_effects(groups: DataFrame, penalties: Mapping[str, float]) -> DataFrame:
     terms = write_and_reload(
         _in_blocks(
             design.groupBy(_TERM)
-            .agg(F.sum("n_answers").alias("n_answers"), F.sum("value_sum").alias("residual"))
+            .agg(
+                F.sum("n_answers").alias("n_answers"),
+                F.sum("value_sum").alias("residual"),
+                F.count("*").alias("n_groups"),
+            )
             .withColumn("penalty", penalty[F.col("kind")].cast("double"))
         )
     )
     inverses = blocks.advance(_block_inverses(design, terms))
     start = {"effect": F.lit(0.0), "active": F.lit(True)}
-    state = states.advance(_solved(terms, inverses, direction="residual").withColumns(start))
+    first = _solved(terms.drop("n_slices"), inverses, direction="residual")
+    state = states.advance(first.withColumns(start))
     n_in_design, fitted, settled = terms.count(), [*_TERM, "n_answers", "effect"], []
     for _ in range(MAX_STEPS):
         moved = _step(_with_image(state.where("active"), design), inverses)
@@ -133,11 +138,13 @@ def _in_blocks(terms: DataFrame) -> DataFrame:
     fewest, most = (F.ceil(F.count("*") / size) for size in (BLOCK_TERMS, MIN_BLOCK_TERMS))
     n_blocks = F.greatest(fewest, F.least(F.ceil(fewest * fewest / 2), most))
     sizes = terms.groupBy(ORG).agg(n_blocks.alias("n_blocks"))
+    n_in_block = F.sum("n_groups").over(Window.partitionBy(_BLOCK))
     return (
         splittable_join(terms, sizes, [ORG])
         .withColumn("block", F.pmod(F.xxhash64("kind", "id"), F.col("n_blocks")))
         .withColumn("slot", F.row_number().over(Window.partitionBy(_BLOCK).orderBy(_TERM)) - 1)
-        .drop("n_blocks")
+        .withColumn("n_slices", F.ceil(n_in_block / SLICE_GROUPS))
+        .drop("n_blocks", "n_groups")
     )
 
 
@@ -167,8 +174,8 @@ def _block_inverses(design: DataFrame, terms: DataFrame) -> DataFrame:
 
     key = f"{ORG} bigint, block bigint, slot int"
     return (
-        splittable_join(design, terms.select(*_TERM, "block", "slot"), _TERM)
-        .selectExpr(*_SLOT, "`group`", "n_answers", f"`group` div {SLICE_GROUPS} AS slice")
+        splittable_join(design, terms.select(*_TERM, "block", "slot", "n_slices"), _TERM)
+        .selectExpr(*_SLOT, "`group`", "n_answers", "pmod(xxhash64(`group`), n_slices) AS slice")
         .groupBy(*_BLOCK, "slice")
         .applyInArrow(multiply, f"{key}, other int, weight double")
         .union(terms.select(*_SLOT, "slot", "penalty"))

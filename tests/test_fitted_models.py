@@ -113,3 +113,9 @@ def test_settled_tenants_take_no_part_in_later_steps(spark, monkeypatch):
     expected = [(0, *effect) for effect in chain.items()] + [(t, 0, 1.0) for t in range(1, 50)]
     assert_same_rows(fitted, expected, tolerance=1e-5)
     assert (sizes[0], sizes[-1]) == ((54, 54), (5, 5))
+
+
+def test_block_is_sliced_by_its_own_size_not_by_that_of_the_table(spark):
+    sizes = [(1, "tag", 1, 30), (1, "tag", 2, 30), (2, "tag", 3, 3 * solver.SLICE_GROUPS)]
+    terms = spark.createDataFrame(sizes, ["organization_id", "kind", "id", "n_groups"])
+    assert_same_rows(solver._in_blocks(terms).select("id", "n_slices"), [(1, 1), (2, 1), (3, 3)])
