@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import score
 from tallyhouse.functions.questions import SCALE_ANSWERS
 from tallyhouse.keys import ORG
+from tallyhouse.lookups import MAX_BROADCAST_KEYS
 from tallyhouse.operators.extracts import invitations
 from tallyhouse.operators.ratings import segment_histograms
+from tallyhouse.scratch import materialize
 from tallyhouse.skew import splittable_join, spread, sum_before, with_running
 from tallyhouse.sources.tables import SurveyTables
 
+# Ids compress so well that Spark, going by bytes, would give one task millions of them to sort.
+TASK_ROWS = 500_000
+
 
 def stratified_response_sample(
     tables: SurveyTables, one_in: int = 10, seed: int = 0, slice_rows: int = 2_000
@@ -24,7 +29,10 @@ def stratified_response_sample(
     A hash of the id puts each stratum in a random order, and the first responses are drawn. To
     find them without sorting a stratum, the range of the hash is cut into slices of about
     ``slice_rows``. Counting the slices tells how many rows each must give, and only slices that
-    give any are ranked. The weights of a stratum add up to its size.
+    give any are ranked. A smaller stratum is one slice. The weights of a stratum add up to its
+    size.
+
+    Responses are shuffled once, into as many tasks as leave each about ``TASK_ROWS`` to sort.
     """
     stratum = [ORG, "has_segment", "segment_key"]
     piece = [*stratum, "slice"]
@@ -35,23 +43,35 @@ def stratified_response_sample(
         F.coalesce("segment_id", F.lit(0)).alias("segment_key"),
         "submitted",
     )
+    n_rows = responses.count()
+
+    def attach(rows: DataFrame, details: DataFrame, key: list[str]) -> DataFrame:
+        are_few = n_rows // slice_rows <= MAX_BROADCAST_KEYS
+        return splittable_join(rows, F.broadcast(details) if are_few else details, key, "left")
+
     sizes = responses.groupBy(stratum).agg(F.count("*").alias("size"))
+    large, is_large = materialize(sizes.where(F.col("size") > slice_rows)), F.isnotnull("size")
     lot = F.xxhash64(F.lit(seed), "response_id")
-    sliced = splittable_join(responses, sizes, stratum).withColumn(
-        "slice", F.floor((lot / 2.0**64 + 0.5) * F.ceil(F.col("size") / slice_rows))
+    sliced = attach(responses, large, stratum).withColumn(
+        "slice", F.zeroifnull(F.floor((lot / 2.0**64 + 0.5) * F.ceil(F.col("size") / slice_rows)))
     )
     quota = F.ceil(F.col("size") / one_in)
-    slices = sliced.groupBy(*piece, "size").count()
+    slices = sliced.where(is_large).groupBy(*piece, "size").count()
     giving = (
         with_running(slices, stratum, ["slice"], n_before=sum_before(F.col("count")))
         .select(*piece, (quota - F.col("n_before")).alias("n_wanted"))
         .where(F.col("n_wanted") > 0)
     )
+    n_tasks = max(responses.sparkSession.sparkContext.defaultParallelism, n_rows // TASK_ROWS + 1)
     by_lot = Window.partitionBy(piece).orderBy(lot, "response_id")
+    whole = by_lot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.coalesce("size", F.count("*").over(whole))
     return (
-        sliced.join(giving, piece)
-        .withColumn("rank", F.row_number().over(by_lot))
-        .where(F.col("rank") <= F.col("n_wanted"))
+        attach(sliced, giving, piece)
+        .where(~is_large | F.isnotnull("n_wanted"))
+        .repartition(n_tasks, *piece)
+        .withColumns({"rank": F.row_number().over(by_lot), "size": size})
+        .where(F.col("rank") <= F.coalesce("n_wanted", quota))
         .select(
             "response_id",
             ORG,
