@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import participation_rate, score, total, totals
 from tallyhouse.functions.questions import answer_in_range, is_numeric, is_scale
 from tallyhouse.keys import CELL, SEGMENT, SURVEY
+from tallyhouse.lookups import key_filter
 from tallyhouse.operators.extracts import invitations, known, segment_dimension
 from tallyhouse.operators.ratings import PARTICIPATION, count_participation, sum_ratings, with_tags
 from tallyhouse.operators.report import describe_cells, linked_responses, reportable_surveys
@@ -73,23 +74,23 @@ def complementary_suppression(tables: SurveyTables, min_group: int = MIN_GROUP)
     # A null filter stands for everyone, tagged or not.
     everyone = F.col("filter_id").isNull()
     tags_and_everyone = F.array_append("tags", F.lit(None).cast("bigint"))
-    parts = (
+    parts = materialize(
         profiles.withColumn("filter_id", F.explode(tags_and_everyone))
         .groupBy(*_POOL, "segment_id", "filter_id")
         .agg(*totals(*PARTICIPATION, "n_people"), F.sum("answer_sum").alias("answer_sum"))
         .join(safe_tags, [*_POOL, "filter_id"], "left")
         .withColumn("is_safe", everyone | F.col("is_safe").isNotNull())
     )
-    by_segment = F.grouping("segment_id") == 0
-    figures = (
-        parts.groupingSets([CELL, [*SURVEY, "filter_id"]], *CELL)
-        .agg(
-            *[F.sum(name).alias(name) for name in _MEASURES],
-            by_segment.alias("by_segment"),
-            (F.bool_and("is_safe") & (~by_segment | F.bool_and("is_own_pool"))).alias("is_safe"),
-        )
-        .where(~F.col("by_segment") | F.col("segment_id").isNotNull())
+    # A segment lies in one pool, so only the figures across segments are left to add up.
+    of_segments = known(parts, "segment_id").selectExpr(
+        *CELL, *_MEASURES, "is_safe AND is_own_pool AS is_safe", "true AS by_segment"
+    )
+    across_segments = parts.groupBy(*SURVEY, "filter_id").agg(
+        *[F.sum(name).alias(name) for name in _MEASURES],
+        F.bool_and("is_safe").alias("is_safe"),
+        F.lit(False).alias("by_segment"),
     )
+    figures = of_segments.unionByName(across_segments, allowMissingColumns=True)
     level = (
         F.when(F.col("by_segment"), F.when(everyone, "segment").otherwise("cell"))
         .when(everyone, "survey")
@@ -147,7 +148,7 @@ def _choose_pools(profiles: DataFrame, min_group: int) -> DataFrame:
     The survey's total minus these gives the rest, so where the rest is a small group the smallest
     of them is withheld too and joins it.
     """
-    segments = profiles.groupBy(*SURVEY, "segment_id").agg(*_heads("n"))
+    segments = materialize(profiles.groupBy(*SURVEY, "segment_id").agg(*_heads("n")))
     large = F.col("segment_id").isNotNull() & (F.col("n_people") >= min_group)
     sacrificed = (
         segments.groupBy(SURVEY)
@@ -177,7 +178,7 @@ def _choose_tags(profiles: DataFrame, min_group: int) -> DataFrame:
         undecided = verdicts.where(~F.col("accepted"))
         if undecided.isEmpty():
             return reduce(DataFrame.union, accepted)
-        carried = splittable_join(people, undecided.select(_POOL).distinct(), _POOL, "left_semi")
+        carried = key_filter(materialize(undecided.select(_POOL).distinct()), _POOL)(people)
         carried = carried.withColumn("filter_id", F.explode_outer("tags"))
         newly_accepted = F.sort_array(F.collect_list(F.when(F.col("accepted"), F.col("filter_id"))))
         still_open = F.sort_array(F.collect_list(F.when(~F.col("accepted"), F.col("rank"))), False)
@@ -203,6 +204,9 @@ def _judge_tags(people: DataFrame, min_group: int, in_rank_order: bool) -> DataF
         .groupBy(*_CROWD, "filter_id")
         .agg(*_heads("with"), F.max("place").alias("place"))
     )
+    if not in_rank_order:
+        # A pool is still one crowd, so a tag that few carry is rejected by its only row.
+        carriers = carriers.where(~_is_small("with_{0}", min_group))
     parts = materialize(splittable_join(carriers, crowds, _CROWD))
     exposes = _is_small("with_{0}", min_group) | _is_small(_WITHOUT_TAG, min_group)
     # The window holds one row per tag of the pool that enough people carry.
