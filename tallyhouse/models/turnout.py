@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import participation_rate, total, totals
 from tallyhouse.functions.questions import BOOLEAN, TEXT
 from tallyhouse.functions.wallclock import seconds_between, wall_clock
 from tallyhouse.keys import ORG, SURVEY
+from tallyhouse.lookups import key_filter
 from tallyhouse.models.logistic import fit_logistic, logit, shrunk_rate, sigmoid
 from tallyhouse.operators.extracts import invitations, known, survey_dimension
 from tallyhouse.operators.ratings import PARTICIPATION, count_participation, with_tags
@@ -71,14 +72,17 @@ def submission_propensity(tables: SurveyTables) -> DataFrame:
             F.xxhash64(ORG, F.isnull("segment_id"), "segment_id", "tags").alias("profile"),
         )
     )
-    examples = _profile_history(responses, surveys)
+    history, details = _profile_history(responses, surveys), surveys.drop("survey_day", *_HISTORY)
+    examples, latest = history.join(details, SURVEY), details.where("is_latest")
+    of_latest = key_filter(latest, SURVEY)
     unit_rate = _rate("unit_history", _rate("ever", 0.5))
     features = [*_survey_features(), logit(unit_rate), logit(_rate("profile_history", unit_rate))]
     final = fit_logistic(examples, features, F.col("n_seen_submitted"), F.col("n_seen"))
-    predictions = examples.where("is_latest").select(
+    held_out = of_latest(history).join(latest, SURVEY)
+    predictions = held_out.select(
         *_PROFILE, (final * _share_arrived(surveys)).alias("probability")
     )
-    return splittable_join(responses, predictions, _PROFILE).select(
+    return splittable_join(of_latest(responses), predictions, _PROFILE).select(
         "response_id", *SURVEY, "submitted", "probability"
     )
 
@@ -111,14 +115,23 @@ def _survey_history(tables: SurveyTables) -> DataFrame:
 
 
 def _profile_history(responses: DataFrame, surveys: DataFrame) -> DataFrame:
-    """One row per survey and profile, with the earlier totals of profile, segment and tenant."""
+    """One row per survey and profile, with the earlier totals of the profile and its segment.
+
+    A profile has one row per survey at most, so its rows need not be summed per day for a window.
+    """
     counts = responses.groupBy(_PROFILE).agg(*count_participation())
     seen = _blank_latest(counts.join(surveys.drop(*PARTICIPATION), SURVEY))
-    history = profiles = materialize(seen.select(*_PROFILE, "survey_day", *_HISTORY))
-    for level in ("unit", "profile"):
-        earlier = _earlier_totals(profiles, level, {f"{level}_history": None})
-        history = splittable_join(history, earlier, [level, "survey_day"])
-    return materialize(history).join(surveys.drop("survey_day", *_HISTORY), SURVEY)
+    profiles = materialize(seen.select(*_PROFILE, "survey_day", *_HISTORY))
+    of_units = _earlier_totals(profiles, "unit", {"unit_history": None})
+    days = Window.partitionBy("profile").orderBy("day_no")
+    earlier = _history_over(days.rangeBetween(Window.unboundedPreceding, -1))
+    history = splittable_join(profiles, of_units, ["unit", "survey_day"])
+    history = history.withColumn("day_no", F.unix_date("survey_day"))
+    return materialize(history.withColumn("profile_history", earlier).drop("day_no"))
+
+
+def _history_over(frame: WindowSpec) -> Column:
+    return F.struct([F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(c) for c in _HISTORY])
 
 
 def _blank_latest(rows: DataFrame) -> DataFrame:
@@ -134,8 +147,7 @@ def _earlier_totals(rows: DataFrame, key: str, spans: dict[str, int | None]) ->
     days = Window.partitionBy(key).orderBy("survey_day")
 
     def earlier(span: int | None) -> Column:
-        frame = days.rowsBetween(-span if span else Window.unboundedPreceding, -1)
-        return F.struct([F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(c) for c in _HISTORY])
+        return _history_over(days.rowsBetween(-span if span else Window.unboundedPreceding, -1))
 
     daily = rows.groupBy(key, "survey_day").agg(*totals(*_HISTORY))
     histories = [earlier(span).alias(name) for name, span in spans.items()]
