@@ -19,7 +19,7 @@ from tallyhouse.plans.bundles import as_frame
 from tallyhouse.plans.report_files import FILES, SEGMENT_REPORT
 from tallyhouse.plans.waves import tenant_sizes
 from tallyhouse.scratch import materialize, work_folder
-from tallyhouse.sinks.csv_files import write_csv_files
+from tallyhouse.sinks.csv_files import write_ordered_lines
 from tallyhouse.skew import with_row_numbers
 from tallyhouse.sources.files import read_tables
 from tallyhouse.sources.tables import SurveyTables
@@ -67,11 +67,10 @@ def write_volumes(
         .withColumn("folder", folder)
     )
     placed = lines.withColumn("volume", F.expr(f"(row_no - 1) div {max_records:d} + 1"))
-    write_csv_files(
+    write_ordered_lines(
         placed.withColumn("folder", folder),
         volumes,
         {SEGMENT_REPORT: FILES[SEGMENT_REPORT].header},
-        ["row_no"],
         output_dir,
         leads=report_files.prompt_fields(totals.prompts),
     )
