@@ -280,15 +280,17 @@ def stream_cell_totals(
 
     def apply(batch: DataFrame) -> None:
         is_link = F.col("filter_id").isNotNull()
+        copies = batch.where(is_link).groupBy(link)
+        counted = materialize(copies.agg(F.count("*").alias("n_copies")))
+        # Looked up before the batch's own responses are stored, which need no search.
+        earlier_responses = store.lookup(SEEN_RESPONSES, counted, ["response_id"])
         new_responses = store.append(SEEN_RESPONSES, batch.where(~is_link))
         waiting_links = store.lookup(SEEN_LINKS, new_responses, ["response_id"])
 
-        copies = batch.where(is_link).groupBy(link)
-        counted = materialize(copies.agg(F.count("*").alias("n_copies")))
         repeated = store.lookup(SEEN_LINKS, counted, link).where(F.col("is_first") == 1)
         flagged = counted.join(repeated.selectExpr(*link, "0 AS is_first"), link, "left")
         new_links = store.append(SEEN_LINKS, flagged.fillna({"is_first": 1}))
-        their_responses = store.lookup(SEEN_RESPONSES, new_links, ["response_id"])
+        their_responses = earlier_responses.union(new_responses)
 
         matched = new_links.join(their_responses, "response_id").unionByName(
             waiting_links.join(new_responses, "response_id")
