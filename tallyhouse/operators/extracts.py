@@ -118,15 +118,15 @@ def tagged_responses(tables: SurveyTables, piece_rows: int = 10_000) -> DataFram
     """One wide row per link between a response and a filter of the same tenant.
 
     Copies of a link compress too well to be noticed as skew. Each link is therefore joined once and
-    repeated afterwards, in pieces of ``piece_rows`` copies that are dealt out to all tasks.
+    repeated afterwards. If one has more than ``piece_rows`` copies, the links are first cut into
+    pieces of that many, which are dealt out to all tasks. Otherwise the wide rows never move.
     """
-    copies, size = F.col("n_copies"), F.lit(piece_rows)
-    pieces = (
-        _describe_links(counted_links(tables), tables)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), copies - 1, size)))
-        .withColumn("n_copies", F.least(size, copies - F.col("offset")))
-    )
-    rows = spread(pieces, "response_id", "filter_id", "offset").drop("offset")
+    copies, size, counted = F.col("n_copies"), F.lit(piece_rows), counted_links(tables)
+    rows = _describe_links(counted, tables)
+    if not known(counted, "response_id", "filter_id").where(copies > size).isEmpty():
+        pieces = rows.withColumn("offset", F.explode(F.sequence(F.lit(0), copies - 1, size)))
+        pieces = pieces.withColumn("n_copies", F.least(size, copies - F.col("offset")))
+        rows = spread(pieces, "response_id", "filter_id", "offset").drop("offset")
     return rows.withColumn("n_copies", F.explode(F.sequence(F.lit(1), copies))).drop("n_copies")
 
 
