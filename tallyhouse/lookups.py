@@ -75,6 +75,22 @@ def without_keys(
     return outside.union(match_keys(rows.where(in_ranges), keys, on, "left_anti"))
 
 
+def referring_to(rows: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi-join that leaves ``rows`` where they are, even if ``targets`` cannot be broadcast.
+
+    Only the distinct keys are joined. The rows of those that lead nowhere are then taken out,
+    unless there are more such keys than a Bloom filter can hold.
+    """
+    strays = materialize(rows.select(*on).distinct().join(targets, list(on), "left_anti"))
+    if strays.count() < _bloom_capacity(MAX_BROADCAST_KEYS // 2):
+        return without_keys(rows, strays, on)
+    return rows.join(targets, list(on), "left_semi").select(rows.columns)
+
+
+def _bloom_capacity(n_rows: int) -> int:
+    return n_rows * 64 * BLOOM_WORDS // MIN_BLOOM_BITS_PER_KEY
+
+
 class _BloomFilter:
     """A broadcast table of bounded size that matches all of the keys, and few others.
 
@@ -88,8 +104,7 @@ class _BloomFilter:
 
     def helps_with(self, rows: DataFrame) -> bool:
         """Not if the keys are few or far too many, nor for other types, which hash differently."""
-        capacity = self._n_rows * 64 * BLOOM_WORDS // MIN_BLOOM_BITS_PER_KEY
-        fits = MAX_BROADCAST_KEYS < self._n_keys <= capacity
+        fits = MAX_BROADCAST_KEYS < self._n_keys <= _bloom_capacity(self._n_rows)
         return fits and rows.select(self._keys.columns).dtypes == self._keys.dtypes
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.questions import type_label
 from tallyhouse.functions.wallclock import day_of
 from tallyhouse.keys import FILTER, ORG, SEGMENT, SURVEY
-from tallyhouse.skew import spread
+from tallyhouse.skew import has_hot_key, spread
 from tallyhouse.sources.tables import SurveyTables
 
 # The ``source_type`` under which the survey application tags a response.
@@ -108,6 +108,19 @@ def counted_links(tables: SurveyTables) -> DataFrame:
     return copies.agg(F.count("*").alias("n_copies"))
 
 
+def with_links_by_response(tables: SurveyTables) -> SurveyTables:
+    """The same tables, in which one shuffle serves to count links and to join them to responses.
+
+    If some response has a great many links, they stay as they are, so that repeats collapse first.
+    """
+    if tables.counted_links is not None:
+        return tables
+    if has_hot_key(known(links(tables["filterships"]), "response_id"), ["response_id"]):
+        return tables
+    dealt = known(tables["filterships"], "source_id").repartition("source_id")
+    return tables.with_counted_links(counted_links(tables.replacing(filterships=dealt)))
+
+
 def response_tags(tables: SurveyTables) -> DataFrame:
     """Links with the label and tenant of their filter; the response need not exist."""
     tags = links(tables["filterships"]).join(filter_dimension(tables), "filter_id")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import exact_sum, float_divide, participation_rate, total, totals
 from tallyhouse.functions.questions import is_scale, type_label
 from tallyhouse.keys import CELL, FILTER, ID_PAIR, LABEL_PAIR, SEGMENT, SURVEY
+from tallyhouse.lookups import referring_to
 from tallyhouse.operators.extracts import (
     counted_links,
     filter_dimension,
@@ -33,9 +34,10 @@ from tallyhouse.operators.extracts import (
     known,
     segment_dimension,
     survey_dimension,
+    with_links_by_response,
 )
 from tallyhouse.scratch import materialize
-from tallyhouse.skew import lookup_join, splittable_join
+from tallyhouse.skew import has_hot_key, lookup_join, splittable_join
 from tallyhouse.sources.tables import SurveyTables
 
 TOTALS = ["n_responses", "n_submitted", "answer_sum"]
@@ -217,7 +219,17 @@ def org_participation(tables: SurveyTables) -> DataFrame:
 
 
 def cell_totals(tables: SurveyTables) -> DataFrame:
-    return described_cell_totals(tables).select(*CELL, *TOTALS)
+    """``TOTALS`` of the reportable cells. Surveys and segments are checked before any row moves."""
+    segments, filters = label_tables(tables)
+    responses = known(tables["responses"], *SURVEY, "segment_id")
+    by_survey = not has_hot_key(responses, SURVEY)
+    responses = referring_to(responses, segments, SEGMENT)
+    responses = referring_to(responses, reportable_surveys(tables), SURVEY)
+    linked = linked_responses(with_links_by_response(tables).replacing(responses=responses))
+    if by_survey:
+        # Rows that travel with others of their survey compress far better than scattered sums.
+        linked = linked.repartition(*SURVEY)
+    return sum_into_cells(linked).join(filters, FILTER, "left_semi").select(*CELL, *TOTALS)
 
 
 def cell_metrics(tables: SurveyTables) -> DataFrame:

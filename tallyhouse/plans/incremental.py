@@ -47,7 +47,8 @@ REPORT = Table(
 
 def load_rows(store: TableStore, table: Table, rows: DataFrame) -> None:
     """Start a table that is ``following_a_log``."""
-    store.replace(table, rows.withColumns({"last_change_id": F.lit(None), "deleted": F.lit(False)}))
+    unchanged = rows.withColumns({"last_change_id": F.lit(None), "deleted": F.lit(False)})
+    store.replace(table, unchanged, in_place=True)
 
 
 def existing(stored: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ from tallyhouse.storage import Folder
 
 # More parts than this on top of a table's first are folded into one, to keep reads cheap.
 MAX_LATER_PARTS = 8
+# Parts mostly hold ids, which this packs more tightly than Spark's default does.
+PART_CODEC = "zstd"
 
 # Bookkeeping columns of the parts that ``merge`` writes.
 _MERGE_COLUMNS = {"_version": "bigint", "_removed": "boolean"}
@@ -39,7 +41,7 @@ class Table:
     """A stored table. One with a ``key`` can be merged into, one without can be appended to.
 
     ``sorted_by`` orders each file, so that lookups of a range of non-null values skip the rest.
-    With a key, the files of the table's first part also hold separate ranges of that column.
+    With a key, the files of the first part by default also hold separate ranges of that column.
     ``buckets`` is a column and a count, for a table that is only ever replaced whole.
     """
 
@@ -103,9 +105,13 @@ class TableStore:
         narrow = key_filter(wanted, on, growing)
         return self._current_rows(table, narrow, without_keys)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, in_place: bool = False) -> None:
+        """Make ``rows`` the whole table. ``in_place`` has each task sort and write its own rows.
+
+        That saves a shuffle. Where files then overlap, a range costs a lookup a page of each.
+        """
         rows = rows.select(_typed(table))
-        if table.key and table.sorted_by:
+        if table.key and table.sorted_by and not in_place:
             rows = rows.repartitionByRange(table.sorted_by, *table.key)
         self._parts[table.name] = [self._write(table, rows)]
 
@@ -196,9 +202,9 @@ class TableStore:
         if table.buckets:
             write_bucketed(rows, path, *table.buckets, table.sorted_by or table.buckets[0])
         elif table.sorted_by:
-            rows.sortWithinPartitions(table.sorted_by).write.parquet(path)
+            rows.sortWithinPartitions(table.sorted_by).write.parquet(path, compression=PART_CODEC)
         else:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=PART_CODEC)
         self.tables[table.name] = table
         return part
 

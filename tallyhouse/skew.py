@@ -15,6 +15,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.scratch import materialize
 
+# Keys are counted in this many slots. A hot one has twice its share, and this many rows on top.
+KEY_SLOTS, HOT_SLOT_ROWS = 1024, 100_000
+
 
 def splittable_join(
     rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner"
@@ -45,6 +48,17 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str], weight: Column | int = 1) -> bool:
+    """Whether a shuffle by ``key`` may overload a task, if each row stands for ``weight`` rows.
+
+    Takes one scan, and moves only counts.
+    """
+    slot = F.pmod(F.hash(*key), F.lit(KEY_SLOTS))
+    slots = rows.groupBy(slot).agg(F.sum(F.lit(weight)).alias("n_rows"))
+    most, n_rows = slots.agg(F.max("n_rows"), F.sum("n_rows")).first()
+    return bool(n_rows) and most > 2 * n_rows / KEY_SLOTS + HOT_SLOT_ROWS
+
+
 class Running(NamedTuple):
     """An aggregate over the rows on one side of the current row, which is itself left out."""
 
